@@ -6,22 +6,31 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.plans import finance_refresh, ledger_store, loyalty_history, report_packs, restaurant_jobs
 from tallyhouse.reports.finance import queries as finance
 from tallyhouse.reports.kitchen import queries as kitchen
 from tallyhouse.reports.org import queries as org
+from tallyhouse.reports.restaurant import queries as restaurant
 from tallyhouse.reports.retail import queries as retail
 from tallyhouse.reports.sales import queries as sales
+from tallyhouse.streaming import queries as streams
 
 Command = Callable[..., DataFrame]
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Command]:
+def _commands_in(*modules: ModuleType) -> dict[str, Command]:
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-COMMANDS = _public_functions(finance, retail, sales, org, kitchen)
+REPORTS = _commands_in(finance, retail, sales, org, kitchen, restaurant)
+JOBS = _commands_in(finance_refresh, ledger_store, report_packs, loyalty_history, restaurant_jobs)
+STREAMS = _commands_in(streams)
+COMMANDS = {**REPORTS, **JOBS, **STREAMS}

@@ -1,6 +1,9 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 _COMPLETION_MARKER = "_SUCCESS"
 
@@ -34,6 +37,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders directly inside ``folder``, none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -59,3 +68,10 @@ def write_marked(writer: DataFrameWriter, folder: str) -> None:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``write_marked`` finished writing the folder."""
     return exists(spark, child(folder, _COMPLETION_MARKER))
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet folders, also of none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

@@ -14,6 +14,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_WRITES = 6
 
+# The table that a job writes last, describing its other outputs.
+SUMMARY = "summary"
+
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones fill the gaps of large ones."""

@@ -1,0 +1,102 @@
+"""A keyed Parquet table that a stream updates batch by batch."""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.rows import latest_per_key, union_all
+from tallyhouse.storage import files
+from pyspark.sql import functions as F
+
+_PART_NAME = re.compile(r"(\d+)-(snapshot|changes)")
+
+
+class _Part(NamedTuple):
+    number: int
+    is_snapshot: bool
+    folder: str
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """One row per key, which is the one that the latest batch wrote for it.
+
+    A batch writes only the rows it changed, to a folder of its own that counts once it is complete.
+    Every ``snapshot_every`` batches the whole table is written instead, so reading never has to lay
+    more than a few sets of changes over a snapshot.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    keys: Sequence[str]
+    snapshot_every: int = 16
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._overlay(self._current_parts())
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``rows``."""
+        return self._join_keys(self.read(), rows, "left_semi")
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Give the table its rows from before the first batch, unless it has been written to."""
+        if not self._current_parts():
+            self._write(rows, 0, "snapshot")
+
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        """Insert or replace the rows of one batch. A batch that is replayed is not applied again."""
+        parts, number = self._current_parts(), batch_id + 1
+        if parts and parts[-1].number > number:
+            raise ValueError(f"The table in {self.folder} is ahead of the stream's checkpoint")
+        if parts and parts[-1].number == number:
+            # The batch still has to run to its end for the stream to save its own state.
+            changed.write.format("noop").mode("append").save()
+        elif len(parts) >= self.snapshot_every:
+            self._write(changed, number, "changes")
+            self._write(self.read(), number, "snapshot")
+        else:
+            self._write(changed, number, "changes")
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that a snapshot has replaced, for a retention job to remove."""
+        current = self._current_parts()
+        return [part.folder for part in self._parts() if current and part < current[0]]
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        files.write_marked(rows.write.mode("overwrite"), files.child(self.folder, f"{number:012}-{kind}"))
+
+    def _parts(self) -> list[_Part]:
+        names = filter(None, map(_PART_NAME.fullmatch, files.subfolders(self.spark, self.folder)))
+        return sorted(_Part(int(name[1]), name[2] == "snapshot", files.child(self.folder, name[0])) for name in names)
+
+    def _current_parts(self) -> list[_Part]:
+        """The last complete snapshot, if any, and the complete changes after it."""
+        current = []
+        for part in reversed(self._parts()):
+            if files.is_complete(self.spark, part.folder):
+                current.insert(0, part)
+                if part.is_snapshot:
+                    break
+        return current
+
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
+        return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)
+
+    def _overlay(self, parts: Sequence[_Part]) -> DataFrame:
+        snapshot = files.read_parquet(self.spark, self.schema, [part.folder for part in parts if part.is_snapshot])
+        change_sets = [
+            files.read_parquet(self.spark, self.schema, [part.folder]).withColumn("_number", F.lit(part.number))
+            for part in parts
+            if not part.is_snapshot
+        ]
+        if not change_sets:
+            return snapshot
+        changes = latest_per_key(union_all(change_sets), self.keys, ["_number"]).drop("_number")
+        return self._join_keys(snapshot, changes, "left_anti").unionByName(changes)
