@@ -38,7 +38,8 @@ def field_value(field: Column) -> Column:
 class FieldType:
     """How values of a type are written, and how such text becomes the value.
 
-    ``convert`` gives null for text of the right form that is out of range, such as 31 February.
+    ``name`` is the Spark type. ``convert`` gives null for text of the right form that is out of
+    range, such as 31 February.
     """
 
     name: str
@@ -53,7 +54,7 @@ class FieldType:
 
 def text(max_length: int) -> FieldType:
     """Any text of at most ``max_length`` code points."""
-    return FieldType("text", lambda value: value, max_length=max_length)
+    return FieldType("string", lambda value: value, max_length=max_length)
 
 
 def decimal(precision: int) -> FieldType:
@@ -72,6 +73,6 @@ _HOUR_AND_MINUTE = "([01][0-9]|2[0-3]):[0-5][0-9]"
 
 INT = FieldType("int", lambda value: value.try_cast("int"), "-?[0-9]+")
 BIGINT = FieldType("bigint", lambda value: value.try_cast("bigint"), "-?[0-9]+")
-FLAG = FieldType("flag", lambda value: value == "1", "[01]")
-DATETIME = FieldType("datetime", _day_first_timestamp, rf"\d\d\.\d\d\.(?!0000)\d{{4}}( {_HOUR_AND_MINUTE})?")
-TIME = FieldType("time", lambda value: value.try_cast(TIME_OF_DAY), f"{_HOUR_AND_MINUTE}:[0-5][0-9]")
+FLAG = FieldType("boolean", lambda value: value == "1", "[01]")
+DATETIME = FieldType("timestamp_ntz", _day_first_timestamp, rf"\d\d\.\d\d\.(?!0000)\d{{4}}( {_HOUR_AND_MINUTE})?")
+TIME = FieldType(TIME_OF_DAY, lambda value: value.try_cast(TIME_OF_DAY), f"{_HOUR_AND_MINUTE}:[0-5][0-9]")

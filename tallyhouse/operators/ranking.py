@@ -1,135 +1,134 @@
 """Ranks and running totals over a whole table, without passing it through one task.
 
-Quantiles cut the values into *bands*, so that equal values always share a band. A value that is
-too frequent for one task gets a band of its own, which is cut further into *slices* by the
-tie-breaker. Each slice is numbered by an ordinary window, and small summaries supply what lies
-before it. The quantiles only balance the work: the results are exact wherever they fall.
+Range partitioning cuts the ordered rows into *slices* of equal size, and an ordinary window numbers
+each slice. A frequent value spans many slices, so a slice is seen as up to three *pieces*: the rows
+with its first value, those with its last, and those between, whose values no other slice has. One
+summary row per piece then tells how far its local numbers are from the global ones.
 """
 
-import math
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialize
 
-_BANDS_PER_TASK = 4
-_CELL = ["_band", "_slice"]
+_PIECE = ["_slice", "_piece"]
 
 
-def _with_range(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
-    """Add a struct ``name`` with the number of the column's range and whether that is one value.
+def _in_slice(value: str, *tie_breakers: str) -> WindowSpec:
+    return Window.partitionBy("_slice").orderBy(F.desc(value), *tie_breakers)
 
-    Range numbers rise with the column, and null is the lowest. A value found at several cuts is
-    frequent, and gets a range to itself.
+
+def _number_slices(rows: DataFrame, value: str, tie_breaker: str, local: Mapping[str, Column]) -> DataFrame:
+    """Store the rows with their piece and the ``local`` window columns.
+
+    The slices come from a sample, so they are the same for all later steps only once stored.
     """
-    edges = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    bucketed = Bucketizer(splits=edges, inputCol=column, outputCol=name).transform(rows)
-    bucket = F.col(name).cast("int")
-
-    times_cut = Counter(cuts)
-    frequent = F.lit([edge if times_cut[edge] > 1 else None for edge in edges]).cast("array<double>")
-    anchor = F.get(frequent, bucket).try_cast(rows.schema[column].dataType)
-    value = F.col(column)
-    side = F.when(value < anchor, 0).when(value == anchor, 1).otherwise(2)
-    number = F.coalesce(bucket * 3 + side, F.lit(-1))
-    return bucketed.withColumn(name, F.struct(number.alias("number"), (value.isNull() | (side == 1)).alias("single")))
-
-
-def _cut_into_cells(rows: DataFrame, value: str, tie_breaker: str) -> DataFrame:
-    """Add ``_band`` and ``_slice``, which together rise along the order of the ranking."""
-    # The rows are read several times. The partition that a row came from parts its exact copies.
-    stored = materialize(rows.withColumn("_origin", F.spark_partition_id()), "ranking")
-    bands = _BANDS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    value_cuts, tie_cuts = stored.approxQuantile(
-        [value, tie_breaker], [step / bands for step in range(1, bands)], relativeError=0.25 / bands
+    # The partition that a row came from parts its exact copies.
+    ordered = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+        F.desc(value), tie_breaker, "_origin"
     )
-    ranged = _with_range(_with_range(stored, value, value_cuts, "_values"), tie_breaker, tie_cuts, "_ties")
-
-    origin = F.when(F.col("_ties.single"), F.col("_origin")).otherwise(0)
-    piece_of_tie = F.shiftleft(F.col("_ties.number").cast("bigint"), 32) + origin
-    return ranged.select(
-        *rows.columns,
-        (-F.col("_values.number")).alias("_band"),
-        F.when(F.col("_values.single"), piece_of_tie).otherwise(0).alias("_slice"),
+    # Left to itself the window would hash the slice numbers, giving some tasks several slices.
+    sliced = ordered.select(*rows.columns, F.spark_partition_id().alias("_slice")).repartitionById(
+        shuffle_partitions(rows.sparkSession), "_slice"
     )
+    whole_slice = _in_slice(value).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first, is_last = (F.col(value).eqNullSafe(end(value).over(whole_slice)) for end in (F.first, F.last))
+    piece = F.when(is_first, 0).when(is_last, 2).otherwise(1)
+    return materialize(sliced.withColumns({**local, "_piece": piece}), "ranking")
 
 
-def _sum_before(cells: DataFrame, step: str, within: Sequence[str] = (), **measures: Column) -> DataFrame:
-    """Aggregate each measure per ``step``, then add it up over the earlier steps of the group.
+def _sum_above(measure: Column, *groups: str) -> Column:
+    """The measure's sum over the group's pieces whose values are all greater than this piece's.
 
-    Without a group the window has one row per band: a few per task, however large the table is.
+    This window holds at most three rows per shuffle partition, however large the table is.
     """
-    per_step = cells.groupBy(*within, step).agg(*(measure.alias(name) for name, measure in measures.items()))
-    earlier = Window.partitionBy(*within).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
-    return per_step.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in measures})
+    through = Window.partitionBy(*groups).orderBy(F.desc("_greatest"))
+    return F.sum(measure).over(through) - F.sum(measure).over(through.rangeBetween(0, 0))
+
+
+def _with_group_rank(numbered: DataFrame, pieces: DataFrame, within: str) -> DataFrame:
+    # Wrapped in a struct, a null group matches itself in the join.
+    grouped = numbered.withColumn("_group", F.struct(within))
+    group_pieces = grouped.groupBy(*_PIECE, "_group").agg(
+        F.count("*").alias("rows"), F.min("group_rank").alias("first_rank")
+    )
+    offset = _sum_above(F.col("rows"), "_group") + 1 - F.col("first_rank")
+    offsets = group_pieces.join(F.broadcast(pieces.select(*_PIECE, "_greatest")), _PIECE).select(
+        *_PIECE, "_group", offset.alias("_group_offset")
+    )
+    shifted = grouped.join(materialize(offsets, "ranking-groups"), [*_PIECE, "_group"])
+    return shifted.withColumn("group_rank", F.col("group_rank") + F.col("_group_offset"))
 
 
 def rank_descending(rows: DataFrame, value: str, tie_breaker: str, within: str | None = None) -> DataFrame:
     """Add ``row_number``, ``rank`` and ``dense_rank`` by descending ``value``, nulls last.
 
-    Only the row number looks at ``tie_breaker``, smaller first; both columns are numeric. With
-    ``within``, ``group_rank`` is the rank among the rows that are equal in that column.
+    Only the row number looks at ``tie_breaker``, smaller first. With ``within``, ``group_rank`` is
+    the rank among the rows that are equal in that column.
     """
-    banded = _cut_into_cells(rows, value, tie_breaker)
-    cells = materialize(
-        banded.groupBy(*_CELL).agg(F.count("*").alias("rows"), F.count_distinct(value).alias("values")),
-        "ranking-cells",
-    )
-    # The slices of a band all hold the same single value, so their distinct counts do not add up.
-    bands = _sum_before(cells, "_band", _rows_before=F.sum("rows"), _values_before=F.max("values"))
-    slices = _sum_before(cells, "_slice", ["_band"], _ties_before=F.sum("rows"))
-
-    cell = Window.partitionBy(*_CELL)
-    by_value = cell.orderBy(F.desc(value))
-    position = F.row_number().over(cell.orderBy(F.desc(value), tie_breaker))
     ranks = {
-        "row_number": F.col("_rows_before") + F.col("_ties_before") + position,
-        "rank": F.col("_rows_before") + F.rank().over(by_value),
-        "dense_rank": F.col("_values_before") + F.dense_rank().over(by_value),
+        "row_number": F.row_number().over(_in_slice(value, tie_breaker)),
+        "rank": F.rank().over(_in_slice(value)),
+        "dense_rank": F.dense_rank().over(_in_slice(value)),
     }
-    placed = banded.join(slices.join(bands, "_band"), _CELL)
     if within:
-        # Wrapped in a struct, a null group matches itself in the join.
-        group = F.struct(within)
-        group_cells = materialize(banded.groupBy(*_CELL, group.alias("_group")).count(), "ranking-groups")
-        group_bands = _sum_before(group_cells, "_band", ["_group"], _group_rows_before=F.sum("count"))
-        offsets = group_cells.drop("count").join(group_bands, ["_band", "_group"])
-        placed = placed.withColumn("_group", group).join(offsets, [*_CELL, "_group"])
-        in_group = Window.partitionBy(*_CELL, within).orderBy(F.desc(value))
-        ranks["group_rank"] = F.col("_group_rows_before") + F.rank().over(in_group)
-    return placed.withColumns(ranks).select(*rows.columns, *ranks)
+        ranks["group_rank"] = F.rank().over(Window.partitionBy("_slice", within).orderBy(F.desc(value)))
+    numbered = _number_slices(rows, value, tie_breaker, ranks)
+
+    pieces = numbered.groupBy(*_PIECE).agg(
+        F.max(value).alias("_greatest"),
+        F.count("*").alias("rows"),
+        F.min("rank").alias("first_rank"),
+        F.min("dense_rank").alias("first_dense"),
+        F.max("dense_rank").alias("last_dense"),
+    )
+    rows_before = F.sum("rows").over(Window.orderBy(*_PIECE)) - F.col("rows")
+    further_values = F.col("last_dense") - F.col("first_dense")
+    dense_rank = F.dense_rank().over(Window.orderBy(F.desc("_greatest"))) + _sum_above(further_values)
+    offsets = {
+        "row_number": rows_before + 1 - F.col("first_rank"),
+        "rank": _sum_above(F.col("rows")) + 1 - F.col("first_rank"),
+        "dense_rank": dense_rank - F.col("first_dense"),
+    }
+    if within:
+        numbered = _with_group_rank(numbered, pieces, within)
+    return _shifted(numbered, pieces, offsets).select(*rows.columns, *ranks)
 
 
 def accumulate_descending(rows: DataFrame, value: str, tie_breaker: str) -> DataFrame:
     """Add ``rank``, ``running_total`` and ``grand_total`` by descending, non-null ``value``.
 
-    The running total covers all rows with a greater or equal value, so ties share it. The numeric
+    The running total covers all rows with a greater or equal value, so ties share it. The
     ``tie_breaker`` only serves to spread a frequent value over several tasks.
     """
-    banded = _cut_into_cells(rows, value, tie_breaker)
-    cells = materialize(
-        banded.groupBy(*_CELL).agg(F.count("*").alias("rows"), F.sum(value).alias("total")), "ranking-cells"
-    )
-    per_band = cells.groupBy("_band").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
-    so_far = Window.orderBy("_band")
-    bands = per_band.select(
-        "_band",
-        (F.sum("rows").over(so_far) - F.col("rows")).alias("_rows_before"),
-        F.sum("total").over(so_far).alias("_total_through_band"),
-        F.sum("total").over(Window.partitionBy()).alias("grand_total"),
+    totals = {
+        "rank": F.rank().over(_in_slice(value)),
+        "running_total": F.sum(value).over(_in_slice(value)),
+        "grand_total": F.lit(0),
+    }
+    numbered = _number_slices(rows, value, tie_breaker, totals)
+    pieces = numbered.groupBy(*_PIECE).agg(
+        F.max(value).alias("_greatest"),
+        F.count("*").alias("rows"),
+        F.sum(value).alias("total"),
+        F.min("rank").alias("first_rank"),
+        F.max_by("running_total", "rank").alias("last_running_total"),
     )
+    total_through = F.sum("total").over(Window.orderBy(F.desc("_greatest")))
+    offsets = {
+        "rank": _sum_above(F.col("rows")) + 1 - F.col("first_rank"),
+        "running_total": total_through - F.col("last_running_total"),
+        "grand_total": F.sum("total").over(Window.partitionBy()),
+    }
+    return _shifted(numbered, pieces, offsets).select(*rows.columns, *totals)
 
-    cell = Window.partitionBy(*_CELL)
-    by_value = cell.orderBy(F.desc(value))
-    smaller_in_band = F.sum(value).over(cell) - F.sum(value).over(by_value)
-    return banded.join(cells.select(*_CELL).join(bands, "_band"), _CELL).select(
-        *rows.columns,
-        (F.col("_rows_before") + F.rank().over(by_value)).alias("rank"),
-        (F.col("_total_through_band") - smaller_in_band).alias("running_total"),
-        "grand_total",
-    )
+
+def _shifted(numbered: DataFrame, pieces: DataFrame, offsets: Mapping[str, Column]) -> DataFrame:
+    """Add to each named column of ``numbered`` its offset, an expression over the ``pieces``."""
+    per_piece = pieces.select(*_PIECE, *(offset.alias(f"_{name}_offset") for name, offset in offsets.items()))
+    # There are at most three pieces per shuffle partition, so this broadcast does not grow with the data.
+    joined = numbered.join(F.broadcast(per_piece), _PIECE)
+    return joined.withColumns({name: F.col(name) + F.col(f"_{name}_offset") for name in offsets})

@@ -1,5 +1,5 @@
 """Jobs of several steps that write tables. Each can be run again, also after it was stopped.
 
-A job writes inside its ``output_dir``. Without one it makes a trial run in a scratch folder that
-lasts until the application ends.
+A job writes to the folder of its own name inside ``output_dir``. Without an ``output_dir`` it makes
+a trial run in a scratch folder that lasts until the application ends.
 """

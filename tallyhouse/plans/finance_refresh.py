@@ -9,8 +9,8 @@ from tallyhouse.functions.arithmetic import MONEY, money_sum
 from tallyhouse.operators.rows import union_all
 from tallyhouse.reports.finance import checks, ledger, mart, revenue, variance
 from tallyhouse.sources.tables import read_tables
-from tallyhouse.storage import scratch
-from tallyhouse.storage.outputs import SUMMARY, write_table, write_tables
+from tallyhouse.storage.outputs import SUMMARY, new_run
+from tallyhouse.storage.scratch import materialize
 
 # The column whose total identifies the state of each output. The other outputs are checks.
 _CONTROL_COLUMNS = {
@@ -47,10 +47,9 @@ def finance_refresh(
     Returns one row per output with its row count and control sum. A check that finds anything is
     marked ``failed``, but stops nothing: the reports show the ledger as it was loaded.
     """
-    output_dir = output_dir or scratch.new_folder(spark, "finance-refresh")
     fact, dates, accounts, units = read_tables(spark, data_dir, *mart.SOURCE_TABLES)
     # Six of the outputs need no more detail than this, so they share one scan of the ledger.
-    balances = scratch.materialize(ledger.daily_balances(fact), "balances")
+    balances = materialize(ledger.daily_balances(fact), "balances")
     tables = {
         "duplicate_postings": checks.duplicate_postings(fact),
         "missing_scenarios": checks.missing_scenarios(balances, dates, month),
@@ -62,9 +61,9 @@ def finance_refresh(
         "top_opex_overspend": variance.top_opex_overspend(fact, dates, accounts, units, month),
         "revenue_mom": revenue.revenue_mom(balances, dates, accounts),
     }
-    outputs = write_tables(spark, tables, output_dir)
-
-    mart.publish_view(spark, data_dir, view)
-    # The view follows later loads, whereas its totals must describe the ledger that was reported on.
-    outputs["finance_mart"] = mart.finance_mart(fact, dates, accounts, units)
-    return write_table(union_all(_summary_row(name, rows) for name, rows in outputs.items()), output_dir, SUMMARY)
+    with new_run(spark, output_dir, "finance_refresh") as run:
+        outputs = run.write_all(tables)
+        mart.publish_view(spark, data_dir, view)
+        # The view follows later loads, whereas its totals must describe the ledger that was reported on.
+        outputs["finance_mart"] = mart.finance_mart(fact, dates, accounts, units)
+        return run.write(SUMMARY, union_all(_summary_row(name, rows) for name, rows in outputs.items()))

@@ -1,4 +1,9 @@
-"""Stored copies of the ledger that are brought up to date load by load."""
+"""Stored copies of the ledger that are brought up to date load by load.
+
+The ledger is cut by ``loaded_at`` into loads, each named after its first day. The last load is open,
+since more rows may still arrive for it. A run takes that load again, closes it at ``latest_from``
+and opens a new one there. So a nightly run with the day as ``latest_from`` reads two days of rows.
+"""
 
 from datetime import date
 
@@ -10,71 +15,73 @@ from tallyhouse.functions.temporal import midnight
 from tallyhouse.reports.finance import mart
 from tallyhouse.reports.finance.ledger import BUSINESS_KEY
 from tallyhouse.sources.tables import SCHEMAS, read_table, read_tables
-from tallyhouse.storage import files, scratch
+from tallyhouse.storage.append_table import LOAD, AppendTable
 from tallyhouse.storage.merged_table import MergedTable
+from tallyhouse.storage.outputs import job_folder
 
 # By default, what was loaded before this day is the backlog and the rest is the latest load.
 LATEST_LOAD_START = date(2025, 12, 1)
-BACKLOG, LATEST_LOAD = 1, 2
 
 
-def _loads(fact: DataFrame, latest_from: date) -> dict[int, DataFrame]:
+def _pending_loads(fact: DataFrame, open_load: str | None, latest_from: date) -> dict[str, DataFrame]:
+    """The loads that a table needs, in order, given the name of the last one that it has."""
+    open_from = date.fromisoformat(open_load) if open_load else date.min
+    pending = fact.where(F.col("loaded_at") >= midnight(F.lit(open_from))) if open_from > date.min else fact
+    if latest_from <= open_from:
+        return {str(open_from): pending}
     is_latest = F.col("loaded_at") >= midnight(F.lit(latest_from))
-    return {BACKLOG: fact.where(~is_latest), LATEST_LOAD: fact.where(is_latest)}
+    return {str(open_from): pending.where(~is_latest), str(latest_from): pending.where(is_latest)}
 
 
-def current_postings(spark: SparkSession, output_dir: str) -> MergedTable:
+def current_postings(spark: SparkSession, output_dir: str | None) -> MergedTable:
     """The stored fact that keeps the last loaded posting of each business key, by posting month."""
-    posting_month = F.coalesce(F.trunc("posting_date", "month").cast("string"), F.lit("undated"))
     return MergedTable(
         spark,
-        files.child(output_dir, "current_postings"),
+        job_folder(spark, output_dir, "finance_fact_upsert"),
         SCHEMAS["finance_fact"],
         keys=BUSINESS_KEY,
         recency=["loaded_at", "posting_id"],
         partition_name="posting_month",
-        partition=posting_month,
+        partition=F.coalesce(F.trunc("posting_date", "month").cast("string"), F.lit("undated")),
     )
 
 
 def finance_fact_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, latest_from: date = LATEST_LOAD_START
 ) -> DataFrame:
-    """Merge the backlog and then the latest load into a fact without duplicates, and return it."""
-    table = current_postings(spark, output_dir or scratch.new_folder(spark, "current-postings"))
-    for load in _loads(read_table(spark, data_dir, "finance_fact"), latest_from).values():
-        table.merge(load)
+    """Merge the pending ledger loads into a stored fact without duplicates, and return it."""
+    table = current_postings(spark, output_dir)
+    fact = read_table(spark, data_dir, "finance_fact")
+    for name, load in _pending_loads(fact, table.last_label(), latest_from).items():
+        table.merge(load, label=name)
     return table.read().select(*BUSINESS_KEY, "posting_id", "amount", "loaded_at")
 
 
-def store_mart_load(mart_rows: DataFrame, output_dir: str, load_id: int) -> DataFrame:
-    """Add one load's mart rows to the stored mart and return the whole stored mart.
-
-    The table is partitioned by month and then by load, and a load replaces only its own partitions.
-    So a late posting rewrites nothing of its month, and repeating a load doubles nothing.
-    """
-    table = files.child(output_dir, "finance_mart")
-    loaded = mart_rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
-    (
-        loaded.hint("rebalance", "year_month")
-        .write.partitionBy("year_month", "load_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(table)
-    )
-    return mart_rows.sparkSession.read.schema(loaded.schema).parquet(table).select(*loaded.columns)
+def stored_mart(spark: SparkSession, output_dir: str | None) -> AppendTable:
+    """The stored BI fact. A load adds files to the months that it has rows for, and rewrites none."""
+    folder = job_folder(spark, output_dir, "finance_mart_incremental")
+    return AppendTable(spark, folder, mart.SCHEMA, partition_by=["year_month"])
 
 
 def finance_mart_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, latest_from: date = LATEST_LOAD_START
 ) -> DataFrame:
-    """Store the BI fact for the backlog, add the latest load, and return the stored monthly totals."""
-    output_dir = output_dir or scratch.new_folder(spark, "finance-mart")
+    """Add the pending ledger loads to a stored BI fact, and return its totals per month and scenario.
+
+    ``second_load_rows`` are the rows of the latest load. Closed loads keep the dimension values
+    that they were stored with; to restate those, start in a new ``output_dir``.
+    """
+    table = stored_mart(spark, output_dir)
     fact, *dimensions = read_tables(spark, data_dir, *mart.SOURCE_TABLES)
-    for load_id, load in _loads(fact, latest_from).items():
-        stored = store_mart_load(mart.finance_mart(load, *dimensions), output_dir, load_id)
-    return stored.groupBy("year_month", "scenario").agg(
-        F.count("*").alias("rows_cnt"),
-        F.count_if(F.col("load_id") == LATEST_LOAD).alias("second_load_rows"),
-        money_sum("amount_pnl").alias("amount_pnl"),
+    loads = _pending_loads(fact, max(table.loads(), default=None), latest_from)
+    for name, load in loads.items():
+        table.append(mart.finance_mart(load, *dimensions), name)
+    return (
+        table.read()
+        .groupBy("year_month", "scenario")
+        .agg(
+            F.count("*").alias("rows_cnt"),
+            F.count_if(F.col(LOAD) == max(loads)).alias("second_load_rows"),
+            money_sum("amount_pnl").alias("amount_pnl"),
+        )
     )

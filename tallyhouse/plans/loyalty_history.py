@@ -7,26 +7,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.reports.retail.loyalty import customer_loyalty_tiers
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage import files, scratch
+from tallyhouse.storage.append_table import LOAD, AppendTable
+from tallyhouse.storage.outputs import job_folder
 
+_SCHEMA = "customer_id bigint, orders bigint, customer_type string, taken_at timestamp"
 
-def append_snapshot(orders: DataFrame, output_dir: str) -> DataFrame:
-    """Add each customer's present tier to the ``loyalty_history`` table and return the added rows.
 
-    All rows carry the same ``taken_at``. Each snapshot is a new partition, so earlier ones are
-    never touched and reading one does not scan the others.
-    """
+def loyalty_history(spark: SparkSession, output_dir: str | None) -> AppendTable:
+    """The table of all snapshots, each of which is one load."""
+    return AppendTable(spark, job_folder(spark, output_dir, "loyalty_tier_snapshot"), _SCHEMA)
+
+
+def append_snapshot(orders: DataFrame, history: AppendTable) -> DataFrame:
+    """Add each customer's present tier to the history, all with one ``taken_at``, and return those rows."""
     tiers = customer_loyalty_tiers(orders.where(F.col("customer_id").isNotNull()))
-    snapshot = tiers.withColumn("taken_at", F.current_timestamp())
-    partition = files.child(output_dir, "loyalty_history", f"snapshot_id={uuid4()}")
-    files.write_marked(snapshot.write, partition)
-    return files.read_parquet(orders.sparkSession, snapshot.schema, [partition])
+    snapshot_id = str(uuid4())
+    history.append(tiers.withColumn("taken_at", F.current_timestamp()), snapshot_id)
+    return history.read().where(F.col(LOAD) == snapshot_id)
 
 
 def loyalty_tier_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record the loyalty tiers with the time of this run, and return the snapshot's size per tier."""
-    orders = read_table(spark, data_dir, "shop_orders")
-    snapshot = append_snapshot(orders, output_dir or scratch.new_folder(spark, "loyalty-history"))
+    snapshot = append_snapshot(read_table(spark, data_dir, "shop_orders"), loyalty_history(spark, output_dir))
     return snapshot.groupBy("customer_type").agg(
         F.count("*").alias("customers"),
         F.sum("orders").alias("orders"),

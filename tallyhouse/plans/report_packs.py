@@ -11,20 +11,20 @@ from tallyhouse.operators.rows import union_all
 from tallyhouse.reports.org import chart
 from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, shipping
 from tallyhouse.reports.sales import customers, products
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_tables
-from tallyhouse.storage import scratch
-from tallyhouse.storage.outputs import SUMMARY, run_together, write_table
+from tallyhouse.storage.outputs import SUMMARY, Run, new_run
 
 
-def _write_pack(spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output_dir: str) -> DataFrame:
+def _write_pack(run: Run, reports: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Build and write the reports side by side, then write and return their row counts."""
 
     def write_report(name: str) -> DataFrame:
-        written = write_table(reports[name](), output_dir, name)
+        written = run.write(name, reports[name]())
         return written.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"))
 
-    counts = run_together(spark, [partial(write_report, name) for name in reports])
-    return write_table(union_all(counts), output_dir, SUMMARY)
+    counts = run_together(run.spark, [partial(write_report, name) for name in reports])
+    return run.write(SUMMARY, union_all(counts))
 
 
 def retail_report_pack(
@@ -61,7 +61,8 @@ def retail_report_pack(
         "catalog_total_price": lambda: catalog.catalog_total_price(items),
         "price_stats_by_group": lambda: catalog.price_stats_by_group(items),
     }
-    return _write_pack(spark, reports, output_dir or scratch.new_folder(spark, "retail-reports"))
+    with new_run(spark, output_dir, "retail_report_pack") as run:
+        return _write_pack(run, reports)
 
 
 def sales_report_pack(
@@ -99,4 +100,5 @@ def sales_report_pack(
         "products_ever_ordered": lambda: products.products_ever_ordered(items, lines),
         "popular_products": lambda: products.popular_products(lines, lines_over),
     }
-    return _write_pack(spark, reports, output_dir or scratch.new_folder(spark, "sales-reports"))
+    with new_run(spark, output_dir, "sales_report_pack") as run:
+        return _write_pack(run, reports)

@@ -3,6 +3,8 @@
 Their ``data_dir`` is a data folder with the raw table, or a folder of the CSV files themselves.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,22 +12,18 @@ from tallyhouse.functions.arithmetic import MONEY, money_sum, or_zero
 from tallyhouse.operators.rows import union_all
 from tallyhouse.reports.kitchen import stock
 from tallyhouse.reports.restaurant import trading
+from tallyhouse.session import run_together
 from tallyhouse.sources.export_files import read_raw_lines
-from tallyhouse.sources.exports import QUARANTINE, StagedExports
+from tallyhouse.sources.exports import QUARANTINE, QUARANTINE_SCHEMA, StagedExports
 from tallyhouse.sources.layouts import ALL_LAYOUTS, INGREDIENT, INVENTORY, ITEM, ORDERS, RECIPE, Layout
-from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.storage import files, scratch
+from tallyhouse.storage import files
 from tallyhouse.storage.merged_table import MergedTable
-from tallyhouse.storage.outputs import SUMMARY, run_together, write_table, write_tables
+from tallyhouse.storage.outputs import SUMMARY, job_folder, new_run
 
 # The merged tables deal runs of consecutive ids out to a fixed number of partitions. A drop's ids
-# lie close together, so it touches few of them.
-ID_PARTITIONS = 256
-_ID_RUN_BITS = 20
-
-_STORED_ORDERS = """
-    row_id bigint, order_id string, created_at timestamp_ntz, item_id string, quantity int,
-    cust_id bigint, delivery boolean, add_id bigint, source_line_id bigint"""
+# lie close together, so it touches few of them. A stored table depends on both numbers.
+_ID_PARTITIONS = 1024
+_ID_RUN_BITS = 22
 
 
 def _loaded_totals(layout: Layout, table: DataFrame) -> DataFrame:
@@ -35,37 +33,38 @@ def _loaded_totals(layout: Layout, table: DataFrame) -> DataFrame:
     )
 
 
-def load_exports(raw: DataFrame, output_dir: str) -> DataFrame:
+def load_exports(raw: DataFrame, output_dir: str | None) -> DataFrame:
     """Write the current rows of each export and the quarantine, and account for every data line."""
     staged = StagedExports(raw)
     tables = {layout.table: staged.current(layout) for layout in ALL_LAYOUTS}
-    written = write_tables(raw.sparkSession, {**tables, QUARANTINE: staged.rejected()}, output_dir)
-
-    loaded = union_all(_loaded_totals(layout, written[layout.table]) for layout in ALL_LAYOUTS)
-    data_lines, rejected_lines = or_zero("data_lines"), or_zero("rejected_lines")
-    summary = loaded.join(staged.line_counts(), "file_name", "left").select(
-        "file_name",
-        data_lines.alias("data_lines"),
-        rejected_lines.alias("rejected_lines"),
-        (data_lines - rejected_lines - F.col("loaded_rows")).alias("superseded_lines"),
-        "loaded_rows",
-        "control_sum",
-    )
-    return write_table(summary, output_dir, SUMMARY)
+    with new_run(raw.sparkSession, output_dir, "restaurant_csv_load") as run:
+        written = run.write_all({**tables, QUARANTINE: staged.rejected()})
+        loaded = union_all(_loaded_totals(layout, written[layout.table]) for layout in ALL_LAYOUTS)
+        data_lines, rejected_lines = or_zero("data_lines"), or_zero("rejected_lines")
+        summary = loaded.join(staged.line_counts(), "file_name", "left").select(
+            "file_name",
+            data_lines.alias("data_lines"),
+            rejected_lines.alias("rejected_lines"),
+            (data_lines - rejected_lines - F.col("loaded_rows")).alias("superseded_lines"),
+            "loaded_rows",
+            "control_sum",
+        )
+        return run.write(SUMMARY, summary)
 
 
 def restaurant_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into ten typed tables with unique keys, and return the counts per file."""
-    return load_exports(read_raw_lines(spark, data_dir), output_dir or scratch.new_folder(spark, "restaurant-tables"))
+    return load_exports(read_raw_lines(spark, data_dir), output_dir)
 
 
-def write_stock_reports(raw: DataFrame, output_dir: str, reorder_level: int = stock.REORDER_LEVEL) -> DataFrame:
+def write_stock_reports(raw: DataFrame, output_dir: str | None, reorder_level: int = stock.REORDER_LEVEL) -> DataFrame:
     """Write ``stock_report``, ``reorder_list`` and the quarantine, and return the stock report."""
     layouts = (ORDERS, ITEM, RECIPE, INGREDIENT, INVENTORY)
     staged = StagedExports(raw, layouts)
     report = trading.stock_report(*(staged.current(layout) for layout in layouts), reorder_level)
-    written = write_tables(raw.sparkSession, {"stock_report": report, QUARANTINE: staged.rejected()}, output_dir)
-    write_table(written["stock_report"].where("reorder"), output_dir, "reorder_list")
+    with new_run(raw.sparkSession, output_dir, "restaurant_stock_run") as run:
+        written = run.write_all({"stock_report": report, QUARANTINE: staged.rejected()})
+        run.write("reorder_list", written["stock_report"].where("reorder"))
     return written["stock_report"]
 
 
@@ -73,33 +72,41 @@ def restaurant_stock_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reorder_level: int = stock.REORDER_LEVEL
 ) -> DataFrame:
     """Work out the restaurants' ingredient use, cost, remaining stock and reorders from the exports."""
-    output_dir = output_dir or scratch.new_folder(spark, "restaurant-stock")
     return write_stock_reports(read_raw_lines(spark, data_dir), output_dir, reorder_level)
 
 
 class OrderStore:
     """The restaurants' order lines, kept current drop by drop, and the lines rejected on the way."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, partitions: int = ID_PARTITIONS):
+    def __init__(self, spark: SparkSession, output_dir: str | None):
+        folder = job_folder(spark, output_dir, "restaurant_orders_upsert")
+
         def table(name: str, schema: str, key: str, recency: str) -> MergedTable:
-            partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(partitions))
-            folder = files.child(output_dir, name)
-            return MergedTable(spark, folder, schema, [key], [recency], f"part_of_{partitions}", partition)
+            partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
+            return MergedTable(spark, files.child(folder, name), schema, [key], [recency], "id_part", partition)
 
-        self.orders = table("merged_orders", _STORED_ORDERS, "row_id", "source_line_id")
-        self.quarantine = table("rejected_orders", f"{SCHEMAS['restaurant_csv']}, reason string", "line_id", "drop_id")
+        self.orders = table(ORDERS.table, f"{ORDERS.schema}, source_line_id bigint", ORDERS.key, "source_line_id")
+        self.quarantine = table(QUARANTINE, QUARANTINE_SCHEMA, "line_id", "drop_id")
 
     def merge(self, raw: DataFrame) -> None:
         """Take in an increment of raw lines. Increments may overlap, repeat and come in any order."""
         staged = StagedExports(raw, [ORDERS])
         valid = staged.valid(ORDERS).drop("drop_id").withColumnRenamed("line_id", "source_line_id")
-        run_together(raw.sparkSession, [lambda: self.orders.merge(valid), lambda: self.quarantine.merge(staged.rejected())])
+        merges = [partial(self.orders.merge, valid), partial(self.quarantine.merge, staged.rejected())]
+        run_together(raw.sparkSession, merges)
+
 
+def restaurant_orders_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_drop: int | None = None
+) -> DataFrame:
+    """Merge the earlier drops and then the latest one into the stored order table, and return it.
 
-def restaurant_orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the earlier drops and then the latest one into the stored order table, and return it."""
-    store = OrderStore(spark, output_dir or scratch.new_folder(spark, "restaurant-orders"))
+    Merging a drop again does no harm; ``from_drop`` saves the work by leaving out those before it.
+    """
+    store = OrderStore(spark, output_dir)
     raw = read_raw_lines(spark, data_dir)
+    if from_drop is not None:
+        raw = raw.where(F.col("drop_id") >= from_drop)
     is_latest = F.col("drop_id") == raw.agg(F.max("drop_id")).first()[0]
     store.merge(raw.where(~is_latest))
     store.merge(raw.where(is_latest))

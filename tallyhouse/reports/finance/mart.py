@@ -13,6 +13,11 @@ from tallyhouse.storage import files
 VIEW_NAME = "bi_finance_mart"
 SOURCE_TABLES = ("finance_fact", "dim_date", "dim_account", "dim_org_unit")
 
+SCHEMA = """
+    posting_date date, year int, month int, year_month string, entity_name string, cost_center_name string,
+    account_name string, account_group string, pnl_line string, sign_multiplier int, scenario string,
+    amount decimal(18,2), amount_pnl decimal(38,2)"""
+
 # A catalog stores a view as text, so the one definition of the mart is written in SQL.
 _DEFINITION = """
     SELECT posting_date, fiscal_year AS year, fiscal_month AS month, year_month,

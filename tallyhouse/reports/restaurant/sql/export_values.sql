@@ -22,13 +22,13 @@ SELECT *,
            WHEN value IS NULL THEN if(column_name = 'delivery_address2', NULL, 'not_null')
            WHEN length(value) > try_cast(kind AS INT) THEN 'max_length'
            WHEN NOT CASE kind
-               WHEN 'int' THEN value ~ '-?[0-9]+' AND try_cast(value AS INT) IS NOT NULL
-               WHEN 'bigint' THEN value ~ '-?[0-9]+' AND try_cast(value AS BIGINT) IS NOT NULL
-               WHEN 'decimal10' THEN value ~ '-?[0-9]{1,8}(,[0-9]{1,2})?'
-               WHEN 'decimal5' THEN value ~ '-?[0-9]{1,3}(,[0-9]{1,2})?'
+               WHEN 'int' THEN regexp_full_match(value, '-?[0-9]+') AND try_cast(value AS INT) IS NOT NULL
+               WHEN 'bigint' THEN regexp_full_match(value, '-?[0-9]+') AND try_cast(value AS BIGINT) IS NOT NULL
+               WHEN 'decimal10' THEN regexp_full_match(value, '-?[0-9]{1,8}(,[0-9]{1,2})?')
+               WHEN 'decimal5' THEN regexp_full_match(value, '-?[0-9]{1,3}(,[0-9]{1,2})?')
                WHEN 'flag' THEN value IN ('0', '1')
-               WHEN 'time' THEN value ~ '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'
-               WHEN 'datetime' THEN value ~ '\d\d\.\d\d\.\d{4}( ([01][0-9]|2[0-3]):[0-5][0-9])?'
+               WHEN 'time' THEN regexp_full_match(value, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+               WHEN 'datetime' THEN regexp_full_match(value, '\d\d\.\d\d\.\d{4}( ([01][0-9]|2[0-3]):[0-5][0-9])?')
                    AND value[7:10] <> '0000' AND try_strptime(value[1:10], '%d.%m.%Y') IS NOT NULL
                ELSE true
            END THEN 'type'

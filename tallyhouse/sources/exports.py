@@ -17,6 +17,7 @@ from tallyhouse.sources.layouts import ALL_LAYOUTS, Layout
 from tallyhouse.storage import files, scratch
 
 QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = "line_id bigint, drop_id bigint, file_name string, line_no int, line_text string, reason string"
 HEADER_LINE_NO = 1
 
 
@@ -76,6 +77,11 @@ def is_valid() -> Column:
     return F.array_size("problems") == 0
 
 
+def typed_schema(layout: Layout) -> str:
+    """The columns of ``typed_rows``."""
+    return f"{layout.schema}, drop_id bigint, line_id bigint"
+
+
 def typed_rows(valid_lines: DataFrame, layout: Layout) -> DataFrame:
     """Checked, valid lines of one file as its typed columns, followed by ``drop_id`` and ``line_id``."""
     values = F.col("values")

@@ -25,6 +25,11 @@ class Layout:
         """The column that identifies a row across all drops."""
         return next(iter(self.columns))
 
+    @property
+    def schema(self) -> str:
+        """The typed columns, in Spark's notation."""
+        return ", ".join(f"{name} {kind.name}" for name, kind in self.columns.items())
+
 
 ORDERS = Layout(
     "orders",

@@ -58,3 +58,9 @@ def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
     for name in present:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return present
+
+
+def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement of your own over the tables."""
+    register_tables(spark, data_dir)
+    return spark.sql(statement)

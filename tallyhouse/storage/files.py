@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_COMPLETION_MARKER = "_SUCCESS"
-
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside ``folder``."""
@@ -15,7 +13,7 @@ def child(folder: str, *names: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -43,12 +41,19 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the folders directly inside ``folder``, none if it does not exist."""
+def partitions(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """The paths of the folder's ``<column>=<value>`` entries by value, none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = sorted(entry.getPath().getName() for entry in entries)
+    return {name.removeprefix(f"{column}="): child(folder, name) for name in names if name.startswith(f"{column}=")}
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file without content, and any folders above it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.createNewFile(location):
+        raise FileExistsError(path)
 
 
 def create_until_exit(spark: SparkSession, folder: str) -> None:
@@ -60,18 +65,14 @@ def create_until_exit(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def write_marked(writer: DataFrameWriter, folder: str) -> None:
-    """Write Parquet and, as the last step, the marker that ``is_complete`` looks for."""
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether ``write_marked`` finished writing the folder."""
-    return exists(spark, child(folder, _COMPLETION_MARKER))
-
-
-def read_parquet(spark: SparkSession, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+def read_parquet(spark: SparkSession, schema: StructType | str, folders: Sequence[str], **options: str) -> DataFrame:
     """The rows of any number of Parquet folders, also of none."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a folder that must not exist yet, and read them back."""
+    rows.write.parquet(folder)
+    return read_parquet(rows.sparkSession, rows.schema, [folder])

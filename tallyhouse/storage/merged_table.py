@@ -4,28 +4,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse.operators.rows import latest_per_key
-from tallyhouse.storage import files
-
-_VERSION = "version="
+from tallyhouse.storage import files, versions
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """One row per key: the one that is greatest in the ``recency`` columns of all rows merged.
 
-    A merge rewrites only the partitions that its rows fall in, into a new ``version=<n>`` folder,
-    and a partition is read from the last complete version that has it. Nothing is overwritten, so
-    an interrupted merge leaves the table as it was. One process may write at a time.
+    A merge rewrites only the partitions that its rows fall in, into a new version, and a partition
+    is read from the last complete version that has it.
 
     ``partition`` must depend on the key alone, and have a limited number of plain, non-null values.
     """
 
     spark: SparkSession
     folder: str
-    schema: StructType | str
+    schema: str
     keys: Sequence[str]
     recency: Sequence[str]
     partition_name: str
@@ -33,40 +29,29 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return files.read_parquet(self.spark, self.schema, list(self._current_partitions().values()))
+        return files.read_parquet(self.spark, self.schema, list(self.partitions().values()))
 
-    def merge(self, increment: DataFrame) -> None:
+    def merge(self, increment: DataFrame, label: str = "") -> None:
         """Insert new keys and update older rows. The order and repetition of merges do not matter."""
         merged = latest_per_key(self._rows_touched_by(increment).unionByName(increment), self.keys, self.recency)
         # Rebalancing gives few files per partition and still splits a large one over many tasks.
         placed = merged.withColumn(self.partition_name, self.partition).hint("rebalance", self.partition_name)
-        number = 1 + max((int(version.removeprefix(_VERSION)) for version in self._versions()), default=0)
-        files.write_marked(placed.write.partitionBy(self.partition_name), files.child(self.folder, f"{_VERSION}{number:09}"))
-
-    def obsolete_folders(self) -> list[str]:
-        """The partition folders that are no longer read, for a retention job to remove."""
-        current = set(self._current_partitions().values())
-        written = [folder for version in self._versions() for folder in self._partitions_of(version).values()]
-        return [folder for folder in written if folder not in current]
-
-    def _versions(self) -> list[str]:
-        return [name for name in files.subfolders(self.spark, self.folder) if name.startswith(_VERSION)]
+        with versions.adding(self.spark, self.folder, label) as folder:
+            placed.write.partitionBy(self.partition_name).parquet(folder)
 
-    def _partitions_of(self, version: str) -> dict[str, str]:
-        folder = files.child(self.folder, version)
-        return {name: files.child(folder, name) for name in files.subfolders(self.spark, folder) if "=" in name}
+    def last_label(self) -> str | None:
+        """The label of the last merge that was completed, if any."""
+        version = versions.latest(self.spark, self.folder)
+        return version.label if version else None
 
-    def _current_partitions(self) -> dict[str, str]:
+    def partitions(self) -> dict[str, str]:
+        """The folder that holds the current rows of each partition, by its value as text."""
         current = {}
-        for version in self._versions():
-            if files.is_complete(self.spark, files.child(self.folder, version)):
-                current.update(self._partitions_of(version))
-        if any(not name.startswith(f"{self.partition_name}=") for name in current):
-            raise ValueError(f"The table in {self.folder} is not partitioned by {self.partition_name}")
+        for version in versions.complete(self.spark, self.folder):
+            current = files.partitions(self.spark, version.folder, self.partition_name) | current
         return current
 
     def _rows_touched_by(self, increment: DataFrame) -> DataFrame:
-        current = self._current_partitions()
-        values = increment.select(self.partition).distinct().collect() if current else []
-        touched = {f"{self.partition_name}={value}" for (value,) in values}
-        return files.read_parquet(self.spark, self.schema, [current[name] for name in current if name in touched])
+        current = self.partitions()
+        touched = increment.select(self.partition.cast("string")).distinct().collect() if current else []
+        return files.read_parquet(self.spark, self.schema, [current[value] for (value,) in touched if value in current])

@@ -1,38 +1,55 @@
-"""Writing a job's results, one Parquet table each."""
+"""The result tables of a job, which each run replaces all at once.
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+A run writes to ``<output_dir>/<job>/version=<n>/<table>``. Readers get the last complete version,
+so they never see a mix of two runs, and a run that was stopped leaves the earlier results in place.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage import files
+from tallyhouse.session import run_together
+from tallyhouse.storage import files, scratch, versions
 
-Result = TypeVar("Result")
+# The table that describes a run's other tables.
+SUMMARY = "summary"
 
-CONCURRENT_WRITES = 6
 
-# The table that a job writes last, describing its other outputs.
-SUMMARY = "summary"
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """The folder of a job inside ``output_dir``. Without one, a scratch folder for a trial run."""
+    return files.child(output_dir, job) if output_dir else scratch.new_folder(spark, job)
+
+
+@dataclass(frozen=True)
+class Run:
+    """The tables of one run of a job."""
+
+    spark: SparkSession
+    folder: str
 
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write one table and read it back."""
+        return files.write_parquet(rows, files.child(self.folder, name))
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several tables side by side and read them back."""
+        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, writes)))
 
 
-def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write the table ``name`` in ``output_dir`` in place of any earlier one, and read it back."""
-    table = files.child(output_dir, name)
-    files.write_marked(rows.write.mode("overwrite"), table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+@contextmanager
+def new_run(spark: SparkSession, output_dir: str | None, job: str) -> Iterator[Run]:
+    """Start a run, whose tables replace those of the last one when the block ends without an error."""
+    with versions.adding(spark, job_folder(spark, output_dir, job)) as folder:
+        yield Run(spark, folder)
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Apply ``write_table`` to each named DataFrame."""
-    steps = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(spark, steps)))
+def read_output(spark: SparkSession, output_dir: str, job: str, table: str) -> DataFrame:
+    """One table of the job's last complete run."""
+    run = versions.latest(spark, files.child(output_dir, job))
+    if run is None:
+        raise FileNotFoundError(f"{output_dir} holds no complete run of {job}")
+    return spark.read.parquet(files.child(run.folder, table))

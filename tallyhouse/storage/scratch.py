@@ -35,7 +35,4 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, and it gives the optimizer the real size of the rows, so that it can
     tell whether they are small enough to broadcast.
     """
-    spark = rows.sparkSession
-    table = files.child(new_folder(spark, purpose), "rows")
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return files.write_parquet(rows, files.child(new_folder(rows.sparkSession, purpose), "rows"))

@@ -2,28 +2,35 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.exports import QUARANTINE, check_lines, quarantine_rows, typed_rows
+from tallyhouse.operators.rows import union_all
+from tallyhouse.session import run_together
+from tallyhouse.sources import exports
+from tallyhouse.sources.exports import QUARANTINE
 from tallyhouse.sources.layouts import ALL_LAYOUTS
-from tallyhouse.storage import files
-from tallyhouse.storage.outputs import run_together, write_table
+from tallyhouse.storage.append_table import AppendTable
 from tallyhouse.streaming.runner import StreamRun
-from tallyhouse.operators.rows import union_all
 
 
-def _append_batch(run: StreamRun, checked: DataFrame, batch_id: int) -> None:
+def ingested_tables(spark: SparkSession, run: StreamRun) -> dict[str, AppendTable]:
+    """The ten typed tables and the quarantine, by name. Each batch is one load of each."""
+    schemas = {layout.table: exports.typed_schema(layout) for layout in ALL_LAYOUTS}
+    schemas[QUARANTINE] = exports.QUARANTINE_SCHEMA
+    return {name: AppendTable(spark, run.path(name), schema) for name, schema in schemas.items()}
+
+
+def _append_batch(tables: dict[str, AppendTable], checked: DataFrame, batch_id: int) -> None:
     def bound_for(destination: str) -> DataFrame:
         return checked.where(F.col("destination") == destination)
 
+    # The lines are checked once for all eleven tables. A lost block is read from its file again.
     checked.persist()
     try:
-        tables = {layout.table: typed_rows(bound_for(layout.table), layout) for layout in ALL_LAYOUTS}
-        tables[QUARANTINE] = quarantine_rows(bound_for(QUARANTINE))
-        # Each batch owns one partition of each table, which a replay of the batch writes anew.
-        writes = [partial(write_table, rows, run.folder(name), f"batch_id={batch_id}") for name, rows in tables.items()]
-        run_together(checked.sparkSession, writes)
+        rows = {layout.table: exports.typed_rows(bound_for(layout.table), layout) for layout in ALL_LAYOUTS}
+        rows[QUARANTINE] = exports.quarantine_rows(bound_for(QUARANTINE))
+        run_together(checked.sparkSession, [partial(tables[name].append, rows[name], str(batch_id)) for name in rows])
     finally:
         checked.unpersist()
 
@@ -34,17 +41,14 @@ def ingest_exports(raw: DataFrame, run: StreamRun) -> DataFrame:
     Nothing is merged: a corrected line is a further row. Returns the number of valid and rejected
     lines that the tables hold for each drop and file.
     """
-    spark = raw.sparkSession
-    run.process(check_lines(raw), partial(_append_batch, run))
-
-    def stored(name: str, schema: str) -> DataFrame:
-        folder = run.folder(name)
-        return files.read_parquet(spark, schema, [folder] if files.exists(spark, folder) else [])
+    tables = ingested_tables(raw.sparkSession, run)
+    run.process(exports.check_lines(raw), partial(_append_batch, tables))
 
     valid = union_all(
-        stored(layout.table, "drop_id bigint").withColumn("file_name", F.lit(layout.file_name)) for layout in ALL_LAYOUTS
+        tables[layout.table].read().select("drop_id", F.lit(layout.file_name).alias("file_name"))
+        for layout in ALL_LAYOUTS
     )
-    rejected = stored(QUARANTINE, "drop_id bigint, file_name string")
+    rejected = tables[QUARANTINE].read().select("drop_id", "file_name")
     return (
         union_all([valid.withColumn("is_valid", F.lit(True)), rejected.withColumn("is_valid", F.lit(False))])
         .groupBy("drop_id", "file_name")

@@ -1,37 +1,32 @@
 """The streaming jobs over the tables of a data folder.
 
-Each job needs an ``output_dir`` of its own to resume from; without one it makes a trial run in a
-scratch folder. See ``StreamRun`` for ``every``.
+A job keeps its tables and its checkpoint in the folder of its own name inside ``output_dir``, and
+resumes from there. Without an ``output_dir`` it makes a trial run. See ``StreamRun`` for ``every``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.reports.kitchen.stock import REORDER_LEVEL
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.storage import scratch
+from tallyhouse.storage.outputs import job_folder
 from tallyhouse.streaming import ingest, ledger, shop
-from tallyhouse.streaming.runner import StreamRun, stream_table
-
-
-def _open(
-    spark: SparkSession, data_dir: str, table: str, output_dir: str | None, every: str | None
-) -> tuple[DataFrame, StreamRun]:
-    run = StreamRun(output_dir or scratch.new_folder(spark, "stream"), every)
-    return stream_table(spark, data_dir, table, run.output_dir), run
+from tallyhouse.streaming.runner import StreamRun
 
 
 def stream_control_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the ledger and keep each load's control totals, unaffected by redeliveries."""
-    return ledger.track_control_totals(*_open(spark, data_dir, "finance_fact", output_dir, every))
+    run = StreamRun(job_folder(spark, output_dir, "stream_control_totals"), every)
+    return ledger.track_control_totals(run.follow(spark, data_dir, "finance_fact"), run)
 
 
 def stream_budget_variance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the ledger and keep every month's distance from budget per statement line."""
-    postings, run = _open(spark, data_dir, "finance_fact", output_dir, every)
+    run = StreamRun(job_folder(spark, output_dir, "stream_budget_variance"), every)
+    postings = run.follow(spark, data_dir, "finance_fact")
     return ledger.track_budget_variance(postings, *read_tables(spark, data_dir, "dim_date", "dim_account"), run)
 
 
@@ -39,21 +34,24 @@ def stream_duplicate_postings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the ledger and report a business key as soon as it arrives a second time."""
-    return ledger.track_duplicate_postings(*_open(spark, data_dir, "finance_fact", output_dir, every))
+    run = StreamRun(job_folder(spark, output_dir, "stream_duplicate_postings"), every)
+    return ledger.track_duplicate_postings(run.follow(spark, data_dir, "finance_fact"), run)
 
 
 def stream_loyalty_tiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the orders and keep each customer's loyalty tier."""
-    return shop.track_loyalty_tiers(*_open(spark, data_dir, "shop_orders", output_dir, every))
+    run = StreamRun(job_folder(spark, output_dir, "stream_loyalty_tiers"), every)
+    return shop.track_loyalty_tiers(run.follow(spark, data_dir, "shop_orders"), run)
 
 
 def stream_hourly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the order lines and keep the sales per hour and menu category."""
-    lines, run = _open(spark, data_dir, "order_lines", output_dir, every)
+    run = StreamRun(job_folder(spark, output_dir, "stream_hourly_sales"), every)
+    lines = run.follow(spark, data_dir, "order_lines")
     return shop.track_hourly_sales(lines, read_table(spark, data_dir, "products"), run)
 
 
@@ -65,7 +63,8 @@ def stream_stock_remaining(
     reorder_level: int = REORDER_LEVEL,
 ) -> DataFrame:
     """Follow the order lines and draw their ingredients from the stock."""
-    lines, run = _open(spark, data_dir, "order_lines", output_dir, every)
+    run = StreamRun(job_folder(spark, output_dir, "stream_stock_remaining"), every)
+    lines = run.follow(spark, data_dir, "order_lines")
     recipes = read_tables(spark, data_dir, "products", "recipe", "ingredient")
     return shop.track_stock(lines, *recipes, run, reorder_level)
 
@@ -74,4 +73,5 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the raw export lines and sort them into typed tables and a quarantine."""
-    return ingest.ingest_exports(*_open(spark, data_dir, "restaurant_csv", output_dir, every))
+    run = StreamRun(job_folder(spark, output_dir, "stream_csv_ingest"), every)
+    return ingest.ingest_exports(run.follow(spark, data_dir, "restaurant_csv"), run)

@@ -1,4 +1,4 @@
-"""Reading a table as a stream, and running a stream against an output folder."""
+"""Reading a table as a stream, and running a stream against a job's folder."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import session
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
-from tallyhouse.storage import files
-from tallyhouse.streaming.live_table import LiveTable
+from tallyhouse.storage import files, versions
+from tallyhouse.storage.live_table import LiveTable
 
 # A backlog is worked off in at least this many batches, each of at most so many files.
 LEAST_BATCHES = 3
@@ -26,24 +26,6 @@ _STATE_SETTINGS = {
 }
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, output_dir: str) -> DataFrame:
-    """A table as a stream with its declared schema.
-
-    A table that is a folder is followed in place, so files added later arrive as new rows. A table
-    that is a single file is first cut, once, into pieces in ``output_dir`` to arrive in batches.
-    """
-    folder = table_path(data_dir, name)
-    if not files.is_folder(spark, folder):
-        pieces = max(LEAST_BATCHES, math.ceil(files.size(spark, folder) / _PIECE_BYTES))
-        folder = files.child(output_dir, "incoming")
-        if not files.is_complete(spark, folder):
-            files.write_marked(read_table(spark, data_dir, name).repartition(pieces).write.mode("overwrite"), folder)
-
-    waiting = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    files_per_batch = min(max(1, waiting // LEAST_BATCHES), MOST_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its tables and checkpoint, and for how long it runs.
@@ -52,16 +34,37 @@ class StreamRun:
     stopped. Without it, the job works off what has arrived and returns.
     """
 
-    output_dir: str
+    folder: str
     every: str | None = None
 
-    def folder(self, name: str) -> str:
+    def path(self, name: str) -> str:
         """The place of one of the job's tables."""
-        return files.child(self.output_dir, name)
+        return files.child(self.folder, name)
+
+    def follow(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+        """A table as a stream with its declared schema.
+
+        A table that is a folder is followed in place, so files added later arrive as new rows. A
+        table that is a single file is cut, once, into pieces that can arrive in batches.
+        """
+        source = table_path(data_dir, table)
+        if not files.is_folder(spark, source):
+            source = self._pieces_of(read_table(spark, data_dir, table), files.size(spark, source))
+        waiting = len(files.read_parquet(spark, SCHEMAS[table], [source]).inputFiles())
+        files_per_batch = min(max(1, waiting // LEAST_BATCHES), MOST_FILES_PER_BATCH)
+        return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+
+    def _pieces_of(self, rows: DataFrame, size: int) -> str:
+        spark, folder = rows.sparkSession, self.path("incoming")
+        if cut_before := versions.latest(spark, folder):
+            return cut_before.folder
+        with versions.adding(spark, folder) as pieces:
+            rows.repartition(max(LEAST_BATCHES, math.ceil(size / _PIECE_BYTES))).write.parquet(pieces)
+        return pieces
 
     def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> LiveTable:
         """One of the job's keyed tables, with the columns of ``like``."""
-        return LiveTable(like.sparkSession, self.folder(name), like.schema, keys)
+        return LiveTable(like.sparkSession, self.path(name), like.schema, keys)
 
     def keep_current(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Store each change of a streaming aggregate in the table ``name``, and return that table."""
@@ -80,7 +83,7 @@ class StreamRun:
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         with session.default_settings(spark, settings):
-            query = writer.option("checkpointLocation", self.folder("checkpoint")).start()
+            query = writer.option("checkpointLocation", self.path("checkpoint")).start()
         try:
             query.awaitTermination()
         finally:
