@@ -18,13 +18,17 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^";]*+'
 _PADDING = " \t"
 
 
+def plain_values(line: Column) -> Column:
+    """The values of a line whose fields are all ``plain`` for their type."""
+    return F.split(F.btrim(line, F.lit("\r")), ";")
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields as written, or null if it has a misplaced quote."""
+    """The fields of any line as written, or null if it has a misplaced quote."""
     content = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     terminated = F.concat(content, F.lit(";"))
-    return F.when(~line.contains('"'), F.split(content, ";")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD});)++\z"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD});"))
-    )
+    is_well_formed = terminated.rlike(rf"\A(?:(?:{_FIELD});)++\z")
+    return F.when(is_well_formed, F.regexp_extract_all(terminated, F.lit(f"({_FIELD});")))
 
 
 def field_value(field: Column) -> Column:
@@ -36,14 +40,15 @@ def field_value(field: Column) -> Column:
 
 @dataclass(frozen=True)
 class FieldType:
-    """How values of a type are written, and how such text becomes the value.
+    """How values of the Spark type ``name`` are written, and how such text becomes the value.
 
-    ``name`` is the Spark type. ``convert`` gives null for text of the right form that is out of
-    range, such as 31 February.
+    ``convert`` gives null for text that has the ``form`` but is out of range, such as 31 February.
+    ``plain`` matches only fields that are valid as they stand, without unquoting or a range check.
     """
 
     name: str
     convert: Callable[[Column], Column]
+    plain: str
     form: str | None = None
     max_length: int | None = None
 
@@ -54,14 +59,15 @@ class FieldType:
 
 def text(max_length: int) -> FieldType:
     """Any text of at most ``max_length`` code points."""
-    return FieldType("string", lambda value: value, max_length=max_length)
+    plain = rf'(?![{_PADDING}])[^";\r]{{1,{max_length}}}+(?<![{_PADDING}])'
+    return FieldType("string", lambda value: value, plain, max_length=max_length)
 
 
 def decimal(precision: int) -> FieldType:
     """A number with a decimal comma and up to two places."""
     name = f"decimal({precision},2)"
-    form = f"-?[0-9]{{1,{precision - 2}}}(,[0-9]{{1,2}})?"
-    return FieldType(name, lambda value: F.replace(value, F.lit(","), F.lit(".")).try_cast(name), form)
+    form = rf"-?\d{{1,{precision - 2}}}(?:,\d\d?)?"
+    return FieldType(name, lambda value: F.replace(value, F.lit(","), F.lit(".")).try_cast(name), form, form)
 
 
 def _day_first_timestamp(value: Column) -> Column:
@@ -69,10 +75,15 @@ def _day_first_timestamp(value: Column) -> Column:
     return F.concat(year, F.lit("-"), month, F.lit("-"), day, time).try_cast("timestamp_ntz")
 
 
-_HOUR_AND_MINUTE = "([01][0-9]|2[0-3]):[0-5][0-9]"
+_HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_CLOCK = rf"{_HOUR_AND_MINUTE}:[0-5]\d"
+_DAY_OF_EVERY_YEAR = r"(?:(?:0[1-9]|1\d|2[0-8])\.(?:0[1-9]|1[0-2])|(?:29|30)\.(?:0[13-9]|1[0-2])|31\.(?:0[13578]|1[02]))"
+_YEAR_AND_TIME = rf"\.(?!0000)\d{{4}}(?: {_HOUR_AND_MINUTE})?"
 
-INT = FieldType("int", lambda value: value.try_cast("int"), "-?[0-9]+")
-BIGINT = FieldType("bigint", lambda value: value.try_cast("bigint"), "-?[0-9]+")
-FLAG = FieldType("boolean", lambda value: value == "1", "[01]")
-DATETIME = FieldType("timestamp_ntz", _day_first_timestamp, rf"\d\d\.\d\d\.(?!0000)\d{{4}}( {_HOUR_AND_MINUTE})?")
-TIME = FieldType(TIME_OF_DAY, lambda value: value.try_cast(TIME_OF_DAY), f"{_HOUR_AND_MINUTE}:[0-5][0-9]")
+INT = FieldType("int", lambda value: value.try_cast("int"), plain=r"-?\d{1,9}", form=r"-?\d+")
+BIGINT = FieldType("bigint", lambda value: value.try_cast("bigint"), plain=r"-?\d{1,18}", form=r"-?\d+")
+FLAG = FieldType("boolean", lambda value: value == "1", plain="[01]", form="[01]")
+TIME = FieldType(TIME_OF_DAY, lambda value: value.try_cast(TIME_OF_DAY), plain=_CLOCK, form=_CLOCK)
+DATETIME = FieldType(
+    "timestamp_ntz", _day_first_timestamp, plain=_DAY_OF_EVERY_YEAR + _YEAR_AND_TIME, form=r"\d\d\.\d\d" + _YEAR_AND_TIME
+)

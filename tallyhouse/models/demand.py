@@ -1,19 +1,20 @@
 """Each ingredient's use in the coming weeks, and the purchases that it calls for.
 
 Weeks are counted back from the last day of the history, so the latest one is never partial. Each
-ingredient gets a straight line through all its weeks since its first use, idle ones included, in
-which a week counts half as much every ``HALF_LIFE_WEEKS``.
+product gets a straight line through all its weeks since its first sale, idle ones included, in which
+a week counts half as much every ``HALF_LIFE_WEEKS``. The recipes then turn the products' lines into
+the ingredients' lines, so that they multiply one row per product and not one per week.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero, ratio
+from tallyhouse.functions.temporal import midnight
 from tallyhouse.reports.kitchen import stock
-from tallyhouse.storage.scratch import materialize
 
 HORIZON_WEEKS = 6
 HALF_LIFE_WEEKS = 26
@@ -25,53 +26,80 @@ SERVICE_LEVEL = 0.95
 _TREND_DAMPING = 100.0
 
 
-def last_order_day(lines: DataFrame) -> date | None:
-    """The day on which the history ends, if any line is dated."""
-    return lines.agg(F.max("created_at").cast("date")).first()[0]
+def last_order_day(lines: DataFrame) -> date:
+    """The day on which the history ends; today if no line is dated."""
+    return lines.agg(F.max("created_at").cast("date")).first()[0] or date.today()
 
 
-def weekly_use(lines: DataFrame, products: DataFrame, recipe: DataFrame, as_of: date | None) -> DataFrame:
-    """Each ingredient's ``ordered_weight`` up to ``as_of`` by ``weeks_ago``, null for undated lines."""
-    days_ago = F.datediff(F.lit(as_of).cast("date"), F.col("created_at").cast("date"))
-    past = lines.where(F.col("quantity").isNotNull() & (or_zero(days_ago) >= 0))
-    use = stock.ingredient_use(past.withColumn("weeks_ago", F.floor(days_ago / 7)), products, recipe, ["weeks_ago"])
-    return use.where(F.col("ing_id").isNotNull())
+def _weeks_before(day: date) -> Column:
+    """0 for a line of the seven days up to ``day``, 1 for the seven before, and negative after it."""
+    return F.floor(F.datediff(F.lit(day), F.col("created_at").cast("date")) / 7).cast("int")
 
 
 def _weight(weeks_ago: Column) -> Column:
     return F.pow(0.5, weeks_ago / HALF_LIFE_WEEKS)
 
 
-def fit_trends(weeks: DataFrame) -> DataFrame:
-    """Per ingredient: ``used_weight`` so far, and the ``level``, ``growth`` and ``noise`` of its weeks.
+def _moments_of_weeks(count: Column) -> tuple[Column, Column, Column]:
+    """The total weight of the last ``count`` weeks, and the weighted mean and variance of their ages.
 
-    The level is the line's value in the latest week, and the noise the deviation of the weeks from it.
+    The weights form a geometric series, so the weeks without sales need no rows to be counted.
     """
-    age, use = F.col("weeks_ago"), F.col("ordered_weight").cast("double")
-    sums = weeks.groupBy("ing_id").agg(
-        F.sum("ordered_weight").alias("used_weight"),
-        or_zero(F.max(age)).alias("first_use"),
-        or_zero(F.sum(_weight(age) * use)).alias("use"),
-        or_zero(F.sum(_weight(age) * use * use)).alias("use_use"),
-        or_zero(F.sum(_weight(age) * use * age)).alias("use_age"),
-    )
+    decay, tail = 0.5 ** (1 / HALF_LIFE_WEEKS), _weight(count)
+    total = (1 - tail) / (1 - decay)
+    mean = decay / (1 - decay) - count * tail / (1 - tail)
+    variance = decay / (1 - decay) ** 2 - count**2 * tail / (1 - tail) ** 2
+    return total, mean, variance
+
 
-    # Idle weeks have no row. They add nothing to the sums above, but they do count in these.
-    def over_all_weeks(power: int) -> Column:
-        ages = F.sequence(F.lit(0), "first_use")
-        return F.aggregate(ages, F.lit(0.0), lambda total, ago: total + _weight(ago) * F.pow(ago, power))
+def product_trends(lines: DataFrame, as_of: date) -> DataFrame:
+    """Per product: the units ``sold`` up to ``as_of``, and the weekly ``level``, ``growth`` and ``variance``.
 
-    sums = sums.withColumns({"weeks": over_all_weeks(0), "age": over_all_weeks(1), "age_age": over_all_weeks(2)})
-    mean_use, mean_age = F.col("use") / F.col("weeks"), F.col("age") / F.col("weeks")
-    covariation = F.col("use_age") - mean_use * F.col("age")
-    growth = -covariation / (F.col("age_age") - mean_age * F.col("age") + _TREND_DAMPING)
-    unexplained = F.col("use_use") - mean_use * F.col("use") + growth * covariation
+    The level is the line's value in the latest week, and the variance is that of the weeks around
+    the line. Undated lines count as sold but belong to no week.
+    """
+    age, units = F.col("weeks_ago"), F.col("units").cast("double")
+    sums = (
+        lines.withColumn("weeks_ago", _weeks_before(as_of))
+        .where(F.col("quantity").isNotNull() & (or_zero(age) >= 0))
+        .groupBy("product_id", "weeks_ago")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(
+            F.sum("units").alias("sold"),
+            (or_zero(F.max(age)) + 1).alias("weeks"),
+            or_zero(F.sum(_weight(age) * units)).alias("by_weight"),
+            or_zero(F.sum(_weight(age) * units * age)).alias("by_age"),
+            or_zero(F.sum(_weight(age) * units * units)).alias("squared"),
+        )
+    )
+    total, mean_age, age_variance = _moments_of_weeks(F.col("weeks"))
+    mean_units = F.col("by_weight") / total
+    covariance = F.col("by_age") / total - mean_units * mean_age
+    growth = -covariance / (age_variance + _TREND_DAMPING / total)
+    unexplained = F.col("squared") / total - mean_units**2 + growth * covariance
     return sums.select(
-        "ing_id",
-        "used_weight",
-        (mean_use + growth * mean_age).alias("level"),
+        "product_id",
+        "sold",
+        (mean_units + growth * mean_age).alias("level"),
         growth.alias("growth"),
-        F.sqrt(F.greatest(unexplained, F.lit(0.0)) / F.col("weeks")).alias("noise"),
+        F.greatest(unexplained, F.lit(0.0)).alias("variance"),
+    )
+
+
+def _ingredient_trends(lines: DataFrame, products: DataFrame, recipe: DataFrame, as_of: date) -> DataFrame:
+    per_unit = F.col("per_unit")
+    return (
+        stock.through_recipes(product_trends(lines, as_of), products, recipe)
+        .where(F.col("ing_id").isNotNull())
+        .groupBy("ing_id")
+        .agg(
+            F.sum(per_unit * F.col("sold")).alias("used_weight"),
+            F.sum(per_unit * F.col("level")).alias("level"),
+            F.sum(per_unit * F.col("growth")).alias("growth"),
+            # Products are taken to stray from their lines independently of each other.
+            F.sum(per_unit**2 * F.col("variance")).alias("variance"),
+        )
     )
 
 
@@ -97,22 +125,22 @@ def demand_forecast(
     it is null for a pack size of 0. An overdrawn or uncounted stock is taken to be empty.
     """
     as_of = as_of or last_order_day(lines)
-    trends = ingredients.join(fit_trends(weekly_use(lines, products, recipe, as_of)), "ing_id", "left")
+    trends = ingredients.join(_ingredient_trends(lines, products, recipe, as_of), "ing_id", "left")
     in_turn = Window.partitionBy("ing_id").orderBy("weeks_ahead")
 
     on_hand = F.greatest(stock.stock_weight() - or_zero("used_weight"), F.lit(0))
     left = on_hand - F.sum("forecast_weight").over(in_turn)
-    reserve = NormalDist().inv_cdf(service_level) * or_zero("noise") * F.sqrt("weeks_ahead")
+    reserve = NormalDist().inv_cdf(service_level) * F.sqrt(or_zero("variance") * F.col("weeks_ahead"))
     shortfall = F.greatest(F.col("safety_weight") - F.col("left"), F.lit(0.0))
     packs_so_far = F.when(F.col("ing_weight") > 0, F.ceil(shortfall / F.col("ing_weight")))
     return (
         _project(trends, horizon)
-        .withColumns({"left": left, "safety_weight": reserve})
+        .withColumns({"left": left, "safety_weight": F.greatest(reserve, F.lit(0.0))})
         .select(
             "ing_id",
             "ing_name",
             "weeks_ahead",
-            F.date_add(F.lit(as_of).cast("date"), F.col("weeks_ahead") * 7 - 6).alias("week_start"),
+            F.date_add(F.lit(as_of), F.col("weeks_ahead") * 7 - 6).alias("week_start"),
             "forecast_weight",
             "safety_weight",
             F.when(F.col("stock_packs").isNotNull(), F.col("left")).alias("projected_weight"),
@@ -129,25 +157,34 @@ def demand_backtest(
     ``error_ratio`` is the sum of the ingredients' absolute errors over the sum of their absolute use.
     ``naive_error_ratio`` is the same for simply repeating the last known week.
     """
-    weeks = materialize(weekly_use(lines, products, recipe, as_of or last_order_day(lines)), "weekly-use")
-    age, use = F.col("weeks_ago"), F.col("ordered_weight")
-    known = weeks.withColumn("weeks_ago", age - horizon).where(age >= 0)
-    last_known = known.where(age == 0).select("ing_id", use.alias("naive_weight"))
-    held_out = weeks.where(age < horizon).select("ing_id", (horizon - age).cast("int").alias("weeks_ahead"), use)
+    as_of = as_of or last_order_day(lines)
+    cut_off = as_of - timedelta(weeks=horizon)
+    created_at, use = F.col("created_at"), F.col("ordered_weight")
+    recent = lines.where((created_at >= midnight(F.lit(cut_off) - 6)) & (created_at < midnight(F.lit(as_of) + 1)))
+    weeks = stock.ingredient_use(recent.withColumn("week", -_weeks_before(cut_off)), products, recipe, ["week"])
+
+    is_held_out = F.col("week") > 0
+    stands_for = F.when(is_held_out, F.array("week")).otherwise(F.sequence(F.lit(1), F.lit(horizon)))
+    outcomes = (
+        weeks.where(F.col("ing_id").isNotNull())
+        .withColumn("weeks_ahead", F.explode(stands_for))
+        .groupBy("ing_id", "weeks_ahead")
+        .agg(F.sum(F.when(is_held_out, use)).alias("actual"), F.sum(F.when(~is_held_out, use)).alias("naive"))
+    )
 
     def error_ratio(estimate: str) -> Column:
-        return ratio(F.sum(F.abs(or_zero(estimate) - or_zero(use))), F.sum(F.abs(use)))
+        return ratio(F.sum(F.abs(or_zero(estimate) - or_zero("actual"))), F.sum(F.abs("actual")))
 
     return (
-        _project(fit_trends(known).join(last_known, "ing_id", "left"), horizon)
-        .join(held_out, ["ing_id", "weeks_ahead"], "full")
+        _project(_ingredient_trends(lines, products, recipe, cut_off), horizon)
+        .join(outcomes, ["ing_id", "weeks_ahead"], "full")
         .groupBy("weeks_ahead")
         .agg(
             F.count("*").alias("ingredients"),
-            or_zero(F.sum(use)).alias("used_weight"),
+            or_zero(F.sum("actual")).alias("used_weight"),
             or_zero(F.sum("forecast_weight")).alias("forecast_weight"),
             error_ratio("forecast_weight").alias("error_ratio"),
-            error_ratio("naive_weight").alias("naive_error_ratio"),
+            error_ratio("naive").alias("naive_error_ratio"),
         )
         .orderBy("weeks_ahead")
     )

@@ -1,18 +1,17 @@
 """Questions about a forest given as ``(id, parent_id)`` rows, at any depth.
 
-Every node keeps a pointer to the highest ancestor it has reached. A pass replaces that pointer
-with the ancestor's own, which doubles the distance covered: twenty levels take five passes and a
-million take twenty. Each pass is written to a scratch table, and only nodes that are still
-climbing take part in the next one.
+Every *branch*, a node with children, keeps a pointer to the highest ancestor it has reached. A pass
+replaces that pointer with the ancestor's own, which doubles the distance covered: twenty levels take
+five passes and a million take twenty. Each pass is written to a scratch table, and only branches
+that are still climbing take part in the next one. The leaves, which are most of the nodes, join
+their parent's answer once at the end.
 
 Ids are unique and never null. A root has a null ``parent_id``. Chains may also end at a parent
 that does not exist, or run into a cycle.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,37 +29,38 @@ class _Trail:
     combine: Callable[[Column, Column], Column]
 
 
-@dataclass(frozen=True)
 class _Climb:
-    """The passes made so far.
+    """The passes that take every branch to the end of its chain, if it has one.
 
-    In pass ``k`` a node has ``_top``, the ancestor ``_steps`` above it, and ``_steps`` is ``2**k``
+    In pass ``k`` a branch has ``_top``, the ancestor ``_steps`` above it, and ``_steps`` is ``2**k``
     unless the chain ended sooner. ``_rooted`` tells whether it ended at a root. ``_trail`` covers
-    the chain from the node up to ``_top``, which is included only once the chain has ended.
+    the chain from the branch up to ``_top``, which is included only once the chain has ended.
+
+    A parent that does not exist is a branch too, which ends its chain and has a null trail.
     """
 
-    trail: _Trail | None
-    passes: tuple[DataFrame, ...] = ()
-    climbing_count: int = 0
-    more_can_end: bool = True
-
-    @classmethod
-    def to_the_top(cls, nodes: DataFrame, trail: _Trail | None = None) -> _Climb:
-        """Climb until every chain that has an end has reached it."""
-        parents = nodes.select(F.col("id").alias("parent_id"), F.lit(1).alias("_steps"))
-        first_step = lookup(nodes, parents, "parent_id").select(
-            *nodes.columns,
-            F.when(F.col("_steps") == 1, F.col("parent_id")).otherwise(F.col("id")).alias("_top"),
-            F.coalesce("_steps", F.lit(0)).cast("bigint").alias("_steps"),
-            F.col("parent_id").isNull().alias("_rooted"),
-            *([trail.own.alias("_trail")] if trail else []),
-        )
-        climb = cls(trail)._with_pass(first_step)
-        while climb.climbing_count and climb.more_can_end:
-            climb = climb.doubled()
-        return climb
+    def __init__(self, nodes: DataFrame, trail: _Trail | None = None):
+        self._nodes, self._trail = nodes, trail
+        self._carried = ["_top", "_steps", "_rooted", *(["_trail"] if trail else [])]
+        self.passes: list[DataFrame] = []
+
+        more_can_end = self._add_pass(self._first_step(nodes))
+        while more_can_end:
+            more_can_end = self.double()
+
+    def _first_step(self, nodes: DataFrame) -> DataFrame:
+        has_parent = F.col("parent_id").isNotNull()
+        branches = nodes.where(has_parent).groupBy(F.col("parent_id").alias("id")).agg(F.count("*").alias("children"))
+        known = nodes.withColumns({"_rooted": ~has_parent, **({"_trail": self._trail.own} if self._trail else {})})
+        step = {
+            "_top": F.coalesce("parent_id", "id"),
+            "_steps": has_parent.cast("bigint"),
+            "_rooted": F.coalesce("_rooted", F.lit(False)),
+        }
+        return branches.join(known, "id", "left").withColumns(step).select("id", "children", *self._carried)
 
-    def _with_pass(self, rows: DataFrame) -> _Climb:
+    def _add_pass(self, rows: DataFrame) -> bool:
+        """Store a pass, and tell whether any branch that is still climbing may yet reach an end."""
         reach = 2 ** len(self.passes)
         progress = Observation()
         counted = rows.observe(
@@ -68,97 +68,92 @@ class _Climb:
             F.count_if(F.col("_steps") == reach).alias("climbing"),
             F.count_if(F.col("_steps") == reach - 1).alias("barely_ended"),
         )
-        stored = materialize(counted, "hierarchy")
-        # A longer chain with an end would pass through a node that has only just reached that end.
-        return replace(
-            self,
-            passes=(*self.passes, stored),
-            climbing_count=progress.get["climbing"],
-            more_can_end=progress.get["barely_ended"] > 0,
-        )
+        self.passes.append(materialize(counted, "hierarchy"))
+        self.reach, self.climbing_count = reach, progress.get["climbing"]
+        # A longer chain with an end would pass through a branch that has only just reached that end.
+        return self.climbing_count > 0 and progress.get["barely_ended"] > 0
+
+    def double(self) -> bool:
+        """Make one more pass, and tell whether a further one could end more chains."""
+        everyone = union_all([*self._ended_by_pass()[:-1], self.passes[-1].select("id", *self._carried)])
+        uppers = everyone.toDF("_top", *(f"_upper{name}" for name in self._carried))
+        advanced = [
+            F.col("_upper_top").alias("_top"),
+            (F.col("_steps") + F.col("_upper_steps")).alias("_steps"),
+            F.col("_upper_rooted").alias("_rooted"),
+        ]
+        if self._trail:
+            advanced.append(self._trail.combine(F.col("_upper_trail"), F.col("_trail")).alias("_trail"))
+        return self._add_pass(lookup(self.climbing(), uppers, "_top", "inner").select("id", *advanced))
 
     def jumps(self) -> list[tuple[int, DataFrame]]:
-        """For each distance 1, 2, 4, ... the nodes with an ancestor exactly that far up."""
+        """For each distance 1, 2, 4, ... the branches with an ancestor exactly that far up."""
         return [(2**k, rows.where(F.col("_steps") == 2**k)) for k, rows in enumerate(self.passes)]
 
     def climbing(self) -> DataFrame:
-        """The nodes whose chain has not ended."""
-        return self.passes[-1].where(F.col("_steps") == 2 ** (len(self.passes) - 1))
+        """The branches whose chain has not ended."""
+        return self.passes[-1].where(F.col("_steps") == self.reach)
 
     def _ended_by_pass(self) -> list[DataFrame]:
-        return [rows.where(F.col("_steps") < 2**k) for k, rows in enumerate(self.passes)]
+        return [rows.where(F.col("_steps") < 2**k).select("id", *self._carried) for k, rows in enumerate(self.passes)]
 
     def ended(self) -> DataFrame:
-        """The nodes whose chain has ended, at a root or at a missing parent."""
+        """The branches whose chain has ended, at a root or at a missing parent."""
         return union_all(self._ended_by_pass())
 
     def placed(self) -> DataFrame:
-        """The nodes whose chain has ended at a root."""
-        return self.ended().where("_rooted")
-
-    def doubled(self) -> _Climb:
-        """Make one more pass."""
-        carried = ["_top", "_steps", "_rooted", *(["_trail"] if self.trail else [])]
-        everyone = union_all([*self._ended_by_pass()[:-1], self.passes[-1]])
-        uppers = everyone.select("id", *carried).toDF("_top", *(f"_upper{name}" for name in carried))
-        advanced = {
-            "_top": F.col("_upper_top"),
-            "_steps": F.col("_steps") + F.col("_upper_steps"),
-            "_rooted": F.col("_upper_rooted"),
-        }
-        if self.trail:
-            advanced["_trail"] = self.trail.combine(F.col("_upper_trail"), F.col("_trail"))
-        lowers = self.climbing()
-        return self._with_pass(lookup(lowers, uppers, "_top", "inner").withColumns(advanced).select(*lowers.columns))
-
-
-def _placed_nodes(climb: _Climb, columns: Sequence[str], *more: Column) -> DataFrame:
-    return climb.placed().select(*columns, F.col("_steps").cast("int").alias("level"), *more)
+        """All nodes at or below a root, with their ``level`` and the ``_trail`` from the root to them."""
+        nodes, trail = self._nodes, self._trail
+        parents = self.ended().where("_rooted").withColumnRenamed("id", "parent_id")
+        is_root = F.col("parent_id").isNull()
+        found = {"level": F.when(is_root, 0).otherwise(F.col("_steps") + 1).cast("int")}
+        if trail:
+            found["_trail"] = F.when(is_root, trail.own).otherwise(trail.combine(F.col("_trail"), trail.own))
+        reached = lookup(nodes, parents, "parent_id").where(is_root | F.col("_rooted"))
+        return reached.withColumns(found).select(*nodes.columns, *found)
 
 
 def levels(nodes: DataFrame) -> DataFrame:
     """The nodes at or below a root with all their columns, and ``level``, which is 0 for a root."""
-    return _placed_nodes(_Climb.to_the_top(nodes), nodes.columns)
+    return _Climb(nodes).placed()
 
 
 def paths(nodes: DataFrame, label: str, separator: str) -> DataFrame:
     """Like ``levels``, with ``path``: the labels from the root down, null if any of them is."""
     labels = _Trail(F.col(label), lambda upper, lower: F.concat(upper, F.lit(separator), lower))
-    return _placed_nodes(_Climb.to_the_top(nodes, labels), nodes.columns, F.col("_trail").alias("path"))
+    return _Climb(nodes, labels).placed().withColumnRenamed("_trail", "path")
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
     """``(id, ancestor_id, distance)`` for each node below a root and each node above it."""
     chain = _Trail(F.array("id"), lambda upper, lower: F.concat(lower, upper))
-    placed = _Climb.to_the_top(nodes.select("id", "parent_id"), chain).placed()
-    steps_up = placed.select("id", F.posexplode("_trail").alias("distance", "ancestor_id"))
+    steps_up = _Climb(nodes, chain).placed().select("id", F.posexplode("_trail").alias("distance", "ancestor_id"))
     return steps_up.where(F.col("distance") > 0).select("id", "ancestor_id", "distance")
 
 
 def subtree_sizes(nodes: DataFrame) -> DataFrame:
     """``(id, children, descendants, height)`` for each node at or below a root.
 
-    Every node hands its running totals to its ancestors 1, 2, 4, ... steps up, in turn. Any
-    distance is a sum of such jumps in exactly one way, so each descendant is counted once, and
-    the pairs of nodes and ancestors are never formed.
+    Every branch hands its running totals to its ancestors 1, 2, 4, ... steps up, in turn. Any
+    distance is a sum of such jumps in exactly one way, so each branch's children are counted once
+    by each ancestor, and the pairs of nodes and ancestors are never formed.
     """
-    climb = _Climb.to_the_top(nodes.select("id", "parent_id"))
-    totals = climb.placed().select("id", F.lit(0).alias("children"), F.lit(1).alias("size"), F.lit(0).alias("height"))
+    climb = _Climb(nodes)
+    totals = climb.passes[0].select("id", "children", F.col("children").alias("descendants"), F.lit(1).alias("height"))
+    jumped = F.col("jumped") == 1
     for distance, jumps in climb.jumps():
-        receivers = totals.join(jumps.select("id", "_top"), "id", "left").select(
-            "children", "size", "height", F.posexplode(F.array("id", "_top")).alias("jumped", "id")
-        )
-        jumped = F.col("jumped") == 1
         totals = (
-            receivers.where(F.col("id").isNotNull())
+            totals.join(jumps.select("id", "_top"), "id", "left")
+            .select("children", "descendants", "height", F.posexplode(F.array("id", "_top")).alias("jumped", "id"))
+            .where(F.col("id").isNotNull())
             .groupBy("id")
             .agg(
-                F.sum(F.when(jumped, int(distance == 1)).otherwise(F.col("children"))).alias("children"),
-                F.sum("size").alias("size"),
+                F.sum(F.when(~jumped, F.col("children"))).alias("children"),
+                F.sum("descendants").alias("descendants"),
                 F.max(F.col("height") + F.when(jumped, distance).otherwise(0)).alias("height"),
             )
         )
-    return totals.select("id", "children", (F.col("size") - 1).alias("descendants"), F.col("height").cast("int"))
+    return climb.placed().select("id").join(totals, "id", "left").fillna(0, ["children", "descendants", "height"])
 
 
 def _landings(climb: _Climb) -> DataFrame:
@@ -170,12 +165,15 @@ def _landings(climb: _Climb) -> DataFrame:
 def _cycles_are_known(climb: _Climb) -> bool:
     """Whether the landings are exactly the cycles' members and know their cycle's smallest id.
 
-    They are if every landing is pointed at by another that has seen the same smallest id: the
-    pointers then permute the landings, which happens only on cycles.
+    They are once the pointers reach further than there are climbers. They also are if every landing
+    is pointed at by another that has seen the same smallest id: the pointers then permute the
+    landings, which happens only on cycles.
     """
-    landings = _landings(climb)
-    pointed_at = landings.select(F.col("_top").alias("id"), "_trail").distinct()
-    return landings.join(pointed_at, ["id", "_trail"], "left_anti").isEmpty()
+    if climb.reach >= climb.climbing_count:
+        return True
+    landings = _landings(climb).select("id", "_top", "_trail.smallest")
+    pointed_at = landings.select(F.col("_top").alias("id"), "smallest").distinct()
+    return landings.join(pointed_at, ["id", "smallest"], "left_anti").isEmpty()
 
 
 def detached(nodes: DataFrame) -> DataFrame:
@@ -184,17 +182,28 @@ def detached(nodes: DataFrame) -> DataFrame:
     For the cause ``missing_parent`` the break is the node whose parent does not exist. For
     ``in_cycle`` and ``below_cycle`` it is the smallest id on the cycle.
     """
-    climb = _Climb.to_the_top(nodes.select("id", "parent_id"), _Trail(F.col("id"), F.least))
-    while climb.climbing_count and not _cycles_are_known(climb):
-        climb = climb.doubled()
-
-    cut_off = climb.ended().where(~F.col("_rooted"))
-    members = _landings(climb).select("id", F.col("_trail").alias("break_id"))
-    below = lookup(climb.climbing(), members.withColumnRenamed("id", "_top"), "_top", "inner")
-    return union_all(
+
+    def seen(smallest: Column, uppermost: Column) -> Column:
+        return F.struct(smallest.alias("smallest"), uppermost.alias("uppermost"))
+
+    def combine(upper: Column, lower: Column) -> Column:
+        return seen(F.least(upper.smallest, lower.smallest), F.coalesce(upper.uppermost, lower.uppermost))
+
+    climb = _Climb(nodes, _Trail(seen(F.col("id"), F.col("id")), combine))
+    while not _cycles_are_known(climb):
+        climb.double()
+
+    members = _landings(climb).select("id", F.col("_trail.smallest").alias("break_id"))
+    cut_off = climb.ended().where(~F.col("_rooted")).select("id", F.col("_trail.uppermost").alias("break_id"))
+    circling = lookup(climb.climbing(), members.withColumnRenamed("id", "_top"), "_top", "inner")
+    parents = union_all(
         [
-            cut_off.select("id", F.lit("missing_parent").alias("cause"), F.col("_top").alias("break_id")),
-            members.withColumn("cause", F.lit("in_cycle")),
-            below.join(members, "id", "left_anti").select("id", F.lit("below_cycle").alias("cause"), "break_id"),
+            cut_off.withColumn("cause", F.lit("missing_parent")),
+            circling.select("id", "break_id", F.lit("below_cycle").alias("cause")),
         ]
     )
+    return (
+        lookup(nodes, materialize(parents, "hierarchy").withColumnRenamed("id", "parent_id"), "parent_id", "inner")
+        .join(members.select("id", F.lit("in_cycle").alias("own_cause")), "id", "left")
+        .select("id", F.coalesce("own_cause", "cause").alias("cause"), F.coalesce("break_id", "id").alias("break_id"))
+    )

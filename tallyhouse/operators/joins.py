@@ -7,6 +7,7 @@ where rows are processed, so the result is that of the plain join whatever it fi
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,30 +20,26 @@ _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
 _SAMPLE_SEED = 7
 
-# A key is hot if it alone would fill more than half of an average task.
-_PIECES_PER_TASK = 2
+# A key is hot if it alone would fill more than this much of an average task.
+_HOT_LOAD = 0.5
+# Its rows are cut into parts of at most this much, so that it hardly matters which parts share a task.
+_PART_LOAD = 0.125
 
 
 @dataclass(frozen=True)
 class _HotKeys:
-    """Hashes of the keys that are too frequent for one task, and how many ways to split them."""
+    """For each row, the number of ``parts`` that its key is cut into; 1 unless the key is hot."""
 
-    columns: Sequence[str]
-    hashes: Sequence[int]
-    ways: int
-
-    def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+    parts: Column
 
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
-        # The partition number parts exact copies. Unlike a random number, the salt does not depend
+        # The partition number separates exact copies. Unlike a random number, the salt does not depend
         # on the order of rows, so a task that is run again sends each row to the same place.
-        scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.ways))
-        return rows.withColumn(salt, F.when(self.is_hot(), scatter).otherwise(0))
+        scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.parts)
+        return rows.withColumn(salt, F.when(self.parts > 1, scatter).otherwise(0))
 
     def copy(self, rows: DataFrame, salt: str) -> DataFrame:
-        last_salt = F.when(self.is_hot(), self.ways - 1).otherwise(0)
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.parts - 1)))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -58,18 +55,22 @@ def is_small(rows: DataFrame) -> bool:
 def _find_hot_keys(rows: DataFrame | None, columns: Sequence[str]) -> _HotKeys | None:
     if rows is None or is_small(rows):
         return None
-    keys = rows.select(*columns)
-    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    keys, key_hash = rows.select(*columns), F.xxhash64(*columns)
     fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / (_estimated_bytes(keys) + 1)))
-    sample = keys.sample(fraction, _SAMPLE_SEED).select(F.xxhash64(*columns).alias("key"))
-
-    # The grand total comes first. Fewer than ``pieces`` keys can exceed one piece's share of it.
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(pieces)
-    hot = [row for row in counts[1:] if row["count"] > max(1, counts[0]["count"] / pieces)]
-    if not hot:
+    sample = keys.sample(fraction, _SAMPLE_SEED).select(key_hash.alias("key"))
+
+    # The grand total comes first. The number of tasks limits how many keys can be hot.
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(math.ceil(tasks / _HOT_LOAD))
+    keys_by_parts = defaultdict(list)
+    for key, count in counts[1:]:
+        load = tasks * count / counts[0]["count"]
+        if count > 1 and load > _HOT_LOAD:
+            keys_by_parts[2 ** math.ceil(math.log2(load / _PART_LOAD))].append(key)
+    if not keys_by_parts:
         return None
-    ways = math.ceil(pieces * hot[0]["count"] / counts[0]["count"])
-    return _HotKeys(columns, [row["key"] for row in hot], ways)
+    choices = (F.when(key_hash.isin(hashes), parts) for parts, hashes in keys_by_parts.items())
+    return _HotKeys(F.coalesce(*choices, F.lit(1)))
 
 
 def balanced_join(
@@ -108,7 +109,7 @@ def balanced_join(
     joined = left.join(right, columns + salts, how)
     if hot_right:
         # A key that is hot on the right has partners, even if one of its salts drew none of them.
-        joined = joined.where(F.col("_matched").isNotNull() | ~hot_right.is_hot())
+        joined = joined.where(F.col("_matched").isNotNull() | (hot_right.parts == 1))
     return joined.drop("_matched", *salts)
 
 
@@ -120,6 +121,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
     """Join ``rows`` to several tables, each by the column under which it is listed."""
     joined = rows
-    for column, table in tables.items():
+    # Small tables come last, so that their columns are not carried through the others' shuffles.
+    for column, table in sorted(tables.items(), key=lambda listed: is_small(listed[1])):
         joined = balanced_join(joined, table, column, how, left_keys=rows)
     return joined

@@ -1,22 +1,39 @@
-"""Combining and thinning sets of rows."""
+"""Combining, thinning and sorting sets of rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def listed(spark: SparkSession, column: str, texts: Iterable[str]) -> DataFrame:
+    """A table of one column that holds the given texts."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(texts)).cast("array<string>")).alias(column))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(lambda first, second: first.unionByName(second), parts)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], recency: Sequence[str], count_as: str | None = None
+) -> DataFrame:
     """For each key, the row that is greatest in the ``recency`` columns. Null is a key value too.
 
-    As an aggregate this thins each partition before the shuffle, so a much repeated key is cheap.
+    ``count_as`` names a further column for the key's number of rows. As an aggregate this thins
+    each partition before the shuffle, so a much repeated key is cheap.
     """
     others = [name for name in rows.columns if name not in keys and name not in recency]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*recency, *others)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    groups = rows.groupBy(*keys).agg(F.max(F.struct(*recency, *others)).alias("_latest"), F.count("*").alias("_rows"))
+    columns = [F.col(name) if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns]
+    return groups.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
+
+
+def sort_findings(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort the comparatively few rows that a costly aggregate or join leaves.
+
+    A sort samples its input first. With a shuffle in between, the sample does not repeat that work.
+    """
+    return rows.hint("rebalance").orderBy(*order)

@@ -1,12 +1,12 @@
 """The job that follows a ledger load: check it, write the reports and publish the BI view."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import MONEY, money_sum
-from tallyhouse.operators.rows import union_all
+from tallyhouse.plans.summaries import summarize
 from tallyhouse.reports.finance import checks, ledger, mart, revenue, variance
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.storage.outputs import SUMMARY, new_run
@@ -24,13 +24,12 @@ _CONTROL_COLUMNS = {
 }
 
 
-def _summary_row(name: str, output: DataFrame) -> DataFrame:
-    is_check = name not in _CONTROL_COLUMNS
-    return output.agg(
-        F.lit(name).alias("output_name"),
-        F.count("*").alias("row_count"),
-        (F.lit(None).cast(MONEY) if is_check else money_sum(_CONTROL_COLUMNS[name])).alias("control_sum"),
-        (F.lit(is_check) & (F.count("*") > 0)).alias("failed"),
+def _summary(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFrame:
+    is_check = ~F.col("name").isin(*_CONTROL_COLUMNS)
+    return (
+        summarize(spark, outputs, _CONTROL_COLUMNS)
+        .withColumn("failed", is_check & (F.col("row_count") > 0))
+        .withColumnRenamed("name", "output_name")
     )
 
 
@@ -66,4 +65,4 @@ def finance_refresh(
         mart.publish_view(spark, data_dir, view)
         # The view follows later loads, whereas its totals must describe the ledger that was reported on.
         outputs["finance_mart"] = mart.finance_mart(fact, dates, accounts, units)
-        return run.write(SUMMARY, union_all(_summary_row(name, rows) for name, rows in outputs.items()))
+        return run.write(SUMMARY, _summary(spark, outputs))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rows import union_all
+from tallyhouse.plans.summaries import summarize
 from tallyhouse.reports.org import chart
 from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, shipping
 from tallyhouse.reports.sales import customers, products
@@ -20,11 +20,11 @@ def _write_pack(run: Run, reports: Mapping[str, Callable[[], DataFrame]]) -> Dat
     """Build and write the reports side by side, then write and return their row counts."""
 
     def write_report(name: str) -> DataFrame:
-        written = run.write(name, reports[name]())
-        return written.agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"))
+        return run.write(name, reports[name]())
 
-    counts = run_together(run.spark, [partial(write_report, name) for name in reports])
-    return run.write(SUMMARY, union_all(counts))
+    written = run_together(run.spark, [partial(write_report, name) for name in reports])
+    counts = summarize(run.spark, dict(zip(reports, written)), control_columns={})
+    return run.write(SUMMARY, counts.select(F.col("name").alias("report_name"), "row_count"))
 
 
 def retail_report_pack(

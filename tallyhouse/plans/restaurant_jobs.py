@@ -3,22 +3,25 @@
 Their ``data_dir`` is a data folder with the raw table, or a folder of the CSV files themselves.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import MONEY, money_sum, or_zero
-from tallyhouse.operators.rows import union_all
+from tallyhouse.functions.arithmetic import or_zero
+from tallyhouse.plans.summaries import summarize
 from tallyhouse.reports.kitchen import stock
 from tallyhouse.reports.restaurant import trading
 from tallyhouse.session import run_together
+from tallyhouse.sources import exports
 from tallyhouse.sources.export_files import read_raw_lines
 from tallyhouse.sources.exports import QUARANTINE, QUARANTINE_SCHEMA, StagedExports
 from tallyhouse.sources.layouts import ALL_LAYOUTS, INGREDIENT, INVENTORY, ITEM, ORDERS, RECIPE, Layout
 from tallyhouse.storage import files
 from tallyhouse.storage.merged_table import MergedTable
 from tallyhouse.storage.outputs import SUMMARY, job_folder, new_run
+from tallyhouse.storage.scratch import materialize
 
 # The merged tables deal runs of consecutive ids out to a fixed number of partitions. A drop's ids
 # lie close together, so it touches few of them. A stored table depends on both numbers.
@@ -26,10 +29,24 @@ _ID_PARTITIONS = 1024
 _ID_RUN_BITS = 22
 
 
-def _loaded_totals(layout: Layout, table: DataFrame) -> DataFrame:
-    control_sum = money_sum(layout.control_column) if layout.control_column else F.lit(None).cast(MONEY)
-    return table.agg(
-        F.lit(layout.file_name).alias("file_name"), F.count("*").alias("loaded_rows"), control_sum.alias("control_sum")
+def _account_for_lines(line_counts: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
+    loaded = summarize(
+        line_counts.sparkSession,
+        {layout.file_name: written[layout.table] for layout in ALL_LAYOUTS},
+        {layout.file_name: layout.control_column for layout in ALL_LAYOUTS if layout.control_column},
+    )
+    data_lines, rejected_lines, loaded_rows = or_zero("data_lines"), or_zero("rejected_lines"), F.col("row_count")
+    return (
+        loaded.withColumnRenamed("name", "file_name")
+        .join(line_counts, "file_name", "left")
+        .select(
+            "file_name",
+            data_lines.alias("data_lines"),
+            rejected_lines.alias("rejected_lines"),
+            (data_lines - rejected_lines - loaded_rows).alias("superseded_lines"),
+            loaded_rows.alias("loaded_rows"),
+            "control_sum",
+        )
     )
 
 
@@ -39,17 +56,7 @@ def load_exports(raw: DataFrame, output_dir: str | None) -> DataFrame:
     tables = {layout.table: staged.current(layout) for layout in ALL_LAYOUTS}
     with new_run(raw.sparkSession, output_dir, "restaurant_csv_load") as run:
         written = run.write_all({**tables, QUARANTINE: staged.rejected()})
-        loaded = union_all(_loaded_totals(layout, written[layout.table]) for layout in ALL_LAYOUTS)
-        data_lines, rejected_lines = or_zero("data_lines"), or_zero("rejected_lines")
-        summary = loaded.join(staged.line_counts(), "file_name", "left").select(
-            "file_name",
-            data_lines.alias("data_lines"),
-            rejected_lines.alias("rejected_lines"),
-            (data_lines - rejected_lines - F.col("loaded_rows")).alias("superseded_lines"),
-            "loaded_rows",
-            "control_sum",
-        )
-        return run.write(SUMMARY, summary)
+        return run.write(SUMMARY, _account_for_lines(staged.line_counts(), written))
 
 
 def restaurant_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,10 +97,11 @@ class OrderStore:
 
     def merge(self, raw: DataFrame) -> None:
         """Take in an increment of raw lines. Increments may overlap, repeat and come in any order."""
-        staged = StagedExports(raw, [ORDERS])
-        valid = staged.valid(ORDERS).drop("drop_id").withColumnRenamed("line_id", "source_line_id")
-        merges = [partial(self.orders.merge, valid), partial(self.quarantine.merge, staged.rejected())]
-        run_together(raw.sparkSession, merges)
+        checked = materialize(exports.check_lines(raw, [ORDERS]), "order-lines")
+        valid = exports.typed_rows(checked.where(F.col("destination") == ORDERS.table), ORDERS)
+        rows = valid.drop("drop_id").withColumnRenamed("line_id", "source_line_id")
+        rejected = exports.quarantine_rows(checked.where(F.col("destination") == QUARANTINE))
+        run_together(raw.sparkSession, [partial(self.orders.merge, rows), partial(self.quarantine.merge, rejected)])
 
 
 def restaurant_orders_upsert(

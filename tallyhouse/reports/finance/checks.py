@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import money_sum
+from tallyhouse.operators.rows import listed, sort_findings
 from tallyhouse.reports.finance import ledger
 from tallyhouse.storage.scratch import materialize
 
@@ -21,10 +22,6 @@ def control_totals(fact: DataFrame, since: date = ledger.CONTROL_START) -> DataF
     )
 
 
-def _each_scenario(scenarios: Sequence[str]) -> Column:
-    return F.explode(F.lit(list(scenarios)).cast("array<string>")).alias("scenario")
-
-
 def missing_scenarios(
     fact: DataFrame,
     dates: DataFrame,
@@ -33,8 +30,7 @@ def missing_scenarios(
 ) -> DataFrame:
     """The required scenarios that have no posting in the month."""
     present = ledger.in_month(ledger.in_scenarios(fact, *required), dates, month).select("scenario").distinct()
-    expected = fact.sparkSession.range(1, numPartitions=1).select(_each_scenario(required))
-    return expected.join(present, "scenario", "left_anti")
+    return listed(fact.sparkSession, "scenario", required).join(present, "scenario", "left_anti")
 
 
 def scenario_gaps_by_entity(
@@ -51,7 +47,7 @@ def scenario_gaps_by_entity(
         ledger.units_of_type(units, ledger.ENTITY)
         .withColumn("active_months", active_months)
         .select(F.explode("active_months").alias("year_month"), "entity_id", "entity_name")
-        .select("*", _each_scenario(required))
+        .withColumn("scenario", F.explode(F.lit(list(required))))
     )
     return expected.join(present, combination, "left_anti").select(*expected.columns)
 
@@ -60,7 +56,7 @@ def duplicate_postings(fact: DataFrame) -> DataFrame:
     """Business keys with more than one row, the most repeated first."""
     repeated = fact.groupBy(*ledger.BUSINESS_KEY).agg(F.count("*").alias("cnt")).where(F.col("cnt") > 1)
     # Nearly all counts are 2; sorting by the key as well lets that tie span many tasks.
-    return repeated.orderBy(F.desc("cnt"), *ledger.BUSINESS_KEY)
+    return sort_findings(repeated, F.desc("cnt"), *ledger.BUSINESS_KEY)
 
 
 def unmapped_accounts(fact: DataFrame, accounts: DataFrame) -> DataFrame:

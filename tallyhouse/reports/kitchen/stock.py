@@ -5,30 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, lookup
 from tallyhouse.reports.kitchen.menu import components
+from tallyhouse.storage.scratch import materialize
 
 # By default, an ingredient is reordered once no more than this is left.
 REORDER_LEVEL = 0
 
 
-def ingredient_use(lines: DataFrame, products: DataFrame, recipe: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The ``ordered_weight`` of each ingredient that the lines need, for each value of ``per``.
+def through_recipes(figures: DataFrame, products: DataFrame, recipe: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Sum the products' figures per sku, and pair them with each ``ing_id`` and its weight ``per_unit``.
 
-    Lines are summed per product and then per sku before the recipes multiply them. Lines that lead
-    to no recipe show up as a row whose ``ing_id`` and weight are null.
+    ``figures`` has a ``product_id``, the columns ``per``, and otherwise only numbers that add up.
+    Figures that lead to no recipe stay, with a null ingredient and weight.
     """
-    units = (
-        lines.groupBy("product_id", *per)
-        .agg(F.sum("quantity").alias("units"))
-        .join(products.select("product_id", "sku"), "product_id", "left")
+    numbers = [name for name in figures.columns if name not in ("product_id", *per)]
+    per_sku = (
+        figures.join(products.select("product_id", "sku"), "product_id", "left")
         .groupBy("sku", *per)
-        .agg(F.sum("units").alias("units"))
+        .agg(*(F.sum(name).alias(name) for name in numbers))
     )
     parts = components(recipe)
     needs = parts.groupBy("sku", "ing_id").agg(F.sum("recipe_quantity").alias("per_unit"))
+    return balanced_join(per_sku, needs, "sku", "left", right_keys=parts)
+
+
+def ingredient_use(lines: DataFrame, products: DataFrame, recipe: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The ``ordered_weight`` of each ingredient that the lines need, for each value of ``per``.
+
+    Lines are summed per product before the recipes multiply them. Lines that lead to no recipe show
+    up as a row whose ``ing_id`` and weight are null.
+    """
+    units = lines.groupBy("product_id", *per).agg(F.sum("quantity").alias("units"))
     return (
-        balanced_join(units, needs, "sku", "left", right_keys=parts)
+        through_recipes(units, products, recipe, per)
         .groupBy("ing_id", *per)
         .agg(F.sum(F.col("units") * F.col("per_unit")).alias("ordered_weight"))
     )
@@ -63,16 +73,29 @@ def reorder_list(stock: DataFrame, reorder_level: int = REORDER_LEVEL) -> DataFr
 
 
 def stock_run_out(lines: DataFrame, products: DataFrame, recipe: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """For each overdrawn ingredient, the first day by whose end more was used than was in stock."""
+    """For each overdrawn ingredient, the first day by whose end more was used than was in stock.
+
+    Daily use has several rows per order line. It is worked out only for the ingredients at risk:
+    those whose stock would not last even if no negative quantity ever put anything back.
+    """
+
+    def unsigned(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("quantity", F.abs(F.col("quantity").cast("bigint")))
+
     dated = lines.where(F.col("quantity").isNotNull() & F.col("created_at").isNotNull())
-    daily_use = ingredient_use(dated.withColumn("day", F.col("created_at").cast("date")), products, recipe, ["day"])
-    counted = ingredients.where(F.col("stock_packs").isNotNull())
-    stock = counted.select("ing_id", "ing_name", stock_weight().alias("total_inv_weight"))
+    stock = ingredients.select("ing_id", "ing_name", stock_weight().alias("total_inv_weight"))
+    greatest_use = stock.join(ingredient_use(unsigned(dated), products, unsigned(recipe)), "ing_id")
+    at_risk = greatest_use.where(F.col("ordered_weight") > F.col("total_inv_weight")).select(*stock.columns)
+    at_risk = materialize(at_risk, "stock-at-risk")
+
+    risky_recipe = lookup(recipe, at_risk.select("ing_id"), "ing_id", "left_semi")
+    by_day = dated.withColumn("day", F.col("created_at").cast("date"))
     # The window holds one row per day, however many lines use the ingredient.
     so_far = Window.partitionBy("ing_id").orderBy("day")
     return (
-        daily_use.join(stock, "ing_id")
+        ingredient_use(by_day, products, risky_recipe, ["day"])
         .withColumn("used_weight", F.sum("ordered_weight").over(so_far))
+        .join(at_risk, "ing_id")
         .where(F.col("used_weight") > F.col("total_inv_weight"))
         .groupBy(*stock.columns)
         .agg(F.min("day").alias("run_out_date"), F.min_by("used_weight", "day").alias("used_weight"))

@@ -1,12 +1,13 @@
 """What is wrong with the exports, measured against their declared layouts."""
 
 from collections.abc import Mapping, Sequence
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import audit_foreign_keys
-from tallyhouse.sources.exports import check_lines
+from tallyhouse.sources.exports import by_layout, check_lines, key_text
 from tallyhouse.sources.layouts import ALL_LAYOUTS, Layout
 
 # Each column whose values should occur in another export.
@@ -23,31 +24,24 @@ FOREIGN_KEYS = {
 }
 
 
-def _key_in_drop(layout: Layout) -> Column:
-    """For a line of this layout: its key column, its drop and its key, with ``007`` equal to ``7``."""
-    key = layout.columns[layout.key].convert(F.col("values")[0]).cast("string")
-    identity = F.struct(F.lit(layout.key).alias("column_name"), "drop_id", key.alias("key"))
-    return F.when(F.col("file_name") == layout.file_name, identity)
-
-
 def constraint_violations(raw: DataFrame, layouts: Sequence[Layout] = ALL_LAYOUTS) -> DataFrame:
     """The number of ``violations`` per file, column and rule, from one scan of the raw lines.
 
     Besides the rules of ``check_lines`` there is ``duplicate_key``, for each further valid line
     with the same key in one drop. Sending a key again in another drop is a correction and is fine.
     """
-    is_valid = F.col("problem").isNull()
-    identity = F.when(is_valid, F.coalesce(*(_key_in_drop(layout) for layout in layouts)))
+    is_valid = F.col("rule").isNull()
+    key_in_drop = F.when(is_valid, F.concat_ws(" ", "drop_id", key_text(layouts)))
     return (
         check_lines(raw, layouts)
-        .withColumn("problem", F.explode_outer("problems"))
-        .groupBy("file_name", "problem", identity.alias("identity"))
+        .select("*", F.inline_outer("problems"))
+        .groupBy("file_name", "column_name", "rule", key_in_drop)
         .agg((F.count("*") - is_valid.cast("int")).alias("violations"))
         .where(F.col("violations") > 0)
         .groupBy(
             "file_name",
-            F.coalesce("problem.column_name", "identity.column_name").alias("column_name"),
-            F.coalesce("problem.rule", F.lit("duplicate_key")).alias("rule"),
+            F.coalesce("column_name", by_layout(layouts, attrgetter("key"))).alias("column_name"),
+            F.coalesce("rule", F.lit("duplicate_key")).alias("rule"),
         )
         .agg(F.sum("violations").alias("violations"))
     )

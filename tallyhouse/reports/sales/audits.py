@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.operators.keys import audit_foreign_keys
 
 # Each column whose values should occur in another one.
@@ -27,18 +28,30 @@ def orphan_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def order_line_conflicts(lines: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on time, delivery or customer, or repeat product, quantity and price."""
-    different_lines = F.count_distinct(F.struct("product_id", "quantity", "sale_price"))
+    """Orders whose lines disagree on time, delivery or customer, or repeat product, quantity and price.
+
+    Several distinct counts in one aggregate would shuffle a widened copy of every line for each. So
+    they are three narrow aggregates, which all end up partitioned by order and join in place.
+    """
+    of_orders = lines.where(F.col("order_id").isNotNull())
+    times = of_orders.groupBy("order_id").agg(
+        F.count("*").alias("line_count"), F.count_distinct("created_at").alias("time_values")
+    )
+    delivery_values = F.max("delivery").cast("bigint") - F.min("delivery").cast("bigint") + 1
+    recipients = of_orders.groupBy("order_id").agg(
+        or_zero(delivery_values).alias("delivery_values"), F.count_distinct("customer_id").alias("customer_values")
+    )
+    repeats = (
+        of_orders.groupBy("order_id", "product_id", "quantity", "sale_price")
+        .agg((F.count("*") - 1).alias("repeats"))
+        .where(F.col("repeats") > 0)
+        .groupBy("order_id")
+        .agg(F.sum("repeats").alias("repeated_lines"))
+    )
     disagree = F.greatest("time_values", "delivery_values", "customer_values") > 1
     return (
-        lines.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("created_at").alias("time_values"),
-            F.count_distinct("delivery").alias("delivery_values"),
-            F.count_distinct("customer_id").alias("customer_values"),
-            (F.count("*") - different_lines).alias("repeated_lines"),
-        )
+        times.join(recipients, "order_id")
+        .join(repeats, "order_id", "left")
+        .withColumn("repeated_lines", or_zero("repeated_lines"))
         .where(disagree | (F.col("repeated_lines") > 0))
     )

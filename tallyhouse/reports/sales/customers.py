@@ -12,6 +12,7 @@ from tallyhouse.functions.orders import line_value, loyalty_tier
 from tallyhouse.functions.temporal import in_year
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import accumulate_descending
+from tallyhouse.operators.rows import sort_findings
 from tallyhouse.reports.orders import distinct_orders, order_values
 
 # Default report parameters.
@@ -103,7 +104,7 @@ def key_customers(
         .agg(F.count("*").alias("order_count"), _value_of_all_copies().alias("total_value"))
         .where((F.col("order_count") >= least_orders) & (F.col("total_value") > value_over))
     )
-    return customers.select(*_NAME).join(qualified, "customer_id").orderBy(F.desc("total_value"), "customer_id")
+    return sort_findings(customers.select(*_NAME).join(qualified, "customer_id"), F.desc("total_value"), "customer_id")
 
 
 def customer_value_ranking(orders: DataFrame, lines: DataFrame) -> DataFrame:

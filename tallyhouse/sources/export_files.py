@@ -11,6 +11,10 @@ from tallyhouse.storage.scratch import materialize
 
 RAW_TABLE = "restaurant_csv"
 
+# A line's id is its drop's number followed by its place in the drop, in twelve digits.
+LINES_PER_DROP = 10**12
+GREATEST_DROP = 2**63 // LINES_PER_DROP - 1
+
 _SPLIT = ["file_path", "file_block_start"]
 
 
@@ -18,16 +22,19 @@ def _drop_id(root: str) -> Column:
     """The number that ends the name of a file's folder, or 0 if there is none below ``root``."""
     segments = F.split("file_path", "/+")
     in_subfolder = F.array_size(segments) > len(re.split("/+", root)) + 1
-    number = F.regexp_extract(F.element_at(segments, -2), r"[0-9]+\z", 0).try_cast("bigint")
-    return F.coalesce(F.when(in_subfolder, number), F.lit(0))
+    digits = F.when(in_subfolder, F.regexp_substr(F.element_at(segments, -2), F.lit(r"\d+\z")))
+    number = F.coalesce(digits, F.lit("0")).try_cast("bigint")
+    too_large = F.raise_error(F.concat(F.lit(f"Drops are numbered up to {GREATEST_DROP}: "), "file_path"))
+    return F.when(number <= GREATEST_DROP, number).otherwise(too_large)
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines of all CSV files below ``folder``, with the columns of the raw table.
 
     Each delivery lies in a folder whose name ends in its number, such as ``drop-17/orders.csv``;
-    files directly in ``folder`` are drop 0. Line ids follow the drops, so later drops supersede.
-    Large files are read in splits, and lines are numbered from the splits' line counts.
+    files directly in ``folder`` are drop 0. Line ids follow the drops, so later drops supersede, and
+    they do not depend on which other drops are there. Large files are read in splits, and lines are
+    numbered from the splits' line counts.
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     lines = materialize(
@@ -50,13 +57,13 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
         .withColumns(
             {
                 "before_in_file": lines_before(Window.partitionBy("file_path").orderBy("file_block_start")),
-                "before_in_all": lines_before(Window.orderBy("drop_id", *_SPLIT)),
+                "before_in_drop": lines_before(Window.partitionBy("drop_id").orderBy(*_SPLIT)),
             }
         )
     )
     in_split = F.col("read_order") - F.col("first_read") + 1
     return lines.join(materialize(splits, "csv-splits"), _SPLIT).select(
-        (F.col("before_in_all") + in_split).alias("line_id"),
+        (F.col("drop_id") * LINES_PER_DROP + F.col("before_in_drop") + in_split).alias("line_id"),
         "drop_id",
         "file_name",
         (F.col("before_in_file") + in_split).cast("int").alias("line_no"),

@@ -6,12 +6,13 @@ valid lines with one key, the last to arrive is the *current* one.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import field_value, split_fields
+from tallyhouse.functions.delimited import field_value, plain_values, split_fields
 from tallyhouse.operators.rows import latest_per_key
 from tallyhouse.sources.layouts import ALL_LAYOUTS, Layout
 from tallyhouse.storage import files, scratch
@@ -54,29 +55,44 @@ def _problems(values: Column, layouts: Sequence[Layout]) -> Column:
     return F.when(F.array_size(values) == F.array_size(columns), of_values).otherwise(malformed)
 
 
+def by_layout(layouts: Sequence[Layout], value: Callable[[Layout], Column | str]) -> Column:
+    """For each line, the ``value`` that goes with the layout of its file."""
+    return F.coalesce(*(F.when(F.col("file_name") == layout.file_name, value(layout)) for layout in layouts))
+
+
 def check_lines(raw: DataFrame, layouts: Sequence[Layout] = ALL_LAYOUTS) -> DataFrame:
-    """The data lines of the given files, split and checked in one pass. ``raw`` may be a stream.
+    """The data lines of the given files, checked in one pass. ``raw`` may be a stream.
+
+    ``problems`` lists each ``column_name`` with the ``rule`` that it breaks: ``not_null``,
+    ``max_length`` or ``type``, or else ``malformed`` for the column ``*`` if the line has a stray
+    quote or the wrong number of fields. ``destination`` is the layout's table, or ``QUARANTINE`` if
+    there is any problem.
 
-    ``values`` are the cleaned fields, still as text. ``problems`` lists each ``column_name`` with
-    the ``rule`` that it breaks: ``not_null``, ``max_length`` or ``type``, or else ``malformed``
-    for the column ``*`` if the line has a stray quote or the wrong number of fields.
-    ``destination`` is the layout's table, or ``QUARANTINE`` if there is any problem.
+    Most lines are plain, and one match clears such a line several times faster than checking its
+    fields would. Only the others are taken apart, into their ``cleaned`` values.
     """
-    tables = F.create_map(*(F.lit(name) for layout in layouts for name in (layout.file_name, layout.table)))
+    line, is_plain = F.col("line_text"), F.col("is_plain")
     is_wanted = F.col("file_name").isin([layout.file_name for layout in layouts])
     return (
         raw.where(is_wanted & (F.col("line_no") != HEADER_LINE_NO))
-        .withColumn("values", F.transform(split_fields(F.col("line_text")), field_value))
-        .withColumn("problems", _problems(F.col("values"), layouts))
-        .withColumn("destination", F.when(is_valid(), tables[F.col("file_name")]).otherwise(QUARANTINE))
+        .withColumn("is_plain", by_layout(layouts, lambda layout: line.rlike(layout.plain_line)))
+        .withColumn("cleaned", F.when(~is_plain, F.transform(split_fields(line), field_value)))
+        .withColumn("problems", F.when(is_plain, F.array()).otherwise(_problems(F.col("cleaned"), layouts)))
+        .withColumn("destination", F.when(_is_valid(), by_layout(layouts, attrgetter("table"))).otherwise(QUARANTINE))
+        .drop("is_plain")
     )
 
 
-def is_valid() -> Column:
-    """Whether a checked line breaks no rule."""
+def _is_valid() -> Column:
     return F.array_size("problems") == 0
 
 
+def key_text(layouts: Sequence[Layout]) -> Column:
+    """The key of a checked, valid line in a form that all layouts share, with ``007`` equal to ``7``."""
+    written = F.coalesce(F.get("cleaned", 0), F.substring_index("line_text", ";", 1))
+    return by_layout(layouts, lambda layout: layout.columns[layout.key].convert(written).cast("string"))
+
+
 def typed_schema(layout: Layout) -> str:
     """The columns of ``typed_rows``."""
     return f"{layout.schema}, drop_id bigint, line_id bigint"
@@ -86,7 +102,8 @@ def typed_rows(valid_lines: DataFrame, layout: Layout) -> DataFrame:
     """Checked, valid lines of one file as its typed columns, followed by ``drop_id`` and ``line_id``."""
     values = F.col("values")
     columns = [kind.convert(values[place]).alias(name) for place, (name, kind) in enumerate(layout.columns.items())]
-    return valid_lines.select(*columns, "drop_id", "line_id")
+    split = valid_lines.withColumn("values", F.coalesce("cleaned", plain_values(F.col("line_text"))))
+    return split.select(*columns, "drop_id", "line_id")
 
 
 def quarantine_rows(rejected_lines: DataFrame) -> DataFrame:
@@ -98,20 +115,22 @@ def quarantine_rows(rejected_lines: DataFrame) -> DataFrame:
 
 
 class StagedExports:
-    """Raw lines, checked once and sorted by destination into a scratch table.
+    """The current and the rejected lines of some files, sorted by destination into a scratch table.
 
-    The files arrive mixed, so without this step every table would cost a scan of all raw lines.
+    The files arrive mixed. Staged together, they all cost one scan and one shuffle.
     """
 
     def __init__(self, raw: DataFrame, layouts: Sequence[Layout] = ALL_LAYOUTS):
         self._spark = raw.sparkSession
         self._destinations = {QUARANTINE, *(layout.table for layout in layouts)}
         self._folder = files.child(scratch.new_folder(self._spark, "exports"), "lines")
-        lines = check_lines(raw, layouts).withColumns(
-            {"values": F.when(is_valid(), F.col("values")), "line_text": F.when(~is_valid(), F.col("line_text"))}
-        )
+
+        # A rejected line is a group of its own, so it neither supersedes nor is superseded.
+        key = F.when(_is_valid(), key_text(layouts)).otherwise(F.col("line_id").cast("string"))
+        keyed = check_lines(raw, layouts).withColumn("key", key)
+        lines = latest_per_key(keyed, ["key", "destination"], ["line_id"], count_as="lines").drop("key")
         lines.write.partitionBy("destination").parquet(self._folder)
-        self._schema = lines.drop("destination").schema
+        self._schema = lines.schema
 
     def _lines(self, destination: str) -> DataFrame:
         if destination not in self._destinations:
@@ -120,13 +139,9 @@ class StagedExports:
         folder = files.child(self._folder, f"destination={destination}")
         return files.read_parquet(self._spark, self._schema, [folder] if files.exists(self._spark, folder) else [])
 
-    def valid(self, layout: Layout) -> DataFrame:
-        """All valid lines of a file, superseded ones included, as ``typed_rows``."""
-        return typed_rows(self._lines(layout.table), layout)
-
     def current(self, layout: Layout) -> DataFrame:
         """The latest valid line for each key of a file, as ``typed_rows``."""
-        return latest_per_key(self.valid(layout), [layout.key], ["line_id"])
+        return typed_rows(self._lines(layout.table), layout)
 
     def rejected(self) -> DataFrame:
         """The invalid lines of all staged files, as ``quarantine_rows``."""
@@ -134,7 +149,7 @@ class StagedExports:
 
     def line_counts(self) -> DataFrame:
         """``data_lines`` and ``rejected_lines`` for each ``file_name`` that has any."""
-        lines = self._spark.read.schema("file_name string, destination string").parquet(self._folder)
+        lines = files.read_parquet(self._spark, self._schema, [self._folder])
         return lines.groupBy("file_name").agg(
-            F.count("*").alias("data_lines"), F.count_if(F.col("destination") == QUARANTINE).alias("rejected_lines")
+            F.sum("lines").alias("data_lines"), F.count_if(F.col("destination") == QUARANTINE).alias("rejected_lines")
         )

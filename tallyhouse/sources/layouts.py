@@ -30,6 +30,11 @@ class Layout:
         """The typed columns, in Spark's notation."""
         return ", ".join(f"{name} {kind.name}" for name, kind in self.columns.items())
 
+    @property
+    def plain_line(self) -> str:
+        """A regular expression for the lines whose fields are all valid as they stand."""
+        return r"\A" + ";".join(kind.plain for kind in self.columns.values()) + r"\r?\z"
+
 
 ORDERS = Layout(
     "orders",

@@ -26,9 +26,6 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the rows of a load, in place of any that it brought before."""
-        if self.partition_by:
-            # Rebalancing gives few files per partition and still splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         with versions.adding(self.spark, files.child(self.folder, f"{LOAD}={load}")) as folder:
             rows.write.partitionBy(list(self.partition_by)).parquet(folder)
 

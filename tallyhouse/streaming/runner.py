@@ -23,9 +23,25 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    if not session.runs_on_one_machine(spark):
+        return _STATE_SETTINGS
+    return {
+        **_STATE_SETTINGS,
+        # Every partition commits a state store in every batch, and these are never coalesced.
+        session.SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        # On a local disk the default manager starts several processes for every file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its tables and checkpoint, and for how long it runs.
@@ -75,14 +91,9 @@ class StreamRun:
     def process(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch's new or changed rows to ``on_batch``, which must tolerate a replay."""
         spark = stream.sparkSession
-        settings = dict(_STATE_SETTINGS)
-        if session.runs_on_one_machine(spark):
-            # Every partition commits a state store in every batch, and these are never coalesced.
-            settings[session.SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with session.default_settings(spark, settings):
+        with session.default_settings(spark, _stream_settings(spark)):
             query = writer.option("checkpointLocation", self.path("checkpoint")).start()
         try:
             query.awaitTermination()
