@@ -77,7 +77,11 @@ def _day_first_timestamp(value: Column) -> Column:
 
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _CLOCK = rf"{_HOUR_AND_MINUTE}:[0-5]\d"
-_DAY_OF_EVERY_YEAR = r"(?:(?:0[1-9]|1\d|2[0-8])\.(?:0[1-9]|1[0-2])|(?:29|30)\.(?:0[13-9]|1[0-2])|31\.(?:0[13578]|1[02]))"
+_DAY_OF_EVERY_YEAR = (
+    r"(?:(?:0[1-9]|1\d|2[0-8])\.(?:0[1-9]|1[0-2])"  # every month
+    r"|(?:29|30)\.(?:0[13-9]|1[0-2])"  # all but February
+    r"|31\.(?:0[13578]|1[02]))"  # the long months
+)
 _YEAR_AND_TIME = rf"\.(?!0000)\d{{4}}(?: {_HOUR_AND_MINUTE})?"
 
 INT = FieldType("int", lambda value: value.try_cast("int"), plain=r"-?\d{1,9}", form=r"-?\d+")
@@ -85,5 +89,8 @@ BIGINT = FieldType("bigint", lambda value: value.try_cast("bigint"), plain=r"-?\
 FLAG = FieldType("boolean", lambda value: value == "1", plain="[01]", form="[01]")
 TIME = FieldType(TIME_OF_DAY, lambda value: value.try_cast(TIME_OF_DAY), plain=_CLOCK, form=_CLOCK)
 DATETIME = FieldType(
-    "timestamp_ntz", _day_first_timestamp, plain=_DAY_OF_EVERY_YEAR + _YEAR_AND_TIME, form=r"\d\d\.\d\d" + _YEAR_AND_TIME
+    "timestamp_ntz",
+    _day_first_timestamp,
+    plain=_DAY_OF_EVERY_YEAR + _YEAR_AND_TIME,
+    form=r"\d\d\.\d\d" + _YEAR_AND_TIME,
 )

@@ -25,21 +25,22 @@ def _standardized(value: Column, mean: float | None, deviation: float | None) ->
     return (value - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _best_centers(points: DataFrame, segments: int) -> list[list[float]]:
-    """Cluster weighted ``features``, and return the centers with the most engaged customers first."""
-    runs = [
-        KMeans(k=segments, weightCol="customers", seed=seed, tol=_TOLERANCE, maxIter=_MOST_ITERATIONS)
-        for seed in _SEEDS
-    ]
-    models = run_together(points.sparkSession, [partial(run.fit, points) for run in runs])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centers = [center.tolist() for center in best.clusterCenters()]
-    return sorted(centers, key=lambda center: center[1] - center[0])
+def _centers(points: DataFrame, segments: int) -> list[list[float]]:
+    """Cluster the different ``point``s, each of which stands for a number of ``customers``."""
+    first_points = points.take(segments + 1)
+    if len(first_points) <= segments:
+        return [row.point for row in first_points]
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    settings = {"k": segments, "weightCol": "customers", "tol": _TOLERANCE, "maxIter": _MOST_ITERATIONS}
+    fits = [partial(KMeans(seed=seed, **settings).fit, vectors) for seed in _SEEDS]
+    best = min(run_together(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return [center.tolist() for center in best.clusterCenters()]
 
 
-def _nearest(frequency: Column, recency: Column, centers: Sequence[Sequence[float]]) -> Column:
-    distances = F.array(*(F.hypot(frequency - across, recency - up) for across, up in centers))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _segment(frequency: Column, recency: Column, centers: Sequence[Sequence[float]]) -> Column:
+    """The number of the nearest center, counted from the one with the most engaged customers."""
+    distances = F.array(*(F.hypot(frequency - x, recency - y) for x, y in sorted(centers, key=sum, reverse=True)))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int") if centers else F.lit(0)
 
 
 def customer_segments(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -58,15 +59,16 @@ def customer_segments(orders: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     overall = histories.agg(
         F.max(last_day).alias("last_day"),
         F.struct(F.avg(log_orders), F.stddev_pop(log_orders)).alias("frequency"),
-        F.struct(F.avg(-last_day), F.stddev_pop(last_day)).alias("recency"),
+        F.struct(F.avg(last_day), F.stddev_pop(last_day)).alias("recency"),
     ).first()
-    frequency, recency = _standardized(log_orders, *overall.frequency), _standardized(-last_day, *overall.recency)
+    point = _standardized(log_orders, *overall.frequency), _standardized(last_day, *overall.recency)
 
-    segment = F.lit(0)
-    if overall.last_day is not None:
-        # Customers with equal histories are one weighted point, so the iterations see few rows.
-        alike = histories.groupBy("order_count", "last_day").agg(F.count("*").alias("customers"))
-        points = materialize(alike, "customer-points").withColumn("features", array_to_vector(F.array(frequency, recency)))
-        segment = _nearest(frequency, recency, _best_centers(points, segments))
-    recency_days = F.lit(overall.last_day).cast("int") - last_day
-    return histories.select("customer_id", "order_count", recency_days.alias("recency_days"), segment.alias("segment"))
+    # Customers with equal histories are one weighted point, so the iterations see few rows.
+    points = histories.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("customers"))
+    centers = _centers(materialize(points, "customer-points"), segments)
+    return histories.select(
+        "customer_id",
+        "order_count",
+        (F.lit(overall.last_day).cast("int") - last_day).alias("recency_days"),
+        _segment(*point, centers).alias("segment"),
+    )

@@ -73,6 +73,24 @@ def _find_hot_keys(rows: DataFrame | None, columns: Sequence[str]) -> _HotKeys |
     return _HotKeys(F.coalesce(*choices, F.lit(1)))
 
 
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    columns: list[str],
+    how: str,
+    hot_left: _HotKeys | None,
+    hot_right: _HotKeys | None,
+) -> DataFrame:
+    salts = []
+    if hot_left:
+        left, right = hot_left.split(left, "_left_salt"), hot_left.copy(right, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right:
+        left, right = hot_right.copy(left, "_right_salt"), hot_right.split(right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, columns + salts, how).drop(*salts)
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -97,20 +115,13 @@ def balanced_join(
     if left.select(*columns).dtypes != right.select(*columns).dtypes:
         raise TypeError(f"The join columns {columns} must have the same types on both sides")
 
-    salts = []
-    if hot_left := _find_hot_keys(left_keys, columns):
-        left, right = hot_left.split(left, "_left_salt"), hot_left.copy(right, "_left_salt")
-        salts.append("_left_salt")
-    if hot_right := _find_hot_keys(right_keys, columns):
-        left, right = hot_right.copy(left, "_right_salt"), hot_right.split(right, "_right_salt")
-        right = right.withColumn("_matched", F.lit(True))
-        salts.append("_right_salt")
-
-    joined = left.join(right, columns + salts, how)
-    if hot_right:
-        # A key that is hot on the right has partners, even if one of its salts drew none of them.
-        joined = joined.where(F.col("_matched").isNotNull() | (hot_right.parts == 1))
-    return joined.drop("_matched", *salts)
+    hot_left, hot_right = _find_hot_keys(left_keys, columns), _find_hot_keys(right_keys, columns)
+    if hot_right and how == "left":
+        # One copy of a left row cannot tell whether another copy found a partner.
+        matched = _salted_join(left, right, columns, "inner", hot_left, hot_right)
+        unmatched = _salted_join(left, right.select(*columns).distinct(), columns, "left_anti", hot_left, None)
+        return matched.unionByName(unmatched, allowMissingColumns=True)
+    return _salted_join(left, right, columns, how, hot_left, hot_right)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

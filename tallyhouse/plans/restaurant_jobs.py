@@ -17,7 +17,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources import exports
 from tallyhouse.sources.export_files import read_raw_lines
 from tallyhouse.sources.exports import QUARANTINE, QUARANTINE_SCHEMA, StagedExports
-from tallyhouse.sources.layouts import ALL_LAYOUTS, INGREDIENT, INVENTORY, ITEM, ORDERS, RECIPE, Layout
+from tallyhouse.sources.layouts import ALL_LAYOUTS, INGREDIENT, INVENTORY, ITEM, ORDERS, RECIPE
 from tallyhouse.storage import files
 from tallyhouse.storage.merged_table import MergedTable
 from tallyhouse.storage.outputs import SUMMARY, job_folder, new_run

@@ -23,7 +23,8 @@ def _with_change(months: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 def revenue_mom(fact: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each month's revenue and its change, as a fraction, from the last month that had postings."""
-    months = revenue_postings(fact, dates, accounts).groupBy("year_month").agg(money_sum("revenue").alias("revenue_amt"))
+    postings = revenue_postings(fact, dates, accounts)
+    months = postings.groupBy("year_month").agg(money_sum("revenue").alias("revenue_amt"))
     # The window holds one row per month of the calendar.
     return _with_change(months, Window.orderBy("year_month")).orderBy("year_month")
 

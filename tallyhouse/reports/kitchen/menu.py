@@ -39,10 +39,8 @@ def recipe_costs(recipe: DataFrame, ingredients: DataFrame) -> DataFrame:
 def order_activity(lines: DataFrame, products: DataFrame, addresses: DataFrame, address_key: str) -> DataFrame:
     """Every order line with its menu item and the delivery address found under ``address_key``."""
     address = ["delivery_address1", "delivery_address2", "delivery_city", "delivery_zipcode"]
-    details = {
-        "product_id": products.select("product_id", F.col("product_price").alias("item_price"), "item_cat", "item_name"),
-        address_key: addresses.select(address_key, *address),
-    }
+    items = products.select("product_id", F.col("product_price").alias("item_price"), "item_cat", "item_name")
+    details = {"product_id": items, address_key: addresses.select(address_key, *address)}
     ordered = lines.select("row_id", "order_id", "quantity", "created_at", "delivery", *details)
     return lookup_each(ordered, details).select(
         "row_id", "order_id", "item_price", "quantity", "item_cat", "item_name", "created_at", *address, "delivery"

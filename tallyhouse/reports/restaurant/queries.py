@@ -5,7 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.reports.restaurant import staffing, trading, validation
 from tallyhouse.sources.export_files import read_raw_lines
 from tallyhouse.sources.exports import StagedExports
-from tallyhouse.sources.layouts import ADDRESS, ALL_LAYOUTS, INGREDIENT, ITEM, ORDERS, RECIPE, ROTA, SHIFT, STAFF, Layout
+from tallyhouse.sources.layouts import (
+    ADDRESS,
+    ALL_LAYOUTS,
+    INGREDIENT,
+    ITEM,
+    ORDERS,
+    RECIPE,
+    ROTA,
+    SHIFT,
+    STAFF,
+    Layout,
+)
 
 
 def _current_rows(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFrame]:

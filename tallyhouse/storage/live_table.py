@@ -13,6 +13,9 @@ from tallyhouse.storage import files, versions
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
+# The files mark their key columns with this, so that a reader needs to know nothing but the folder.
+_IS_KEY = "is_key"
+
 
 class _Part(NamedTuple):
     kind: str
@@ -71,8 +74,9 @@ class LiveTable:
             raise ValueError(f"The table in {self.folder} holds {applied} batches, but the stream is at {batch_id}")
 
     def _write(self, rows: DataFrame, kind: str, batches: int) -> None:
+        columns = [F.col(name).alias(name, metadata={_IS_KEY: name in self.keys}) for name in self.schema.names]
         with versions.adding(self.spark, self.folder, f"{kind}-{batches}") as folder:
-            rows.write.parquet(folder)
+            rows.select(*columns).write.parquet(folder)
 
     def _current_parts(self) -> list[_Part]:
         """The complete versions from the newest back to the last snapshot."""
@@ -90,3 +94,12 @@ class LiveTable:
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
         return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)
+
+
+def read_live_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the live table in a folder, also while its stream runs elsewhere."""
+    version = versions.latest(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"{folder} holds no complete batch")
+    schema = spark.read.parquet(version.folder).schema
+    return LiveTable(spark, folder, schema, [field.name for field in schema if field.metadata[_IS_KEY]]).read()

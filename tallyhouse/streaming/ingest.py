@@ -10,15 +10,16 @@ from tallyhouse.session import run_together
 from tallyhouse.sources import exports
 from tallyhouse.sources.exports import QUARANTINE
 from tallyhouse.sources.layouts import ALL_LAYOUTS
+from tallyhouse.storage import files
 from tallyhouse.storage.append_table import AppendTable
 from tallyhouse.streaming.runner import StreamRun
 
 
-def ingested_tables(spark: SparkSession, run: StreamRun) -> dict[str, AppendTable]:
+def ingested_tables(spark: SparkSession, job_folder: str) -> dict[str, AppendTable]:
     """The ten typed tables and the quarantine, by name. Each batch is one load of each."""
     schemas = {layout.table: exports.typed_schema(layout) for layout in ALL_LAYOUTS}
     schemas[QUARANTINE] = exports.QUARANTINE_SCHEMA
-    return {name: AppendTable(spark, run.path(name), schema) for name, schema in schemas.items()}
+    return {name: AppendTable(spark, files.child(job_folder, name), schema) for name, schema in schemas.items()}
 
 
 def _append_batch(tables: dict[str, AppendTable], checked: DataFrame, batch_id: int) -> None:
@@ -41,7 +42,7 @@ def ingest_exports(raw: DataFrame, run: StreamRun) -> DataFrame:
     Nothing is merged: a corrected line is a further row. Returns the number of valid and rejected
     lines that the tables hold for each drop and file.
     """
-    tables = ingested_tables(raw.sparkSession, run)
+    tables = ingested_tables(raw.sparkSession, run.folder)
     run.process(exports.check_lines(raw), partial(_append_batch, tables))
 
     valid = union_all(

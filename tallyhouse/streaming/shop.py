@@ -5,7 +5,7 @@ would send all lines of a best seller to one task, so each batch is summed per p
 its totals are then added to the stored ones.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import money_sum, or_zero
@@ -71,22 +71,20 @@ def track_stock(
     reorder_level: int = stock.REORDER_LEVEL,
 ) -> DataFrame:
     """Keep ``stock``: the use so far, the remainder and the reorder flag of every ingredient."""
-    opening = ingredients.select(
-        "ing_id", "ing_name", F.lit(0).cast("bigint").alias("ordered_weight"), stock.stock_weight().alias("remaining_weight")
-    ).withColumn("reorder", stock.needs_reorder(reorder_level))
+
+    def report(rows: DataFrame, used: Column, remaining: Column) -> DataFrame:
+        weights = rows.select("ing_id", "ing_name", used.alias("ordered_weight"), remaining.alias("remaining_weight"))
+        return weights.withColumn("reorder", stock.needs_reorder(reorder_level))
+
+    opening = report(ingredients, F.lit(0).cast("bigint"), stock.stock_weight())
     table = run.table("stock", opening, ["ing_id"])
     table.initialize(opening)
 
     def draw_batch(batch: DataFrame, batch_id: int) -> None:
         use = stock.ingredient_use(batch.where(F.col("quantity").isNotNull()), products, recipe)
+        affected = table.read().join(use.withColumnRenamed("ordered_weight", "drawn"), "ing_id")
         drawn = F.col("drawn")
-        changed = (
-            table.read()
-            .join(use.withColumnRenamed("ordered_weight", "drawn"), "ing_id")
-            .withColumns({"ordered_weight": F.col("ordered_weight") + drawn, "remaining_weight": F.col("remaining_weight") - drawn})
-            .withColumn("reorder", stock.needs_reorder(reorder_level))
-        )
-        table.update(changed.drop("drawn"), batch_id)
+        table.update(report(affected, F.col("ordered_weight") + drawn, F.col("remaining_weight") - drawn), batch_id)
 
     run.process(lines, draw_batch)
     return table.read()

@@ -1,12 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.session import create_session
-from tests.support import overridden
+from tallyhouse.sources.tables import SCHEMAS
+from tests import odd_tables, support
 
 
 @pytest.fixture(scope="session")
@@ -22,28 +24,45 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
+def medium_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_data(data_root) -> str:
-    return str(data_root / "sf0.01")
+def odd_data(spark, tmp_path_factory) -> str:
+    return support.write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables.generate(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return support.write_data_folder(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture
+def frame(spark):
+    """Build a DataFrame from a schema and rows."""
+    return partial(support.build_frame, spark)
+
+
+@pytest.fixture
+def table(spark):
+    """Build one of the input tables from the named columns' values; its other columns are null."""
+    return partial(support.build_table, spark)
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Treat every table as too large to broadcast, as on a cluster."""
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    """Plan as for tables that are too large to broadcast or to fit in one task."""
+    with support.overridden(spark, support.AS_IF_LARGE):
         yield

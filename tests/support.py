@@ -1,15 +1,26 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse import plain_sql
 from tallyhouse.sources.tables import SCHEMAS, table_path
+from tallyhouse.storage import files
+
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -30,13 +41,97 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_before_completing(part_of_path: str = "") -> Iterator[None]:
+    """Expect the block to be stopped when it has written a matching version but not yet marked it."""
+    create_empty_file = files.create_empty_file
+
+    def stop_at_marker(spark: SparkSession, path: str) -> None:
+        if part_of_path in path:
+            raise InterruptedError("stopped by the test")
+        create_empty_file(spark, path)
+
+    with patch.object(files, "create_empty_file", stop_at_marker), pytest.raises(Exception, match="stopped by the"):
+        yield
+
+
+def _arrow_table(schema: str, rows: Sequence[tuple], columns: str | None = None) -> pa.Table:
+    """Values are parsed from their text, so a decimal or a date can be given as a string."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.split() if columns else fields.names, row, strict=True)) for row in rows]
+
+    def texts(name: str) -> pa.Array:
+        return pa.array([None if record.get(name) is None else str(record[name]) for record in records], pa.string())
+
+    return pa.table([texts(field.name).cast(field.type) for field in fields], schema=fields)
+
+
+def build_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def build_table(spark: SparkSession, name: str, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(SCHEMAS[name], rows, columns), SCHEMAS[name])
+
+
+def write_data_folder(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    """Write each table as a single Parquet file."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(_arrow_table(SCHEMAS[name], rows), table_path(str(folder), name))
+    return str(folder)
+
+
+def deliver(data_dir: str, name: str, rows: Sequence[tuple]) -> None:
+    """Add a file of rows to a table that is a folder."""
+    folder = Path(table_path(data_dir, name))
+    folder.mkdir(parents=True, exist_ok=True)
+    # Spark ignores the file under this name, so a running stream never sees half of it.
+    pq.write_table(_arrow_table(SCHEMAS[name], rows), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def raw_lines(spark: SparkSession, *drops: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The raw table for some drops, each of which gives the data lines of its files by name."""
+    lines = [
+        (drop_id, file_name, line_no, text)
+        for drop_id, drop in enumerate(drops, start=1)
+        for file_name, texts in drop.items()
+        for line_no, text in enumerate(["\ufeffheader\r", *texts], start=1)
+    ]
+    return build_frame(spark, SCHEMAS["restaurant_csv"], [(line_id, *line) for line_id, line in enumerate(lines, 1)])
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with the time at which each was written."""
+    return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
 def _sort_key(row: tuple) -> list:
-    return [(True, round(value, 4)) if isinstance(value, float) else (value is not None, value) for value in row]
+    return [(value is not None, round(value, 4) if isinstance(value, float) else value) for value in row]
+
+
+def in_order(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, in the order in which they come."""
+    return [tuple(row[name] for name in columns or frame.columns) for row in frame.collect()]
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    return sorted((tuple(row) for row in frame.select(*columns or "*").collect()), key=_sort_key)
+    return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 def _alike(first, second) -> bool:
@@ -64,10 +159,16 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the folder's tables."""
+    with database(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
     """Compare a result's columns, types and rows with those of its plain SQL statement."""
     with database(data_dir) as connection:
         expected = connection.sql(plain_sql.statement(name))
         types = [str(column_type).lower() for column_type in expected.types]
-        assert frame.dtypes == [(column, _SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
+        assert frame.dtypes == list(zip(expected.columns, (_SPARK_TYPE_NAMES.get(kind, kind) for kind in types)))
         assert_same_rows(frame, expected.fetchall())
