@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+HOURS_PER_WEEK = 7 * 24
 
 # A time of day is held as the interval since midnight.
 TIME_OF_DAY = "interval hour to second"
@@ -27,6 +28,11 @@ def hour_start(moment: Column) -> Column:
     return midnight(moment) + F.make_dt_interval(hours=F.hour(moment))
 
 
+def hour_of_week(moment: Column) -> Column:
+    """The full hours since Monday's midnight, for a zoneless timestamp."""
+    return F.weekday(moment.cast("date")) * 24 + F.hour(moment)
+
+
 def seconds_of_day(time_of_day: Column) -> Column:
     """Seconds since midnight."""
     return time_of_day.cast("bigint")

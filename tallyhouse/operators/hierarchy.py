@@ -13,7 +13,7 @@ that does not exist, or run into a cycle.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -43,6 +43,7 @@ class _Climb:
         self._nodes, self._trail = nodes, trail
         self._carried = ["_top", "_steps", "_rooted", *(["_trail"] if trail else [])]
         self.passes: list[DataFrame] = []
+        self.reach = self.climbing_count = 0
 
         more_can_end = self._add_pass(self._first_step(nodes))
         while more_can_end:
@@ -61,17 +62,12 @@ class _Climb:
 
     def _add_pass(self, rows: DataFrame) -> bool:
         """Store a pass, and tell whether any branch that is still climbing may yet reach an end."""
-        reach = 2 ** len(self.passes)
-        progress = Observation()
-        counted = rows.observe(
-            progress,
-            F.count_if(F.col("_steps") == reach).alias("climbing"),
-            F.count_if(F.col("_steps") == reach - 1).alias("barely_ended"),
-        )
-        self.passes.append(materialize(counted, "hierarchy"))
-        self.reach, self.climbing_count = reach, progress.get["climbing"]
+        self.reach = 2 ** len(self.passes)
+        self.passes.append(materialize(rows, "hierarchy"))
+        counts = (F.count_if(F.col("_steps") == steps) for steps in (self.reach, self.reach - 1))
+        self.climbing_count, barely_ended = self.passes[-1].agg(*counts).first()
         # A longer chain with an end would pass through a branch that has only just reached that end.
-        return self.climbing_count > 0 and progress.get["barely_ended"] > 0
+        return self.climbing_count > 0 and barely_ended > 0
 
     def double(self) -> bool:
         """Make one more pass, and tell whether a further one could end more chains."""

@@ -3,7 +3,8 @@
 Nothing here forces a broadcast. If the right side is within the session's broadcast threshold,
 Spark broadcasts it and skew does no harm. Beyond that size, a sample finds the hot keys; their
 rows are salted over several tasks and their partners are copied to each. The sample only decides
-where rows are processed, so the result is that of the plain join whatever it finds.
+where rows are processed, so the result is that of the plain join whatever it finds. A stream cannot
+be sampled and is joined plainly.
 """
 
 import math
@@ -53,7 +54,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def _find_hot_keys(rows: DataFrame | None, columns: Sequence[str]) -> _HotKeys | None:
-    if rows is None or is_small(rows):
+    if rows is None or rows.isStreaming or is_small(rows):
         return None
     keys, key_hash = rows.select(*columns), F.xxhash64(*columns)
     fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / (_estimated_bytes(keys) + 1)))

@@ -1,8 +1,8 @@
-"""Checking foreign keys that no database enforces."""
+"""Checking keys and required columns that no database enforces."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
@@ -37,3 +37,21 @@ def audit_foreign_keys(tables: Mapping[str, DataFrame], foreign_keys: Mapping[st
     ``foreign_keys`` maps a ``table.column`` to the ``table.column`` that should hold its values.
     """
     return union_all(_audit_one(tables, source, target) for source, target in foreign_keys.items())
+
+
+def audit_table(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
+    """``(column_name, rule, violations)`` for each constraint of a table, also where all is well.
+
+    ``not_null`` counts the nulls in the key and in each required column. ``duplicate_key`` counts
+    the rows beyond the first of each key.
+    """
+    never_null = [key, *required]
+    nulls = [F.count_if(F.col(name).isNull()).alias(f"_null_{name}") for name in never_null]
+    per_key = rows.groupBy(key).agg(F.greatest(F.count(key) - 1, F.lit(0)).alias("_repeats"), *nulls)
+
+    def finding(column: str, rule: str, count: str) -> Column:
+        total = or_zero(F.sum(count))
+        return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), total.alias("violations"))
+
+    findings = [finding(name, "not_null", f"_null_{name}") for name in never_null]
+    return per_key.select(F.inline(F.array(finding(key, "duplicate_key", "_repeats"), *findings)))

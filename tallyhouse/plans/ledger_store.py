@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import money_sum
 from tallyhouse.functions.temporal import midnight
 from tallyhouse.reports.finance import mart
-from tallyhouse.reports.finance.ledger import BUSINESS_KEY
+from tallyhouse.reports.finance.ledger import BUSINESS_KEY, RECENCY
 from tallyhouse.sources.tables import SCHEMAS, read_table, read_tables
 from tallyhouse.storage.append_table import LOAD, AppendTable
 from tallyhouse.storage.merged_table import MergedTable
@@ -40,7 +40,7 @@ def current_postings(spark: SparkSession, output_dir: str | None) -> MergedTable
         job_folder(spark, output_dir, "finance_fact_upsert"),
         SCHEMAS["finance_fact"],
         keys=BUSINESS_KEY,
-        recency=["loaded_at", "posting_id"],
+        recency=RECENCY,
         partition_name="posting_month",
         partition=F.coalesce(F.trunc("posting_date", "month").cast("string"), F.lit("undated")),
     )

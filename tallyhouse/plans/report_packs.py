@@ -1,30 +1,24 @@
 """Jobs that write a whole family of reports from one state of the tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.summaries import summarize
 from tallyhouse.reports.org import chart
-from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, shipping
+from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, returns, shipping
 from tallyhouse.reports.sales import customers, products
-from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_tables
-from tallyhouse.storage.outputs import SUMMARY, Run, new_run
+from tallyhouse.storage.outputs import SUMMARY, new_run
+from tallyhouse.storage.scratch import materialize
 
 
-def _write_pack(run: Run, reports: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Build and write the reports side by side, then write and return their row counts."""
-
-    def write_report(name: str) -> DataFrame:
-        return run.write(name, reports[name]())
-
-    written = run_together(run.spark, [partial(write_report, name) for name in reports])
-    counts = summarize(run.spark, dict(zip(reports, written)), control_columns={})
-    return run.write(SUMMARY, counts.select(F.col("name").alias("report_name"), "row_count"))
+def _write_pack(spark: SparkSession, output_dir: str | None, job: str, reports: Mapping[str, DataFrame]) -> DataFrame:
+    with new_run(spark, output_dir, job) as run:
+        counts = summarize(spark, run.write_all(reports), control_columns={})
+        return run.write(SUMMARY, counts.select(F.col("name").alias("report_name"), "row_count"))
 
 
 def retail_report_pack(
@@ -43,26 +37,26 @@ def retail_report_pack(
     """Write the sixteen retail reports, one table each, and return their row counts."""
     orders, lines, items, fact = read_tables(spark, data_dir, "shop_orders", "order_lines", "products", "finance_fact")
     ranked = forecasts.forecast_ranking_by_year(fact)
+    large_states = materialize(shipping.large_state_modes(orders, customers_over), "large-states")
     reports = {
-        "forecast_ranking_by_year": lambda: ranked,
-        "forecast_ranking": lambda: ranked.drop(*forecasts.YEAR_COLUMNS),
-        "order_geo_context": lambda: places.order_geo_context(orders),
-        "orders_in_state": lambda: places.orders_in_state(orders, state),
-        "orders_compound_filter": lambda: places.orders_compound_filter(orders, customer_below, city, before),
-        "state_order_span": lambda: places.state_order_span(orders),
-        "cities_by_order_band": lambda: places.cities_by_order_band(orders, least_orders, most_orders),
-        "returns_with_customer": lambda: shipping.returns_with_customer(orders, lines),
-        "shipping_mode_reach": lambda: shipping.shipping_mode_reach(orders, city),
-        "shipping_share_by_state": lambda: shipping.shipping_share_by_state(orders),
-        "shipping_share_large_states": lambda: shipping.shipping_share_large_states(orders, customers_over),
-        "shipping_share_with_totals": lambda: shipping.shipping_share_with_totals(orders, customers_over),
-        "customer_loyalty_tiers": lambda: loyalty.customer_loyalty_tiers(orders),
-        "order_frequency_histogram": lambda: loyalty.order_frequency_histogram(orders),
-        "catalog_total_price": lambda: catalog.catalog_total_price(items),
-        "price_stats_by_group": lambda: catalog.price_stats_by_group(items),
+        "forecast_ranking_by_year": ranked,
+        "forecast_ranking": ranked.drop(*forecasts.YEAR_COLUMNS),
+        "order_geo_context": places.order_geo_context(orders),
+        "orders_in_state": places.orders_in_state(orders, state),
+        "orders_compound_filter": places.orders_compound_filter(orders, customer_below, city, before),
+        "state_order_span": places.state_order_span(orders),
+        "cities_by_order_band": places.cities_by_order_band(orders, least_orders, most_orders),
+        "returns_with_customer": returns.returns_with_customer(orders, lines),
+        "shipping_mode_reach": shipping.shipping_mode_reach(orders, city),
+        "shipping_share_by_state": shipping.shipping_share_by_state(orders),
+        "shipping_share_large_states": shipping.shares_as_labels(large_states),
+        "shipping_share_with_totals": shipping.shares_with_totals(large_states, orders),
+        "customer_loyalty_tiers": loyalty.customer_loyalty_tiers(orders),
+        "order_frequency_histogram": loyalty.order_frequency_histogram(orders),
+        "catalog_total_price": catalog.catalog_total_price(items),
+        "price_stats_by_group": catalog.price_stats_by_group(items),
     }
-    with new_run(spark, output_dir, "retail_report_pack") as run:
-        return _write_pack(run, reports)
+    return _write_pack(spark, output_dir, "retail_report_pack", reports)
 
 
 def sales_report_pack(
@@ -84,21 +78,17 @@ def sales_report_pack(
     buyers, orders, lines, items, employees = read_tables(
         spark, data_dir, "shop_customers", "shop_orders", "order_lines", "products", "employees"
     )
+    org_levels, org_paths = chart.org_levels_and_paths(employees, separator)
     reports = {
-        "org_levels": lambda: chart.org_levels(employees),
-        "org_paths": lambda: chart.org_paths(employees, separator),
-        "key_customers": lambda: customers.key_customers(
-            buyers, orders, lines, key_year, key_least_orders, key_value_over
-        ),
-        "high_value_customers": lambda: customers.high_value_customers(orders, lines, items, year, high_value_over),
-        "customer_order_counts": lambda: customers.customer_order_counts(buyers, orders),
-        "frequent_customers": lambda: customers.frequent_customers(buyers, orders, lifetime_orders_over),
-        "frequent_customers_in_year": lambda: customers.frequent_customers_in_year(
-            buyers, orders, year, yearly_orders_over
-        ),
-        "product_units_sold": lambda: products.product_units_sold(items, lines),
-        "products_ever_ordered": lambda: products.products_ever_ordered(items, lines),
-        "popular_products": lambda: products.popular_products(lines, lines_over),
+        "org_levels": org_levels,
+        "org_paths": org_paths,
+        "key_customers": customers.key_customers(buyers, orders, lines, key_year, key_least_orders, key_value_over),
+        "high_value_customers": customers.high_value_customers(orders, lines, items, year, high_value_over),
+        "customer_order_counts": customers.customer_order_counts(buyers, orders),
+        "frequent_customers": customers.frequent_customers(buyers, orders, lifetime_orders_over),
+        "frequent_customers_in_year": customers.frequent_customers_in_year(buyers, orders, year, yearly_orders_over),
+        "product_units_sold": products.product_units_sold(items, lines),
+        "products_ever_ordered": products.products_ever_ordered(items, lines),
+        "popular_products": products.popular_products(lines, lines_over),
     }
-    with new_run(spark, output_dir, "sales_report_pack") as run:
-        return _write_pack(run, reports)
+    return _write_pack(spark, output_dir, "sales_report_pack", reports)

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import money_sum
+from tallyhouse.functions.arithmetic import money_sum, or_zero
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import listed, sort_findings
 from tallyhouse.reports.finance import ledger
 from tallyhouse.storage.scratch import materialize
@@ -38,9 +39,8 @@ def scenario_gaps_by_entity(
 ) -> DataFrame:
     """For each month with any posting, the entities and required scenarios that have none."""
     combination = ["year_month", "entity_id", "scenario"]
-    present = materialize(
-        fact.join(ledger.calendar(dates), "posting_date").select(*combination).distinct(), "scenarios"
-    )
+    dated = lookup(fact, ledger.calendar(dates), "posting_date", "inner")
+    present = materialize(dated.select(*combination).distinct(), "scenarios")
     # The calendar limits the length of this list.
     active_months = present.agg(F.collect_set("year_month")).scalar()
     expected = (
@@ -59,6 +59,56 @@ def duplicate_postings(fact: DataFrame) -> DataFrame:
     return sort_findings(repeated, F.desc("cnt"), *ledger.BUSINESS_KEY)
 
 
+def duplicate_posting_impact(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per month and scenario: the repeated business keys, and the rows and amount beyond their current ones.
+
+    Amounts are taken as stored. Postings that the calendar does not know have a null month.
+    """
+    current_amount = F.max_by("amount", F.struct(*ledger.RECENCY))
+    daily = (
+        fact.groupBy(*ledger.BUSINESS_KEY)
+        .agg((F.count("*") - 1).alias("rows"), (or_zero(F.sum("amount")) - or_zero(current_amount)).alias("amount"))
+        .where(F.col("rows") > 0)
+        .groupBy("posting_date", "scenario")
+        .agg(F.count("*").alias("keys"), F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
+    )
+    return (
+        daily.join(ledger.calendar(dates), "posting_date", "left")
+        .groupBy("year_month", "scenario")
+        .agg(
+            F.sum("keys").alias("repeated_keys"),
+            F.sum("rows").alias("surplus_rows"),
+            money_sum("amount").alias("surplus_amount"),
+        )
+    )
+
+
 def unmapped_accounts(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account ids, null included, that postings use but the chart of accounts lacks."""
     return fact.select("account_id").distinct().join(accounts, "account_id", "left_anti").orderBy("account_id")
+
+
+def account_mapping_check(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per account and ``problem`` that misplaces its postings, with the rows and amount at stake.
+
+    ``unknown_group`` keeps them out of the revenue and cost reports. ``no_line`` and ``padded_line``
+    give them a statement line of their own. ``no_sign`` drops their amounts, ``wrong_sign`` turns them.
+    """
+    group, line, sign = F.col("account_group"), F.col("pnl_line"), F.col("sign_multiplier")
+    due_sign = F.coalesce(*(F.when(group == name, due) for name, due in ledger.GROUP_SIGNS.items()))
+    problems = {
+        "unknown_group": group.isNull() | ~group.isin(*ledger.GROUP_SIGNS),
+        "no_line": line.isNull() | (line == ""),
+        "padded_line": line != F.btrim(line, F.lit(" \t")),
+        "no_sign": sign.isNull(),
+        "wrong_sign": ~sign.isin(1, -1) | (sign != due_sign),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in problems.items())))
+    use = fact.groupBy("account_id").agg(F.count("*").alias("rows_cnt"), money_sum("amount").alias("total_amount"))
+    return accounts.join(use, "account_id", "left").select(
+        "account_id",
+        "account_name",
+        F.explode(found).alias("problem"),
+        or_zero("rows_cnt").alias("rows_cnt"),
+        "total_amount",
+    )

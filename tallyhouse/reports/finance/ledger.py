@@ -1,7 +1,7 @@
 """The ledger's vocabulary, and the joins from postings to their dimensions.
 
-The calendar, the chart of accounts and the organisation units do not grow with the postings.
-Spark broadcasts them after checking their size, and otherwise splits skewed joins adaptively.
+The calendar, the chart of accounts and the organisation units do not grow with the postings. So
+they are joined first, normally by broadcast, and only the reports' few groups are shuffled.
 """
 
 from datetime import date
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import money_sum
+from tallyhouse.operators.joins import lookup_each
 
 ACTUAL = "Actual"
 BUDGET = "Budget"
@@ -22,8 +23,13 @@ OPEX = "OPEX"
 COST_CENTER = "cost_center"
 ENTITY = "entity"
 
+# The groups of the chart of accounts, each with the sign that its accounts must have, if it is fixed.
+GROUP_SIGNS = {REVENUE: 1, "COGS": -1, OPEX: -1, "Other": None}
+
 # The columns that should identify a posting.
 BUSINESS_KEY = ["posting_date", "account_id", "cost_center_id", "entity_id", "scenario"]
+# Of the postings with one business key, the one that is greatest in these columns is current.
+RECENCY = ["loaded_at", "posting_id"]
 
 # Default report parameters.
 REPORT_MONTH = "2025-12"
@@ -65,7 +71,7 @@ def in_month(fact: DataFrame, dates: DataFrame, month: str) -> DataFrame:
 
 def booked(fact: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
     """The postings with a known date and account, with the columns of both dimensions."""
-    return fact.join(accounts, "account_id").join(calendar(dates), "posting_date")
+    return lookup_each(fact, {"account_id": accounts, "posting_date": calendar(dates)}, "inner")
 
 
 def signed_amount() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import money_sum
+from tallyhouse.operators.joins import lookup_each
 from tallyhouse.reports.finance import ledger
 from tallyhouse.sources.tables import table_path
 from tallyhouse.storage import files
@@ -56,9 +57,7 @@ def publish_view(spark: SparkSession, data_dir: str, view: str = VIEW_NAME) -> D
     return spark.table(name)
 
 
-def finance_mart_reconciliation(
-    fact: DataFrame, dates: DataFrame, accounts: DataFrame, units: DataFrame
-) -> DataFrame:
+def finance_mart_reconciliation(fact: DataFrame, dates: DataFrame, accounts: DataFrame, units: DataFrame) -> DataFrame:
     """Rows and amount per month, scenario and status: ``in_mart``, or the first dimension missing."""
     dimensions = {
         "no_date": ledger.calendar(dates).select("posting_date", "year_month"),
@@ -66,11 +65,9 @@ def finance_mart_reconciliation(
         "no_cost_center": ledger.units_of_type(units, ledger.COST_CENTER).select("cost_center_id"),
         "no_entity": ledger.units_of_type(units, ledger.ENTITY).select("entity_id"),
     }
-    postings, gaps = fact, []
-    for status, dimension in dimensions.items():
-        key = dimension.columns[0]
-        postings = postings.join(dimension.withColumn(f"{key}_known", F.lit(True)), key, "left")
-        gaps.append(F.when(F.col(f"{key}_known").isNull(), status))
-    return postings.groupBy("year_month", "scenario", F.coalesce(*gaps, F.lit("in_mart")).alias("status")).agg(
+    marked = {rows.columns[0]: rows.withColumn(status, F.lit(False)) for status, rows in dimensions.items()}
+    gaps = [F.when(F.col(status).isNull(), status) for status in dimensions]
+    postings = lookup_each(fact, marked).withColumn("status", F.coalesce(*gaps, F.lit("in_mart")))
+    return postings.groupBy("year_month", "scenario", "status").agg(
         F.count("*").alias("rows_cnt"), money_sum("amount").alias("total_amount")
     )

@@ -91,11 +91,21 @@ def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_postings(read_table(spark, data_dir, "finance_fact"))
 
 
+def duplicate_posting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the duplicate postings inflate each month's totals."""
+    return checks.duplicate_posting_impact(*read_tables(spark, data_dir, "finance_fact", "dim_date"))
+
+
 def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts in use that are missing from the chart of accounts."""
     return checks.unmapped_accounts(*read_tables(spark, data_dir, "finance_fact", "dim_account"))
 
 
+def account_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose group, statement line or sign distorts the reports."""
+    return checks.account_mapping_check(*read_tables(spark, data_dir, "finance_fact", "dim_account"))
+
+
 def finance_mart(spark: SparkSession, data_dir: str, view: str = mart.VIEW_NAME) -> DataFrame:
     """Publish the wide finance fact as a view for BI tools and return its rows."""
     return mart.publish_view(spark, data_dir, view)

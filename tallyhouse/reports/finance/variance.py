@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import money_sum, or_zero, ratio
+from tallyhouse.operators.joins import lookup, lookup_each
 from tallyhouse.reports.finance import ledger
 from tallyhouse.reports.finance.ledger import ACTUAL, BUDGET, FORECAST, scenario_total, signed_amount
 
@@ -16,9 +17,10 @@ def pnl_by_line(
     scenario: str = ACTUAL,
 ) -> DataFrame:
     """One month's signed total for each line of the profit and loss statement."""
-    postings = ledger.in_month(ledger.in_scenarios(fact, scenario), dates, month).join(accounts, "account_id")
+    postings = ledger.in_month(ledger.in_scenarios(fact, scenario), dates, month)
     return (
-        postings.groupBy("pnl_line")
+        lookup(postings, accounts, "account_id", "inner")
+        .groupBy("pnl_line")
         .agg(money_sum(signed_amount()).alias("pnl_amount"))
         .select(F.lit(month).alias("year_month"), "*")
         .orderBy("pnl_line")
@@ -34,7 +36,7 @@ def budget_variance(
     """
     postings = ledger.in_month(ledger.in_scenarios(fact, ACTUAL, BUDGET), dates, month)
     return (
-        postings.join(accounts, "account_id")
+        lookup(postings, accounts, "account_id", "inner")
         .groupBy("pnl_line")
         .agg(
             scenario_total(ACTUAL, signed_amount()).alias("actual_amt"),
@@ -89,12 +91,12 @@ def budget_variance_ytd(fact: DataFrame, dates: DataFrame, accounts: DataFrame)
     )
 
 
-def _opex_postings(fact: DataFrame, accounts: DataFrame, units: DataFrame) -> DataFrame:
-    return (
-        ledger.in_scenarios(fact, ACTUAL, BUDGET)
-        .join(ledger.accounts_in_group(accounts, ledger.OPEX), "account_id", "left_semi")
-        .join(ledger.units_of_type(units, ledger.COST_CENTER), "cost_center_id")
-    )
+def _opex_postings(fact: DataFrame, accounts: DataFrame, units: DataFrame, **more_dimensions: DataFrame) -> DataFrame:
+    dimensions = {
+        "account_id": ledger.accounts_in_group(accounts, ledger.OPEX),
+        "cost_center_id": ledger.units_of_type(units, ledger.COST_CENTER),
+    }
+    return lookup_each(ledger.in_scenarios(fact, ACTUAL, BUDGET), dimensions | more_dimensions, "inner")
 
 
 def top_opex_overspend(
@@ -135,8 +137,7 @@ def opex_overspend_by_month(
     worst_first = Window.partitionBy("year_month").orderBy(F.desc("variance_opex"), "cost_center_name")
     center_so_far = Window.partitionBy("cost_center_name").orderBy("year_month")
     return (
-        _opex_postings(fact, accounts, units)
-        .join(ledger.calendar(dates), "posting_date")
+        _opex_postings(fact, accounts, units, posting_date=ledger.calendar(dates))
         .groupBy("year_month", "cost_center_name")
         .agg(or_zero(money_sum(overspend)).alias("variance_opex"))
         .select("year_month", F.row_number().over(worst_first).alias("place"), "cost_center_name", "variance_opex")

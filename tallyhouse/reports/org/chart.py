@@ -4,7 +4,6 @@ Employees whose chain of managers does not end at a root appear only in ``org_un
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import hierarchy
 
@@ -23,21 +22,35 @@ _REPORT_NAMES = {
 }
 
 
-def _nodes(employees: DataFrame, *details: str) -> DataFrame:
-    return employees.select(F.col("employee_id").alias("id"), *details, F.col("manager_id").alias("parent_id"))
+def _nodes(employees: DataFrame) -> DataFrame:
+    return employees.withColumnsRenamed({"employee_id": "id", "manager_id": "parent_id"})
+
+
+def _by_level(placed: DataFrame) -> DataFrame:
+    shown = placed.select("id", "first_name", "job_role", "parent_id", "level").withColumnsRenamed(_REPORT_NAMES)
+    # With the id as the last sort key, one manager's large team can span many tasks.
+    return shown.orderBy("org_level", "manager_id", "employee_id")
+
+
+def _by_path(placed: DataFrame) -> DataFrame:
+    shown = placed.select("id", "first_name", "parent_id", "level", "path").withColumnsRenamed(_REPORT_NAMES)
+    return shown.orderBy("org_level", "reporting_path", "employee_id")
 
 
 def org_levels(employees: DataFrame) -> DataFrame:
     """Employees with their distance from the top, sorted by level and manager."""
-    placed = hierarchy.levels(_nodes(employees, "first_name", "job_role")).withColumnsRenamed(_REPORT_NAMES)
-    # With the id as the last sort key, one manager's large team can span many tasks.
-    return placed.orderBy("org_level", "manager_id", "employee_id")
+    return _by_level(hierarchy.levels(_nodes(employees)))
 
 
 def org_paths(employees: DataFrame, separator: str = PATH_SEPARATOR) -> DataFrame:
     """Employees with the chain of first names from the top down to them, null if a name is missing."""
-    placed = hierarchy.paths(_nodes(employees, "first_name"), "first_name", separator)
-    return placed.withColumnsRenamed(_REPORT_NAMES).orderBy("org_level", "reporting_path", "employee_id")
+    return _by_path(hierarchy.paths(_nodes(employees), "first_name", separator))
+
+
+def org_levels_and_paths(employees: DataFrame, separator: str = PATH_SEPARATOR) -> tuple[DataFrame, DataFrame]:
+    """Both reports from one climb of the hierarchy."""
+    placed = hierarchy.paths(_nodes(employees), "first_name", separator)
+    return _by_level(placed), _by_path(placed)
 
 
 def org_reporting_pairs(employees: DataFrame) -> DataFrame:

@@ -45,6 +45,11 @@ def restaurant_daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.daily_profit(*_current_rows(spark, data_dir, ORDERS, ITEM, RECIPE, INGREDIENT, ROTA, STAFF, SHIFT))
 
 
+def restaurant_hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales beside staff on duty for each hour of the week, to show where the rota misses the demand."""
+    return trading.hourly_staffing(*_current_rows(spark, data_dir, ORDERS, ITEM, ROTA, SHIFT))
+
+
 def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rota with names, hourly rates and shift times."""
     return staffing.staff_roster(*_current_rows(spark, data_dir, ROTA, STAFF, SHIFT))

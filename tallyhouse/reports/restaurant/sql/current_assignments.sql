@@ -12,7 +12,7 @@ WITH rota_rows AS (
     WHERE file_name = 'staff.csv' AND is_current
 ), shift_times AS (
     SELECT v[1] AS shift_id, v[3] AS start_time, v[4] AS end_time,
-           (epoch(v[4]::TIME) - epoch(v[3]::TIME))::BIGINT + if(v[4] < v[3], 86400, 0) AS length_seconds
+           try(epoch(v[4]::TIME) - epoch(v[3]::TIME))::BIGINT + if(v[4] < v[3], 86400, 0) AS length_seconds
     FROM export_lines
     WHERE file_name = 'shift.csv' AND is_current
 )

@@ -62,3 +62,25 @@ def rota_overlaps(rota: DataFrame, shifts: DataFrame) -> DataFrame:
     return overlapping_pairs(assignments, "staff_id", _TYPICAL_SHIFT_SECONDS).withColumnsRenamed(
         {"first_id": "first_row_id", "second_id": "second_row_id", "overlap": "overlap_seconds"}
     )
+
+
+def staff_hours_by_week_hour(rota: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The ``staff_hours`` worked in each ``week_hour``, counted from Monday's midnight, over all weeks.
+
+    Assignments with the same times are counted first, and only then cut at the full hours.
+    """
+    start = F.weekday(F.col("date").cast("date")) * SECONDS_PER_DAY + temporal.seconds_of_day(F.col("start_time"))
+    spans = (
+        lookup(rota.select("date", "shift_id"), shift_lengths(shifts), "shift_id", "inner")
+        .where(F.col("seconds") > 0)
+        .groupBy(start.alias("start"), (start + F.col("seconds")).alias("end"))
+        .agg(F.count("*").alias("people"))
+    )
+    hours = F.sequence(F.floor(F.col("start") / SECONDS_PER_HOUR), F.floor((F.col("end") - 1) / SECONDS_PER_HOUR))
+    hour_begins = F.col("hour") * SECONDS_PER_HOUR
+    seconds_in_hour = F.least("end", hour_begins + SECONDS_PER_HOUR) - F.greatest("start", hour_begins)
+    return (
+        spans.withColumn("hour", F.explode(hours))
+        .groupBy((F.col("hour") % temporal.HOURS_PER_WEEK).cast("int").alias("week_hour"))
+        .agg((F.sum(F.col("people") * seconds_in_hour) / SECONDS_PER_HOUR).alias("staff_hours"))
+    )

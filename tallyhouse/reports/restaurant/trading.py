@@ -6,7 +6,8 @@ The exports call a product an item; renamed, they go through the same logic as t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import money_sum, or_zero
+from tallyhouse.functions.arithmetic import money_sum, or_zero, ratio
+from tallyhouse.functions.temporal import hour_of_week
 from tallyhouse.operators.joins import balanced_join, lookup, lookup_each
 from tallyhouse.reports.kitchen import menu, stock
 from tallyhouse.reports.restaurant import staffing
@@ -94,3 +95,18 @@ def daily_profit(
         .withColumns({name: or_zero(name) for name in ["revenue", "ingredient_cost", "labor_cost"]})
         .withColumn("profit", F.col("revenue").cast("double") - F.col("ingredient_cost") - F.col("labor_cost"))
     )
+
+
+def hourly_staffing(orders: DataFrame, items: DataFrame, rota: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Order lines, revenue and staff hours for each hour of the week that has any; Monday is weekday 1."""
+    sales = (
+        lookup(orders.select("item_id", "created_at", "quantity"), items.select("item_id", "item_price"), "item_id")
+        .groupBy(hour_of_week(F.col("created_at")).alias("week_hour"))
+        .agg(F.count("*").alias("line_count"), money_sum(F.col("quantity") * F.col("item_price")).alias("revenue"))
+    )
+    return sales.join(staffing.staff_hours_by_week_hour(rota, shifts), "week_hour", "full").select(
+        (F.floor(F.col("week_hour") / 24) + 1).cast("int").alias("weekday"),
+        (F.col("week_hour") % 24).alias("hour"),
+        *(or_zero(name).alias(name) for name in ["line_count", "revenue", "staff_hours"]),
+        ratio(or_zero("revenue"), F.col("staff_hours")).alias("revenue_per_staff_hour"),
+    )

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, shipping
+from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, returns, shipping
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -71,12 +71,17 @@ def shipping_share_with_totals(
 
 def returns_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All returns, with the customer wherever the order is known."""
-    return shipping.returns_with_customer(*read_tables(spark, data_dir, "shop_orders", "order_lines"))
+    return returns.returns_with_customer(*read_tables(spark, data_dir, "shop_orders", "order_lines"))
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders come back, by state and shipping mode."""
-    return shipping.return_rates(*read_tables(spark, data_dir, "shop_orders", "order_lines"))
+    return returns.return_rates(*read_tables(spark, data_dir, "shop_orders", "order_lines"))
+
+
+def free_next_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the free orders granted for returns have cost, and which are still owed."""
+    return returns.free_next_orders(*read_tables(spark, data_dir, "shop_orders", "order_lines"))
 
 
 def catalog_total_price(spark: SparkSession, data_dir: str) -> DataFrame:

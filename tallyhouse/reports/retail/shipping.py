@@ -1,11 +1,9 @@
-"""How orders are shipped, and which of them come back."""
+"""How orders are shipped."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import percent, percent_label, ratio
-from tallyhouse.operators.joins import balanced_join
-from tallyhouse.reports.orders import distinct_orders
+from tallyhouse.functions.arithmetic import percent, percent_label
 from tallyhouse.reports.retail.places import CITY
 
 # By default, a state is large if it has more customers than this.
@@ -31,13 +29,15 @@ def _mode_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _large_state_mode_counts(orders: DataFrame, customers_over: int) -> DataFrame:
+def large_state_modes(orders: DataFrame, customers_over: int) -> DataFrame:
+    """``mode_orders`` and ``state_orders`` in the states with more than ``customers_over`` customers."""
     customers = orders.groupBy("delivery_state").agg(F.count_distinct("customer_id").alias("customers"))
     large_states = customers.where(F.col("customers") > customers_over)
     return _mode_counts(orders).join(large_states, "delivery_state", "left_semi")
 
 
-def _labelled(mode_counts: DataFrame) -> DataFrame:
+def shares_as_labels(mode_counts: DataFrame) -> DataFrame:
+    """Orders per state and mode, sorted, with the mode's share as text."""
     return mode_counts.select(
         "delivery_state",
         "shipping_mode",
@@ -47,19 +47,9 @@ def _labelled(mode_counts: DataFrame) -> DataFrame:
     ).orderBy("delivery_state", "shipping_mode")
 
 
-def shipping_share_by_state(orders: DataFrame) -> DataFrame:
-    """Each shipping mode's share of a state's orders as a label. Orders without a state drop out."""
-    return _labelled(_mode_counts(orders))
-
-
-def shipping_share_large_states(orders: DataFrame, customers_over: int = LARGE_STATE_CUSTOMERS) -> DataFrame:
-    """``shipping_share_by_state`` for the states with more than ``customers_over`` customers."""
-    return _labelled(_large_state_mode_counts(orders, customers_over))
-
-
-def shipping_share_with_totals(orders: DataFrame, customers_over: int = LARGE_STATE_CUSTOMERS) -> DataFrame:
-    """The large states' mode shares as numbers, with a grand total that counts every state."""
-    return _large_state_mode_counts(orders, customers_over).select(
+def shares_with_totals(mode_counts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders per state and mode with the number of all ``orders``, and the mode's share as a number."""
+    return mode_counts.select(
         "delivery_state",
         "shipping_mode",
         F.col("mode_orders").alias("orders_ds_sm"),
@@ -69,25 +59,16 @@ def shipping_share_with_totals(orders: DataFrame, customers_over: int = LARGE_ST
     )
 
 
-def returns_with_customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every returned line with the customer of each row of its order, or null if it has none."""
-    returns = lines.where("returned").select("row_id", "order_id", "next_order_free")
-    buyers = orders.select("order_id", "customer_id")
-    matched = balanced_join(returns, buyers, "order_id", "left", left_keys=returns, right_keys=buyers)
-    return matched.select("row_id", "customer_id", "order_id", "next_order_free")
+def shipping_share_by_state(orders: DataFrame) -> DataFrame:
+    """Each shipping mode's share of a state's orders as a label. Orders without a state drop out."""
+    return shares_as_labels(_mode_counts(orders))
 
 
-def return_rates(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per state and shipping mode: the orders, those with a return and those made up for by a free one."""
-    returns = lines.where("returned").groupBy("order_id").agg(F.count_if("next_order_free").alias("free_lines"))
-    return (
-        distinct_orders(orders)
-        .join(returns, "order_id", "left")
-        .groupBy("delivery_state", "shipping_mode")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count("free_lines").alias("returned_orders"),
-            F.count_if(F.col("free_lines") > 0).alias("free_orders"),
-        )
-        .withColumn("return_rate", ratio(F.col("returned_orders"), F.col("orders")))
-    )
+def shipping_share_large_states(orders: DataFrame, customers_over: int = LARGE_STATE_CUSTOMERS) -> DataFrame:
+    """``shipping_share_by_state`` for the states with more than ``customers_over`` customers."""
+    return shares_as_labels(large_state_modes(orders, customers_over))
+
+
+def shipping_share_with_totals(orders: DataFrame, customers_over: int = LARGE_STATE_CUSTOMERS) -> DataFrame:
+    """The large states' mode shares as numbers, with a grand total that counts every state."""
+    return shares_with_totals(large_state_modes(orders, customers_over), orders)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage import files
 
-# The first column is the key. Only finance_fact and shop_orders may repeat it, as exact copies.
+# The first column of each table is its key.
 SCHEMAS = {
     "finance_fact": """
         posting_id bigint, posting_date date, account_id bigint, cost_center_id bigint,
@@ -35,6 +35,19 @@ SCHEMAS = {
     "restaurant_csv": "line_id bigint, drop_id bigint, file_name string, line_no int, line_text string",
 }
 
+# The columns that are never null, besides the keys.
+REQUIRED_COLUMNS = {
+    "finance_fact": ["loaded_at"],
+    "dim_date": ["fiscal_year", "fiscal_month", "year_month"],
+    "dim_org_unit": ["unit_type"],
+    "recipe": ["recipe_id", "ing_id", "quantity"],
+    "ingredient": ["ing_name", "ing_weight", "ing_meas", "ing_price"],
+    "restaurant_csv": ["drop_id", "file_name", "line_no", "line_text"],
+}
+
+# Only these tables may repeat a key, and only in exact copies of a row.
+TABLES_WITH_COPIES = ("finance_fact", "shop_orders")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: a Parquet file or a folder of them."""
@@ -52,15 +65,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """Make the tables present in ``data_dir`` available to ``spark.sql`` and return their names."""
+def read_present_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Read whichever of the tables the folder holds, by name."""
     present = [name for name in SCHEMAS if files.exists(spark, table_path(data_dir, name))]
-    for name in present:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return present
+    if not present:
+        raise FileNotFoundError(f"{data_dir} holds none of the input tables")
+    return {name: read_table(spark, data_dir, name) for name in present}
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement of your own over the tables."""
-    register_tables(spark, data_dir)
+    for name, table in read_present_tables(spark, data_dir).items():
+        table.createOrReplaceTempView(name)
     return spark.sql(statement)

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.operators.rows import latest_per_key, union_all
 from tallyhouse.storage import files, versions
 
@@ -48,11 +49,14 @@ class LiveTable:
             return snapshot
         changes = union_all(change_sets)
         latest_changes = latest_per_key(changes, self.keys, ["_batches"]).drop("_batches")
-        return self._join_keys(snapshot, changes, "left_anti").unionByName(latest_changes)
+        return snapshot.join(self._marked_as_other(changes), self._same_key(), "left_anti").unionByName(latest_changes)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``rows``."""
-        return self._join_keys(self.read(), rows, "left_semi")
+    def added_to(self, amounts: DataFrame) -> DataFrame:
+        """The rows of ``amounts``, one per key, with each other column increased by its stored value."""
+        stored = self._marked_as_other(self.read())
+        measures = [name for name in self.schema.names if name not in self.keys]
+        sums = {name: F.col(name) + or_zero(f"_other_{name}") for name in measures}
+        return amounts.join(stored, self._same_key(), "left").withColumns(sums).select(*self.schema.names)
 
     def initialize(self, rows: DataFrame) -> None:
         """Give the table its rows from before the first batch, unless it has been written to."""
@@ -91,9 +95,11 @@ class LiveTable:
     def _rows_of(self, *parts: _Part) -> DataFrame:
         return files.read_parquet(self.spark, self.schema, [part.folder for part in parts])
 
-    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in self.keys))
-        return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)
+    def _marked_as_other(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(name).alias(f"_other_{name}") for name in self.schema.names))
+
+    def _same_key(self) -> list[Column]:
+        return [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
 
 
 def read_live_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Shop tables kept current from streams of orders and lines. Each function returns its table's rows.
 
 Sales and stock need the catalog, which can be too large to broadcast. Joining it to the stream
-would send all lines of a best seller to one task, so each batch is summed per product first and
-its totals are then added to the stored ones.
+would send all lines of a best seller to one task, so each batch is joined and summed on its own
+and its totals are then added to the stored ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import money_sum, or_zero
 from tallyhouse.functions.orders import line_value, loyalty_tier
 from tallyhouse.functions.temporal import hour_start
+from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.kitchen import stock
 from tallyhouse.streaming.redeliveries import first_deliveries
 from tallyhouse.streaming.runner import StreamRun
 
 _SALES_KEYS = ["hour_start", "item_cat"]
-_SALES_TOTALS = ["line_count", "delivery_lines", "units", "revenue"]
 
 
 def track_loyalty_tiers(orders: DataFrame, run: StreamRun) -> DataFrame:
@@ -31,23 +31,19 @@ def track_loyalty_tiers(orders: DataFrame, run: StreamRun) -> DataFrame:
     return run.keep_current(tiers, "loyalty_tiers", ["customer_id"])
 
 
-def _add_up_sales(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*_SALES_KEYS).agg(*(or_zero(F.sum(name)).alias(name) for name in _SALES_TOTALS))
-
-
 def hourly_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, delivered lines, units and revenue per clock hour and menu category."""
-    per_product = (
-        lines.where(F.col("created_at").isNotNull())
-        .groupBy(hour_start(F.col("created_at")).alias("hour_start"), "product_id")
+    dated = lines.where(F.col("created_at").isNotNull()).withColumn("hour_start", hour_start(F.col("created_at")))
+    return (
+        lookup(dated, products.select("product_id", "item_cat"), "product_id")
+        .groupBy(*_SALES_KEYS)
         .agg(
             F.count("*").alias("line_count"),
             F.count_if("delivery").alias("delivery_lines"),
-            F.sum("quantity").alias("units"),
-            money_sum(line_value()).alias("revenue"),
+            or_zero(F.sum("quantity")).alias("units"),
+            or_zero(money_sum(line_value())).alias("revenue"),
         )
     )
-    return _add_up_sales(per_product.join(products.select("product_id", "item_cat"), "product_id", "left"))
 
 
 def track_hourly_sales(lines: DataFrame, products: DataFrame, run: StreamRun) -> DataFrame:
@@ -55,8 +51,7 @@ def track_hourly_sales(lines: DataFrame, products: DataFrame, run: StreamRun) ->
     table = run.table("hourly_sales", hourly_sales(lines, products), _SALES_KEYS)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        added = hourly_sales(batch, products)
-        table.update(_add_up_sales(table.matching(added).unionByName(added)), batch_id)
+        table.update(table.added_to(hourly_sales(batch, products)), batch_id)
 
     run.process(lines, add_batch)
     return table.read()

@@ -123,6 +123,22 @@ def test_duplicates_ignore_the_amount_and_come_most_repeated_first(table, as_if_
     assert in_order(duplicates, "account_id", "scenario", "cnt") == [(9, None, 3), (1, "Actual", 2)]
 
 
+def test_duplicates_inflate_a_month_by_all_but_their_current_amount(table, dates):
+    rows = [*[(9, "2025-12-11", DEC, 10)] * 2, (2, "2025-12-12", DEC, 7), (3, "2025-12-12", NOV, 1)]
+    fact = table("finance_fact", "posting_id loaded_at posting_date amount", rows)
+    assert rows_of(checks.duplicate_posting_impact(fact, dates)) == [("2025-12", None, 1, 2, 20)]
+
+
+def test_each_mapping_problem_is_listed_with_what_is_at_stake(table):
+    rows = [(1, "OPEX", "Rent ", 1), (2, "opex", None, None), (3, "Other", "Tax", 1)]
+    accounts = table("dim_account", "account_id account_group pnl_line sign_multiplier", rows)
+    findings = checks.account_mapping_check(table("finance_fact", "account_id amount", [(1, 5), (1, 6)]), accounts)
+    assert rows_of(findings.drop("account_name")) == [
+        *((1, problem, 2, 11) for problem in ["padded_line", "wrong_sign"]),
+        *((2, problem, 0, None) for problem in ["no_line", "no_sign", "unknown_group"]),
+    ]
+
+
 def test_a_null_account_is_unmapped(table, accounts):
     fact = table("finance_fact", "account_id", [(77,), (77,), (None,), (UNNAMED,), (8,)])
     assert in_order(checks.unmapped_accounts(fact, accounts)) == [(None,), (8,), (77,)]

@@ -68,6 +68,15 @@ def test_every_day_with_an_order_or_a_shift_has_a_profit(current):
     )
 
 
+def test_shifts_are_shared_out_among_the_hours_of_the_week(current):
+    hours = {row[:2]: row[2:] for row in rows_of(trading.hourly_staffing(*current("orders item rota shift")))}
+    assert hours[6, 10] == (0, 0, 0.5, 0)
+    assert hours[6, 12] == (1, 100, 1, 100)
+    assert hours[7, 10] == (0, 0, 2.5, 0)
+    assert hours[1, 0] == (1, 0, 0, None)
+    assert sum(staff_hours for _, _, staff_hours, _ in hours.values()) == 38
+
+
 def test_each_inventory_row_is_set_against_the_whole_use(current):
     assert_same_rows(
         trading.stock_report(*current("orders item recipe ingredient inventory")),

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, shipping
+from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, returns, shipping
 from tests.support import in_order, rows_of
 
 
@@ -59,8 +59,20 @@ def test_a_repeated_order_repeats_its_returns_but_not_the_return_rate(table):
     orders = table("shop_orders", "order_id customer_id", [(1, 70), (1, 70), (2, 80)])
     rows = [(1, 1, 99, True, None), (2, 1, 99, False, True), (3, 5, 99, True, True), (4, 2, 99, None, True)]
     lines = table("order_lines", "row_id order_id customer_id returned next_order_free", rows)
-    assert rows_of(shipping.returns_with_customer(orders, lines)) == [*[(1, 70, 1, None)] * 2, (3, None, 5, True)]
-    assert rows_of(shipping.return_rates(orders, lines)) == [(None, None, 2, 1, 0, 0.5)]
+    assert rows_of(returns.returns_with_customer(orders, lines)) == [*[(1, 70, 1, None)] * 2, (3, None, 5, True)]
+    assert rows_of(returns.return_rates(orders, lines)) == [(None, None, 2, 1, 0, 0.5)]
+
+
+def test_the_free_order_is_the_first_one_of_a_later_day_or_still_owed(table):
+    days = {1: "2025-01-01", 2: "2025-01-01", 4: "2025-01-09", 3: "2025-01-09", 5: "2025-02-01"}
+    orders = table("shop_orders", "customer_id order_id order_date", [(7, *order) for order in days.items()] * 2)
+    flags = {1: (True, True), 2: (True, True), 3: (False, True), 5: (True, True)}
+    rows = [(order_id, *flags[order_id], 1, 10 * order_id) for order_id in flags]
+    lines = table("order_lines", "order_id returned next_order_free quantity sale_price", rows)
+    assert rows_of(returns.free_next_orders(orders, lines)) == [
+        (7, date(2025, 1, 1), 2, 3, date(2025, 1, 9), 30),
+        (7, date(2025, 2, 1), 1, None, None, None),
+    ]
 
 
 def test_a_mean_price_of_half_a_cent_rounds_up(table):
