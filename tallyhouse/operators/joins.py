@@ -44,6 +44,7 @@ class _HotKeys:
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` prints, by which Spark decides on broadcasts."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -111,10 +112,10 @@ def balanced_join(
     supported = ("inner", "left") if right_keys is not None else ("inner", "left", "left_semi", "left_anti")
     if how not in supported:
         raise ValueError(f"how must be one of {supported}, not {how!r}")
+    if any(dict(left.dtypes)[name] != dict(right.dtypes)[name] for name in columns):
+        raise TypeError(f"The join columns {columns} must have the same types on both sides")
     if is_small(right):
         return left.join(right, columns, how)
-    if left.select(*columns).dtypes != right.select(*columns).dtypes:
-        raise TypeError(f"The join columns {columns} must have the same types on both sides")
 
     hot_left, hot_right = _find_hot_keys(left_keys, columns), _find_hot_keys(right_keys, columns)
     if hot_right and how == "left":

@@ -26,14 +26,13 @@ def _number_slices(rows: DataFrame, value: str, tie_breaker: str, local: Mapping
 
     The slices come from a sample, so they are the same for all later steps only once stored.
     """
-    # The partition that a row came from parts its exact copies.
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        F.desc(value), tie_breaker, "_origin"
-    )
+    # A fixed count keeps adaptive execution from merging slices that are small only when compressed.
+    slices = shuffle_partitions(rows.sparkSession)
+    # The partition that a row came from separates its exact copies.
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    ordered = traced.repartitionByRange(slices, F.desc(value), tie_breaker, "_origin")
     # Left to itself the window would hash the slice numbers, giving some tasks several slices.
-    sliced = ordered.select(*rows.columns, F.spark_partition_id().alias("_slice")).repartitionById(
-        shuffle_partitions(rows.sparkSession), "_slice"
-    )
+    sliced = ordered.select(*rows.columns, F.spark_partition_id().alias("_slice")).repartitionById(slices, "_slice")
     whole_slice = _in_slice(value).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_first, is_last = (F.col(value).eqNullSafe(end(value).over(whole_slice)) for end in (F.first, F.last))
     piece = F.when(is_first, 0).when(is_last, 2).otherwise(1)

@@ -36,9 +36,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The bytes in a file, or in all files below a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
 
 
 def partitions(spark: SparkSession, folder: str, column: str) -> dict[str, str]:

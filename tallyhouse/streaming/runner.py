@@ -11,9 +11,9 @@ from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
 from tallyhouse.storage import files, versions
 from tallyhouse.storage.live_table import LiveTable
 
-# A backlog is worked off in at least this many batches, each of at most so many files.
+# A whole table is worked off in at least this many batches, so that a stop never loses all progress.
 LEAST_BATCHES = 3
-MOST_FILES_PER_BATCH = 2000
+MOST_BYTES_PER_BATCH = 256 << 30
 
 _PIECE_BYTES = 128 << 20
 
@@ -66,15 +66,17 @@ class StreamRun:
         source = table_path(data_dir, table)
         if not files.is_folder(spark, source):
             source = self._pieces_of(read_table(spark, data_dir, table), files.size(spark, source))
-        waiting = len(files.read_parquet(spark, SCHEMAS[table], [source]).inputFiles())
-        files_per_batch = min(max(1, waiting // LEAST_BATCHES), MOST_FILES_PER_BATCH)
-        return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        share = MOST_BYTES_PER_BATCH if self.every else files.size(spark, source) // LEAST_BATCHES
+        batch_bytes = min(max(share, 1), MOST_BYTES_PER_BATCH)
+        return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
     def _pieces_of(self, rows: DataFrame, size: int) -> str:
-        spark, folder = rows.sparkSession, self.path("incoming")
+        spark, folder, label = rows.sparkSession, self.path("incoming"), f"{size}-bytes"
         if cut_before := versions.latest(spark, folder):
+            if cut_before.label != label:
+                raise ValueError("The table's file has changed. To follow a table, make it a folder and add files")
             return cut_before.folder
-        with versions.adding(spark, folder) as pieces:
+        with versions.adding(spark, folder, label) as pieces:
             rows.repartition(max(LEAST_BATCHES, math.ceil(size / _PIECE_BYTES))).write.parquet(pieces)
         return pieces
 

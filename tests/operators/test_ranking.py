@@ -46,7 +46,7 @@ def test_running_totals_equal_those_of_one_global_window(rows):
     assert rows_of(accumulate_descending(valued, "value", "id")) == rows_of(expected)
 
 
-def test_copies_of_one_row_are_ranked_by_several_tasks(spark, as_if_large):
+def test_copies_of_one_row_are_ranked_by_several_tasks_however_well_they_compress(spark):
     number = F.when(F.col("id") % 2 == 0, 77).otherwise(F.col("id"))
     rows = spark.range(20_000, numPartitions=16).select(number.alias("key"), number.alias("value"))
     assert largest_share(rank_descending(rows, "value", "key")) < 0.3

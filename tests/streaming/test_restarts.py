@@ -73,6 +73,12 @@ def test_a_single_file_arrives_in_several_batches_and_only_once(spark, small_dat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_single_file_that_was_replaced_is_not_silently_ignored(spark, small_data, empty_data, tmp_path):
+    queries.stream_hourly_sales(spark, empty_data, str(tmp_path))
+    with pytest.raises(ValueError, match="file has changed"):
+        queries.stream_hourly_sales(spark, small_data, str(tmp_path))
+
+
 def test_a_running_stream_reports_a_duplicate_with_the_batch_that_brings_it(spark, tmp_path):
     data_dir, job = str(tmp_path / "data"), "stream_duplicate_postings"
     stored_findings = str(tmp_path / job / "duplicate_postings")
