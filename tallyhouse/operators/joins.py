@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.storage.scratch import materialize
 
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
@@ -138,3 +139,17 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "le
     for column, table in sorted(tables.items(), key=lambda listed: is_small(listed[1])):
         joined = balanced_join(joined, table, column, how, left_keys=rows)
     return joined
+
+
+def with_known_key(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The ``rows`` whose key occurs in the table, where that is nearly all of them.
+
+    If the table is too large to broadcast, the few unknown keys still may not be. Leaving those
+    out instead spares the rows a shuffle.
+    """
+    known = table.select(on)
+    if is_small(known):
+        return rows.join(known, on, "left_semi")
+    keyed = rows.where(F.col(on).isNotNull())
+    unknown = materialize(keyed.select(on).distinct().join(known, on, "left_anti"), "unknown-keys")
+    return lookup(keyed, unknown, on, "left_anti")

@@ -2,6 +2,9 @@
 
 Lines are summed per order, and orders per customer, before they meet another table. A customer or
 an order that holds much of the data therefore reaches each join as a single row.
+
+The few customers who pass a limit are stored before they are given their names. Once their size is
+known they can be broadcast, and the customer table is not shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import money_sum, or_zero, ratio
 from tallyhouse.functions.orders import line_value, loyalty_tier
 from tallyhouse.functions.temporal import in_year
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, with_known_key
 from tallyhouse.operators.ranking import accumulate_descending
 from tallyhouse.operators.rows import sort_findings
 from tallyhouse.reports.orders import distinct_orders, order_values
+from tallyhouse.storage.scratch import materialize
 
 # Default report parameters.
 SALES_YEAR = 2024
@@ -25,12 +29,17 @@ KEY_CUSTOMER_ORDERS = 5
 KEY_CUSTOMER_VALUE_OVER = 10_000
 
 _NAME = ["customer_id", "first_name", "last_name"]
+_AMOUNTS = ["order_id", "product_id", "sale_price", "quantity"]
 
 
 def _order_counts(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(F.count("*").alias("order_count"))
 
 
+def _frequent(orders: DataFrame, orders_over: int) -> DataFrame:
+    return materialize(_order_counts(orders).where(F.col("order_count") > orders_over), "frequent-customers")
+
+
 def _placed_in(orders: DataFrame, year: int) -> DataFrame:
     return orders.where(in_year(F.col("order_date"), year))
 
@@ -51,16 +60,14 @@ def customer_order_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def frequent_customers(customers: DataFrame, orders: DataFrame, orders_over: int = LIFETIME_ORDERS_OVER) -> DataFrame:
     """Name and order count of the customers with more than ``orders_over`` order rows in all."""
-    frequent = _order_counts(orders).where(F.col("order_count") > orders_over)
-    return customers.select(*_NAME).join(frequent, "customer_id")
+    return customers.select(*_NAME).join(_frequent(orders, orders_over), "customer_id")
 
 
 def frequent_customers_in_year(
     customers: DataFrame, orders: DataFrame, year: int = SALES_YEAR, orders_over: int = YEARLY_ORDERS_OVER
 ) -> DataFrame:
     """The whole records of the customers with more than ``orders_over`` order rows in one year."""
-    frequent = _order_counts(_placed_in(orders, year)).where(F.col("order_count") > orders_over)
-    return customers.join(frequent, "customer_id", "left_semi")
+    return customers.join(_frequent(_placed_in(orders, year), orders_over), "customer_id", "left_semi")
 
 
 def high_value_customers(
@@ -74,8 +81,7 @@ def high_value_customers(
 
     A repeated order row counts its lines again, and guests count as one customer.
     """
-    amounts = lines.select("order_id", "product_id", "sale_price", "quantity")
-    of_catalog = lookup(amounts, products.select("product_id"), "product_id", "left_semi")
+    of_catalog = with_known_key(lines.select(*_AMOUNTS), products, "product_id")
     return (
         distinct_orders(_placed_in(orders, year))
         .join(order_values(of_catalog), "order_id")
@@ -104,7 +110,8 @@ def key_customers(
         .agg(F.count("*").alias("order_count"), _value_of_all_copies().alias("total_value"))
         .where((F.col("order_count") >= least_orders) & (F.col("total_value") > value_over))
     )
-    return sort_findings(customers.select(*_NAME).join(qualified, "customer_id"), F.desc("total_value"), "customer_id")
+    named = customers.select(*_NAME).join(materialize(qualified, "key-customers"), "customer_id")
+    return sort_findings(named, F.desc("total_value"), "customer_id")
 
 
 def customer_value_ranking(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -135,11 +142,10 @@ def customer_profile(customers: DataFrame, orders: DataFrame, lines: DataFrame)
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
-    amounts = lines.select("order_id", "product_id", "sale_price", "quantity")
     # Lines without a product get a count of 0, so they lose to any product.
     most_lines_first = F.struct(-F.col("lines"), "product_id")
     purchases = (
-        lookup(amounts, own_orders.select("order_id", "customer_id"), "order_id", "inner")
+        lookup(lines.select(*_AMOUNTS), own_orders.select("order_id", "customer_id"), "order_id", "inner")
         .groupBy("customer_id", "product_id")
         .agg(F.count("product_id").alias("lines"), F.sum(line_value()).alias("value"))
         .groupBy("customer_id")

@@ -53,7 +53,7 @@ def track_hourly_sales(lines: DataFrame, products: DataFrame, run: StreamRun) ->
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         table.update(table.added_to(hourly_sales(batch, products)), batch_id)
 
-    run.process(lines, add_batch)
+    run.process(lines.select("created_at", "product_id", "delivery", "quantity", "sale_price"), add_batch)
     return table.read()
 
 
@@ -76,10 +76,10 @@ def track_stock(
     table.initialize(opening)
 
     def draw_batch(batch: DataFrame, batch_id: int) -> None:
-        use = stock.ingredient_use(batch.where(F.col("quantity").isNotNull()), products, recipe)
+        use = stock.ingredient_use(batch, products, recipe)
         affected = table.read().join(use.withColumnRenamed("ordered_weight", "drawn"), "ing_id")
         drawn = F.col("drawn")
         table.update(report(affected, F.col("ordered_weight") + drawn, F.col("remaining_weight") - drawn), batch_id)
 
-    run.process(lines, draw_batch)
+    run.process(lines.where(F.col("quantity").isNotNull()).select("product_id", "quantity"), draw_batch)
     return table.read()
