@@ -12,9 +12,13 @@ from pyspark.sql import SparkSession
 from tallyhouse.commands import COMMANDS, Command
 from tallyhouse.session import create_session
 from tallyhouse.sources.tables import run_sql
+from tallyhouse.storage.outputs import read_output
 
 _SHOWN_ROWS = 20
 
+# Quotes are doubled, as spreadsheets expect, and padding is kept, since it tells values apart.
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _own_parameters(command: Command) -> list[inspect.Parameter]:
     """The parameters that follow ``spark`` and ``data_dir``."""
@@ -44,9 +48,10 @@ def _setting(text: str) -> tuple[str, str]:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("data_dir", help="the folder that holds the input tables")
+    common.add_argument("data_dir", help="the folder to read from")
     result = common.add_argument_group("result")
-    result.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
+    result.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
+    result.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="how to write it")
     result.add_argument("--show", metavar="ROWS", type=int, default=_SHOWN_ROWS, help="otherwise, print so many rows")
     spark = common.add_argument_group("Spark")
     spark.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
@@ -54,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Business reporting on Apache Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in {**COMMANDS, "sql": run_sql}.items():
+    for name, command in {**COMMANDS, "sql": run_sql, "output": read_output}.items():
         description = inspect.getdoc(command).replace("``", "")
         summary = description.splitlines()[0]
         subparser = subparsers.add_parser(name, parents=[common], help=summary, description=description)
@@ -69,7 +74,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _own_parameters(arguments.command)}
     result = arguments.command(spark, arguments.data_dir, **values)
     if arguments.save:
-        result.write.parquet(arguments.save)
+        result.write.save(arguments.save, arguments.format, **(_CSV_OPTIONS if arguments.format == "csv" else {}))
     else:
         result.show(arguments.show, truncate=False)
 

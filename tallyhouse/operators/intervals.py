@@ -1,35 +1,49 @@
 """Finding the intervals that overlap, without comparing all pairs of a group."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.storage.scratch import materialize
 
 
+def _chained(intervals: DataFrame, group: str, slot_length: int) -> DataFrame:
+    """The intervals that overlap any other, once per time ``slot``, numbered by unbroken ``chain``.
+
+    The slots keep the sorted sweep parallel even if one group holds most of the intervals.
+    """
+    start, end = F.col("start"), F.col("end")
+    slots = F.sequence(F.floor(start / slot_length), F.floor((end - 1) / slot_length))
+    by_start = Window.partitionBy(group, "slot").orderBy("start", "id")
+    ended_before = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        intervals.where(end > start)
+        .select(group, "id", "start", "end", F.posexplode(slots).alias("slots_passed", "slot"))
+        .withColumns({"is_overlapped": ended_before > start, "overlaps_next": F.lead(start).over(by_start) < end})
+        .where(F.col("is_overlapped") | F.col("overlaps_next"))
+        .withColumn("chain", F.count_if(~F.col("is_overlapped")).over(by_start))
+    )
+
+
 def overlapping_pairs(intervals: DataFrame, group: str, slot_length: int) -> DataFrame:
     """``(group, first_id, second_id, overlap)`` for the intervals of a group that share some length.
 
     Intervals have a unique ``id`` and integer ``start`` and ``end``, the end excluded. Of two that
-    overlap, one starts while the other is running. So each interval is entered in the time slots
-    that it covers and meets only those that start there, which finds every pair exactly once.
-    ``slot_length`` does not affect the result; a typical interval's length works best.
+    overlap, one starts while the other is running. So in each slot an interval meets only those of
+    its chain that start there, which finds every pair exactly once. ``slot_length`` does not affect
+    the result; a few times a typical interval's length works best.
     """
-
-    def slot_of(moment: Column) -> Column:
-        return F.floor(moment / slot_length)
-
-    start, end = F.col("start"), F.col("end")
-    stored = materialize(intervals.where(end > start).select(group, "id", "start", "end"), "intervals")
-    running = stored.withColumn("slot", F.explode(F.sequence(slot_of(start), slot_of(end - 1))))
-    starting = stored.withColumn("slot", slot_of(start)).withColumnsRenamed(
-        {"id": "later_id", "start": "later_start", "end": "later_end"}
+    keys = [group, "slot", "chain"]
+    chained = materialize(_chained(intervals, group, slot_length), "intervals")
+    running = chained.select(*keys, "id", "start", "end")
+    starting = chained.where(F.col("slots_passed") == 0).select(
+        *keys, *(F.col(name).alias(f"later_{name}") for name in ["id", "start", "end"])
     )
 
-    later_start = F.col("later_start")
+    start, later_start = F.col("start"), F.col("later_start")
     starts_after = (later_start > start) | ((later_start == start) & (F.col("later_id") > F.col("id")))
-    candidates = balanced_join(running, starting, [group, "slot"], left_keys=running, right_keys=starting)
-    return candidates.where(starts_after & (later_start < end)).select(
+    candidates = balanced_join(running, starting, keys, left_keys=running, right_keys=starting)
+    return candidates.where(starts_after & (later_start < F.col("end"))).select(
         group,
         F.least("id", "later_id").alias("first_id"),
         F.greatest("id", "later_id").alias("second_id"),

@@ -54,7 +54,7 @@ def load_exports(raw: DataFrame, output_dir: str | None) -> DataFrame:
     """Write the current rows of each export and the quarantine, and account for every data line."""
     staged = StagedExports(raw)
     tables = {layout.table: staged.current(layout) for layout in ALL_LAYOUTS}
-    with new_run(raw.sparkSession, output_dir, "restaurant_csv_load") as run:
+    with new_run(raw.sparkSession, output_dir, exports.LOAD_JOB) as run:
         written = run.write_all({**tables, QUARANTINE: staged.rejected()})
         return run.write(SUMMARY, _account_for_lines(staged.line_counts(), written))
 

@@ -1,10 +1,12 @@
 """The estimates over the tables of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.reports.estimates import reach, sales
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.storage.outputs import new_run
+from tallyhouse.storage.outputs import has_output, new_run, read_output
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,11 +14,22 @@ def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.approx_customer_reach(read_table(spark, data_dir, "shop_orders"))
 
 
-def approx_rolling_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each state's customers per month, and merge them into trailing years."""
-    sketches = reach.monthly_customer_sketches(read_table(spark, data_dir, "shop_orders"))
-    with new_run(spark, output_dir, "approx_rolling_customers") as run:
-        stored = run.write("monthly_sketches", sketches)
+def approx_rolling_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Store a sketch of each state's customers per month, and merge them into trailing years.
+
+    With ``since``, only the orders from that day on are read and added to the last run's sketches.
+    """
+    job, table = "approx_rolling_customers", "monthly_sketches"
+    orders = read_table(spark, data_dir, "shop_orders")
+    if since and output_dir and has_output(spark, output_dir, job):
+        recent = reach.monthly_customer_sketches(orders.where(orders.order_date >= since))
+        sketches = reach.merge_sketches(read_output(spark, output_dir, job, table), recent)
+    else:
+        sketches = reach.monthly_customer_sketches(orders)
+    with new_run(spark, output_dir, job) as run:
+        stored = run.write(table, sketches)
     return reach.rolling_customers(stored)
 
 

@@ -33,6 +33,12 @@ def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Unite two sets of monthly sketches. They may cover the same orders, which then count once."""
+    both = first.unionByName(second)
+    return both.groupBy("delivery_state", "month_start").agg(F.hll_union_agg("customers").alias("customers"))
+
+
 def rolling_customers(sketches: DataFrame) -> DataFrame:
     """From monthly sketches: each month's customers, and those of the twelve months that it ends."""
     month_number = F.year("month_start") * 12 + F.month("month_start")

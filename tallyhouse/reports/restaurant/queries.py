@@ -1,10 +1,13 @@
-"""The restaurant reports over a data folder, or over a folder of the CSV files themselves."""
+"""The restaurant reports over a data folder, or over a folder of the CSV files themselves.
+
+All but the constraint check also take the output folder of a CSV load, and then parse nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.reports.restaurant import staffing, trading, validation
-from tallyhouse.sources.export_files import read_raw_lines
-from tallyhouse.sources.exports import StagedExports
+from tallyhouse.sources.export_files import has_raw_table, read_raw_lines
+from tallyhouse.sources.exports import LOAD_JOB, StagedExports
 from tallyhouse.sources.layouts import (
     ADDRESS,
     ALL_LAYOUTS,
@@ -17,9 +20,12 @@ from tallyhouse.sources.layouts import (
     STAFF,
     Layout,
 )
+from tallyhouse.storage.outputs import has_output, read_output
 
 
 def _current_rows(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[DataFrame]:
+    if not has_raw_table(spark, data_dir) and has_output(spark, data_dir, LOAD_JOB):
+        return [read_output(spark, data_dir, LOAD_JOB, layout.table) for layout in layouts]
     staged = StagedExports(read_raw_lines(spark, data_dir), layouts)
     return [staged.current(layout) for layout in layouts]
 

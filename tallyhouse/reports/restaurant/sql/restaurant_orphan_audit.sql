@@ -9,7 +9,7 @@ WITH links(source_column, target_column) AS (
            if(kind = 'bigint', try_cast(value AS BIGINT)::TEXT, value) AS content
     FROM export_values
     WHERE line_id IN (SELECT line_id FROM export_lines WHERE is_current)
-), judged AS (
+), matched AS (
     SELECT source_column, content,
            NOT EXISTS (FROM cells WHERE qualified_column = target_column AND content = used.content) AS is_orphan
     FROM links
@@ -17,5 +17,5 @@ WITH links(source_column, target_column) AS (
 )
 SELECT source_column, count(content) AS total_rows, count(content) FILTER (is_orphan) AS orphan_rows,
        count(DISTINCT content) FILTER (is_orphan) AS orphan_keys
-FROM judged
+FROM matched
 GROUP BY ALL

@@ -11,7 +11,6 @@ from tallyhouse.functions.temporal import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from tallyhouse.operators.intervals import overlapping_pairs
 from tallyhouse.operators.joins import lookup, lookup_each
 
-_TYPICAL_SHIFT_SECONDS = 4 * SECONDS_PER_HOUR
 _PERSON = ["first_name", "last_name", "hourly_rate"]
 
 
@@ -59,7 +58,7 @@ def rota_overlaps(rota: DataFrame, shifts: DataFrame) -> DataFrame:
     start = day * SECONDS_PER_DAY + temporal.seconds_of_day(F.col("start_time"))
     timed = lookup(rota.select("row_id", "staff_id", "date", "shift_id"), shift_lengths(shifts), "shift_id", "inner")
     assignments = timed.withColumns({"id": F.col("row_id"), "start": start, "end": start + F.col("seconds")})
-    return overlapping_pairs(assignments, "staff_id", _TYPICAL_SHIFT_SECONDS).withColumnsRenamed(
+    return overlapping_pairs(assignments, "staff_id", slot_length=SECONDS_PER_DAY).withColumnsRenamed(
         {"first_id": "first_row_id", "second_id": "second_row_id", "overlap": "overlap_seconds"}
     )
 

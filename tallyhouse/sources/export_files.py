@@ -71,8 +71,13 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def has_raw_table(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds the exports' lines as a table."""
+    return files.exists(spark, table_path(data_dir, RAW_TABLE))
+
+
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table of a data folder if it has one, otherwise the lines of the CSV files in it."""
-    if files.exists(spark, table_path(data_dir, RAW_TABLE)):
+    if has_raw_table(spark, data_dir):
         return read_table(spark, data_dir, RAW_TABLE)
     return read_export_files(spark, data_dir)

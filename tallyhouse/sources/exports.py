@@ -21,6 +21,9 @@ QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "line_id bigint, drop_id bigint, file_name string, line_no int, line_text string, reason string"
 HEADER_LINE_NO = 1
 
+# The job that stores the current rows of all exports, each under the name of its table.
+LOAD_JOB = "restaurant_csv_load"
+
 
 def _declared_columns(layouts: Sequence[Layout]) -> Column:
     """The column declarations of each line's file. As data, they let one expression check all files."""

@@ -47,8 +47,13 @@ def new_run(spark: SparkSession, output_dir: str | None, job: str) -> Iterator[R
         yield Run(spark, folder)
 
 
+def has_output(spark: SparkSession, output_dir: str, job: str) -> bool:
+    """Whether the job has completed a run there."""
+    return versions.latest(spark, files.child(output_dir, job)) is not None
+
+
 def read_output(spark: SparkSession, output_dir: str, job: str, table: str) -> DataFrame:
-    """One table of the job's last complete run."""
+    """One table of a job's last complete run."""
     run = versions.latest(spark, files.child(output_dir, job))
     if run is None:
         raise FileNotFoundError(f"{output_dir} holds no complete run of {job}")

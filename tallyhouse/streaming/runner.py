@@ -17,6 +17,9 @@ MOST_BYTES_PER_BATCH = 256 << 30
 
 _PIECE_BYTES = 128 << 20
 
+# By default a stream skips a file whose timestamp is a week older than the newest file's.
+_ANY_FILE_AGE = "100000d"
+
 # State that remembers every id outgrows the heap, so it is kept in RocksDB.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,8 +70,8 @@ class StreamRun:
         if not files.is_folder(spark, source):
             source = self._pieces_of(read_table(spark, data_dir, table), files.size(spark, source))
         share = MOST_BYTES_PER_BATCH if self.every else files.size(spark, source) // LEAST_BATCHES
-        batch_bytes = min(max(share, 1), MOST_BYTES_PER_BATCH)
-        return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(source)
+        options = {"maxBytesPerTrigger": min(max(share, 1), MOST_BYTES_PER_BATCH), "maxFileAge": _ANY_FILE_AGE}
+        return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(source)
 
     def _pieces_of(self, rows: DataFrame, size: int) -> str:
         spark, folder, label = rows.sparkSession, self.path("incoming"), f"{size}-bytes"

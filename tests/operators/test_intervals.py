@@ -10,7 +10,7 @@ from tests.support import assert_same_rows
 @pytest.mark.parametrize("slot_length", [1, 7, 1000])
 def test_pairs_equal_those_of_comparing_everything(frame, as_if_large, slot_length):
     dice = Random(2)
-    starts = [dice.randrange(-40, 40) for _ in range(90)] + [3] * 30
+    starts = [dice.randrange(-40, 40) for _ in range(90)] + [3] * 30 + dice.sample(range(100, 1500), 100)
     intervals = [(dice.choice("aab"), key, start, start + dice.randrange(20)) for key, start in enumerate(starts)]
     expected = [
         (first[0], first[1], second[1], shared)

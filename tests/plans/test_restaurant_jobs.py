@@ -2,6 +2,7 @@
 
 from tallyhouse.plans import restaurant_jobs
 from tallyhouse.plans.restaurant_jobs import OrderStore
+from tallyhouse.reports.restaurant.queries import restaurant_daily_profit
 from tallyhouse.sources.exports import QUARANTINE
 from tallyhouse.sources.layouts import ALL_LAYOUTS
 from tallyhouse.storage.outputs import read_output
@@ -12,7 +13,7 @@ def order_line(row_id: int, quantity: int | str) -> str:
     return f"{row_id};0001;01.09.2025;pizza;{quantity};1;1;1"
 
 
-def test_a_folder_of_csv_files_loads_like_the_raw_table(spark, small_data, tmp_path):
+def test_a_folder_of_csv_files_loads_like_the_raw_table_and_feeds_the_reports(spark, small_data, tmp_path):
     exports = "SELECT drop_id, file_name, list(line_text ORDER BY line_no) FROM restaurant_csv GROUP BY ALL"
     for drop_id, file_name, lines in sql_rows(small_data, exports):
         path = tmp_path / "exports" / f"drop-{drop_id}" / file_name
@@ -32,6 +33,7 @@ def test_a_folder_of_csv_files_loads_like_the_raw_table(spark, small_data, tmp_p
         assert len(set(rows_of(stored, layout.key))) == counts[layout.file_name].loaded_rows
     quarantine = read_output(spark, output_dir, "restaurant_csv_load", QUARANTINE)
     assert quarantine.where("reason != ''").count() == sum(row.rejected_lines for row in counts.values()) > 0
+    assert_matches_sql(restaurant_daily_profit(spark, output_dir), "restaurant_daily_profit", small_data)
 
 
 def test_a_stock_run_replaces_the_reorder_list(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.reports.estimates import queries, reach, sales
 from tallyhouse.storage.outputs import read_output
-from tests.support import rows_of, sql_rows
+from tests.support import deliver, rows_of, sql_rows
 
 
 @pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
@@ -53,6 +53,19 @@ def test_rolling_customers_can_be_answered_from_the_stored_sketches(spark, data_
     assert rows_of(reach.rolling_customers(stored)) == found
 
 
+def test_recent_orders_are_added_to_the_stored_sketches_without_doubling(spark, tmp_path):
+    def add_orders(folder: str, visits: list[tuple]) -> list[tuple]:
+        data_dir = str(tmp_path / folder)
+        deliver(data_dir, "shop_orders", [(number, *visit, None, None, None) for number, visit in enumerate(visits)])
+        return rows_of(queries.approx_rolling_customers(spark, data_dir, str(tmp_path), since=date(2025, 2, 10)))
+
+    add_orders("history", [(1, "2025-01-05"), (2, "2025-02-05"), (3, "2025-02-10")])
+    assert add_orders("recent", [(3, "2025-02-10"), (1, "2025-02-11"), (4, "2025-02-11"), (9, "2025-02-09")]) == [
+        (None, date(2025, 1, 1), 1, 1),
+        (None, date(2025, 2, 1), 4, 4),
+    ]
+
+
 def test_sketches_stay_small_and_close_for_many_customers(spark):
     month = F.col("id") % 14
     orders = spark.range(1_400_000).select(

@@ -1,5 +1,6 @@
 """However a stream is cut into batches and stopped, its table ends up equal to the plain SQL result."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -79,6 +80,14 @@ def test_a_single_file_that_was_replaced_is_not_silently_ignored(spark, small_da
         queries.stream_hourly_sales(spark, small_data, str(tmp_path))
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
+    data_dir = str(tmp_path / "data")
+    for order_id, modified in enumerate([time.time(), 1000]):
+        os.utime(deliver(data_dir, "shop_orders", [(order_id, 7, None, None, None, None)]), (modified, modified))
+        tiers = queries.stream_loyalty_tiers(spark, data_dir, str(tmp_path))
+    assert rows_of(tiers) == [(7, 2, None, "Regular")]
+
+
 def test_a_running_stream_reports_a_duplicate_with_the_batch_that_brings_it(spark, tmp_path):
     data_dir, job = str(tmp_path / "data"), "stream_duplicate_postings"
     stored_findings = str(tmp_path / job / "duplicate_postings")

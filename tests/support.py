@@ -82,13 +82,13 @@ def write_data_folder(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> st
     return str(folder)
 
 
-def deliver(data_dir: str, name: str, rows: Sequence[tuple]) -> None:
-    """Add a file of rows to a table that is a folder."""
+def deliver(data_dir: str, name: str, rows: Sequence[tuple]) -> Path:
+    """Add a file of rows to a table that is a folder, and return its path."""
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
     # Spark ignores the file under this name, so a running stream never sees half of it.
     pq.write_table(_arrow_table(SCHEMAS[name], rows), folder / "_unfinished")
-    (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    return (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def raw_lines(spark: SparkSession, *drops: Mapping[str, Sequence[str]]) -> DataFrame:

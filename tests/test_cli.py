@@ -1,3 +1,4 @@
+import csv
 import subprocess
 import sys
 from datetime import date
@@ -7,6 +8,7 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.commands import COMMANDS
+from tallyhouse.storage.outputs import new_run
 from tests.support import assert_matches_sql, rows_of
 
 ROOT = Path(__file__).parents[1]
@@ -38,6 +40,14 @@ def test_saving_never_replaces_a_folder(spark, small_data, tmp_path):
     assert rows_of(spark.read.parquet(saved)) == [(True,)]
 
 
+def test_a_table_of_a_job_can_be_saved_as_csv(spark, tmp_path):
+    with new_run(spark, str(tmp_path), "job") as job:
+        job.write("menu", spark.sql("""SELECT 'Pie 11"' AS item, 'Maxi ' AS size"""))
+    run(spark, "output", str(tmp_path), "job", "menu", "--save", str(tmp_path / "sheet"), "--format", "csv")
+    (sheet,) = (tmp_path / "sheet").glob("*.csv")
+    assert list(csv.DictReader(sheet.read_text().splitlines())) == [{"item": 'Pie 11"', "size": "Maxi "}]
+
+
 def test_every_command_has_help_and_is_in_the_readme(capsys):
     parser, readme = cli.build_parser(), (ROOT / "README.md").read_text(encoding="utf-8")
     for name in COMMANDS:
