@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import money_sum, or_zero, ratio
 from tallyhouse.functions.orders import line_value
 from tallyhouse.operators.joins import balanced_join, lookup, lookup_each
+from tallyhouse.storage.scratch import materialize
 
 
 def components(recipe: DataFrame) -> DataFrame:
@@ -79,10 +80,10 @@ def ingredient_cost(lines: DataFrame, products: DataFrame, recipe: DataFrame, in
     prices = ingredients.select("ing_id", "ing_name", price_per_unit().alias("unit_cost"))
     priced_parts = balanced_join(counted_parts, prices, "ing_id", "left", left_keys=parts)
 
-    ordered = _ordered_products(lines, products.select("product_id", "item_name", "sku"))
+    ordered = materialize(_ordered_products(lines, products.select("product_id", "item_name", "sku")), "ordered")
     order_quantity = F.col("order_quantity") * F.coalesce("copies", F.lit(1))
     ordered_weight = order_quantity * F.col("recipe_quantity")
-    return balanced_join(ordered, priced_parts, "sku", "left", left_keys=products, right_keys=parts).select(
+    return balanced_join(ordered, priced_parts, "sku", "left", left_keys=ordered, right_keys=parts).select(
         "product_id",
         "item_name",
         "ing_id",

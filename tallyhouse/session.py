@@ -21,7 +21,7 @@ RECOMMENDED_SETTINGS = {
     # A join whose smaller side fits in this much per task is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond so many groups, a task that builds sketches has to sort its rows.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,9 +10,10 @@ from random import Random
 GREATEST_ID = 2**63 - 1
 
 _TEXTS = ["Ann", "ann", "Ann ", "", "Żo", "\U0001f355", "\uff5e", "a > b"]
-_SCENARIOS = ["Actual"] * 4 + ["Budget"] * 3 + ["Forecast"] * 3 + ["actual", "Budget "]
+_SCENARIOS = ["Actual"] * 4 + ["Budget"] * 3 + ["actual", "Budget ", "forecast"]
 _AMOUNTS = ["0", "0.01", "-0.01", "100", "100", "125", "75", "-100", "9999999999999999.99", "-1234.56"]
-_POSTING_DATES = ["2024-12-31", "2025-01-01", "2025-02-10", "2025-11-30", "2025-12-31", "1970-01-01", "2052-12-01"]
+_DECEMBER_DATES = ["2025-11-30", "2025-12-31"]
+_OTHER_DATES = ["2024-12-31", "2025-01-01", "2025-02-10", "1970-01-01", "2052-12-01"]
 _ORDER_DATES = ["2019-12-31", "2020-01-01", "2024-01-01", "2024-02-29", "2024-12-31", "2025-01-01", "2025-12-31"]
 # On a clock with daylight saving, the second of these does not exist and the third happens twice.
 _MOMENTS = ["2024-12-31 23:59:59", "2025-03-09 02:30:00", "2025-11-02 01:30:00", "2025-12-01 00:00:00"]
@@ -64,7 +65,10 @@ def _calendar() -> list[tuple]:
 
 def _ledger(dice: _Dice) -> dict[str, list[tuple]]:
     centers, entities = _ids(16), [101, 102, 103]
-    postings = dice.rows(_ids(1500), _POSTING_DATES, _ids(14), [*centers, 101], [101, 102, 999], _SCENARIOS, _AMOUNTS)
+    references = _ids(14), [*centers, 101], [101, 102, 999]
+    # In December the forecast is always misspelled, so that month lacks a scenario.
+    postings = dice.rows(_ids(1100), _OTHER_DATES, *references, _SCENARIOS + ["Forecast"] * 3, _AMOUNTS)
+    postings += dice.rows(range(2000, 2400), _DECEMBER_DATES, *references, _SCENARIOS, _AMOUNTS)
     names = [*_TEXTS, *"BCDEFGHIJKLMNOP"]
     return {
         "finance_fact": dice.with_copies([(*posting, dice.choice(_MOMENTS)) for posting in postings]),

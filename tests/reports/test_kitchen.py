@@ -1,9 +1,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.reports.kitchen import menu, stock
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_share, rows_of
 
 PIZZA, WINGS, SALAD, WATER, UNKNOWN = 1, 2, 3, 4, 99
 
@@ -41,6 +42,11 @@ def test_ingredient_cost_keeps_what_it_cannot_price(lines, kitchen):
     )
 
 
+def test_a_flood_of_unknown_products_does_not_meet_in_one_task(spark, kitchen, as_if_large):
+    lines = spark.range(5000).select(F.col("id").alias("product_id"), F.lit(1).alias("quantity"))
+    assert largest_share(menu.ingredient_cost(lines, *kitchen)) < 0.3
+
+
 def test_unit_costs_tell_how_much_of_the_recipe_is_priced(kitchen):
     costs = menu.item_unit_cost(*kitchen).drop("item_name")
     assert_same_rows(costs, [(PIZZA, 1, 1, 0.5275), (WINGS, 2, 2, 0.6), (SALAD, 2, 1, 0.211), (WATER, 0, 0, None)])

@@ -165,10 +165,12 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
-    """Compare a result's columns, types and rows with those of its plain SQL statement."""
+def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> int:
+    """Compare a result's columns, types and rows with its plain SQL statement's, and count the rows."""
     with database(data_dir) as connection:
         expected = connection.sql(plain_sql.statement(name))
         types = [str(column_type).lower() for column_type in expected.types]
         assert frame.dtypes == list(zip(expected.columns, (_SPARK_TYPE_NAMES.get(kind, kind) for kind in types)))
-        assert_same_rows(frame, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(frame, rows)
+    return len(rows)
