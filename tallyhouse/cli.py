@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 import typing
 from collections.abc import Sequence
 from datetime import date
@@ -16,6 +17,11 @@ from tallyhouse.storage.outputs import read_output
 
 _SHOWN_ROWS = 20
 
+_OPTION_HELP = {
+    "output_dir": "where the job keeps its tables; without it, it makes a trial run",
+    "every": 'keep running, and look for new rows at this interval, such as "1 minute"',
+}
+
 # Quotes are doubled, as spreadsheets expect, and padding is kept, since it tells values apart.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -34,7 +40,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
         default=None if is_required else parameter.default,
-        help=None if is_required or parameter.default is None else "default: %(default)s",
+        help=_OPTION_HELP.get(parameter.name) if is_required or parameter.default is None else "default: %(default)s",
     )
 
 
@@ -72,6 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the command that the parsed arguments name, and save or print its result."""
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _own_parameters(arguments.command)}
+    if "output_dir" in values and not values["output_dir"]:
+        print("This is a trial run. Give --output-dir to keep the tables that it writes.", file=sys.stderr)
     result = arguments.command(spark, arguments.data_dir, **values)
     if arguments.save:
         result.write.save(arguments.save, arguments.format, **(_CSV_OPTIONS if arguments.format == "csv" else {}))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero, ratio
 from tallyhouse.functions.temporal import midnight
-from tallyhouse.reports.kitchen import stock
+from tallyhouse.reports.kitchen import recipes, stock
 
 HORIZON_WEEKS = 6
 HALF_LIFE_WEEKS = 26
@@ -90,7 +90,7 @@ def product_trends(lines: DataFrame, as_of: date) -> DataFrame:
 def _ingredient_trends(lines: DataFrame, products: DataFrame, recipe: DataFrame, as_of: date) -> DataFrame:
     per_unit = F.col("per_unit")
     return (
-        stock.through_recipes(product_trends(lines, as_of), products, recipe)
+        recipes.through_recipes(product_trends(lines, as_of), products, recipe)
         .where(F.col("ing_id").isNotNull())
         .groupBy("ing_id")
         .agg(
@@ -161,7 +161,7 @@ def demand_backtest(
     cut_off = as_of - timedelta(weeks=horizon)
     created_at, use = F.col("created_at"), F.col("ordered_weight")
     recent = lines.where((created_at >= midnight(F.lit(cut_off) - 6)) & (created_at < midnight(F.lit(as_of) + 1)))
-    weeks = stock.ingredient_use(recent.withColumn("week", -_weeks_before(cut_off)), products, recipe, ["week"])
+    weeks = recipes.ingredient_use(recent.withColumn("week", -_weeks_before(cut_off)), products, recipe, ["week"])
 
     is_held_out = F.col("week") > 0
     stands_for = F.when(is_held_out, F.array("week")).otherwise(F.sequence(F.lit(1), F.lit(horizon)))

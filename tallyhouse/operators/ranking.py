@@ -48,7 +48,16 @@ def _sum_above(measure: Column, *groups: str) -> Column:
     return F.sum(measure).over(through) - F.sum(measure).over(through.rangeBetween(0, 0))
 
 
+def _shifted(numbered: DataFrame, pieces: DataFrame, offsets: Mapping[str, Column]) -> DataFrame:
+    """Add to each named column of ``numbered`` its offset, an expression over the ``pieces``."""
+    per_piece = pieces.select(*_PIECE, *(offset.alias(f"_{name}_offset") for name, offset in offsets.items()))
+    # There are at most three pieces per shuffle partition, so this broadcast does not grow with the data.
+    joined = numbered.join(F.broadcast(per_piece), _PIECE)
+    return joined.withColumns({name: F.col(name) + F.col(f"_{name}_offset") for name in offsets})
+
+
 def _with_group_rank(numbered: DataFrame, pieces: DataFrame, within: str) -> DataFrame:
+    """Turn the ``group_rank`` within each slice into the group's rank over all slices."""
     # Wrapped in a struct, a null group matches itself in the join.
     grouped = numbered.withColumn("_group", F.struct(within))
     group_pieces = grouped.groupBy(*_PIECE, "_group").agg(
@@ -123,11 +132,3 @@ def accumulate_descending(rows: DataFrame, value: str, tie_breaker: str) -> Data
         "grand_total": F.sum("total").over(Window.partitionBy()),
     }
     return _shifted(numbered, pieces, offsets).select(*rows.columns, *totals)
-
-
-def _shifted(numbered: DataFrame, pieces: DataFrame, offsets: Mapping[str, Column]) -> DataFrame:
-    """Add to each named column of ``numbered`` its offset, an expression over the ``pieces``."""
-    per_piece = pieces.select(*_PIECE, *(offset.alias(f"_{name}_offset") for name, offset in offsets.items()))
-    # There are at most three pieces per shuffle partition, so this broadcast does not grow with the data.
-    joined = numbered.join(F.broadcast(per_piece), _PIECE)
-    return joined.withColumns({name: F.col(name) + F.col(f"_{name}_offset") for name in offsets})

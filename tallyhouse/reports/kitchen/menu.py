@@ -1,42 +1,15 @@
-"""Menu items: what was ordered, and what its ingredients cost.
+"""Menu items: what was ordered, and what its ingredients cost."""
 
-A product's recipe is the set of recipe rows whose ``recipe_id`` is the product's ``sku``. Products
-may share a sku, and a repeated recipe row counts again.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import money_sum, or_zero, ratio
 from tallyhouse.functions.orders import line_value
 from tallyhouse.operators.joins import balanced_join, lookup, lookup_each
+from tallyhouse.reports.kitchen.recipes import components, price_per_unit, recipe_costs
 from tallyhouse.storage.scratch import materialize
 
 
-def components(recipe: DataFrame) -> DataFrame:
-    """The recipe rows as ``(sku, ing_id, recipe_quantity)``."""
-    return recipe.select(F.col("recipe_id").alias("sku"), "ing_id", F.col("quantity").alias("recipe_quantity"))
-
-
-def price_per_unit() -> Column:
-    """What one gram, millilitre or piece of an ingredient costs, null for a pack size of 0."""
-    return ratio(F.col("ing_price"), F.col("ing_weight"))
-
-
-def recipe_costs(recipe: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Per sku: its ``recipe_rows``, how many are ``priced_rows``, and the ``unit_cost`` of those."""
-    prices = ingredients.select("ing_id", price_per_unit().alias("price"))
-    return (
-        lookup(components(recipe), prices, "ing_id")
-        .groupBy("sku")
-        .agg(
-            F.count("*").alias("recipe_rows"),
-            F.count("price").alias("priced_rows"),
-            F.sum(F.col("recipe_quantity") * F.col("price")).alias("unit_cost"),
-        )
-    )
-
-
 def order_activity(lines: DataFrame, products: DataFrame, addresses: DataFrame, address_key: str) -> DataFrame:
     """Every order line with its menu item and the delivery address found under ``address_key``."""
     address = ["delivery_address1", "delivery_address2", "delivery_city", "delivery_zipcode"]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.reports.kitchen import menu, stock
+from tallyhouse.reports.kitchen import menu, run_out, stock
 from tallyhouse.sources.tables import read_tables
 
 _RECIPES = ("products", "recipe", "ingredient")
@@ -47,4 +47,4 @@ def reorder_list(spark: SparkSession, data_dir: str, reorder_level: int = stock.
 
 def stock_run_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ingredient ran out."""
-    return stock.stock_run_out(*read_tables(spark, data_dir, *_LINES_AND_RECIPES))
+    return run_out.stock_run_out(*read_tables(spark, data_dir, *_LINES_AND_RECIPES))

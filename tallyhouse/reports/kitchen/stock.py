@@ -1,54 +1,14 @@
 """Ingredient use, netted against the stock held before the first order."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join
-from tallyhouse.reports.kitchen.menu import components
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.reports.kitchen.recipes import ingredient_use
 
 # By default, an ingredient is reordered once no more than this is left.
 REORDER_LEVEL = 0
 
 
-def _per_sku(figures: DataFrame, products: DataFrame, per: Sequence[str]) -> DataFrame:
-    numbers = [name for name in figures.columns if name not in ("product_id", *per)]
-    return (
-        figures.join(products.select("product_id", "sku"), "product_id", "left")
-        .groupBy("sku", *per)
-        .agg(*(F.sum(name).alias(name) for name in numbers))
-    )
-
-
-def _needs(recipe: DataFrame) -> DataFrame:
-    return components(recipe).groupBy("sku", "ing_id").agg(F.sum("recipe_quantity").alias("per_unit"))
-
-
-def through_recipes(figures: DataFrame, products: DataFrame, recipe: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Sum the products' figures per sku, and pair them with each ``ing_id`` and its weight ``per_unit``.
-
-    ``figures`` has a ``product_id``, the columns ``per``, and otherwise only numbers that add up.
-    Figures that lead to no recipe stay, with a null ingredient and weight.
-    """
-    return balanced_join(_per_sku(figures, products, per), _needs(recipe), "sku", "left", right_keys=components(recipe))
-
-
-def ingredient_use(lines: DataFrame, products: DataFrame, recipe: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The ``ordered_weight`` of each ingredient that the lines need, for each value of ``per``.
-
-    Lines are summed per product before the recipes multiply them. Lines that lead to no recipe show
-    up as a row whose ``ing_id`` and weight are null.
-    """
-    units = lines.groupBy("product_id", *per).agg(F.sum("quantity").alias("units"))
-    return (
-        through_recipes(units, products, recipe, per)
-        .groupBy("ing_id", *per)
-        .agg(F.sum(F.col("units") * F.col("per_unit")).alias("ordered_weight"))
-    )
-
-
 def stock_weight() -> Column:
     """The weight held: pack size times packs, which can exceed 32 bits."""
     return F.col("ing_weight").cast("bigint") * F.col("stock_packs")
@@ -75,54 +35,3 @@ def stock_remaining(lines: DataFrame, products: DataFrame, recipe: DataFrame, in
 def reorder_list(stock: DataFrame, reorder_level: int = REORDER_LEVEL) -> DataFrame:
     """The ingredients of a stock report that have to be reordered or counted."""
     return stock.where(F.col("ing_id").isNotNull() & needs_reorder(reorder_level))
-
-
-def _years_at_risk(lines: DataFrame, products: DataFrame, recipe: DataFrame, stock: DataFrame) -> DataFrame:
-    """The stock with each ``year`` in which it may first be overdrawn, and the weight ``used_before``.
-
-    That needs a year whose use would overdraw it if no negative quantity put anything back, and
-    before which no year ended overdrawn. Mostly there is one such year or none.
-    """
-    gross_units = F.sum(F.abs(F.col("quantity").cast("bigint")))
-    units = lines.groupBy("product_id", "year").agg(F.sum("quantity").alias("net"), gross_units.alias("gross"))
-    per_unit, held = F.col("per_unit"), F.col("total_inv_weight")
-    so_far = Window.partitionBy("ing_id").orderBy("year")
-    return (
-        through_recipes(units, products, recipe, ["year"])
-        .groupBy("ing_id", "year")
-        .agg(F.sum(F.col("net") * per_unit).alias("net"), F.sum(F.col("gross") * F.abs(per_unit)).alias("gross"))
-        .withColumn("used_before", F.sum("net").over(so_far) - F.col("net"))
-        .withColumn("is_first_year", F.row_number().over(so_far) == 1)
-        .join(stock, "ing_id")
-        .withColumn("was_overdrawn", F.max(~F.col("is_first_year") & (F.col("used_before") > held)).over(so_far))
-        .where((F.col("used_before") + F.col("gross") > held) & ~F.col("was_overdrawn"))
-        .select(*stock.columns, "year", "used_before")
-    )
-
-
-def stock_run_out(lines: DataFrame, products: DataFrame, recipe: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """For each overdrawn ingredient, the first day by whose end more was used than was in stock.
-
-    Daily use has several rows per order line, so it is worked out only for the years at risk.
-    """
-    dated = lines.where(F.col("quantity").isNotNull() & F.col("created_at").isNotNull()).withColumns(
-        {"year": F.year("created_at"), "day": F.col("created_at").cast("date")}
-    )
-    stock = ingredients.select("ing_id", "ing_name", stock_weight().alias("total_inv_weight"))
-    at_risk = materialize(_years_at_risk(dated, products, recipe, stock), "stock-at-risk")
-    needs = balanced_join(_needs(recipe), at_risk.select("ing_id", "year"), "ing_id", left_keys=recipe)
-    needs = materialize(needs, "needs-at-risk")
-
-    units = dated.groupBy("product_id", "year", "day").agg(F.sum("quantity").alias("units"))
-    year_so_far = Window.partitionBy("ing_id", "year").orderBy("day")
-    return (
-        balanced_join(_per_sku(units, products, ["year", "day"]), needs, ["sku", "year"], right_keys=needs)
-        .groupBy("ing_id", "year", "day")
-        .agg(F.sum(F.col("units") * F.col("per_unit")).alias("weight"))
-        .withColumn("used_in_year", F.sum("weight").over(year_so_far))
-        .join(at_risk, ["ing_id", "year"])
-        .withColumn("used_weight", F.col("used_before") + F.col("used_in_year"))
-        .where(F.col("used_weight") > F.col("total_inv_weight"))
-        .groupBy(*stock.columns)
-        .agg(F.min("day").alias("run_out_date"), F.min_by("used_weight", "day").alias("used_weight"))
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import money_sum, or_zero, ratio
 from tallyhouse.functions.temporal import hour_of_week
 from tallyhouse.operators.joins import balanced_join, lookup, lookup_each
-from tallyhouse.reports.kitchen import menu, stock
+from tallyhouse.reports.kitchen import menu, recipes, stock
 from tallyhouse.reports.restaurant import staffing
 
 
@@ -35,7 +35,7 @@ def stock_report(
     Several inventory rows of one ingredient are each set against its whole use. One row of nulls
     signals that some order lines could not be traced to a recipe.
     """
-    use = stock.ingredient_use(_in_shop_terms(orders), _in_shop_terms(items), recipe)
+    use = recipes.ingredient_use(_in_shop_terms(orders), _in_shop_terms(items), recipe)
     counts = inventory.select("inv_id", F.col("item_id").alias("ing_id"), F.col("quantity").alias("stock_packs"))
     return (
         balanced_join(use.join(ingredients, "ing_id", "left"), counts, "ing_id", "left", right_keys=counts)
@@ -44,7 +44,7 @@ def stock_report(
             "inv_id",
             "ing_name",
             "ordered_weight",
-            (F.col("ordered_weight") * menu.price_per_unit()).alias("ingredient_cost"),
+            (F.col("ordered_weight") * recipes.price_per_unit()).alias("ingredient_cost"),
             stock.stock_weight().alias("total_inv_weight"),
             (stock.stock_weight() - F.col("ordered_weight")).alias("remaining_weight"),
         )
@@ -53,7 +53,8 @@ def stock_report(
 
 
 def _daily_sales(orders: DataFrame, items: DataFrame, recipe: DataFrame, ingredients: DataFrame) -> DataFrame:
-    costed_items = lookup(items.select("item_id", "sku", "item_price"), menu.recipe_costs(recipe, ingredients), "sku")
+    costs = recipes.recipe_costs(recipe, ingredients)
+    costed_items = lookup(items.select("item_id", "sku", "item_price"), costs, "sku")
     return (
         orders.groupBy(F.col("created_at").cast("date").alias("business_date"), "item_id")
         .agg(F.sum("quantity").alias("units"))

@@ -45,6 +45,8 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
         ),
         "csv-lines",
     )
+    if lines.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no exports")
 
     def lines_before(window) -> Column:
         return F.sum("lines").over(window) - F.col("lines")

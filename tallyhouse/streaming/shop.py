@@ -12,7 +12,7 @@ from tallyhouse.functions.arithmetic import money_sum, or_zero
 from tallyhouse.functions.orders import line_value, loyalty_tier
 from tallyhouse.functions.temporal import hour_start
 from tallyhouse.operators.joins import lookup
-from tallyhouse.reports.kitchen import stock
+from tallyhouse.reports.kitchen import recipes, stock
 from tallyhouse.streaming.redeliveries import first_deliveries
 from tallyhouse.streaming.runner import StreamRun
 
@@ -76,7 +76,7 @@ def track_stock(
     table.initialize(opening)
 
     def draw_batch(batch: DataFrame, batch_id: int) -> None:
-        use = stock.ingredient_use(batch, products, recipe)
+        use = recipes.ingredient_use(batch, products, recipe)
         affected = table.read().join(use.withColumnRenamed("ordered_weight", "drawn"), "ing_id")
         drawn = F.col("drawn")
         table.update(report(affected, F.col("ordered_weight") + drawn, F.col("remaining_weight") - drawn), batch_id)

@@ -1,9 +1,10 @@
-from datetime import date
+from datetime import date, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.reports.kitchen import menu, stock
+from tallyhouse.reports.kitchen import menu, run_out, stock
 from tests.support import assert_same_rows, largest_share, rows_of
 
 PIZZA, WINGS, SALAD, WATER, UNKNOWN = 1, 2, 3, 4, 99
@@ -90,4 +91,28 @@ def test_weights_may_exceed_32_bits(table, kitchen):
 )
 def test_stock_runs_out_on_the_first_day_that_ends_overdrawn(table, kitchen, sales, expected):
     lines = table("order_lines", "product_id created_at quantity", [(WINGS, *sale) for sale in sales.items()])
-    assert rows_of(stock.stock_run_out(lines, *kitchen), "run_out_date", "used_weight") == expected
+    assert rows_of(run_out.stock_run_out(lines, *kitchen), "run_out_date", "used_weight") == expected
+
+
+def test_run_out_days_equal_those_of_adding_up_day_by_day(table):
+    dice = Random(4)
+    sales = [(dice.randrange(40), date(2020, 1, 1) + timedelta(90 * dice.randrange(20))) for _ in range(300)]
+    sales = [(*sale, dice.randint(-6, 8)) for sale in sales]
+    recipe = [(dice.randrange(40), f"i{dice.randrange(200)}", dice.randint(-1, 4)) for _ in range(400)]
+    stocks = {f"i{number}": dice.randint(-10, 40) for number in range(200)}
+
+    expected = []
+    for ing_id, held in stocks.items():
+        own_rows = [(sku, weight) for sku, needed, weight in recipe if needed == ing_id]
+        uses = [(day, units * weight) for sku, weight in own_rows for product, day, units in sales if product == sku]
+        totals = sorted((day, sum(use for earlier, use in uses if earlier <= day)) for day, _ in uses)
+        expected += [(ing_id, None, held, day, total) for day, total in totals if total > held][:1]
+
+    found = run_out.stock_run_out(
+        table("order_lines", "product_id created_at quantity", sales),
+        table("products", "product_id sku", [(number, number) for number in range(40)]),
+        table("recipe", "recipe_id ing_id quantity", recipe),
+        table("ingredient", "ing_id stock_packs ing_weight", [(*held, 1) for held in stocks.items()]),
+    )
+    assert 50 < len(expected) < 150
+    assert_same_rows(found, expected)

@@ -38,3 +38,8 @@ def test_a_drop_number_that_does_not_fit_a_line_id_is_refused(spark, tmp_path):
     write_export(tmp_path / "drop-20251201" / "customers.csv", [])
     with pytest.raises(Exception, match="Drops are numbered up to"):
         read_export_files(spark, str(tmp_path))
+
+
+def test_a_folder_without_exports_is_not_loaded_as_empty_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no exports"):
+        read_raw_lines(spark, str(tmp_path))
