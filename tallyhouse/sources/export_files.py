@@ -1,9 +1,15 @@
-"""Reading raw export lines from the CSV files themselves."""
+"""Reading raw export lines from the CSV files themselves.
+
+Each delivery lies in a folder whose name ends in its number, such as ``drop-17/orders.csv``; files
+directly in the top folder are drop 0. Large files are read in splits, and their lines are numbered
+from the splits' line counts.
+"""
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.storage import files
@@ -11,13 +17,23 @@ from tallyhouse.storage.scratch import materialize
 
 RAW_TABLE = "restaurant_csv"
 
-# A line's id is its drop's number followed by its place in the drop, in twelve digits.
+# A line's id is the number of its drop or batch, followed by its place there in twelve digits.
 LINES_PER_DROP = 10**12
 GREATEST_DROP = 2**63 // LINES_PER_DROP - 1
 
 _SPLIT = ["file_path", "file_block_start"]
 
 
+def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The unnumbered lines of all CSV files below ``folder``, each with the split that it lies in."""
+    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return text.select(F.col("value").alias("line_text"), *(f"_metadata.{name}" for name in ["file_name", *_SPLIT]))
+
+
+def _in_read_order(text: DataFrame) -> DataFrame:
+    return text.withColumn("read_order", F.monotonically_increasing_id())
+
+
 def _drop_id(root: str) -> Column:
     """The number that ends the name of a file's folder, or 0 if there is none below ``root``."""
     segments = F.split("file_path", "/+")
@@ -28,51 +44,51 @@ def _drop_id(root: str) -> Column:
     return F.when(number <= GREATEST_DROP, number).otherwise(too_large)
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines of all CSV files below ``folder``, with the columns of the raw table.
-
-    Each delivery lies in a folder whose name ends in its number, such as ``drop-17/orders.csv``;
-    files directly in ``folder`` are drop 0. Line ids follow the drops, so later drops supersede, and
-    they do not depend on which other drops are there. Large files are read in splits, and lines are
-    numbered from the splits' line counts.
-    """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = materialize(
-        text.select(
-            F.col("value").alias("line_text"),
-            F.monotonically_increasing_id().alias("read_order"),
-            *(f"_metadata.{name}" for name in ["file_name", *_SPLIT]),
-        ),
-        "csv-lines",
-    )
-    if lines.isEmpty():
-        raise FileNotFoundError(f"{folder} holds no exports")
-
-    def lines_before(window) -> Column:
-        return F.sum("lines").over(window) - F.col("lines")
+def _splits(lines: DataFrame, folder: str, arrival: Column) -> DataFrame:
+    """Each split's drop, and the offsets from its lines' read order to their numbers and ids."""
 
     # These windows hold one row per split, no more than the file listing does.
-    splits = (
+    def offset(window: WindowSpec) -> Column:
+        return F.sum("lines").over(window) - F.col("last_read")
+
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    in_arrival = Window.partitionBy(arrival).orderBy("drop_id", *_SPLIT)
+    return (
         lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-        .withColumn("drop_id", _drop_id(files.qualified(spark, folder)))
-        .withColumns(
-            {
-                "before_in_file": lines_before(Window.partitionBy("file_path").orderBy("file_block_start")),
-                "before_in_drop": lines_before(Window.partitionBy("drop_id").orderBy(*_SPLIT)),
-            }
-        )
+        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+        .withColumn("drop_id", _drop_id(files.qualified(lines.sparkSession, folder)))
+        .withColumns({"to_line_no": offset(in_file), "to_line_id": arrival * LINES_PER_DROP + offset(in_arrival)})
     )
-    in_split = F.col("read_order") - F.col("first_read") + 1
-    return lines.join(materialize(splits, "csv-splits"), _SPLIT).select(
-        (F.col("drop_id") * LINES_PER_DROP + F.col("before_in_drop") + in_split).alias("line_id"),
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    return lines.join(splits, _SPLIT).select(
+        (F.col("read_order") + F.col("to_line_id")).alias("line_id"),
         "drop_id",
         "file_name",
-        (F.col("before_in_file") + in_split).cast("int").alias("line_no"),
+        (F.col("read_order") + F.col("to_line_no")).cast("int").alias("line_no"),
         "line_text",
     )
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all CSV files below ``folder``, with the columns of the raw table.
+
+    Line ids follow the drops, so later drops supersede, and do not depend on which others are there.
+    """
+    lines = materialize(_in_read_order(read_text(spark.read, folder)), "csv-lines")
+    if lines.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no exports")
+    return _numbered(lines, materialize(_splits(lines, folder, arrival=F.col("drop_id")), "csv-splits"))
+
+
+def number_batch(text: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """One batch of a ``read_text`` stream, with the columns of the raw table. Line ids follow the batches."""
+    # A batch's splits are fixed, so its read order is the same each time and need not be stored.
+    lines = _in_read_order(text)
+    return _numbered(lines, _splits(lines, folder, arrival=F.lit(batch_id)))
+
+
 def has_raw_table(spark: SparkSession, data_dir: str) -> bool:
     """Whether the folder holds the exports' lines as a table."""
     return files.exists(spark, table_path(data_dir, RAW_TABLE))

@@ -1,4 +1,8 @@
-"""Continuous intake of the restaurants' exports."""
+"""Continuous intake of the restaurants' exports.
+
+Valid lines are appended to one typed table per file, and the others to the quarantine. Nothing is
+merged: a corrected line is a further row.
+"""
 
 from functools import partial
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import union_all
 from tallyhouse.session import run_together
-from tallyhouse.sources import exports
+from tallyhouse.sources import export_files, exports
 from tallyhouse.sources.exports import QUARANTINE
 from tallyhouse.sources.layouts import ALL_LAYOUTS
 from tallyhouse.storage import files
@@ -22,12 +26,12 @@ def ingested_tables(spark: SparkSession, job_folder: str) -> dict[str, AppendTab
     return {name: AppendTable(spark, files.child(job_folder, name), schema) for name, schema in schemas.items()}
 
 
-def _append_batch(tables: dict[str, AppendTable], checked: DataFrame, batch_id: int) -> None:
+def _append_batch(tables: dict[str, AppendTable], raw: DataFrame, batch_id: int) -> None:
     def bound_for(destination: str) -> DataFrame:
         return checked.where(F.col("destination") == destination)
 
     # The lines are checked once for all eleven tables. A lost block is read from its file again.
-    checked.persist()
+    checked = exports.check_lines(raw).persist()
     try:
         rows = {layout.table: exports.typed_rows(bound_for(layout.table), layout) for layout in ALL_LAYOUTS}
         rows[QUARANTINE] = exports.quarantine_rows(bound_for(QUARANTINE))
@@ -36,15 +40,7 @@ def _append_batch(tables: dict[str, AppendTable], checked: DataFrame, batch_id:
         checked.unpersist()
 
 
-def ingest_exports(raw: DataFrame, run: StreamRun) -> DataFrame:
-    """Append valid lines to one typed table per file, and the others to the quarantine.
-
-    Nothing is merged: a corrected line is a further row. Returns the number of valid and rejected
-    lines that the tables hold for each drop and file.
-    """
-    tables = ingested_tables(raw.sparkSession, run.folder)
-    run.process(exports.check_lines(raw), partial(_append_batch, tables))
-
+def _line_counts(tables: dict[str, AppendTable]) -> DataFrame:
     valid = union_all(
         tables[layout.table].read().select("drop_id", F.lit(layout.file_name).alias("file_name"))
         for layout in ALL_LAYOUTS
@@ -55,3 +51,21 @@ def ingest_exports(raw: DataFrame, run: StreamRun) -> DataFrame:
         .groupBy("drop_id", "file_name")
         .agg(F.count_if("is_valid").alias("valid_lines"), F.count_if(~F.col("is_valid")).alias("rejected_lines"))
     )
+
+
+def ingest_exports(raw: DataFrame, run: StreamRun) -> DataFrame:
+    """Take in a stream of raw lines, and return the valid and rejected lines stored per drop and file."""
+    tables = ingested_tables(raw.sparkSession, run.folder)
+    run.process(raw, partial(_append_batch, tables))
+    return _line_counts(tables)
+
+
+def ingest_export_files(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
+    """Like ``ingest_exports``, for the CSV files that appear below ``folder``."""
+    tables = ingested_tables(spark, run.folder)
+
+    def append_files(text: DataFrame, batch_id: int) -> None:
+        _append_batch(tables, export_files.number_batch(text, batch_id, folder), batch_id)
+
+    run.process(export_files.read_text(run.reader(spark, folder), folder), append_files)
+    return _line_counts(tables)

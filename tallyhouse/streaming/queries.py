@@ -7,6 +7,7 @@ resumes from there. Without an ``output_dir`` it makes a trial run. See ``Stream
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.reports.kitchen.stock import REORDER_LEVEL
+from tallyhouse.sources.export_files import RAW_TABLE, has_raw_table
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.storage.outputs import job_folder
 from tallyhouse.streaming import ingest, ledger, shop
@@ -72,6 +73,8 @@ def stream_stock_remaining(
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Follow the raw export lines and sort them into typed tables and a quarantine."""
+    """Follow the exports, as a raw table or as CSV files, and sort them into typed tables and a quarantine."""
     run = StreamRun(job_folder(spark, output_dir, "stream_csv_ingest"), every)
-    return ingest.ingest_exports(run.follow(spark, data_dir, "restaurant_csv"), run)
+    if has_raw_table(spark, data_dir):
+        return ingest.ingest_exports(run.follow(spark, data_dir, RAW_TABLE), run)
+    return ingest.ingest_export_files(spark, data_dir, run)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse import session
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
@@ -69,9 +70,13 @@ class StreamRun:
         source = table_path(data_dir, table)
         if not files.is_folder(spark, source):
             source = self._pieces_of(read_table(spark, data_dir, table), files.size(spark, source))
+        return self.reader(spark, source).schema(SCHEMAS[table]).parquet(source)
+
+    def reader(self, spark: SparkSession, source: str) -> DataStreamReader:
+        """A reader that takes every file of the folder ``source``, in batches of a fitting size."""
         share = MOST_BYTES_PER_BATCH if self.every else files.size(spark, source) // LEAST_BATCHES
-        options = {"maxBytesPerTrigger": min(max(share, 1), MOST_BYTES_PER_BATCH), "maxFileAge": _ANY_FILE_AGE}
-        return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(source)
+        batch_bytes = min(max(share, 1), MOST_BYTES_PER_BATCH)
+        return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
     def _pieces_of(self, rows: DataFrame, size: int) -> str:
         spark, folder, label = rows.sparkSession, self.path("incoming"), f"{size}-bytes"

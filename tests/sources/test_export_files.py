@@ -1,18 +1,9 @@
 """The customer names here are made up for the tests."""
 
-from pathlib import Path
-
 import pytest
 
 from tallyhouse.sources.export_files import LINES_PER_DROP, read_export_files, read_raw_lines
-from tests.support import overridden, rows_of
-
-HEADER = "\ufeffcust_id;cust_firstname;cust_lastname"
-
-
-def write_export(path: Path, lines: list[str]) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(f"{line}\r\n" for line in [HEADER, *lines]).encode())
+from tests.support import overridden, rows_of, write_export
 
 
 def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):

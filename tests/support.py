@@ -102,6 +102,12 @@ def raw_lines(spark: SparkSession, *drops: Mapping[str, Sequence[str]]) -> DataF
     return build_frame(spark, SCHEMAS["restaurant_csv"], [(line_id, *line) for line_id, line in enumerate(lines, 1)])
 
 
+def write_export(path: Path, lines: Sequence[str]) -> None:
+    """Write a CSV file as the restaurants do, with a byte order mark, a header and CRLF line ends."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\r\n" for line in ["\ufeffheader", *lines]).encode())
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files below a folder, with the time at which each was written."""
     return {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
