@@ -10,6 +10,7 @@ from tallyhouse.models import queries as models
 from tallyhouse.plans import finance_refresh, ledger_store, loyalty_history, report_packs, restaurant_jobs
 from tallyhouse.reports.estimates import queries as estimates
 from tallyhouse.reports.finance import queries as finance
+from tallyhouse.reports.inputs import queries as inputs
 from tallyhouse.reports.kitchen import queries as kitchen
 from tallyhouse.reports.org import queries as org
 from tallyhouse.reports.restaurant import queries as restaurant
@@ -32,7 +33,7 @@ def _commands_in(*modules: ModuleType) -> dict[str, Command]:
     }
 
 
-REPORTS = _commands_in(finance, retail, sales, org, kitchen, restaurant, estimates)
+REPORTS = _commands_in(finance, retail, sales, org, kitchen, restaurant, estimates, inputs)
 MODELS = _commands_in(models)
 JOBS = _commands_in(finance_refresh, ledger_store, report_packs, loyalty_history, restaurant_jobs)
 STREAMS = _commands_in(streams)

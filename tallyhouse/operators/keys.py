@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import union_all
+from tallyhouse.storage.scratch import materialize
+
+_FINDING = ["column_name", "rule", "violations"]
 
 
 def _audit_one(tables: Mapping[str, DataFrame], source: str, target: str) -> DataFrame:
@@ -39,19 +43,22 @@ def audit_foreign_keys(tables: Mapping[str, DataFrame], foreign_keys: Mapping[st
     return union_all(_audit_one(tables, source, target) for source, target in foreign_keys.items())
 
 
-def audit_table(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
+def _duplicate_keys(rows: DataFrame, key: str, allow_copies: bool) -> DataFrame:
+    keyed = rows.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1)
+    if allow_copies:
+        # Only the rows of repeated keys are shuffled whole to be compared.
+        suspects = lookup(keyed, materialize(repeated, "repeated-keys"), key, "left_semi")
+        repeated = suspects.distinct().groupBy(key).count()
+    return repeated.agg(F.lit(key), F.lit("duplicate_key"), or_zero(F.sum(F.col("count") - 1))).toDF(*_FINDING)
+
+
+def audit_table(rows: DataFrame, key: str, required: Sequence[str], allow_copies: bool = False) -> DataFrame:
     """``(column_name, rule, violations)`` for each constraint of a table, also where all is well.
 
     ``not_null`` counts the nulls in the key and in each required column. ``duplicate_key`` counts
-    the rows beyond the first of each key.
+    the rows beyond the first of each key; with ``allow_copies``, only the different ones.
     """
-    never_null = [key, *required]
-    nulls = [F.count_if(F.col(name).isNull()).alias(f"_null_{name}") for name in never_null]
-    per_key = rows.groupBy(key).agg(F.greatest(F.count(key) - 1, F.lit(0)).alias("_repeats"), *nulls)
-
-    def finding(column: str, rule: str, count: str) -> Column:
-        total = or_zero(F.sum(count))
-        return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), total.alias("violations"))
-
-    findings = [finding(name, "not_null", f"_null_{name}") for name in never_null]
-    return per_key.select(F.inline(F.array(finding(key, "duplicate_key", "_repeats"), *findings)))
+    nulls = rows.agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in [key, *required]))
+    missing = nulls.unpivot([], nulls.columns, "column_name", "violations").withColumn("rule", F.lit("not_null"))
+    return union_all([_duplicate_keys(rows, key, allow_copies), missing])

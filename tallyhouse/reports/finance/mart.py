@@ -65,6 +65,7 @@ def finance_mart_reconciliation(fact: DataFrame, dates: DataFrame, accounts: Dat
         "no_cost_center": ledger.units_of_type(units, ledger.COST_CENTER).select("cost_center_id"),
         "no_entity": ledger.units_of_type(units, ledger.ENTITY).select("entity_id"),
     }
+    # Each dimension brings a marker column, which is null for a posting that it does not match.
     marked = {rows.columns[0]: rows.withColumn(status, F.lit(False)) for status, rows in dimensions.items()}
     gaps = [F.when(F.col(status).isNull(), status) for status in dimensions]
     postings = lookup_each(fact, marked).withColumn("status", F.coalesce(*gaps, F.lit("in_mart")))

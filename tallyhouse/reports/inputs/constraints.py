@@ -11,11 +11,11 @@ from tallyhouse.sources.tables import REQUIRED_COLUMNS, TABLES_WITH_COPIES
 
 
 def _check(name: str, table: DataFrame) -> DataFrame:
-    rows = table.distinct() if name in TABLES_WITH_COPIES else table
-    findings = audit_table(rows, key=table.columns[0], required=REQUIRED_COLUMNS.get(name, ()))
+    key, required = table.columns[0], REQUIRED_COLUMNS.get(name, ())
+    findings = audit_table(table, key, required, allow_copies=name in TABLES_WITH_COPIES)
     return findings.select(F.lit(name).alias("table_name"), "*")
 
 
 def input_table_check(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``violations`` of each rule of the named tables. Where copies are allowed, they are one row."""
+    """The ``violations`` of each rule of the named tables."""
     return union_all(_check(name, table) for name, table in tables.items())

@@ -27,14 +27,12 @@ def ingested_tables(spark: SparkSession, job_folder: str) -> dict[str, AppendTab
 
 
 def _append_batch(tables: dict[str, AppendTable], raw: DataFrame, batch_id: int) -> None:
-    def bound_for(destination: str) -> DataFrame:
-        return checked.where(F.col("destination") == destination)
-
     # The lines are checked once for all eleven tables. A lost block is read from its file again.
     checked = exports.check_lines(raw).persist()
+    bound_for = {name: checked.where(F.col("destination") == name) for name in tables}
     try:
-        rows = {layout.table: exports.typed_rows(bound_for(layout.table), layout) for layout in ALL_LAYOUTS}
-        rows[QUARANTINE] = exports.quarantine_rows(bound_for(QUARANTINE))
+        rows = {layout.table: exports.typed_rows(bound_for[layout.table], layout) for layout in ALL_LAYOUTS}
+        rows[QUARANTINE] = exports.quarantine_rows(bound_for[QUARANTINE])
         run_together(checked.sparkSession, [partial(tables[name].append, rows[name], str(batch_id)) for name in rows])
     finally:
         checked.unpersist()

@@ -65,7 +65,10 @@ def track_stock(
     run: StreamRun,
     reorder_level: int = stock.REORDER_LEVEL,
 ) -> DataFrame:
-    """Keep ``stock``: the use so far, the remainder and the reorder flag of every ingredient."""
+    """Keep ``stock``: the use so far, the remainder and the reorder flag of every ingredient.
+
+    The ingredients and their stock are taken once, when the table is first written.
+    """
 
     def report(rows: DataFrame, used: Column, remaining: Column) -> DataFrame:
         weights = rows.select("ing_id", "ing_name", used.alias("ordered_weight"), remaining.alias("remaining_weight"))

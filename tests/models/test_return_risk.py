@@ -52,6 +52,17 @@ def test_a_history_with_no_or_one_outcome(table, outcome, probability):
     assert scores_of(table, [(1, EARLIER, outcome), (2, LATER, True), (3, None, True)]) == [(2, probability)]
 
 
+def test_a_thousand_spellings_neither_grow_the_model_nor_go_unscored(frame):
+    common = [(mode, mode == "Air" and number % 2 == 0) for mode in ("Air", "Van") for number in range(200)]
+    rare = [(f"mode {number}", number % 10 == 0) for number in range(1000)]
+    traits = frame("shipping_mode string, returned boolean", common + rare)
+    traits = traits.withColumns({trait: F.lit("same") for trait in return_risk.TRAITS[1:]})
+    model = return_risk.train(traits)
+    scores = dict(rows_of(traits.select("shipping_mode", model.probability())))
+    assert len(model.effects) == 100 and len(scores) == 1002
+    assert (scores["Van"], scores["mode 999"], scores["Air"]) == pytest.approx((0, 0.1, 0.5), abs=0.03)
+
+
 def test_predicted_rates_come_true(spark, medium_data):
     bands = [band for band in queries.return_risk_calibration(spark, medium_data).collect() if band.line_count > 500]
     assert len(bands) >= 3

@@ -1,7 +1,8 @@
 import pytest
 
 from tallyhouse.reports.inputs import constraints, queries
-from tests.support import rows_of
+from tests import odd_tables
+from tests.support import assert_matches_sql, rows_of, write_data_folder
 
 
 def test_only_exact_copies_are_allowed_and_only_in_some_tables(table):
@@ -18,6 +19,15 @@ def test_only_exact_copies_are_allowed_and_only_in_some_tables(table):
     ]
 
 
+def test_every_rule_of_every_table_is_found_when_broken(spark, tmp_path, as_if_large):
+    first, second = odd_tables.generate(seed=1), odd_tables.generate(seed=2)
+    mixed = {name: [*rows, *second[name], (None,) * len(rows[0])] for name, rows in first.items()}
+    data_dir = write_data_folder(tmp_path, mixed)
+    findings = queries.input_table_check(spark, data_dir)
+    assert_matches_sql(findings, "input_table_check", data_dir)
+    assert findings.where("violations = 0").isEmpty()
+
+
 def test_a_folder_without_tables_does_not_pass_as_clean(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.input_table_check(spark, str(tmp_path))
