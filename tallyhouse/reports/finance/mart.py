@@ -44,8 +44,8 @@ def _quoted(parts: Sequence[str]) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def publish_view(spark: SparkSession, data_dir: str, view: str = VIEW_NAME) -> DataFrame:
-    """Create or replace the mart as a catalog view over the tables' files, and read through it.
+def publish_view(spark: SparkSession, data_dir: str, view: str = VIEW_NAME) -> str:
+    """Create or replace the mart as a catalog view over the tables' files, and return its quoted name.
 
     The view copies nothing. It is seen by every session that shares this one's metastore.
     """
@@ -54,7 +54,7 @@ def publish_view(spark: SparkSession, data_dir: str, view: str = VIEW_NAME) -> D
     }
     name = _quoted(view.split("."))
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_DEFINITION.format(**sources)}")
-    return spark.table(name)
+    return name
 
 
 def finance_mart_reconciliation(fact: DataFrame, dates: DataFrame, accounts: DataFrame, units: DataFrame) -> DataFrame:

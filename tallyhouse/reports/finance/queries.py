@@ -108,7 +108,7 @@ def account_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finance_mart(spark: SparkSession, data_dir: str, view: str = mart.VIEW_NAME) -> DataFrame:
     """Publish the wide finance fact as a view for BI tools and return its rows."""
-    return mart.publish_view(spark, data_dir, view)
+    return spark.table(mart.publish_view(spark, data_dir, view))
 
 
 def finance_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
