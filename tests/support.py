@@ -1,7 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -134,6 +135,19 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def steps_written_by(build: Callable[[], DataFrame]) -> list[DataFrame]:
+    """All that ``build`` stores on its way, and last the result that it returns."""
+    steps, write = [], ClassicDataFrame.write.fget
+
+    def note_and_write(rows: DataFrame):
+        steps.append(rows)
+        return write(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(note_and_write)):
+        steps.append(build())
+    return steps
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [size for _, size in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]

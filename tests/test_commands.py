@@ -6,12 +6,13 @@ import pkgutil
 from pathlib import Path
 
 import tallyhouse
-from tallyhouse import plain_sql
+from tallyhouse import models, plain_sql, reports, streaming
 from tallyhouse.commands import COMMANDS
 
 
 def test_every_public_function_of_a_queries_module_is_a_command():
-    names = [module.name for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse.")]
+    packages = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (models, reports, streaming))
+    names = [module.name for modules in packages for module in modules]
     for module in (importlib.import_module(name) for name in names if name.endswith(".queries")):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
