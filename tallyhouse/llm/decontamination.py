@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.positional_index import PositionalIndex, find_matches
+from tallyhouse.llm.positional_index import BLOCK_BYTES, PositionalIndex, find_matches
 
 _DOCUMENT = ["segment", "place"]
 
 
 def contamination(
-    index: PositionalIndex, benchmark: DataFrame, window_words: int = 13, slop: int = 0, least_percent: int = 5
+    index: PositionalIndex,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    slop: int = 0,
+    *,
+    least_percent: int = 5,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per indexed row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
-    ``benchmark`` has ``item_id`` and ``text``; see ``find_matches`` for windows and slop. A word is hit
+    ``benchmark`` has ``item_id`` and ``text``; see ``find_matches`` for windows, slop and blocks. A word is hit
     if it is inside any match, however many. A document is contaminated if it has hits, and they are at
     least ``least_percent`` of its words. ``item_ids`` are the distinct ids of the matching items, sorted as
     text; an item with a null id hits words but is not listed.
@@ -21,7 +27,7 @@ def contamination(
     Null and empty texts are clean, and repeated rows each get the same result. With an empty benchmark
     every document is clean, and an empty index gives no rows.
     """
-    matches = find_matches(index, benchmark, window_words, slop)
+    matches = find_matches(index, benchmark, window_words, slop, block_bytes=block_bytes)
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     hits = (

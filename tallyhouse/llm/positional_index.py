@@ -25,6 +25,9 @@ from tallyhouse.operators.rows import union_all
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import materialize
 
+# By default, test items are searched for in blocks of this much text.
+BLOCK_BYTES = 4 << 20
+
 _WORDS = word_rule(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
 _POSITION = "<u4"
 
@@ -131,7 +134,7 @@ def find_matches(
     window_words: int = 13,
     slop: int = 0,
     *,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = BLOCK_BYTES,
     id_column: str = "item_id",
     text_column: str = "text",
 ) -> DataFrame:

@@ -9,8 +9,79 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import stages
 from tallyhouse.llm.corpus import read_corpus_table
+from tallyhouse.llm.encoders import tokenizer_file
+from tallyhouse.llm.extraction import extract_main_text
+from tallyhouse.llm.language_model import score_documents
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.simhash import near_duplicates
+from tallyhouse.llm.token_attribution import attribute_tokens, prose_sections
+from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.storage.scratch import new_folder
+
+END_ID = 1
+# One document in so many is held out of the language model's training.
+HOLD_OUT_EVERY = 10
+
+# What ``benchmark_overlap`` returns, as plain SQL for checking it on DuckDB.
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text, false AS is_item FROM documents
+          UNION ALL BY NAME SELECT item_id, text, true AS is_item FROM benchmark)
+), windows AS (
+    SELECT item_id, least(len(words), 13) AS width, array_to_string(words[place:place + 12], ' ') AS phrase
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 12, 1))) AS place FROM texts WHERE is_item)
+    WHERE len(words) > 0
+), phrases AS (
+    SELECT doc_id, width, unnest(places) AS place,
+        unnest(list_transform(places, lambda first: array_to_string(words[first:first + width - 1], ' '))) AS phrase
+    FROM (SELECT *, generate_series(1, len(words) - width + 1) AS places
+          FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM texts WHERE NOT is_item))
+), hits AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit
+          FROM phrases JOIN windows USING (width, phrase))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256,
+    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+WHERE NOT is_item
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_file_contents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and read back each one's place, length and checksum.
+
+    Without ``output_dir``, a new folder, the files go to scratch space.
+    """
+    folder, vocabulary = output_dir or new_folder(spark, "tokens"), tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, vocabulary, END_ID)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokens in each document's lead, opening, body and closing. A token counts where most of it lies."""
+    docs, ranks = read_corpus_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    return attribute_tokens(docs, prose_sections(F.col("text")), ranks, "majority")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model that learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT_EVERY == 0
+    return score_documents(read_corpus_table(spark, data_dir, "documents"), held_out)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
