@@ -1,36 +1,35 @@
 """Stored copies of the ledger that are brought up to date load by load.
 
-The ledger is cut by ``loaded_at`` into loads, each named after its first day. The last load is open,
-since more rows may still arrive for it. A run takes that load again, closes it at ``latest_from``
-and opens a new one there. So a nightly run with the day as ``latest_from`` reads two days of rows.
+A run takes in the ledger's files that it has not seen, whatever the dates in them. So its cost follows
+what has arrived since the last run, and no posting is too late.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import money_sum
 from tallyhouse.functions.temporal import midnight
+from tallyhouse.operators.rows import union_all
 from tallyhouse.reports.finance import mart
 from tallyhouse.reports.finance.ledger import BUSINESS_KEY, RECENCY
-from tallyhouse.sources.tables import SCHEMAS, read_table, read_tables
+from tallyhouse.sources.arrivals import read_table_files, table_stamps, unseen
+from tallyhouse.sources.tables import SCHEMAS, read_tables
 from tallyhouse.storage.append_table import LOAD, AppendTable
 from tallyhouse.storage.merged_table import MergedTable
 from tallyhouse.storage.outputs import job_folder
+from tallyhouse.storage.scratch import materialize
 
 # By default, what was loaded before this day is the backlog and the rest is the latest load.
 LATEST_LOAD_START = date(2025, 12, 1)
 
+_LEDGER, *_DIMENSIONS = mart.SOURCE_TABLES
+_BACKLOG, _LATEST = "backlog", "latest"
 
-def _pending_loads(fact: DataFrame, open_load: str | None, latest_from: date) -> dict[str, DataFrame]:
-    """The loads that a table needs, in order, given the name of the last one that it has."""
-    open_from = date.fromisoformat(open_load) if open_load else date.min
-    pending = fact.where(F.col("loaded_at") >= midnight(F.lit(open_from))) if open_from > date.min else fact
-    if latest_from <= open_from:
-        return {str(open_from): pending}
-    is_latest = F.col("loaded_at") >= midnight(F.lit(latest_from))
-    return {str(open_from): pending.where(~is_latest), str(latest_from): pending.where(is_latest)}
+
+def _loaded_from(day: date) -> Column:
+    return F.col("loaded_at") >= midnight(F.lit(day))
 
 
 def current_postings(spark: SparkSession, output_dir: str | None) -> MergedTable:
@@ -38,7 +37,7 @@ def current_postings(spark: SparkSession, output_dir: str | None) -> MergedTable
     return MergedTable(
         spark,
         job_folder(spark, output_dir, "finance_fact_upsert"),
-        SCHEMAS["finance_fact"],
+        SCHEMAS[_LEDGER],
         keys=BUSINESS_KEY,
         recency=RECENCY,
         partition_name="posting_month",
@@ -49,11 +48,17 @@ def current_postings(spark: SparkSession, output_dir: str | None) -> MergedTable
 def finance_fact_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, latest_from: date = LATEST_LOAD_START
 ) -> DataFrame:
-    """Merge the pending ledger loads into a stored fact without duplicates, and return it."""
-    table = current_postings(spark, output_dir)
-    fact = read_table(spark, data_dir, "finance_fact")
-    for name, load in _pending_loads(fact, table.last_label(), latest_from).items():
-        table.merge(load, label=name)
+    """Merge the ledger's new and changed files into a stored fact without duplicates, and return it.
+
+    The first run stores the backlog, loaded before ``latest_from``, and then the rest. Later runs merge once.
+    """
+    table, present = current_postings(spark, output_dir), table_stamps(spark, data_dir, _LEDGER)
+    if arrived := unseen(present, table.inputs()):
+        postings = read_table_files(spark, data_dir, _LEDGER, arrived)
+        if not table.partitions():
+            table.merge(postings.where(~_loaded_from(latest_from)))
+            postings = postings.where(_loaded_from(latest_from))
+        table.merge(postings, present)
     return table.read().select(*BUSINESS_KEY, "posting_id", "amount", "loaded_at")
 
 
@@ -63,25 +68,59 @@ def stored_mart(spark: SparkSession, output_dir: str | None) -> AppendTable:
     return AppendTable(spark, folder, mart.SCHEMA, partition_by=["year_month"])
 
 
+def _kind_of_load() -> Column:
+    return F.substring_index(LOAD, "-", -1)
+
+
+def _missing_from(table: AppendTable, wanted: dict[str, DataFrame]) -> dict[str, DataFrame] | None:
+    """The rows of each kind of load that the table lacks, or None if it also holds rows that are not wanted."""
+    stored = table.read().withColumn(LOAD, _kind_of_load())
+    credits = (rows.withColumns({LOAD: F.lit(kind), "lacking": F.lit(1)}) for kind, rows in wanted.items())
+    entries = union_all([stored.withColumn("lacking", F.lit(-1)), *credits])
+    balance = entries.groupBy(*stored.columns).agg(F.sum("lacking").alias("lacking")).where("lacking != 0")
+    balance = materialize(balance, "mart-differences")
+    if not balance.where("lacking < 0").isEmpty():
+        return None
+    missing = balance.withColumn("lacking", F.explode(F.sequence(F.lit(1), "lacking")))
+    return {kind: missing.where(F.col(LOAD) == kind).drop(LOAD, "lacking") for kind in wanted}
+
+
+def _bring_up_to_date(table: AppendTable, data_dir: str, latest_from: date) -> None:
+    taken, present = table.inputs(), table_stamps(table.spark, data_dir, _LEDGER)
+    if taken == present:
+        return
+    only_grew = taken is not None and taken.items() <= present.items()
+    postings = read_table_files(table.spark, data_dir, _LEDGER, unseen(present, taken if only_grew else {}))
+    parts = {_BACKLOG: postings.where(~_loaded_from(latest_from)), _LATEST: postings.where(_loaded_from(latest_from))}
+    dimensions = read_tables(table.spark, data_dir, *_DIMENSIONS)
+    wanted = {kind: mart.finance_mart(rows, *dimensions) for kind, rows in parts.items()}
+
+    missing = wanted if only_grew else _missing_from(table, wanted)
+    loads, rebuilds, number = missing or wanted, missing is None, 0 if missing is None else len(table.loads())
+    if rebuilds or not loads[_BACKLOG].isEmpty():
+        table.append(loads[_BACKLOG], f"{number}-{_BACKLOG}", alone=rebuilds)
+    table.append(loads[_LATEST], f"{number}-{_LATEST}", present)
+
+
 def finance_mart_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, latest_from: date = LATEST_LOAD_START
 ) -> DataFrame:
-    """Add the pending ledger loads to a stored BI fact, and return its totals per month and scenario.
+    """Add the ledger's new files to a stored BI fact, and return its totals per month and scenario.
+
+    Postings loaded before ``latest_from`` are stored first; the others are the ``second_load_rows``.
+    Stored rows keep their dimension values; to restate those, start in a new ``output_dir``.
 
-    ``second_load_rows`` are the rows of the latest load. Closed loads keep the dimension values
-    that they were stored with; to restate those, start in a new ``output_dir``.
+    If a file that was taken has changed or gone, the table is compared with the whole ledger. Rows that
+    it lacks are added, and only if it holds rows that the ledger no longer has is it written anew.
     """
     table = stored_mart(spark, output_dir)
-    fact, *dimensions = read_tables(spark, data_dir, *mart.SOURCE_TABLES)
-    loads = _pending_loads(fact, max(table.loads(), default=None), latest_from)
-    for name, load in loads.items():
-        table.append(mart.finance_mart(load, *dimensions), name)
+    _bring_up_to_date(table, data_dir, latest_from)
     return (
         table.read()
         .groupBy("year_month", "scenario")
         .agg(
             F.count("*").alias("rows_cnt"),
-            F.count_if(F.col(LOAD) == max(loads)).alias("second_load_rows"),
+            F.count_if(_kind_of_load() == _LATEST).alias("second_load_rows"),
             money_sum("amount_pnl").alias("amount_pnl"),
         )
     )

@@ -1,12 +1,11 @@
 """The estimates over the tables of a data folder."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.reports.estimates import reach, sales
+from tallyhouse.sources.arrivals import read_table_files, table_stamps, unseen
 from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.storage.outputs import has_output, new_run, read_output
+from tallyhouse.storage.outputs import last_inputs, new_run, read_output
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,22 +13,23 @@ def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.approx_customer_reach(read_table(spark, data_dir, "shop_orders"))
 
 
-def approx_rolling_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
-) -> DataFrame:
+def approx_rolling_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each state's customers per month, and merge them into trailing years.
 
-    With ``since``, only the orders from that day on are read and added to the last run's sketches.
+    A later run reads only the new and changed files, whatever the dates in them, and adds them to the last
+    run's sketches. A sketch cannot forget an order; to restate, start in a new ``output_dir``.
     """
     job, table = "approx_rolling_customers", "monthly_sketches"
-    orders = read_table(spark, data_dir, "shop_orders")
-    if since and output_dir and has_output(spark, output_dir, job):
-        recent = reach.monthly_customer_sketches(orders.where(orders.order_date >= since))
-        sketches = reach.merge_sketches(read_output(spark, output_dir, job, table), recent)
-    else:
-        sketches = reach.monthly_customer_sketches(orders)
+    taken = last_inputs(spark, output_dir, job) if output_dir else {}
+    present = table_stamps(spark, data_dir, "shop_orders")
+    if taken and not unseen(present, taken):
+        return reach.rolling_customers(read_output(spark, output_dir, job, table))
+    sketches = reach.monthly_customer_sketches(read_table_files(spark, data_dir, "shop_orders", unseen(present, taken)))
+    if taken:
+        sketches = reach.merge_sketches(read_output(spark, output_dir, job, table), sketches)
     with new_run(spark, output_dir, job) as run:
         stored = run.write(table, sketches)
+        run.note_inputs(present)
     return reach.rolling_customers(stored)
 
 

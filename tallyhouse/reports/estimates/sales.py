@@ -1,14 +1,18 @@
 """Typical order values and best sellers, from summaries whose size does not follow the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import MONEY
+from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.orders import distinct_orders, order_values
+from tallyhouse.storage.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 RANK_ACCURACY = 10_000
+# A double holds any amount below this to the cent.
+_EXACT_BELOW = 1e13
 
 # By default, a product is a best seller if it is on this share of a year's lines.
 BEST_SELLER_SHARE = 0.01
@@ -19,18 +23,38 @@ _COUNTERS_PER_PLACE = 64
 _REPORTING_MARGIN = 0.9
 
 
+def _to_the_cent(valued: DataFrame, coarse: DataFrame) -> DataFrame:
+    """For each estimate: of the order values that round to it as a double, the one nearest to its rank."""
+    rounded, value = F.col("order_value").cast("double"), F.col("value")
+    up_to = lookup(valued, coarse, "state", "inner").where(rounded <= F.col("estimate"))
+    candidate = F.when(rounded == F.col("estimate"), F.col("order_value")).alias("value")
+    reached = F.sum("count").over(Window.partitionBy("state", "name").orderBy(value)) >= F.col("rank")
+    ranked = up_to.groupBy("state", "name", "rank", candidate).count().withColumn("reached", reached)
+    chosen = F.coalesce(F.min(F.when(F.col("reached"), value)), F.max(value))
+    return ranked.groupBy("state", "name").agg(chosen.alias("value"))
+
+
 def approx_order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per state: the orders that have a priced line, and the ``QUANTILES`` of their values."""
-    quantiles = F.percentile_approx("order_value", list(QUANTILES.values()), RANK_ACCURACY)
-    return (
-        distinct_orders(orders)
-        .join(order_values(lines), "order_id")
-        .groupBy("delivery_state")
-        .agg(
-            F.count("*").alias("orders"),
-            *(quantiles[place].cast(MONEY).alias(name) for place, name in enumerate(QUANTILES)),
-        )
-    )
+    """Per state: the orders that have a priced line, and the ``QUANTILES`` of their values.
+
+    Each quantile is the value of an order. The summary holds doubles, so a state with a quantile too
+    large for a double to tell cents apart is read a second time.
+    """
+    # Wrapped in a struct, a null state matches itself in a join.
+    valued = distinct_orders(orders).join(order_values(lines), "order_id").withColumn("state", F.struct("delivery_state"))
+    summary = F.percentile_approx(F.col("order_value").cast("double"), list(QUANTILES.values()), RANK_ACCURACY)
+    estimates = (summary[place].alias(name) for place, name in enumerate(QUANTILES))
+    states = materialize(valued.groupBy("state").agg(F.count("*").alias("orders"), *estimates), "quantiles")
+
+    values = {name: F.col(name).cast(MONEY) for name in QUANTILES}
+    coarse = states.unpivot(["state", "orders"], None, "name", "estimate").where(F.abs("estimate") >= _EXACT_BELOW)
+    if not coarse.isEmpty():
+        rank = F.coalesce(*(F.when(F.col("name") == name, share * F.col("orders")) for name, share in QUANTILES.items()))
+        by_name = F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("exact")
+        exact = _to_the_cent(valued, coarse.withColumn("rank", rank)).groupBy("state").agg(by_name)
+        states = states.join(exact, "state", "left")
+        values = {name: F.coalesce(F.col("exact")[name].cast(MONEY), value) for name, value in values.items()}
+    return states.select("state.*", "orders", *(value.alias(name) for name, value in values.items()))
 
 
 def approx_popular_products(lines: DataFrame, share: float = BEST_SELLER_SHARE) -> DataFrame:

@@ -1,9 +1,10 @@
 """A Parquet table that grows by named loads, any of which can be repeated."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage import files, versions
@@ -13,10 +14,11 @@ LOAD = "load"
 
 @dataclass(frozen=True)
 class AppendTable:
-    """The rows of all loads, in folders ``load=<name>/version=<n>/<partitions>``.
+    """The rows of all loads, in folders ``version=<n>_<load>/<partitions>``.
 
     A load touches no file of any other. Its last complete version is the one that counts, so
-    writing it again doubles nothing, whether the first attempt ended or was stopped.
+    writing it again doubles nothing, whether the first attempt ended or was stopped. The newest
+    manifest names the few versions that do not count, so opening the table takes one listing.
     """
 
     spark: SparkSession
@@ -24,19 +26,34 @@ class AppendTable:
     schema: str
     partition_by: Sequence[str] = ()
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add the rows of a load, in place of any that it brought before."""
-        with versions.adding(self.spark, files.child(self.folder, f"{LOAD}={load}")) as folder:
+    def append(self, rows: DataFrame, load: str, inputs: Mapping[str, str] | None = None, alone: bool = False) -> None:
+        """Add the rows of a load, in place of any that it brought before or, with ``alone``, of all others.
+
+        ``inputs`` are the stamps of all input files that the table then reflects, if that is known.
+        """
+        staying = [] if alone else [version for version in self._live() if version.label != load]
+        void = {version.number for version in set(versions.started(self.spark, self.folder)).difference(staying)}
+        with versions.adding(self.spark, self.folder, load) as folder:
             rows.write.partitionBy(list(self.partition_by)).parquet(folder)
+            versions.write_manifest(self.spark, folder, {"void": sorted(void), "inputs": inputs})
+
+    def inputs(self) -> Mapping[str, str] | None:
+        """The ``inputs`` of the last complete load. A table without a load reflects no file."""
+        return versions.read_manifest(self.spark, versions.latest(self.spark, self.folder)).get("inputs", {})
 
     def loads(self) -> dict[str, str]:
         """The folder that holds the rows of each load, by name in text order."""
-        attempts = files.partitions(self.spark, self.folder, LOAD)
-        latest = {load: versions.latest(self.spark, folder) for load, folder in attempts.items()}
-        return {load: version.folder for load, version in latest.items() if version}
+        return dict(sorted((version.label, version.folder) for version in self._live()))
 
     def read(self) -> DataFrame:
         """All rows, each with the name of its ``load``. Filters on that or a partition skip files."""
-        stored = StructType.fromDDL(f"{self.schema}, {LOAD} string")
-        rows = files.read_parquet(self.spark, stored, list(self.loads().values()), basePath=self.folder)
-        return rows.select(*stored.names)
+        folders = list(self.loads().values())
+        rows = files.read_parquet(self.spark, f"{self.schema}, version string", folders, basePath=self.folder)
+        return rows.select(*StructType.fromDDL(self.schema).names, F.regexp_extract("version", "_(.*)", 1).alias(LOAD))
+
+    def _live(self) -> list[versions.Version]:
+        if not (newest := versions.latest(self.spark, self.folder)):
+            return []
+        void = set(versions.read_manifest(self.spark, newest)["void"])
+        started = versions.started(self.spark, self.folder)
+        return [version for version in started if version.number <= newest.number and version.number not in void]

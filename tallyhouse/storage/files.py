@@ -1,6 +1,7 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,8 +45,13 @@ def size(spark: SparkSession, path: str) -> int:
 def partitions(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
     """The paths of the folder's ``<column>=<value>`` entries by value, none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    names = sorted(entry.getPath().getName() for entry in entries)
+    if not file_system.exists(location):
+        return {}
+    # The listing crosses to Python as one text; entry by entry, it would take several calls for each.
+    jvm = spark.sparkContext._jvm
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = sorted(path.rpartition("/")[2] for path in listed.split("\n"))
     return {name.removeprefix(f"{column}="): child(folder, name) for name in names if name.startswith(f"{column}=")}
 
 
@@ -56,6 +62,20 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def create_until_exit(spark: SparkSession, folder: str) -> None:
     """Create a new folder that goes away when the application ends."""
     file_system, location = _locate(spark, folder)

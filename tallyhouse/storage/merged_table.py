@@ -1,20 +1,23 @@
 """A keyed Parquet table that takes upserts and survives a stop at any point."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import is_small
 from tallyhouse.operators.rows import latest_per_key
 from tallyhouse.storage import files, versions
+from tallyhouse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """One row per key: the one that is greatest in the ``recency`` columns of all rows merged.
+    """One row per key: the one that is greatest in the ``recency`` columns, and in a tie was merged last.
 
-    A merge rewrites only the partitions that its rows fall in, into a new version, and a partition
-    is read from the last complete version that has it.
+    A merge rewrites only the partitions that its rows fall in, into a new version, whose manifest
+    says in which version each partition now lies.
 
     ``partition`` must depend on the key alone, and have a limited number of plain, non-null values.
     """
@@ -31,27 +34,51 @@ class MergedTable:
         """The current rows."""
         return files.read_parquet(self.spark, self.schema, list(self.partitions().values()))
 
-    def merge(self, increment: DataFrame, label: str = "") -> None:
-        """Insert new keys and update older rows. The order and repetition of merges do not matter."""
-        merged = latest_per_key(self._rows_touched_by(increment).unionByName(increment), self.keys, self.recency)
-        # Rebalancing gives few files per partition and still splits a large one over many tasks.
-        placed = merged.withColumn(self.partition_name, self.partition).hint("rebalance", self.partition_name)
-        with versions.adding(self.spark, self.folder, label) as folder:
-            placed.write.partitionBy(self.partition_name).parquet(folder)
+    def merge(self, increment: DataFrame, inputs: Mapping[str, str] | None = None) -> None:
+        """Insert new keys and update older rows. The order and repetition of merges do not matter.
+
+        ``inputs`` are the stamps of the input files that the table then holds in full; by default as before.
+        """
+        current = self.partitions()
+        if current:
+            merged = self._merged_into(current, increment)
+        else:
+            merged = self._in_few_files(latest_per_key(increment, self.keys, self.recency))
+        with versions.adding(self.spark, self.folder) as folder:
+            merged.write.partitionBy(self.partition_name).parquet(folder)
+            current |= files.partitions(self.spark, folder, self.partition_name)
+            places = {value: path.split("/")[-2:] for value, path in current.items()}
+            versions.write_manifest(self.spark, folder, {"partitions": places, "inputs": inputs or self.inputs()})
 
-    def last_label(self) -> str | None:
-        """The label of the last merge that was completed, if any."""
-        version = versions.latest(self.spark, self.folder)
-        return version.label if version else None
+    def inputs(self) -> Mapping[str, str]:
+        """The stamps of the input files that the table holds in full."""
+        return self._manifest().get("inputs", {})
 
     def partitions(self) -> dict[str, str]:
         """The folder that holds the current rows of each partition, by its value as text."""
-        current = {}
-        for version in versions.complete(self.spark, self.folder):
-            current = files.partitions(self.spark, version.folder, self.partition_name) | current
-        return current
+        places = self._manifest().get("partitions", {})
+        return {value: files.child(self.folder, *place) for value, place in places.items()}
 
-    def _rows_touched_by(self, increment: DataFrame) -> DataFrame:
-        current = self.partitions()
-        touched = increment.select(self.partition.cast("string")).distinct().collect() if current else []
-        return files.read_parquet(self.spark, self.schema, [current[value] for (value,) in touched if value in current])
+    def _manifest(self) -> dict:
+        return versions.read_manifest(self.spark, versions.latest(self.spark, self.folder))
+
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives few files per partition and still splits a large one over many tasks.
+        return rows.withColumn(self.partition_name, self.partition).hint("rebalance", self.partition_name)
+
+    def _merged_into(self, current: Mapping[str, str], increment: DataFrame) -> DataFrame:
+        """The new rows of the touched partitions. Only stored rows with a key of the increment are aggregated."""
+        fresh = materialize(latest_per_key(increment, self.keys, self.recency), "increment")
+        touched = {value for (value,) in fresh.select(self.partition.cast("string")).distinct().collect()}
+        stored = files.read_parquet(self.spark, self.schema, [current[value] for value in touched & current.keys()])
+        keys = fresh.select(*(F.col(key).alias(f"_fresh_{key}") for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_fresh_{key}")) for key in self.keys]
+
+        contested = stored.join(keys, same_key, "left_semi").withColumn("_is_fresh", F.lit(False))
+        rivals = contested.unionByName(fresh.withColumn("_is_fresh", F.lit(True)))
+        winners = latest_per_key(rivals, self.keys, [*self.recency, "_is_fresh"]).drop("_is_fresh")
+        passing = stored.join(keys, same_key, "left_anti")
+        if is_small(keys):
+            # The keys are broadcast, so the other stored rows go from file to file without a shuffle.
+            return passing.withColumn(self.partition_name, self.partition).unionByName(self._in_few_files(winners))
+        return self._in_few_files(passing.unionByName(winners))

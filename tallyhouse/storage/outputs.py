@@ -39,6 +39,10 @@ class Run:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes)))
 
+    def note_inputs(self, stamps: Mapping[str, str]) -> None:
+        """Store which input files the tables reflect, for a job that builds on its last run."""
+        versions.write_manifest(self.spark, self.folder, {"inputs": stamps})
+
 
 @contextmanager
 def new_run(spark: SparkSession, output_dir: str | None, job: str) -> Iterator[Run]:
@@ -52,6 +56,11 @@ def has_output(spark: SparkSession, output_dir: str, job: str) -> bool:
     return versions.latest(spark, files.child(output_dir, job)) is not None
 
 
+def last_inputs(spark: SparkSession, output_dir: str, job: str) -> Mapping[str, str]:
+    """The stamps of the input files that the job's last complete run noted; none before the first run."""
+    return versions.read_manifest(spark, versions.latest(spark, files.child(output_dir, job))).get("inputs", {})
+
+
 def read_output(spark: SparkSession, output_dir: str, job: str, table: str) -> DataFrame:
     """One table of a job's last complete run."""
     run = versions.latest(spark, files.child(output_dir, job))

@@ -4,7 +4,8 @@ This is how all stored tables survive a stop: new data goes to a new version, wh
 until its marker file is there. Nothing is overwritten or removed. One process writes at a time.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.storage import files
 
 _MARKER = "_COMPLETE"
+_MANIFEST = "_manifest.json"
 
 
 class Version(NamedTuple):
@@ -49,3 +51,13 @@ def adding(spark: SparkSession, folder: str, label: str = "") -> Iterator[str]:
     path = files.child(folder, f"version={number:06}" + (f"_{label}" if label else ""))
     yield path
     files.create_empty_file(spark, files.child(path, _MARKER))
+
+
+def write_manifest(spark: SparkSession, folder: str, content: Mapping) -> None:
+    """Describe the table in the folder of a version that is being added. Both become visible together."""
+    files.write_text(spark, files.child(folder, _MANIFEST), json.dumps(content))
+
+
+def read_manifest(spark: SparkSession, version: Version | None) -> dict:
+    """What ``write_manifest`` stored with a version; nothing if there is no version yet."""
+    return json.loads(files.read_text(spark, files.child(version.folder, _MANIFEST))) if version else {}

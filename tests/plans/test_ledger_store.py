@@ -1,4 +1,5 @@
-from datetime import date
+from itertools import permutations
+from pathlib import Path
 
 import pytest
 
@@ -11,49 +12,88 @@ def posting(posting_id: int, day: str, amount: int | None, loaded_on: str) -> tu
     return posting_id, day, 1, 1, 101, "Actual", amount, f"{loaded_on} 02:15:00"
 
 
+FIRST = [
+    posting(1, "2025-09-10", 10, "2025-09-11"),
+    *[posting(5, "2025-10-10", 20, "2025-10-11")] * 2,
+    posting(8, "2025-10-20", 80, "2025-12-02"),
+    posting(6, "2025-12-01", 30, "2025-12-02"),
+]
+# A posting whose load day is long past, and a correction of October under a smaller id.
+LATE = [posting(3, "2025-11-03", 33, "2025-11-30"), posting(2, "2025-10-10", None, "2025-12-05")]
+DECEMBER = [posting(7, "2025-12-01", 31, "2025-12-02")]
+
+
 @pytest.fixture
 def data_dir(spark, tmp_path):
     dimensions = {name: rows for name, rows in odd_tables.generate(seed=1).items() if name.startswith("dim_")}
-    folder = write_data_folder(tmp_path / "data", dimensions)
-    backlog = [posting(1, "2025-09-10", 10, "2025-09-11"), *[posting(5, "2025-10-10", 20, "2025-10-11")] * 2]
-    deliver(folder, "finance_fact", [*backlog, posting(6, "2025-12-01", 30, "2025-12-02")])
-    return folder
+    return write_data_folder(tmp_path / "the data", dimensions)
+
 
+def folders_written_since(before: dict, output: Path) -> set[str]:
+    after = data_files(output)
+    assert before.items() <= after.items()
+    return {path.parent.name for path in after.keys() - before.keys()}
 
-def deliver_late_postings(data_dir: str) -> None:
-    """The rest of the load that was last seen, and a new load that corrects October under a smaller id."""
-    late = [posting(7, "2025-12-01", 31, "2025-12-02"), posting(2, "2025-10-10", None, "2025-12-05")]
-    deliver(data_dir, "finance_fact", late)
 
+def assert_equals_a_rebuild(spark, data_dir: str, output: Path) -> None:
+    assert_matches_sql(finance_mart_incremental(spark, data_dir, str(output)), "finance_mart_incremental", data_dir)
+    assert_matches_sql(stored_mart(spark, str(output)).read().drop("load"), "finance_mart", data_dir)
 
-def test_nightly_upserts_equal_one_merge_of_the_whole_ledger(spark, data_dir, tmp_path):
-    output_dir = str(tmp_path / "out")
-    with stopped_before_completing("2025-12-01"):
-        finance_fact_upsert(spark, data_dir, output_dir)
-    assert rows_of(finance_fact_upsert(spark, data_dir, output_dir), "amount") == [(10,), (20,), (30,)]
-    september = current_postings(spark, output_dir).partitions()["2025-09-01"]
 
-    deliver_late_postings(data_dir)
+@pytest.mark.parametrize("deliveries", list(permutations([FIRST, LATE + DECEMBER])))
+def test_files_in_any_order_give_one_merge_of_the_whole_ledger(spark, data_dir, tmp_path, deliveries):
+    for rows in deliveries:
+        deliver(data_dir, "finance_fact", rows)
+        current = finance_fact_upsert(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(current, "posting_id", "amount") == [(1, 10), (2, None), (3, 33), (7, 31), (8, 80)]
+
+
+def test_an_upsert_survives_a_stop_and_then_merges_each_file_once(spark, data_dir, tmp_path):
+    output = tmp_path / "out"
+    deliver(data_dir, "finance_fact", FIRST)
+    with stopped_before_completing("version=000002"):
+        finance_fact_upsert(spark, data_dir, str(output))
+    assert rows_of(finance_fact_upsert(spark, data_dir, str(output)), "amount") == [(10,), (20,), (30,), (80,)]
+
+    before, versions = data_files(output), len(list(output.glob("*/version=*")))
+    deliver(data_dir, "finance_fact", DECEMBER)
     for _ in range(2):
-        current = finance_fact_upsert(spark, data_dir, output_dir, latest_from=date(2025, 12, 5))
-        assert rows_of(current, "posting_id", "amount") == [(1, 10), (2, None), (7, 31)]
-    assert current_postings(spark, output_dir).partitions()["2025-09-01"] == september
+        finance_fact_upsert(spark, data_dir, str(output))
+    assert folders_written_since(before, output) == {"posting_month=2025-12-01"}
+    assert len(list(output.glob("*/version=*"))) == versions + 1
+    assert rows_of(current_postings(spark, str(output)).read(), "amount") == [(10,), (20,), (31,), (80,)]
 
 
-def test_nightly_mart_loads_equal_a_rebuild_and_leave_other_months_alone(spark, data_dir, tmp_path):
+def test_mart_loads_equal_a_rebuild_and_leave_other_months_alone(spark, data_dir, tmp_path):
     output = tmp_path / "out"
-    totals = rows_of(finance_mart_incremental(spark, data_dir, str(output)))
-    assert rows_of(finance_mart_incremental(spark, data_dir, str(output))) == totals
+    deliver(data_dir, "finance_fact", FIRST)
+    finance_mart_incremental(spark, data_dir, str(output))
+
     before = data_files(output)
+    deliver(data_dir, "finance_fact", LATE)
+    with stopped_before_completing("latest"):
+        finance_mart_incremental(spark, data_dir, str(output))
+    assert_equals_a_rebuild(spark, data_dir, output)
+    assert folders_written_since(before, output) == {"year_month=2025-10", "year_month=2025-11"}
 
-    deliver_late_postings(data_dir)
-    with stopped_before_completing("load=2025-12-05"):
-        finance_mart_incremental(spark, data_dir, str(output), latest_from=date(2025, 12, 5))
-    totals = finance_mart_incremental(spark, data_dir, str(output), latest_from=date(2025, 12, 5))
+    before = data_files(output)
+    deliver(data_dir, "finance_fact", DECEMBER)
+    finance_mart_incremental(spark, data_dir, str(output))
+    assert folders_written_since(before, output) == {"year_month=2025-12"}
+    before = data_files(output)
+    assert_equals_a_rebuild(spark, data_dir, output)
+    assert data_files(output) == before
 
-    counts = rows_of(totals, "year_month", "rows_cnt", "second_load_rows")
-    assert counts == [("2025-09", 1, 0), ("2025-10", 3, 1), ("2025-12", 2, 0)]
-    assert_matches_sql(stored_mart(spark, str(output)).read().drop("load"), "finance_mart", data_dir)
-    after = data_files(output)
-    assert before.items() <= after.items()
-    assert {path.parent.name for path in after.keys() - before.keys()} == {"year_month=2025-10", "year_month=2025-12"}
+
+def test_a_ledger_file_that_grows_is_added_and_one_that_shrinks_is_restated(spark, data_dir, tmp_path):
+    output = tmp_path / "out"
+    write_data_folder(Path(data_dir), {"finance_fact": FIRST})
+    finance_mart_incremental(spark, data_dir, str(output))
+
+    before = data_files(output)
+    write_data_folder(Path(data_dir), {"finance_fact": FIRST + DECEMBER * 2})
+    assert_equals_a_rebuild(spark, data_dir, output)
+    assert folders_written_since(before, output) == {"year_month=2025-12"}
+
+    write_data_folder(Path(data_dir), {"finance_fact": FIRST[2:]})
+    assert_equals_a_rebuild(spark, data_dir, output)

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,16 +54,16 @@ def test_rolling_customers_can_be_answered_from_the_stored_sketches(spark, data_
     assert rows_of(reach.rolling_customers(stored)) == found
 
 
-def test_recent_orders_are_added_to_the_stored_sketches_without_doubling(spark, tmp_path):
+def test_new_and_late_orders_are_added_to_the_stored_sketches_without_doubling(spark, tmp_path):
     def add_orders(folder: str, visits: list[tuple]) -> list[tuple]:
         data_dir = str(tmp_path / folder)
         deliver(data_dir, "shop_orders", [(number, *visit, None, None, None) for number, visit in enumerate(visits)])
-        return rows_of(queries.approx_rolling_customers(spark, data_dir, str(tmp_path), since=date(2025, 2, 10)))
+        return rows_of(queries.approx_rolling_customers(spark, data_dir, str(tmp_path)))
 
     add_orders("history", [(1, "2025-01-05"), (2, "2025-02-05"), (3, "2025-02-10")])
     assert add_orders("recent", [(3, "2025-02-10"), (1, "2025-02-11"), (4, "2025-02-11"), (9, "2025-02-09")]) == [
         (None, date(2025, 1, 1), 1, 1),
-        (None, date(2025, 2, 1), 4, 4),
+        (None, date(2025, 2, 1), 5, 5),
     ]
 
 
@@ -135,3 +136,15 @@ def test_products_of_exactly_one_percent_are_found_in_a_huge_catalog(spark, best
     )
     exact = [(2025, product_id, 5000, 500_000) for product_id in range(best_sellers)]
     assert_best_sellers(rows_of(sales.approx_popular_products(lines)), exact)
+
+
+def test_quantiles_beyond_the_precision_of_doubles_are_still_order_values(table):
+    orders = table("shop_orders", "order_id delivery_state", [(0, None), (1, "small"), *((at, "near") for at in (2, 3, 4))])
+    huge = [(order_id, 2_000_001, "99999999.99") for order_id in (0, 2, 3, 4)]
+    lines = table("order_lines", "order_id quantity sale_price", [*huge, (1, 1, "0.07"), (3, 1, "0.01"), (4, 1, "0.02")])
+    value, cent = Decimal("200000099979999.99"), Decimal("0.01")
+    assert rows_of(sales.approx_order_value_quantiles(orders, lines)) == [
+        (None, 1, value, value, value),
+        ("near", 3, value + cent, value + 2 * cent, value + 2 * cent),
+        ("small", 1, 7 * cent, 7 * cent, 7 * cent),
+    ]

@@ -1,17 +1,25 @@
 from itertools import permutations
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.storage import files
 from tallyhouse.storage.append_table import AppendTable
 from tallyhouse.storage.live_table import LiveTable, read_live_table
 from tallyhouse.storage.merged_table import MergedTable
-from tests.support import data_files, plan_of, rows_of, stopped_before_completing
+from tests.support import data_files, plan_of, rows_of, steps_written_by, stopped_before_completing
 
 SCHEMA = "key int, day int, note string"
 
 
+def file_system_calls(action) -> int:
+    with patch.object(files, "_locate", wraps=files._locate) as locate:
+        action()
+    return locate.call_count
+
+
 class TestAppendTable:
     @pytest.fixture
     def stored(self, spark, tmp_path):
@@ -28,6 +36,15 @@ class TestAppendTable:
         with stopped_before_completing():
             stored.append(frame(SCHEMA, [(1, 1, "a")]), "01")
         assert data_files(tmp_path) and not stored.loads() and stored.read().isEmpty()
+        stored.append(frame(SCHEMA, [(2, 1, "b")]), "02")
+        assert rows_of(stored.read()) == [(2, 1, "b", "02")]
+
+    def test_opening_costs_the_same_after_200_loads_as_after_2(self, stored):
+        calls = []
+        for load in range(200):
+            stored.append(MagicMock(), str(load))
+            calls += [file_system_calls(stored.loads)] if load in (1, 199) else []
+        assert calls[0] == calls[1] and len(stored.loads()) == 200
 
     def test_filters_prune_partitions(self, stored, frame):
         stored.append(frame(SCHEMA, [(1, 1, "a"), (2, 2, "b")]), "01")
@@ -61,10 +78,25 @@ class TestMergedTable:
 
     def test_a_stopped_merge_leaves_the_table_as_it_was(self, spark, frame, tmp_path):
         table = self.stored(spark, tmp_path)
-        table.merge(frame(SCHEMA, [(1, 1, "old")]), label="first")
+        table.merge(frame(SCHEMA, [(1, 1, "old")]), {"file": "first"})
         with stopped_before_completing():
-            table.merge(frame(SCHEMA, [(1, 2, "new")]), label="second")
-        assert (rows_of(table.read()), table.last_label()) == ([(1, 1, "old")], "first")
+            table.merge(frame(SCHEMA, [(1, 2, "new")]), {"file": "second"})
+        assert (rows_of(table.read()), table.inputs()) == ([(1, 1, "old")], {"file": "first"})
+
+    def test_stored_rows_with_other_keys_pass_without_aggregate_or_shuffle(self, spark, frame, tmp_path):
+        table = self.stored(spark, tmp_path)
+        table.merge(frame(SCHEMA, [(1, 1, "b"), (2, 1, "b")]))
+        *_, written, result = steps_written_by(lambda: table.merge(frame(SCHEMA, [(1, 1, "a")])) or table.read())
+        passing = plan_of(written, "simple").partition("LeftAnti")[0]
+        assert "Aggregate" not in passing and "Exchange" not in passing
+        assert rows_of(result) == [(1, 1, "a"), (2, 1, "b")]
+
+    def test_opening_costs_the_same_after_more_merges(self, spark, frame, tmp_path):
+        table, calls = self.stored(spark, tmp_path), set()
+        for key in (1, 11, 21):
+            table.merge(frame(SCHEMA, [(key, 1, "a")]))
+            calls.add(file_system_calls(table.partitions))
+        assert len(calls) == 1
 
 
 class TestLiveTable:
