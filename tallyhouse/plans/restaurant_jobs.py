@@ -3,7 +3,7 @@
 Their ``data_dir`` is a data folder with the raw table, or a folder of the CSV files themselves.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from tallyhouse.reports.kitchen import stock
 from tallyhouse.reports.restaurant import trading
 from tallyhouse.session import run_together
 from tallyhouse.sources import exports
-from tallyhouse.sources.export_files import read_raw_lines
+from tallyhouse.sources.arrivals import Stamps
+from tallyhouse.sources.export_files import read_new_raw_lines, read_raw_lines
 from tallyhouse.sources.exports import QUARANTINE, QUARANTINE_SCHEMA, StagedExports
 from tallyhouse.sources.layouts import ALL_LAYOUTS, INGREDIENT, INVENTORY, ITEM, ORDERS, RECIPE
 from tallyhouse.storage import files
@@ -82,40 +83,52 @@ def restaurant_stock_run(
     return write_stock_reports(read_raw_lines(spark, data_dir), output_dir, reorder_level)
 
 
+def table_by_id(spark: SparkSession, folder: str, schema: str, key: str, *recency: str) -> MergedTable:
+    """A merged table whose key is one id."""
+    partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
+    return MergedTable(spark, folder, schema, [key], recency, "id_part", partition)
+
+
+def merge_new_exports(spark: SparkSession, data_dir: str, taken: Stamps, merge: Callable[..., None]) -> None:
+    """Call ``merge(raw, inputs)`` with the lines of the files that were not ``taken``, if there are any.
+
+    The first run stores the earlier drops and then the latest one. Later runs merge once.
+    """
+    raw, present = read_new_raw_lines(spark, data_dir, taken)
+    if raw is None:
+        return
+    if not taken:
+        is_latest = F.col("drop_id") == raw.agg(F.max("drop_id")).first()[0]
+        merge(raw.where(~is_latest))
+        raw = raw.where(is_latest)
+    merge(raw, present)
+
+
 class OrderStore:
     """The restaurants' order lines, kept current drop by drop, and the lines rejected on the way."""
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         folder = job_folder(spark, output_dir, "restaurant_orders_upsert")
+        schema = f"{ORDERS.schema}, source_line_id bigint"
+        self.orders = table_by_id(spark, files.child(folder, ORDERS.table), schema, ORDERS.key, "source_line_id")
+        self.quarantine = table_by_id(spark, files.child(folder, QUARANTINE), QUARANTINE_SCHEMA, "line_id")
 
-        def table(name: str, schema: str, key: str, recency: str) -> MergedTable:
-            partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
-            return MergedTable(spark, files.child(folder, name), schema, [key], [recency], "id_part", partition)
-
-        self.orders = table(ORDERS.table, f"{ORDERS.schema}, source_line_id bigint", ORDERS.key, "source_line_id")
-        self.quarantine = table(QUARANTINE, QUARANTINE_SCHEMA, "line_id", "drop_id")
+    def inputs(self) -> Stamps:
+        """The input files that both tables hold in full."""
+        return dict(self.orders.inputs().items() & self.quarantine.inputs().items())
 
-    def merge(self, raw: DataFrame) -> None:
+    def merge(self, raw: DataFrame, inputs: Stamps | None = None) -> None:
         """Take in an increment of raw lines. Increments may overlap, repeat and come in any order."""
         checked = materialize(exports.check_lines(raw, [ORDERS]), "order-lines")
         valid = exports.typed_rows(checked.where(F.col("destination") == ORDERS.table), ORDERS)
         rows = valid.drop("drop_id").withColumnRenamed("line_id", "source_line_id")
         rejected = exports.quarantine_rows(checked.where(F.col("destination") == QUARANTINE))
-        run_together(raw.sparkSession, [partial(self.orders.merge, rows), partial(self.quarantine.merge, rejected)])
+        merges = partial(self.orders.merge, rows, inputs), partial(self.quarantine.merge, rejected, inputs)
+        run_together(raw.sparkSession, merges)
 
 
-def restaurant_orders_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_drop: int | None = None
-) -> DataFrame:
-    """Merge the earlier drops and then the latest one into the stored order table, and return it.
-
-    Merging a drop again does no harm; ``from_drop`` saves the work by leaving out those before it.
-    """
+def restaurant_orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the new and changed exports into the stored order table, and return it."""
     store = OrderStore(spark, output_dir)
-    raw = read_raw_lines(spark, data_dir)
-    if from_drop is not None:
-        raw = raw.where(F.col("drop_id") >= from_drop)
-    is_latest = F.col("drop_id") == raw.agg(F.max("drop_id")).first()[0]
-    store.merge(raw.where(~is_latest))
-    store.merge(raw.where(is_latest))
+    merge_new_exports(spark, data_dir, store.inputs(), store.merge)
     return store.orders.read()

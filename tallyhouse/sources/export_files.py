@@ -1,16 +1,19 @@
 """Reading raw export lines from the CSV files themselves.
 
 Each delivery lies in a folder whose name ends in its number, such as ``drop-17/orders.csv``; files
-directly in the top folder are drop 0. Large files are read in splits, and their lines are numbered
-from the splits' line counts.
+directly in the top folder are drop 0. Any other layout is refused. Large files are read in splits,
+and their lines are numbered from the splits' line counts.
 """
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.sources import arrivals
+from tallyhouse.sources.layouts import ALL_LAYOUTS
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import materialize
@@ -20,13 +23,17 @@ RAW_TABLE = "restaurant_csv"
 # A line's id is the number of its drop or batch, followed by its place there in twelve digits.
 LINES_PER_DROP = 10**12
 GREATEST_DROP = 2**63 // LINES_PER_DROP - 1
+# Within a drop, each kind of export has a fixed range of ids.
+_LINES_PER_FILE = 10**10
 
+_FILE_NAMES = [layout.file_name for layout in ALL_LAYOUTS]
+_FILE_PATTERN = "{" + ",".join(_FILE_NAMES) + "}"
 _SPLIT = ["file_path", "file_block_start"]
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The unnumbered lines of all CSV files below ``folder``, each with the split that it lies in."""
-    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The unnumbered lines of all exports at or below the paths, each with the split that it lies in."""
+    text = reader.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERN)
     return text.select(F.col("value").alias("line_text"), *(f"_metadata.{name}" for name in ["file_name", *_SPLIT]))
 
 
@@ -34,31 +41,26 @@ def _in_read_order(text: DataFrame) -> DataFrame:
     return text.withColumn("read_order", F.monotonically_increasing_id())
 
 
-def _drop_id(root: str) -> Column:
-    """The number that ends the name of a file's folder, or 0 if there is none below ``root``."""
-    segments = F.split("file_path", "/+")
-    in_subfolder = F.array_size(segments) > len(re.split("/+", root)) + 1
-    digits = F.when(in_subfolder, F.regexp_substr(F.element_at(segments, -2), F.lit(r"\d+\z")))
-    number = F.coalesce(digits, F.lit("0")).try_cast("bigint")
-    too_large = F.raise_error(F.concat(F.lit(f"Drops are numbered up to {GREATEST_DROP}: "), "file_path"))
-    return F.when(number <= GREATEST_DROP, number).otherwise(too_large)
+def _drop_id(spark: SparkSession, root: str, path: str = "file_path") -> Column:
+    """The number that ends the name of a file's folder, or 0 for a file directly in ``root``."""
+    segments = F.split(path, "/+")
+    depth = F.array_size(segments) - len(re.split("/+", files.qualified(spark, root))) - 1
+    digits = F.when(depth == 0, "0").when(depth == 1, F.regexp_substr(F.element_at(segments, -2), F.lit(r"\d+\z")))
+    rule = f"Drops are numbered up to {GREATEST_DROP}, in folders like drop-17 directly below the top folder: "
+    number = digits.try_cast("bigint")
+    return F.when(number <= GREATEST_DROP, number).otherwise(F.raise_error(F.concat(F.lit(rule), path)))
 
 
-def _splits(lines: DataFrame, folder: str, arrival: Column) -> DataFrame:
-    """Each split's drop, and the offsets from its lines' read order to their numbers and ids."""
+def _offset(window: WindowSpec) -> Column:
+    """From the read order of a split's lines to their numbers in a window, which holds one row per split."""
+    return F.sum("lines").over(window) - F.col("last_read")
 
-    # These windows hold one row per split, no more than the file listing does.
-    def offset(window: WindowSpec) -> Column:
-        return F.sum("lines").over(window) - F.col("last_read")
 
+def _splits(lines: DataFrame, folder: str) -> DataFrame:
+    """Each split's drop, and the offset from its lines' read order to their numbers in the file."""
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    in_arrival = Window.partitionBy(arrival).orderBy("drop_id", *_SPLIT)
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
-        .withColumn("drop_id", _drop_id(files.qualified(lines.sparkSession, folder)))
-        .withColumns({"to_line_no": offset(in_file), "to_line_id": arrival * LINES_PER_DROP + offset(in_arrival)})
-    )
+    counted = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+    return counted.withColumns({"drop_id": _drop_id(lines.sparkSession, folder), "to_line_no": _offset(in_file)})
 
 
 def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
@@ -71,22 +73,35 @@ def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all CSV files below ``folder``, with the columns of the raw table.
+def export_stamps(spark: SparkSession, folder: str) -> arrivals.Stamps:
+    """The stamps of all exports below ``folder``. A drop may hold only one file of each kind."""
+    listed = arrivals.listing(spark, folder, _FILE_PATTERN).withColumn("drop_id", _drop_id(spark, folder, "path"))
+    if not (found := listed.collect()):
+        raise FileNotFoundError(f"{folder} holds no exports")
+    if len({(file.drop_id, file.path.rpartition("/")[2]) for file in found}) < len(found):
+        raise ValueError(f"Two folders in {folder} end in the same number and hold the same export")
+    return {file.path: file.stamp for file in found}
+
+
+def read_export_files(spark: SparkSession, folder: str, paths: Collection[str] | None = None) -> DataFrame:
+    """The lines of all exports below ``folder``, or of those at ``paths``, with the columns of the raw table.
 
-    Line ids follow the drops, so later drops supersede, and do not depend on which others are there.
+    A line's id depends only on its drop, its file's name and its number. So later drops supersede, and
+    no id changes when other files come or go.
     """
-    lines = materialize(_in_read_order(read_text(spark.read, folder)), "csv-lines")
-    if lines.isEmpty():
-        raise FileNotFoundError(f"{folder} holds no exports")
-    return _numbered(lines, materialize(_splits(lines, folder, arrival=F.col("drop_id")), "csv-splits"))
+    text = read_text(spark.read, arrivals.as_patterns(paths or export_stamps(spark, folder)))
+    lines = materialize(_in_read_order(text), "csv-lines")
+    place = F.array_position(F.lit(_FILE_NAMES), F.substring_index("file_path", "/", -1)) - 1
+    to_line_id = F.col("drop_id") * LINES_PER_DROP + place * _LINES_PER_FILE + F.col("to_line_no")
+    return _numbered(lines, materialize(_splits(lines, folder).withColumn("to_line_id", to_line_id), "csv-splits"))
 
 
 def number_batch(text: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """One batch of a ``read_text`` stream, with the columns of the raw table. Line ids follow the batches."""
     # A batch's splits are fixed, so its read order is the same each time and need not be stored.
     lines = _in_read_order(text)
-    return _numbered(lines, _splits(lines, folder, arrival=F.lit(batch_id)))
+    to_line_id = batch_id * LINES_PER_DROP + _offset(Window.orderBy("drop_id", *_SPLIT))
+    return _numbered(lines, _splits(lines, folder).withColumn("to_line_id", to_line_id))
 
 
 def has_raw_table(spark: SparkSession, data_dir: str) -> bool:
@@ -99,3 +114,14 @@ def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_raw_table(spark, data_dir):
         return read_table(spark, data_dir, RAW_TABLE)
     return read_export_files(spark, data_dir)
+
+
+def read_new_raw_lines(
+    spark: SparkSession, data_dir: str, taken: arrivals.Stamps
+) -> tuple[DataFrame | None, arrivals.Stamps]:
+    """Like ``read_raw_lines`` for the files that were not ``taken``, if there are any; and the stamps of all files."""
+    if has_raw_table(spark, data_dir):
+        paths = arrivals.unseen(present := arrivals.table_stamps(spark, data_dir, RAW_TABLE), taken)
+        return arrivals.read_table_files(spark, data_dir, RAW_TABLE, paths) if paths else None, present
+    paths = arrivals.unseen(present := export_stamps(spark, data_dir), taken)
+    return read_export_files(spark, data_dir, paths) if paths else None, present

@@ -101,12 +101,18 @@ def typed_schema(layout: Layout) -> str:
     return f"{layout.schema}, drop_id bigint, line_id bigint"
 
 
+def _with_values(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("values", F.coalesce("cleaned", plain_values(F.col("line_text"))))
+
+
+def _typed_columns(layout: Layout) -> list[Column]:
+    values = F.col("values")
+    return [kind.convert(values[place]).alias(name) for place, (name, kind) in enumerate(layout.columns.items())]
+
+
 def typed_rows(valid_lines: DataFrame, layout: Layout) -> DataFrame:
     """Checked, valid lines of one file as its typed columns, followed by ``drop_id`` and ``line_id``."""
-    values = F.col("values")
-    columns = [kind.convert(values[place]).alias(name) for place, (name, kind) in enumerate(layout.columns.items())]
-    split = valid_lines.withColumn("values", F.coalesce("cleaned", plain_values(F.col("line_text"))))
-    return split.select(*columns, "drop_id", "line_id")
+    return _with_values(valid_lines).select(*_typed_columns(layout), "drop_id", "line_id")
 
 
 def quarantine_rows(rejected_lines: DataFrame) -> DataFrame:
@@ -120,7 +126,8 @@ def quarantine_rows(rejected_lines: DataFrame) -> DataFrame:
 class StagedExports:
     """The current and the rejected lines of some files, sorted by destination into a scratch table.
 
-    The files arrive mixed. Staged together, they all cost one scan and one shuffle.
+    The files arrive mixed. Staged together, they all cost one scan and one shuffle. Current lines
+    are staged as typed columns, so a report reads only those that it needs and parses nothing again.
     """
 
     def __init__(self, raw: DataFrame, layouts: Sequence[Layout] = ALL_LAYOUTS):
@@ -132,19 +139,24 @@ class StagedExports:
         key = F.when(_is_valid(), key_text(layouts)).otherwise(F.col("line_id").cast("string"))
         keyed = check_lines(raw, layouts).withColumn("key", key)
         lines = latest_per_key(keyed, ["key", "destination"], ["line_id"], count_as="lines").drop("key")
-        lines.write.partitionBy("destination").parquet(self._folder)
-        self._schema = lines.schema
+        fields = {layout.table: _typed_columns(layout) for layout in layouts}
+        fields[QUARANTINE] = ["line_no", "line_text", "problems"]
+        records = (F.when(F.col("destination") == name, F.struct(*own)).alias(name) for name, own in fields.items())
+        staged = _with_values(lines).select("line_id", "drop_id", "file_name", "lines", *records, "destination")
+        staged.write.partitionBy("destination").parquet(self._folder)
+        self._schema = staged.schema
 
     def _lines(self, destination: str) -> DataFrame:
         if destination not in self._destinations:
             raise ValueError(f"The {destination} export was not staged")
         # Reading the partition's own folder gives the optimizer that partition's size.
         folder = files.child(self._folder, f"destination={destination}")
-        return files.read_parquet(self._spark, self._schema, [folder] if files.exists(self._spark, folder) else [])
+        lines = files.read_parquet(self._spark, self._schema, [folder] if files.exists(self._spark, folder) else [])
+        return lines.select(f"{destination}.*", "drop_id", "line_id", "file_name")
 
     def current(self, layout: Layout) -> DataFrame:
         """The latest valid line for each key of a file, as ``typed_rows``."""
-        return typed_rows(self._lines(layout.table), layout)
+        return self._lines(layout.table).drop("file_name")
 
     def rejected(self) -> DataFrame:
         """The invalid lines of all staged files, as ``quarantine_rows``."""

@@ -6,7 +6,15 @@ from tallyhouse.reports.restaurant.queries import restaurant_daily_profit
 from tallyhouse.sources.exports import QUARANTINE
 from tallyhouse.sources.layouts import ALL_LAYOUTS
 from tallyhouse.storage.outputs import read_output
-from tests.support import assert_matches_sql, raw_lines, rows_of, sql_rows, stopped_before_completing
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    raw_lines,
+    rows_of,
+    sql_rows,
+    stopped_before_completing,
+    write_export,
+)
 
 
 def order_line(row_id: int, quantity: int | str) -> str:
@@ -73,5 +81,21 @@ def test_drops_can_be_merged_from_separate_folders(spark, tmp_path):
         inbox = tmp_path / f"inbox-{drop_id}"
         (inbox / f"drop-{drop_id}").mkdir(parents=True)
         (inbox / f"drop-{drop_id}" / "orders.csv").write_text("\n".join(["header", *lines]))
-        orders = restaurant_jobs.restaurant_orders_upsert(spark, str(inbox), str(tmp_path / "out"), from_drop=drop_id)
+        orders = restaurant_jobs.restaurant_orders_upsert(spark, str(inbox), str(tmp_path / "out"))
     assert rows_of(orders, "row_id", "quantity") == [(1, 5), (2, 1)]
+
+
+def test_a_file_that_joins_a_drop_changes_no_id_and_a_rerun_writes_nothing(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+
+    def upsert() -> tuple:
+        orders = restaurant_jobs.restaurant_orders_upsert(spark, str(inbox), str(output))
+        return rows_of(orders), rows_of(OrderStore(spark, str(output)).quarantine.read())
+
+    write_export(inbox / "drop [a]-1" / "orders.csv", [order_line(1, 1), order_line(2, "many")])
+    first, written = upsert(), data_files(output)
+    assert upsert() == first and data_files(output) == written
+
+    write_export(inbox / "drop [a]-1" / "customers.csv", ["1;Ann;Lee"])
+    (inbox / "drop [a]-1" / "orders.csv").touch()
+    assert upsert() == first and list(map(len, first)) == [1, 1]

@@ -11,8 +11,9 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
     write_export(tmp_path / "drop-3" / "customers.csv", lines)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         raw = read_export_files(spark, str(tmp_path))
+    second_kind = 3 * LINES_PER_DROP + 10**10
     assert rows_of(raw.where("line_no > 1")) == [
-        (3 * LINES_PER_DROP + number, 3, "customers.csv", number, f"{line}\r") for number, line in enumerate(lines, 2)
+        (second_kind + number, 3, "customers.csv", number, f"{line}\r") for number, line in enumerate(lines, 2)
     ]
 
 
@@ -25,12 +26,20 @@ def test_drops_are_ordered_by_number_and_loose_files_come_first(spark, tmp_path)
     assert [line[1:] for line in lines] == [(0, "First\r"), (9, "Second\r"), (10, "Last\r")]
 
 
-def test_a_drop_number_that_does_not_fit_a_line_id_is_refused(spark, tmp_path):
-    write_export(tmp_path / "drop-20251201" / "customers.csv", [])
+@pytest.mark.parametrize("folder", ["drop-20251201", "drop-9/east", "east/drop-9", "east"])
+def test_a_folder_that_gives_no_usable_drop_number_is_refused(spark, tmp_path, folder):
+    write_export(tmp_path / folder / "customers.csv", [])
     with pytest.raises(Exception, match="Drops are numbered up to"):
         read_export_files(spark, str(tmp_path))
 
 
+def test_two_files_that_would_share_their_line_ids_are_refused(spark, tmp_path):
+    for folder in ("east-1", "west-1"):
+        write_export(tmp_path / folder / "customers.csv", [])
+    with pytest.raises(ValueError, match="same number"):
+        read_export_files(spark, str(tmp_path))
+
+
 def test_a_folder_without_exports_is_not_loaded_as_empty_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no exports"):
         read_raw_lines(spark, str(tmp_path))
