@@ -9,7 +9,7 @@ be sampled and is joined plainly.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -127,6 +127,13 @@ def balanced_join(
     return _salted_join(left, right, columns, how, hot_left, hot_right)
 
 
+def prepared_join(table: DataFrame, on: str) -> Callable[[DataFrame], DataFrame]:
+    """An inner join to ``table`` for many batches. The table is computed, and sampled for hot keys, only once."""
+    stored = materialize(table, "joined-table")
+    hot_keys = _find_hot_keys(stored, [on])
+    return lambda rows: _salted_join(rows, stored, [on], "inner", None, hot_keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a table that has few rows per key."""
     return balanced_join(rows, table, on, how, left_keys=rows)

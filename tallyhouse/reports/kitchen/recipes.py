@@ -4,13 +4,13 @@ A product's recipe is the set of recipe rows whose ``recipe_id`` is the product'
 may share a sku, and a repeated recipe row counts again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ratio
-from tallyhouse.operators.joins import balanced_join, lookup
+from tallyhouse.operators.joins import balanced_join, lookup, prepared_join
 
 
 def components(recipe: DataFrame) -> DataFrame:
@@ -60,6 +60,10 @@ def through_recipes(figures: DataFrame, products: DataFrame, recipe: DataFrame,
     return balanced_join(per_sku(figures, products, per), needs(recipe), "sku", "left", right_keys=components(recipe))
 
 
+def _weights(paired: DataFrame, per: Sequence[str]) -> DataFrame:
+    return paired.groupBy("ing_id", *per).agg(F.sum(F.col("units") * F.col("per_unit")).alias("ordered_weight"))
+
+
 def ingredient_use(lines: DataFrame, products: DataFrame, recipe: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The ``ordered_weight`` of each ingredient that the lines need, for each value of ``per``.
 
@@ -67,8 +71,15 @@ def ingredient_use(lines: DataFrame, products: DataFrame, recipe: DataFrame, per
     up as a row whose ``ing_id`` and weight are null.
     """
     units = lines.groupBy("product_id", *per).agg(F.sum("quantity").alias("units"))
-    return (
-        through_recipes(units, products, recipe, per)
-        .groupBy("ing_id", *per)
-        .agg(F.sum(F.col("units") * F.col("per_unit")).alias("ordered_weight"))
-    )
+    return _weights(through_recipes(units, products, recipe, per), per)
+
+
+def prepared_ingredient_use(products: DataFrame, recipe: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``ingredient_use`` for one batch of lines after another, without the row of nulls. Recipes are grouped once."""
+    with_needs = prepared_join(needs(recipe), "sku")
+
+    def use_of(lines: DataFrame) -> DataFrame:
+        units = per_sku(lines.groupBy("product_id").agg(F.sum("quantity").alias("units")), products, ())
+        return _weights(with_needs(units), ())
+
+    return use_of

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.operators.rows import latest_per_key, union_all
 from tallyhouse.storage import files, versions
 
@@ -18,6 +17,11 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _IS_KEY = "is_key"
 
 
+def plus_stored(name: str) -> Column:
+    """After ``beside_stored``: a column plus its stored value. As in a sum, it is null only if both are."""
+    return F.coalesce(F.col(name) + F.col("stored")[name], name, F.col("stored")[name])
+
+
 class _Part(NamedTuple):
     kind: str
     batches: int
@@ -51,12 +55,16 @@ class LiveTable:
         latest_changes = latest_per_key(changes, self.keys, ["_batches"]).drop("_batches")
         return snapshot.join(self._marked_as_other(changes), self._same_key(), "left_anti").unionByName(latest_changes)
 
+    def beside_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows, one per key, with the key's current row as the struct ``stored``; null for a new key."""
+        keys = (F.col(key).alias(f"_other_{key}") for key in self.keys)
+        stored = self.read().select(*keys, F.struct("*").alias("stored"))
+        return rows.join(stored, self._same_key(), "left").select(*rows.columns, "stored")
+
     def added_to(self, amounts: DataFrame) -> DataFrame:
         """The rows of ``amounts``, one per key, with each other column increased by its stored value."""
-        stored = self._marked_as_other(self.read())
-        measures = [name for name in self.schema.names if name not in self.keys]
-        sums = {name: F.col(name) + or_zero(f"_other_{name}") for name in measures}
-        return amounts.join(stored, self._same_key(), "left").withColumns(sums).select(*self.schema.names)
+        sums = {name: plus_stored(name) for name in self.schema.names if name not in self.keys}
+        return self.beside_stored(amounts).withColumns(sums).select(*self.schema.names)
 
     def initialize(self, rows: DataFrame) -> None:
         """Give the table its rows from before the first batch, unless it has been written to."""

@@ -20,7 +20,7 @@ from tallyhouse.streaming.runner import StreamRun
 
 
 def ingested_tables(spark: SparkSession, job_folder: str) -> dict[str, AppendTable]:
-    """The ten typed tables and the quarantine, by name. Each batch is one load of each."""
+    """The ten typed tables and the quarantine, by name. A batch is one load of each that it has lines for."""
     schemas = {layout.table: exports.typed_schema(layout) for layout in ALL_LAYOUTS}
     schemas[QUARANTINE] = exports.QUARANTINE_SCHEMA
     return {name: AppendTable(spark, files.child(job_folder, name), schema) for name, schema in schemas.items()}
@@ -33,7 +33,8 @@ def _append_batch(tables: dict[str, AppendTable], raw: DataFrame, batch_id: int)
     try:
         rows = {layout.table: exports.typed_rows(bound_for[layout.table], layout) for layout in ALL_LAYOUTS}
         rows[QUARANTINE] = exports.quarantine_rows(bound_for[QUARANTINE])
-        run_together(checked.sparkSession, [partial(tables[name].append, rows[name], str(batch_id)) for name in rows])
+        filled = [name for (name,) in checked.select("destination").distinct().collect()]
+        run_together(raw.sparkSession, [partial(tables[name].append, rows[name], str(batch_id)) for name in filled])
     finally:
         checked.unpersist()
 

@@ -6,27 +6,35 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import money_sum
 from tallyhouse.reports.finance.ledger import BUSINESS_KEY
 from tallyhouse.reports.finance.variance import budget_variance_by_month
-from tallyhouse.streaming.redeliveries import first_deliveries
+from tallyhouse.storage.live_table import plus_stored
+from tallyhouse.streaming.redeliveries import first_deliveries, sightings
 from tallyhouse.streaming.runner import StreamRun
 
+_CONTROL_TOTALS = """
+    load_date date, scenario string, postings bigint, null_amounts bigint, total_amount decimal(38,2),
+    earliest_posting date"""
+_DUPLICATE_POSTINGS = """
+    posting_date date, account_id bigint, cost_center_id bigint, entity_id bigint, scenario string,
+    cnt bigint, postings bigint, first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"""
+
 
 def track_control_totals(postings: DataFrame, run: StreamRun) -> DataFrame:
     """Keep ``control_totals`` per load day and scenario, counting each posting id once."""
     keys = ["load_date", "scenario"]
-    needed = postings.withColumn("load_date", F.col("loaded_at").cast("date")).select(
-        "posting_id", *keys, "amount", "posting_date"
-    )
-    totals = (
-        first_deliveries(needed, "posting_id")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("postings"),
-            F.count_if(F.col("amount").isNull()).alias("null_amounts"),
-            money_sum("amount").alias("total_amount"),
-            F.min("posting_date").alias("earliest_posting"),
-        )
-    )
-    return run.keep_current(totals, "control_totals", keys)
+    dated = postings.withColumn("load_date", F.col("loaded_at").cast("date"))
+    sums = {
+        "postings": F.count("*"),
+        "null_amounts": F.count_if(F.col("amount").isNull()),
+        "total_amount": money_sum("amount"),
+    }
+
+    def combine(rows: DataFrame) -> DataFrame:
+        earliest = F.least("earliest_posting", "stored.earliest_posting")
+        return rows.withColumns({name: plus_stored(name) for name in sums} | {"earliest_posting": earliest})
+
+    new = first_deliveries(dated.select("posting_id", *keys, "amount", "posting_date"))
+    totals = sums | {"earliest_posting": F.min("posting_date")}
+    return run.roll_up(new, "control_totals", _CONTROL_TOTALS, totals, combine, keys)
 
 
 def track_budget_variance(postings: DataFrame, dates: DataFrame, accounts: DataFrame, run: StreamRun) -> DataFrame:
@@ -39,21 +47,21 @@ def track_duplicate_postings(postings: DataFrame, run: StreamRun) -> DataFrame:
     """Keep ``duplicate_postings``: each business key from the batch that brings its second row.
 
     ``cnt`` counts the key's rows and ``postings`` its different ids, so 1 means a mere redelivery.
-    A stream cannot count distinct values, and a set of ids per key could grow without limit. So
-    each id's first delivery is fed in once more as a marker, and the markers are counted.
+    A set of ids per key could grow without limit. So the one aggregate has an entry for each key,
+    under a null id, and one for each id, and every batch adds its new ids to the stored number.
     """
-    rows = postings.select("posting_id", *BUSINESS_KEY, "loaded_at")
-    markers = first_deliveries(rows, "posting_id").withColumn("is_marker", F.lit(True))
-    findings = (
-        rows.withColumn("is_marker", F.lit(False))
-        .unionByName(markers)
-        .groupBy(*BUSINESS_KEY)
-        .agg(
-            F.count_if(~F.col("is_marker")).alias("cnt"),
-            F.count_if("is_marker").alias("postings"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        .where(F.col("cnt") > 1)
-    )
-    return run.keep_current(findings, "duplicate_postings", BUSINESS_KEY)
+    entries = postings.withColumn("posting_id", F.explode(F.array("posting_id", F.lit(None))))
+    of_key = F.when(F.col("posting_id").isNull(), F.col("loaded_at"))
+    so_far = {"cnt": F.count(of_key), "first_loaded_at": F.min(of_key), "last_loaded_at": F.max(of_key)}
+    seen = sightings(entries, [*BUSINESS_KEY, "posting_id"], *(total.alias(name) for name, total in so_far.items()))
+    totals = {name: F.max(name) for name in so_far} | {
+        "new_ids": F.count_if(F.col("is_new") & F.col("posting_id").isNotNull()),
+        "was_seen": F.bool_or(~F.col("is_new")),
+    }
+
+    def combine(rows: DataFrame) -> DataFrame:
+        # A key that was seen before but is not a finding yet has had exactly one row.
+        earlier_ids = F.coalesce("stored.postings", F.col("was_seen").cast("bigint"))
+        return rows.where(F.col("cnt") > 1).withColumn("postings", earlier_ids + F.col("new_ids"))
+
+    return run.roll_up(seen, "duplicate_postings", _DUPLICATE_POSTINGS, totals, combine, BUSINESS_KEY)

@@ -1,22 +1,22 @@
-"""Dropping rows that a stream has delivered before."""
+"""Telling rows that a stream delivers for the first time from redeliveries, however late.
 
-from collections.abc import Iterator
+Streaming ``dropDuplicates`` would shuffle every copy of a row to the one task that holds it. An aggregate
+thins each partition before the shuffle, so a flood of one row is cheap.
+"""
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The first row for each value of ``key``, however long ago it was last seen.
 
-    Streaming ``dropDuplicates`` shuffles every row to the task that holds its key. So copies are
-    first dropped within each Arrow batch, which keeps a flood of one row away from that task.
-    """
+def sightings(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """For each key in a batch: its ``totals`` over all batches so far, and whether it ``is_new`` with this one."""
+    # In a stream this is the time at which the batch began. The checkpoint keeps it for a replay.
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy(*keys).agg((F.min("_batch") == F.max("_batch")).alias("is_new"), *totals)
 
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
 
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([key])
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it."""
+    return sightings(stream, stream.columns).where("is_new").drop("is_new")

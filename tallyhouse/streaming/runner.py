@@ -1,13 +1,15 @@
 """Reading a table as a stream, and running a stream against a job's folder."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallyhouse import session
+from tallyhouse.sources.arrivals import table_stamps
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
 from tallyhouse.storage import files, versions
 from tallyhouse.storage.live_table import LiveTable
@@ -32,20 +34,6 @@ _STATE_SETTINGS = {
 }
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    if not session.runs_on_one_machine(spark):
-        return _STATE_SETTINGS
-    return {
-        **_STATE_SETTINGS,
-        # Every partition commits a state store in every batch, and these are never coalesced.
-        session.SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
-        # On a local disk the default manager starts several processes for every file that it renames.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a streaming job keeps its tables and checkpoint, and for how long it runs.
@@ -69,7 +57,8 @@ class StreamRun:
         """
         source = table_path(data_dir, table)
         if not files.is_folder(spark, source):
-            source = self._pieces_of(read_table(spark, data_dir, table), files.size(spark, source))
+            (stamp,) = table_stamps(spark, data_dir, table).values()
+            source = self._pieces_of(read_table(spark, data_dir, table), files.size(spark, source), stamp)
         return self.reader(spark, source).schema(SCHEMAS[table]).parquet(source)
 
     def reader(self, spark: SparkSession, source: str) -> DataStreamReader:
@@ -78,13 +67,13 @@ class StreamRun:
         batch_bytes = min(max(share, 1), MOST_BYTES_PER_BATCH)
         return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
-    def _pieces_of(self, rows: DataFrame, size: int) -> str:
-        spark, folder, label = rows.sparkSession, self.path("incoming"), f"{size}-bytes"
+    def _pieces_of(self, rows: DataFrame, size: int, stamp: str) -> str:
+        spark, folder = rows.sparkSession, self.path("incoming")
         if cut_before := versions.latest(spark, folder):
-            if cut_before.label != label:
+            if cut_before.label != stamp:
                 raise ValueError("The table's file has changed. To follow a table, make it a folder and add files")
             return cut_before.folder
-        with versions.adding(spark, folder, label) as pieces:
+        with versions.adding(spark, folder, stamp) as pieces:
             rows.repartition(max(LEAST_BATCHES, math.ceil(size / _PIECE_BYTES))).write.parquet(pieces)
         return pieces
 
@@ -98,12 +87,34 @@ class StreamRun:
         self.process(aggregate, table.update)
         return table.read()
 
+    def roll_up(
+        self,
+        stream: DataFrame,
+        name: str,
+        schema: str,
+        totals: Mapping[str, Column],
+        combine: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+    ) -> DataFrame:
+        """Keep the table ``name`` current from each batch's ``totals`` per key, and return that table.
+
+        ``combine`` gets these beside the ``stored`` rows, and gives the rows that replace them.
+        """
+        table = LiveTable(stream.sparkSession, self.path(name), StructType.fromDDL(schema), keys)
+
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            of_batch = batch.groupBy(*keys).agg(*(total.alias(column) for column, total in totals.items()))
+            table.update(combine(table.beside_stored(of_batch)), batch_id)
+
+        self.process(stream, add_batch)
+        return table.read()
+
     def process(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch's new or changed rows to ``on_batch``, which must tolerate a replay."""
         spark = stream.sparkSession
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with session.default_settings(spark, _stream_settings(spark)):
+        with session.default_settings(spark, _STATE_SETTINGS):
             query = writer.option("checkpointLocation", self.path("checkpoint")).start()
         try:
             query.awaitTermination()

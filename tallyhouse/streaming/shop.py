@@ -13,22 +13,24 @@ from tallyhouse.functions.orders import line_value, loyalty_tier
 from tallyhouse.functions.temporal import hour_start
 from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.kitchen import recipes, stock
+from tallyhouse.storage.live_table import plus_stored
 from tallyhouse.streaming.redeliveries import first_deliveries
 from tallyhouse.streaming.runner import StreamRun
 
+_LOYALTY_TIERS = "customer_id bigint, orders bigint, last_order date, customer_type string"
 _SALES_KEYS = ["hour_start", "item_cat"]
 
 
 def track_loyalty_tiers(orders: DataFrame, run: StreamRun) -> DataFrame:
     """Keep ``loyalty_tiers``: each customer's distinct orders, last order date and tier."""
     identified = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date")
-    tiers = (
-        first_deliveries(identified, "order_id")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("orders"), F.max("order_date").alias("last_order"))
-        .withColumn("customer_type", loyalty_tier(F.col("orders")))
-    )
-    return run.keep_current(tiers, "loyalty_tiers", ["customer_id"])
+    totals = {"orders": F.count("*"), "last_order": F.max("order_date")}
+
+    def combine(rows: DataFrame) -> DataFrame:
+        so_far = {"orders": plus_stored("orders"), "last_order": F.greatest("last_order", "stored.last_order")}
+        return rows.withColumns(so_far).withColumn("customer_type", loyalty_tier(F.col("orders")))
+
+    return run.roll_up(first_deliveries(identified), "loyalty_tiers", _LOYALTY_TIERS, totals, combine, ["customer_id"])
 
 
 def hourly_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def track_stock(
 ) -> DataFrame:
     """Keep ``stock``: the use so far, the remainder and the reorder flag of every ingredient.
 
-    The ingredients and their stock are taken once, when the table is first written.
+    The ingredients and their stock are taken once, when the table is first written, and the
+    recipes once per run.
     """
 
     def report(rows: DataFrame, used: Column, remaining: Column) -> DataFrame:
@@ -77,10 +80,10 @@ def track_stock(
     opening = report(ingredients, F.lit(0).cast("bigint"), stock.stock_weight())
     table = run.table("stock", opening, ["ing_id"])
     table.initialize(opening)
+    use_of = recipes.prepared_ingredient_use(products, recipe)
 
     def draw_batch(batch: DataFrame, batch_id: int) -> None:
-        use = recipes.ingredient_use(batch, products, recipe)
-        affected = table.read().join(use.withColumnRenamed("ordered_weight", "drawn"), "ing_id")
+        affected = table.read().join(use_of(batch).withColumnRenamed("ordered_weight", "drawn"), "ing_id")
         drawn = F.col("drawn")
         table.update(report(affected, F.col("ordered_weight") + drawn, F.col("remaining_weight") - drawn), batch_id)
 

@@ -17,11 +17,13 @@ def test_csv_files_are_taken_in_as_they_appear(spark, tmp_path):
 
     write_export(inbox / "drop-1" / "inventory.csv", ["1;salt;4"])
     write_export(inbox / "drop-2" / "customers.csv", ["2;Corrected;Lee"])
-    with stopped_before_completing("/quarantine/"):
+    with stopped_before_completing("/inventory/"):
         resume()
     assert resume() == [(1, "customers.csv", 198, 1), (1, "inventory.csv", 1, 0), (2, "customers.csv", 1, 0)]
 
     tables = ingested_tables(spark, str(tmp_path / "stream_csv_ingest"))
+    loads = {name: len(table.loads()) for name, table in tables.items() if table.loads()}
+    assert loads == {"customers": 2, "inventory": 1, "quarantine": 1}
     by_arrival = rows_of(tables["customers"].read(), "line_id", "cust_id")
     assert [cust_id for _, cust_id in by_arrival] == [*range(2, 200), 2]
     assert rows_of(tables["inventory"].read(), "inv_id", "item_id", "quantity") == [(1, "salt", 4)]

@@ -11,6 +11,7 @@ import pytest
 from tallyhouse.commands import STREAMS
 from tallyhouse.storage.live_table import read_live_table
 from tallyhouse.streaming import queries
+from tallyhouse.streaming.redeliveries import first_deliveries
 from tallyhouse.streaming.runner import StreamRun
 from tests import odd_tables
 from tests.support import assert_matches_sql, deliver, rows_of, stopped_before_completing, write_data_folder
@@ -74,14 +75,35 @@ def test_a_single_file_arrives_in_several_batches_and_only_once(spark, small_dat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_single_file_that_was_replaced_is_not_silently_ignored(spark, small_data, empty_data, tmp_path):
-    queries.stream_hourly_sales(spark, empty_data, str(tmp_path))
+def test_a_single_file_that_was_replaced_by_one_of_equal_size_is_not_silently_ignored(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", {"order_lines": [], "products": []})
+    queries.stream_hourly_sales(spark, data_dir, str(tmp_path))
+    write_data_folder(tmp_path / "data", {"order_lines": []})
     with pytest.raises(ValueError, match="file has changed"):
-        queries.stream_hourly_sales(spark, small_data, str(tmp_path))
+        queries.stream_hourly_sales(spark, data_dir, str(tmp_path))
+
+
+def test_a_flood_of_one_row_is_thinned_before_the_shuffle(spark, tmp_path):
+    for _ in range(2):
+        deliver(str(tmp_path), "shop_orders", [(1, 7, None, None, None, None)] * 20_000)
+    run, seen = StreamRun(str(tmp_path / "job")), []
+
+    def note(rows, batch_id: int) -> None:
+        new_rows, (query,) = rows.count(), spark.streams.active
+        step = query._jsq.streamingQuery().lastExecution().executedPlan()
+        while step.nodeName() != "Exchange":
+            step = step.children().head()
+        seen.append((new_rows, step.metrics().apply("shuffleRecordsWritten").value()))
+
+    run.process(first_deliveries(run.follow(spark, str(tmp_path), "shop_orders")), note)
+    assert seen == [(1, 1), (0, 1)]
 
 
 def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
-    data_dir = str(tmp_path / "data")
+    data_dir, spark = str(tmp_path / "data"), spark.newSession()
+    # This test also covers resuming with the checkpoint manager that a cluster uses.
+    manager = "spark.sql.streaming.checkpointFileManagerClass"
+    spark.conf.set(manager, spark.conf.get(manager).replace("FileSystemBased", "FileContextBased"))
     for order_id, modified in enumerate([time.time(), 1000]):
         os.utime(deliver(data_dir, "shop_orders", [(order_id, 7, None, None, None, None)]), (modified, modified))
         tiers = queries.stream_loyalty_tiers(spark, data_dir, str(tmp_path))
