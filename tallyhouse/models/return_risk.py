@@ -1,19 +1,26 @@
-"""How likely an order line is to come back, by logistic regression on how and what was ordered."""
+"""How likely an order line is to come back, by logistic regression on how and what was ordered.
+
+Every value of every trait gets the smoothed log-odds of its own lines, in a table. The regression then
+weighs the four traits, so its size is fixed however many values they have.
+"""
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import ratio
+from tallyhouse.functions.arithmetic import or_zero, ratio
 from tallyhouse.functions.temporal import midnight
 from tallyhouse.operators.joins import lookup_each
 from tallyhouse.reports.orders import distinct_orders
+from tallyhouse.session import run_together
 from tallyhouse.storage.scratch import materialize
 
 # By default, lines from this day on are scored and the earlier ones are learned from.
@@ -24,29 +31,49 @@ BULK_QUANTITY = 10
 
 TRAITS = ["shipping_mode", "item_cat", "delivery", "bulk"]
 
-# So many of the traits' values get an effect of their own, which bounds the model's size however
-# many spellings the tables hold. A rarer value is scored as an average one.
-_EFFECTS = 100
+# A value's return rate is drawn towards the overall one as if it had so many further, average lines.
+_PRIOR_LINES = 20
 
 # The calibration report cuts the probabilities into this many bands of equal width.
 _BANDS = 50
 
 
-def _indicator(trait: str, value: str | None) -> Column:
-    return F.col(trait).cast("string").eqNullSafe(value).cast("double")
+def _log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))
+
+
+def _evidence(trait: str, overall_rate: float, own_outcome: Column | None = None) -> Column:
+    """How far the log-odds of the line's value are from the overall ones, perhaps leaving out the line itself."""
+    lines, returns = or_zero(f"{trait}_lines"), or_zero(f"{trait}_returns")
+    if own_outcome is not None:
+        lines, returns = lines - 1, returns - own_outcome
+    rate = (returns + _PRIOR_LINES * overall_rate) / (lines + _PRIOR_LINES)
+    return _log_odds(rate) - _log_odds(F.lit(overall_rate))
+
+
+def _with_histories(rows: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+    # Wrapped in a struct, a null value matches itself in the join.
+    keys = {f"{trait}_key": F.struct(trait) for trait in histories}
+    return lookup_each(rows.withColumns(keys), dict(zip(keys, histories.values())))
 
 
 @dataclass(frozen=True)
 class ReturnModel:
-    """The log-odds of a return: the ``intercept``, plus the effect of each (trait, value) of the line."""
+    """The log-odds of a return: the ``intercept``, plus each trait's weight times the evidence of its value.
 
+    ``histories`` holds a table for each trait, with the settled lines and the returns of every value.
+    """
+
+    overall_rate: float
     intercept: float
-    effects: Mapping[tuple[str, str | None], float]
+    weights: Mapping[str, float]
+    histories: Mapping[str, DataFrame]
 
-    def probability(self) -> Column:
-        """A line's probability of coming back, as a plain expression over its traits."""
-        terms = (_indicator(trait, value) * effect for (trait, value), effect in self.effects.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+    def score(self, traits: DataFrame) -> DataFrame:
+        """Add each line's ``return_probability``. A value that was never seen counts as an average one."""
+        terms = (weight * _evidence(trait, self.overall_rate) for trait, weight in self.weights.items())
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return _with_histories(traits, self.histories).select(*traits.columns, probability.alias("return_probability"))
 
 
 def line_traits(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -68,33 +95,37 @@ def train(traits: DataFrame) -> ReturnModel:
     """
     settled = traits.where(F.col("returned").isNotNull())
     examples = materialize(settled.groupBy(*TRAITS, "returned").agg(F.count("*").alias("lines")), "return-examples")
-    line_count = examples.agg(F.sum("lines")).first()[0]
-    if not line_count:
-        return ReturnModel(-math.inf, {})
-
-    values = _commonest_values(examples)
-    features = array_to_vector(F.array(*(_indicator(trait, value) for trait, value in values)))
-    # This penalty is a standard normal prior on each effect, so a rare value stays near the average.
-    regression = LogisticRegression(weightCol="lines", regParam=1 / line_count, standardization=False)
-    fitted = regression.fit(examples.withColumns({"features": features, "label": F.col("returned").cast("double")}))
-    return ReturnModel(fitted.intercept, dict(zip(values, fitted.coefficients.toArray().tolist())))
-
-
-def _commonest_values(examples: DataFrame) -> list[tuple[str, str | None]]:
-    as_text = examples.withColumns({trait: F.col(trait).cast("string") for trait in TRAITS})
-    counts = as_text.unpivot("lines", TRAITS, "trait", "value").groupBy("trait", "value").agg(F.sum("lines").alias("n"))
-    return [(row.trait, row.value) for row in counts.orderBy(F.desc("n"), "trait", "value").take(_EFFECTS)]
+    counts = {"lines": F.sum("lines"), "returns": F.sum(F.col("lines") * F.col("returned").cast("int"))}
+    line_count, return_count = examples.agg(*counts.values()).first()
+    if not return_count or return_count == line_count:
+        return ReturnModel(float(bool(return_count)), math.inf if return_count else -math.inf, {}, {})
+
+    def history_of(trait: str) -> DataFrame:
+        totals = (total.alias(f"{trait}_{name}") for name, total in counts.items())
+        return materialize(examples.groupBy(F.struct(trait).alias(f"{trait}_key")).agg(*totals), "return-history")
+
+    histories = dict(zip(TRAITS, run_together(traits.sparkSession, [partial(history_of, trait) for trait in TRAITS])))
+    overall_rate, label = return_count / line_count, F.col("returned").cast("double")
+    # A line's own outcome is left out of its evidence, or a trait of rare values would seem to foretell it.
+    features = array_to_vector(F.array(*(_evidence(trait, overall_rate, label) for trait in TRAITS)))
+    # The penalty is a standard normal prior on each weight, and evidence is never turned against itself.
+    regression = LogisticRegression(
+        weightCol="lines",
+        regParam=1 / line_count,
+        standardization=False,
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(TRAITS), [0] * len(TRAITS)),
+    )
+    fitted = regression.fit(_with_histories(examples, histories).withColumns({"features": features, "label": label}))
+    return ReturnModel(overall_rate, fitted.intercept, dict(zip(TRAITS, map(float, fitted.coefficients))), histories)
 
 
 def score_later_lines(
     lines: DataFrame, orders: DataFrame, products: DataFrame, scored_from: date = SCORED_FROM
 ) -> DataFrame:
     """Learn from the lines before ``scored_from``, and give the others a ``return_probability``."""
-    dated = lines.where(F.col("created_at").isNotNull())
-    traits = materialize(line_traits(dated, orders, products), "line-traits")
     is_later = F.col("created_at") >= midnight(F.lit(scored_from))
-    model = train(traits.where(~is_later))
-    return traits.where(is_later).withColumn("return_probability", model.probability())
+    model = train(line_traits(lines.where(~is_later), orders, products))
+    return model.score(line_traits(lines.where(is_later), orders, products))
 
 
 def calibration(scored: DataFrame) -> DataFrame:

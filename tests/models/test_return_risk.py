@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,17 +53,29 @@ def test_a_history_with_no_or_one_outcome(table, outcome, probability):
     assert scores_of(table, [(1, EARLIER, outcome), (2, LATER, True), (3, None, True)]) == [(2, probability)]
 
 
-def test_a_thousand_spellings_neither_grow_the_model_nor_go_unscored(frame):
+def test_a_thousand_spellings_are_each_scored_near_the_average(frame):
     common = [(mode, mode == "Air" and number % 2 == 0) for mode in ("Air", "Van") for number in range(200)]
     rare = [(f"mode {number}", number % 10 == 0) for number in range(1000)]
     traits = frame("shipping_mode string, returned boolean", common + rare)
     traits = traits.withColumns({trait: F.lit("same") for trait in return_risk.TRAITS[1:]})
-    model = return_risk.train(traits)
-    scores = dict(rows_of(traits.select("shipping_mode", model.probability())))
-    assert len(model.effects) == 100 and len(scores) == 1002
+    scores = dict(rows_of(return_risk.train(traits).score(traits), "shipping_mode", "return_probability"))
+    assert len(scores) == 1002
     assert (scores["Van"], scores["mode 999"], scores["Air"]) == pytest.approx((0, 0.1, 0.5), abs=0.03)
 
 
+@pytest.mark.parametrize(("modes", "categories"), [(300, 1), (600, 200)])
+def test_every_one_of_many_shipping_modes_informs_the_scores(spark, modes, categories):
+    dice = np.random.default_rng(modes)
+    lines = pd.DataFrame({"shipping_mode": dice.integers(modes, size=60_000), "delivery": True, "bulk": False})
+    lines["item_cat"] = dice.integers(categories, size=len(lines))
+    lines["returned"] = dice.random(len(lines)) < dice.beta(1, 4, modes)[lines.shipping_mode]
+    earlier, later = (spark.createDataFrame(pa.Table.from_pandas(half)) for half in (lines[:30_000], lines[30_000:]))
+    scored = return_risk.train(earlier).score(later).toArrow().to_pandas()
+    rates_of_mode = scored.shipping_mode.map(lines[:30_000].groupby("shipping_mode").returned.mean())
+    baseline = area_under_curve(rates_of_mode, scored.returned)
+    assert baseline > 0.7 and area_under_curve(scored.return_probability, scored.returned) > baseline - 0.005
+
+
 def test_predicted_rates_come_true(spark, medium_data):
     bands = [band for band in queries.return_risk_calibration(spark, medium_data).collect() if band.line_count > 500]
     assert len(bands) >= 3
