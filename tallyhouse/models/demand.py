@@ -25,10 +25,29 @@ SERVICE_LEVEL = 0.95
 # Added to the spread of the weeks, this flattens the trend of a history of only a few of them.
 _TREND_DAMPING = 100.0
 
+# The correction for skewness is a series that holds only up to about this.
+_MOST_SKEWNESS = 3.0
+
+# In ordinary trade, a day has this share of its week's daily lines, and a week this share of a usual week's.
+_LEAST_DAY, _LEAST_WEEK = 0.25, 0.2
+
+# One yardstick of the backtest is the mean of so many weeks.
+TRAILING_WEEKS = 13
+
 
 def last_order_day(lines: DataFrame) -> date:
-    """The day on which the history ends; today if no line is dated."""
-    return lines.agg(F.max("created_at").cast("date")).first()[0] or date.today()
+    """The last day of ordinary trade, on which the history ends; today if no line is usable.
+
+    A stray line with a future date is not ordinary trade: its day has few lines for its week, or its
+    week has few for the business.
+    """
+    usable = lines.dropna(subset=["created_at", "product_id", "quantity"])
+    days = usable.groupBy(F.col("created_at").cast("date").alias("day")).count()
+    # These windows hold one row per day.
+    weeks = days.withColumn("in_week", F.sum("count").over(Window.orderBy(F.unix_date("day")).rangeBetween(-6, 0)))
+    usual_week = F.percentile("in_week", 0.5, F.col("count")).over(Window.partitionBy())
+    is_ordinary = (F.col("count") >= _LEAST_DAY * F.col("in_week") / 7) & (F.col("in_week") >= _LEAST_WEEK * usual_week)
+    return weeks.select(F.when(is_ordinary, F.col("day")).alias("day")).agg(F.max("day")).first()[0] or date.today()
 
 
 def _weeks_before(day: date) -> Column:
@@ -53,15 +72,15 @@ def _moments_of_weeks(count: Column) -> tuple[Column, Column, Column]:
 
 
 def product_trends(lines: DataFrame, as_of: date) -> DataFrame:
-    """Per product: the units ``sold`` up to ``as_of``, and the weekly ``level``, ``growth`` and ``variance``.
+    """Per product: all units ``sold``, and the weekly ``level``, ``growth`` and ``variance`` up to ``as_of``.
 
     The level is the line's value in the latest week, and the variance is that of the weeks around
-    the line. Undated lines count as sold but belong to no week.
+    the line. Undated and later lines count as sold but belong to no week.
     """
     age, units = F.col("weeks_ago"), F.col("units").cast("double")
     sums = (
-        lines.withColumn("weeks_ago", _weeks_before(as_of))
-        .where(F.col("quantity").isNotNull() & (or_zero(age) >= 0))
+        lines.withColumn("weeks_ago", F.when(_weeks_before(as_of) >= 0, _weeks_before(as_of)))
+        .where(F.col("quantity").isNotNull())
         .groupBy("product_id", "weeks_ago")
         .agg(F.sum("quantity").alias("units"))
         .groupBy("product_id")
@@ -103,10 +122,26 @@ def _ingredient_trends(lines: DataFrame, products: DataFrame, recipe: DataFrame,
     )
 
 
-def _project(trends: DataFrame, horizon: int) -> DataFrame:
+def _project(trends: DataFrame, horizon: int, service_level: float) -> DataFrame:
+    """Each week's ``forecast_weight``, and the ``safety_weight`` that covers chance in all weeks up to it.
+
+    The reserve allows for the line itself being off, and for the long upper tail that bulk orders give
+    demand. It is the Cornish-Fisher quantile for the skewness of a gamma distribution.
+    """
+    weeks, quantile = F.col("weeks_ahead"), NormalDist().inv_cdf(service_level)
+    total = F.greatest(weeks * (F.col("level") + F.col("growth") * (weeks + 1) / 2), F.lit(0.0))
+    spread = F.sqrt(F.col("variance") * weeks * (1 + weeks / HALF_LIFE_WEEKS))
+    skewness = F.least(F.try_divide(2 * spread, total), F.lit(_MOST_SKEWNESS))
+    weights = {
+        "forecast_weight": F.col("level") + F.col("growth") * weeks,
+        "safety_weight": spread * (quantile + skewness * (quantile**2 - 1) / 6),
+    }
     ahead = trends.withColumn("weeks_ahead", F.explode(F.lit(list(range(1, horizon + 1)))))
-    on_the_line = F.col("level") + F.col("growth") * F.col("weeks_ahead")
-    return ahead.withColumn("forecast_weight", F.greatest(on_the_line, F.lit(0.0)))
+    return ahead.withColumns({name: F.greatest(weight, F.lit(0.0)) for name, weight in weights.items()})
+
+
+def _known_by(rows: DataFrame, moment: str, day: date | None) -> DataFrame:
+    return rows.where(F.col(moment).isNull() | (F.col(moment).cast("date") <= day)) if day else rows
 
 
 def demand_forecast(
@@ -114,77 +149,113 @@ def demand_forecast(
     products: DataFrame,
     recipe: DataFrame,
     ingredients: DataFrame,
+    deliveries: DataFrame,
+    lead_times: DataFrame,
     as_of: date | None = None,
     horizon: int = HORIZON_WEEKS,
     service_level: float = SERVICE_LEVEL,
 ) -> DataFrame:
     """A purchase plan for every ingredient and each of the ``horizon`` weeks after ``as_of``.
 
+    With ``as_of``, the plan knows nothing of later days. By default it is the ``last_order_day``, and
+    every line and delivery counts towards the stock whatever its date.
+
     ``projected_weight`` is the stock at the end of the week if nothing is bought, and null if it was
     never counted. ``packs_to_order`` must arrive by ``week_start`` to keep ``safety_weight`` in reserve;
-    it is null for a pack size of 0. An overdrawn or uncounted stock is taken to be empty.
+    it is null for a pack size of 0. An overdrawn or uncounted stock is taken to be empty. ``order_by`` is
+    the last day to order from the fastest supplier, if the ingredient has one.
     """
+    lines, deliveries = _known_by(lines, "created_at", as_of), _known_by(deliveries, "delivery_date", as_of)
     as_of = as_of or last_order_day(lines)
-    trends = ingredients.join(_ingredient_trends(lines, products, recipe, as_of), "ing_id", "left")
+    fastest = F.min(F.struct("lead_days", "row_id", "supplier_name")).alias("fastest")
+    trends = (
+        ingredients.join(_ingredient_trends(lines, products, recipe, as_of), "ing_id", "left")
+        .join(deliveries.groupBy("ing_id").agg(F.sum("packs").alias("delivered")), "ing_id", "left")
+        .join(lead_times.where(F.col("lead_days") >= 0).groupBy("ing_id").agg(fastest), "ing_id", "left")
+    )
     in_turn = Window.partitionBy("ing_id").orderBy("weeks_ahead")
 
-    on_hand = F.greatest(stock.stock_weight() - or_zero("used_weight"), F.lit(0))
-    left = on_hand - F.sum("forecast_weight").over(in_turn)
-    reserve = NormalDist().inv_cdf(service_level) * F.sqrt(or_zero("variance") * F.col("weeks_ahead"))
+    received = stock.stock_weight() + or_zero("delivered") * F.col("ing_weight")
+    left = F.greatest(received - or_zero("used_weight"), F.lit(0)) - F.sum("forecast_weight").over(in_turn)
     shortfall = F.greatest(F.col("safety_weight") - F.col("left"), F.lit(0.0))
     packs_so_far = F.when(F.col("ing_weight") > 0, F.ceil(shortfall / F.col("ing_weight")))
     return (
-        _project(trends, horizon)
-        .withColumns({"left": left, "safety_weight": F.greatest(reserve, F.lit(0.0))})
+        _project(trends, horizon, service_level)
+        .withColumns({"left": left, "week_start": F.date_add(F.lit(as_of), F.col("weeks_ahead") * 7 - 6)})
         .select(
             "ing_id",
             "ing_name",
+            F.lit(as_of).alias("as_of"),
             "weeks_ahead",
-            F.date_add(F.lit(as_of), F.col("weeks_ahead") * 7 - 6).alias("week_start"),
+            "week_start",
             "forecast_weight",
             "safety_weight",
             F.when(F.col("stock_packs").isNotNull(), F.col("left")).alias("projected_weight"),
             (packs_so_far - F.lag(packs_so_far, default=0).over(in_turn)).alias("packs_to_order"),
+            "fastest.supplier_name",
+            F.date_sub("week_start", F.col("fastest.lead_days")).alias("order_by"),
         )
     )
 
 
 def demand_backtest(
-    lines: DataFrame, products: DataFrame, recipe: DataFrame, as_of: date | None = None, horizon: int = HORIZON_WEEKS
+    lines: DataFrame,
+    products: DataFrame,
+    recipe: DataFrame,
+    as_of: date | None = None,
+    horizon: int = HORIZON_WEEKS,
+    service_level: float = SERVICE_LEVEL,
 ) -> DataFrame:
     """Forecast the last ``horizon`` weeks from the weeks before them, and compare with what was used.
 
-    ``error_ratio`` is the sum of the ingredients' absolute errors over the sum of their absolute use.
-    ``naive_error_ratio`` is the same for simply repeating the last known week.
+    ``error_ratio`` is the sum of the ingredients' absolute errors in a week over the sum of their absolute
+    use, so forecasting nothing scores 1. ``horizon_error_ratio`` is the same for the total of all weeks up
+    to that one, which is what a purchase has to cover. The ``naive`` yardstick repeats the last known week,
+    and the ``trailing`` one the mean of ``TRAILING_WEEKS``. ``service_level`` is the share of ingredients
+    whose total use stayed within the forecast plus the reserve.
     """
     as_of = as_of or last_order_day(lines)
     cut_off = as_of - timedelta(weeks=horizon)
-    created_at, use = F.col("created_at"), F.col("ordered_weight")
-    recent = lines.where((created_at >= midnight(F.lit(cut_off) - 6)) & (created_at < midnight(F.lit(as_of) + 1)))
+    first_day = cut_off - timedelta(weeks=TRAILING_WEEKS, days=-1)
+    created_at, week = F.col("created_at"), F.col("week")
+    recent = lines.where((created_at >= midnight(F.lit(first_day))) & (created_at < midnight(F.lit(as_of) + 1)))
     weeks = recipes.ingredient_use(recent.withColumn("week", -_weeks_before(cut_off)), products, recipe, ["week"])
 
-    is_held_out = F.col("week") > 0
-    stands_for = F.when(is_held_out, F.array("week")).otherwise(F.sequence(F.lit(1), F.lit(horizon)))
+    def use_in(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("ordered_weight")))
+
     outcomes = (
         weeks.where(F.col("ing_id").isNotNull())
-        .withColumn("weeks_ahead", F.explode(stands_for))
-        .groupBy("ing_id", "weeks_ahead")
-        .agg(F.sum(F.when(is_held_out, use)).alias("actual"), F.sum(F.when(~is_held_out, use)).alias("naive"))
+        .groupBy("ing_id")
+        .agg(
+            F.array(*(use_in(week == ahead) for ahead in range(1, horizon + 1))).alias("actual"),
+            use_in(week == 0).alias("naive"),
+            (use_in(week <= 0) / TRAILING_WEEKS).alias("trailing"),
+        )
     )
+    trends = _ingredient_trends(_known_by(lines, "created_at", cut_off), products, recipe, cut_off)
+    series, in_turn = ("actual", "forecast_weight", "trailing"), Window.partitionBy("ing_id").orderBy("weeks_ahead")
 
-    def error_ratio(estimate: str) -> Column:
-        return ratio(F.sum(F.abs(or_zero(estimate) - or_zero("actual"))), F.sum(F.abs("actual")))
+    def error_ratio(estimate: str, actual: str) -> Column:
+        return ratio(F.sum(F.abs(or_zero(estimate) - or_zero(actual))), F.sum(F.abs(actual)))
 
+    covered = F.col("actual_so_far") <= F.round(F.col("forecast_weight_so_far") + F.col("safety_weight"))
     return (
-        _project(_ingredient_trends(lines, products, recipe, cut_off), horizon)
-        .join(outcomes, ["ing_id", "weeks_ahead"], "full")
+        _project(trends.join(outcomes, "ing_id", "full"), horizon, service_level)
+        .withColumn("actual", F.element_at("actual", F.col("weeks_ahead")))
+        .withColumns({f"{name}_so_far": F.sum(or_zero(name)).over(in_turn) for name in series})
         .groupBy("weeks_ahead")
         .agg(
             F.count("*").alias("ingredients"),
             or_zero(F.sum("actual")).alias("used_weight"),
-            or_zero(F.sum("forecast_weight")).alias("forecast_weight"),
-            error_ratio("forecast_weight").alias("error_ratio"),
-            error_ratio("naive").alias("naive_error_ratio"),
+            F.sum("forecast_weight").alias("forecast_weight"),
+            error_ratio("forecast_weight", "actual").alias("error_ratio"),
+            error_ratio("naive", "actual").alias("naive_error_ratio"),
+            error_ratio("trailing", "actual").alias("trailing_error_ratio"),
+            error_ratio("forecast_weight_so_far", "actual_so_far").alias("horizon_error_ratio"),
+            error_ratio("trailing_so_far", "actual_so_far").alias("trailing_horizon_error_ratio"),
+            F.avg(covered.cast("int")).alias("service_level"),
+            F.lit(cut_off).alias("forecast_from"),
         )
         .orderBy("weeks_ahead")
     )

@@ -43,12 +43,17 @@ def ingredient_demand_forecast(
     horizon: int = demand.HORIZON_WEEKS,
     service_level: float = demand.SERVICE_LEVEL,
 ) -> DataFrame:
-    """Each ingredient's expected use in the coming weeks, and the packs to buy for each week."""
-    return demand.demand_forecast(*read_tables(spark, data_dir, *_USE, "ingredient"), as_of, horizon, service_level)
+    """Each ingredient's expected use in the coming weeks, the packs to buy for each, and when to order them."""
+    tables = read_tables(spark, data_dir, *_USE, "ingredient", "ingredient_deliveries", "supplier_lead_times")
+    return demand.demand_forecast(*tables, as_of, horizon, service_level)
 
 
 def ingredient_demand_backtest(
-    spark: SparkSession, data_dir: str, as_of: date | None = None, horizon: int = demand.HORIZON_WEEKS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    horizon: int = demand.HORIZON_WEEKS,
+    service_level: float = demand.SERVICE_LEVEL,
 ) -> DataFrame:
-    """How well the demand forecast would have predicted the latest weeks."""
-    return demand.demand_backtest(*read_tables(spark, data_dir, *_USE), as_of, horizon)
+    """How well the demand forecast would have predicted the latest weeks, and whether its reserves would have held."""
+    return demand.demand_backtest(*read_tables(spark, data_dir, *_USE), as_of, horizon, service_level)

@@ -42,6 +42,14 @@ WITH counts(table_name, surplus, all_rows, names, filled) AS (
            [count(ing_id), count(ing_name), count(ing_weight), count(ing_meas), count(ing_price)]
     FROM ingredient
     UNION ALL
+    SELECT 'ingredient_deliveries', count(delivery_id) - count(DISTINCT delivery_id),
+           count(*), ['delivery_id'], [count(delivery_id)]
+    FROM ingredient_deliveries
+    UNION ALL
+    SELECT 'supplier_lead_times', count(row_id) - count(DISTINCT row_id),
+           count(*), ['row_id'], [count(row_id)]
+    FROM supplier_lead_times
+    UNION ALL
     SELECT 'employees', count(employee_id) - count(DISTINCT employee_id),
            count(*), ['employee_id'], [count(employee_id)]
     FROM employees

@@ -31,6 +31,8 @@ SCHEMAS = {
     "ingredient": """
         ing_id string, ing_name string, ing_weight int, ing_meas string, ing_price decimal(5,2),
         stock_packs int""",
+    "ingredient_deliveries": "delivery_id bigint, ing_id string, delivery_date date, packs int",
+    "supplier_lead_times": "row_id bigint, ing_id string, supplier_name string, lead_days int",
     "employees": "employee_id bigint, first_name string, job_role string, manager_id bigint",
     "restaurant_csv": "line_id bigint, drop_id bigint, file_name string, line_no int, line_text string",
 }

@@ -2,8 +2,10 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models import demand, queries
+from tallyhouse.sources.tables import read_tables
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 TODAY = date(2025, 12, 31)
@@ -26,6 +28,11 @@ def recipes(table):
     return table("products", "product_id sku", [(1, "P")]), table("recipe", "recipe_id ing_id quantity", recipe)
 
 
+@pytest.fixture
+def no_purchases(table):
+    return table("ingredient_deliveries", "ing_id", []), table("supplier_lead_times", "ing_id", [])
+
+
 def test_the_trend_is_a_weighted_least_squares_line_through_idle_weeks_too(sales):
     ages = np.arange(150)
     units = np.where(ages % 3 == 1, 0, 400 - 2 * ages)
@@ -39,10 +46,11 @@ def test_two_weeks_are_too_few_to_set_a_trend(sales):
     assert trend.level == pytest.approx(20, abs=0.5) and 0 < trend.growth < 0.5
 
 
-def test_steady_demand_is_bought_in_whole_packs_when_the_stock_ends(table, sales, recipes):
+def test_steady_demand_is_bought_in_whole_packs_when_the_stock_ends(table, sales, recipes, no_purchases):
     stocks = [("counted", 1300, 5), ("uncounted", 1300, None), ("unpacked", 0, 9), ("unused", 1300, 1)]
     ingredients = table("ingredient", "ing_id ing_weight stock_packs", stocks)
-    plan = demand.demand_forecast(sales([10] * 4), *recipes, ingredients, horizon=5).orderBy("weeks_ahead").collect()
+    plan = demand.demand_forecast(sales([10] * 4), *recipes, ingredients, *no_purchases, horizon=5)
+    plan = plan.orderBy("weeks_ahead").collect()
 
     def series(ing_id: str, column: str) -> list:
         return [week[column] for week in plan if week.ing_id == ing_id]
@@ -56,22 +64,65 @@ def test_steady_demand_is_bought_in_whole_packs_when_the_stock_ends(table, sales
     assert series("unused", "forecast_weight") == series("unused", "packs_to_order") == [0] * 5
 
 
-def test_uneven_demand_calls_for_a_reserve(table, sales, recipes):
+def test_uneven_demand_calls_for_a_reserve(table, sales, recipes, no_purchases):
     ingredients = table("ingredient", "ing_id ing_weight", [("counted", 100)])
-    plan = demand.demand_forecast(sales([15, 5] * 60), *recipes, ingredients, horizon=4, service_level=0.975)
+    tables = sales([15, 5] * 60), *recipes, ingredients, *no_purchases
+    plan = demand.demand_forecast(*tables, horizon=4, service_level=0.975)
     reserves = [reserve for _, reserve in rows_of(plan, "weeks_ahead", "safety_weight")]
-    assert reserves == pytest.approx([1.96 * 500 * weeks**0.5 for weeks in (1, 2, 3, 4)], rel=0.01)
+    for weeks, reserve in enumerate(reserves, start=1):
+        mean, variance = 1000 * weeks, 500**2 * weeks * (1 + weeks / demand.HALF_LIFE_WEEKS)
+        totals = np.random.default_rng(weeks).gamma(mean**2 / variance, variance / mean, 200_000)
+        assert np.mean(totals <= mean + reserve) == pytest.approx(0.975, abs=0.003)
+    assert len(reserves) == 4
+
+
+def test_deliveries_add_to_the_stock_and_the_fastest_supplier_sets_the_order_day(table, sales, recipes):
+    ingredients = table("ingredient", "ing_id ing_weight stock_packs", [("counted", 1000, 1)])
+    delivered = [("counted", "2025-12-01", 3), ("counted", None, 1), ("counted", "2026-02-01", 50)]
+    offers = [(1, "counted", "Slow", 9), (2, "counted", "Fast", 3), (3, "counted", "Unsure", None)]
+    plan = demand.demand_forecast(
+        sales([10] * 4),
+        *recipes,
+        ingredients,
+        table("ingredient_deliveries", "ing_id delivery_date packs", delivered),
+        table("supplier_lead_times", "row_id ing_id supplier_name lead_days", offers),
+        as_of=TODAY,
+        horizon=2,
+    )
+    found = plan.select("as_of", "supplier_name", "order_by", F.round("projected_weight"))
+    assert rows_of(found) == [(TODAY, "Fast", date(2025, 12, 29), 0), (TODAY, "Fast", date(2026, 1, 5), -1000)]
+
+
+def test_stray_future_lines_hardly_move_the_plan(spark, table, medium_data):
+    names = "order_lines", "products", "recipe", "ingredient", "ingredient_deliveries", "supplier_lead_times"
+    lines, *others = read_tables(spark, medium_data, *names)
+    strays = table("order_lines", "created_at product_id quantity", [("2052-06-01", None, None), ("2031-01-01", 1, 1)])
+
+    def totals(history) -> tuple:
+        return demand.demand_forecast(history, *others).groupBy("as_of").sum("forecast_weight", "packs_to_order").first()
+
+    (day, *plain), (same_day, *with_strays) = totals(lines), totals(lines.unionByName(strays))
+    assert day == same_day and with_strays == pytest.approx(plain, rel=0.01)
 
 
 def test_the_backtest_does_not_see_the_weeks_that_it_predicts(sales, recipes):
-    backtest = demand.demand_backtest(sales([40, 0, 10, 10, 10]), *recipes, horizon=2)
-    assert_same_rows(backtest, [(1, 3, 0, 3000.0, None, None), (2, 3, 12000, 3000.0, 0.75, 0.75)])
+    backtest = demand.demand_backtest(sales([40, 0] + [10] * 13), *recipes, horizon=2)
+    assert_same_rows(
+        backtest,
+        [
+            (1, 3, 0, 3000.0, None, None, None, None, None, 1.0, date(2025, 12, 17)),
+            (2, 3, 12000, 3000.0, 0.75, 0.75, 0.75, 0.5, 0.5, 0.0, date(2025, 12, 17)),
+        ],
+    )
 
 
-def test_the_forecast_beats_repeating_the_last_week_and_is_unbiased(spark, medium_data):
+def test_the_forecast_beats_its_yardsticks_is_unbiased_and_its_reserves_hold(spark, medium_data):
     weeks = queries.ingredient_demand_backtest(spark, medium_data).toPandas()
+    whole_horizon = weeks.iloc[-1]
     assert weeks.error_ratio.mean() < weeks.naive_error_ratio.mean()
+    assert whole_horizon.horizon_error_ratio < min(0.7, whole_horizon.trailing_horizon_error_ratio)
     assert weeks.forecast_weight.sum() == pytest.approx(weeks.used_weight.sum(), rel=0.2)
+    assert weeks.service_level.mean() == pytest.approx(demand.SERVICE_LEVEL, abs=0.04)
 
 
 @pytest.mark.parametrize("folder", ["odd_data", "empty_data"])

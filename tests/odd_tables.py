@@ -131,7 +131,16 @@ def _exports(dice: _Dice) -> list[tuple]:
     return [(line_id, *line) for line_id, line in enumerate(lines)]
 
 
+def _purchasing(dice: _Dice) -> dict[str, list[tuple]]:
+    ingredient_ids = [*(f"i{number}" for number in range(8)), "I1", "i1 "]
+    return {
+        "ingredient_deliveries": dice.rows(_ids(150), ingredient_ids, _ORDER_DATES, [1, 1, 5, 0, -2, 10**6]),
+        "supplier_lead_times": dice.rows(_ids(20), ingredient_ids, _TEXTS, [0, 3, 3, 14]),
+    }
+
+
 def generate(seed: int) -> dict[str, list[tuple]]:
     """The rows of all input tables, by name."""
     dice = _Dice(seed)
-    return {**_ledger(dice), **_shop(dice), "employees": _employees(dice), "restaurant_csv": _exports(dice)}
+    tables = {**_ledger(dice), **_shop(dice), "employees": _employees(dice), "restaurant_csv": _exports(dice)}
+    return tables | _purchasing(dice)
