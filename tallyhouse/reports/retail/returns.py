@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import MONEY, ratio
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, lookup
 from tallyhouse.reports.orders import distinct_orders, order_values, with_customer_and_date
+from tallyhouse.storage.scratch import materialize
+
+_VISIT = ["customer_id", "order_date"]
 
 
 def returns_with_customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -33,30 +36,32 @@ def return_rates(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def free_next_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each customer and day whose returns earned a free order: that order and its value.
+    """For each order whose returns earned a free order: its ``status``, and that order with its value.
 
-    The free order is the customer's first on a later day, and null while it is still owed.
-    ``granting_orders`` counts the day's orders that earned it.
+    The free order is the customer's first on a later day; the grants of one day share it. The status is
+    ``used`` if there is one and ``owed`` if not yet. It is ``untraceable`` if the granting order is a guest's,
+    has no date or is unknown. A line without an order id belongs to no order.
     """
-    grants = lines.where("returned AND next_order_free").groupBy("order_id").agg(F.count("*").alias("grants"))
+    grants = lines.where("returned AND next_order_free AND order_id IS NOT NULL").select("order_id").distinct()
+    headers = distinct_orders(orders.select("order_id", *_VISIT)).drop("copies")
+    granting = materialize(grants.join(headers, "order_id", "left").toDF("granting_order_id", *_VISIT), "grants")
     # The window holds one row per day, however many orders the customer places.
-    day_by_day = Window.partitionBy("customer_id").orderBy("order_date")
-    earned = (
-        distinct_orders(with_customer_and_date(orders))
-        .join(grants, "order_id", "left")
-        .groupBy("customer_id", "order_date")
-        .agg(F.count("grants").alias("granting_orders"), F.min("order_id").alias("first_order"))
-        .withColumn("free_order_id", F.lead("first_order").over(day_by_day))
-        .withColumn("free_order_date", F.lead("order_date").over(day_by_day))
-        .where(F.col("granting_orders") > 0)
+    day_by_day = Window.partitionBy("customer_id").orderBy("free_order_date")
+    next_orders = (
+        with_customer_and_date(orders)
+        .groupBy("customer_id", F.col("order_date").alias("free_order_date"))
+        .agg(F.min("order_id").alias("order_id"))
+        .withColumn("order_date", F.lag("free_order_date").over(day_by_day))
+        .join(granting.select(*_VISIT).distinct(), _VISIT, "left_semi")
+        .join(order_values(lines), "order_id", "left")
     )
-    # Orders that are still owed are joined under an id of their own, as all nulls would meet in one task.
-    keyed = earned.withColumn("order_id", F.coalesce("free_order_id", "first_order"))
-    return keyed.join(order_values(lines), "order_id", "left").select(
-        "customer_id",
-        "order_date",
-        "granting_orders",
-        "free_order_id",
+    is_traceable = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    status = F.when(~is_traceable, "untraceable").when(F.col("order_id").isNull(), "owed").otherwise("used")
+    return lookup(granting, next_orders, _VISIT).select(
+        "granting_order_id",
+        *_VISIT,
+        status.alias("status"),
+        F.col("order_id").alias("free_order_id"),
         "free_order_date",
-        F.when(F.col("free_order_id").isNotNull(), F.col("order_value")).cast(MONEY).alias("free_order_value"),
+        F.col("order_value").cast(MONEY).alias("free_order_value"),
     )

@@ -65,13 +65,17 @@ def test_a_repeated_order_repeats_its_returns_but_not_the_return_rate(table):
 
 def test_the_free_order_is_the_first_one_of_a_later_day_or_still_owed(table):
     days = {1: "2025-01-01", 2: "2025-01-01", 4: "2025-01-09", 3: "2025-01-09", 5: "2025-02-01"}
-    orders = table("shop_orders", "customer_id order_id order_date", [(7, *order) for order in days.items()] * 2)
-    flags = {1: (True, True), 2: (True, True), 3: (False, True), 5: (True, True)}
-    rows = [(order_id, *flags[order_id], 1, 10 * order_id) for order_id in flags]
+    placed = [(7, *order) for order in days.items()] * 2 + [(None, 6, "2025-01-01"), (7, 7, None)]
+    orders = table("shop_orders", "customer_id order_id order_date", placed)
+    rows = [(order_id, order_id != 3, True, 1, 10 * order_id) for order_id in (1, 1, 2, 3, 5, 6, 7, 8)]
     lines = table("order_lines", "order_id returned next_order_free quantity sale_price", rows)
     assert rows_of(returns.free_next_orders(orders, lines)) == [
-        (7, date(2025, 1, 1), 2, 3, date(2025, 1, 9), 30),
-        (7, date(2025, 2, 1), 1, None, None, None),
+        (1, 7, date(2025, 1, 1), "used", 3, date(2025, 1, 9), 30),
+        (2, 7, date(2025, 1, 1), "used", 3, date(2025, 1, 9), 30),
+        (5, 7, date(2025, 2, 1), "owed", None, None, None),
+        (6, None, date(2025, 1, 1), "untraceable", None, None, None),
+        (7, 7, None, "untraceable", None, None, None),
+        (8, None, None, "untraceable", None, None, None),
     ]
 
 
