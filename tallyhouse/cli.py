@@ -22,6 +22,11 @@ _OPTION_HELP = {
     "every": 'keep running, and look for new rows at this interval, such as "1 minute"',
 }
 
+_PASSING_VIEW_WARNING = (
+    "The catalog is in memory, so the view ends with this process. "
+    "For BI tools to see it, connect to your metastore with --conf spark.sql.catalogImplementation=hive."
+)
+
 # Quotes are doubled, as spreadsheets expect, and padding is kept, since it tells values apart.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -80,6 +85,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _own_parameters(arguments.command)}
     if "output_dir" in values and not values["output_dir"]:
         print("This is a trial run. Give --output-dir to keep the tables that it writes.", file=sys.stderr)
+    if "view" in values and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        print(_PASSING_VIEW_WARNING, file=sys.stderr)
     result = arguments.command(spark, arguments.data_dir, **values)
     if arguments.save:
         result.write.save(arguments.save, arguments.format, **(_CSV_OPTIONS if arguments.format == "csv" else {}))

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.arithmetic import money_sum
 from tallyhouse.operators.joins import lookup_each
 from tallyhouse.reports.finance import ledger
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import SCHEMAS, table_path
 from tallyhouse.storage import files
 
 VIEW_NAME = "bi_finance_mart"
@@ -44,14 +45,19 @@ def _quoted(parts: Sequence[str]) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def _as_declared(spark: SparkSession, data_dir: str, table: str) -> str:
+    """SQL for a table's files with the declared types. A view would otherwise take on whatever types they hold."""
+    fields = StructType.fromDDL(SCHEMAS[table])
+    columns = ", ".join(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    return f"(SELECT {columns} FROM {_quoted(['parquet', files.qualified(spark, table_path(data_dir, table))])})"
+
+
 def publish_view(spark: SparkSession, data_dir: str, view: str = VIEW_NAME) -> str:
     """Create or replace the mart as a catalog view over the tables' files, and return its quoted name.
 
     The view copies nothing. It is seen by every session that shares this one's metastore.
     """
-    sources = {
-        table: _quoted(["parquet", files.qualified(spark, table_path(data_dir, table))]) for table in SOURCE_TABLES
-    }
+    sources = {table: _as_declared(spark, data_dir, table) for table in SOURCE_TABLES}
     name = _quoted(view.split("."))
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_DEFINITION.format(**sources)}")
     return name

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.reports.finance import checks, mart, queries, revenue, variance
-from tests.support import in_order, rows_of
+from tests.support import assert_matches_sql, in_order, rows_of
 
 SEP, OCT, NOV, DEC = "2025-09-10", "2025-10-10", "2025-11-10", "2025-12-10"
 BOOKED_IN_DECEMBER = "2025-11-30"
@@ -160,3 +160,12 @@ def test_publishing_replaces_the_view_for_other_sessions_too(spark, small_data,
     assert spark.newSession().table("mart_under_test").count() == published > 0
     queries.finance_mart(spark, empty_data, view="mart_under_test")
     assert spark.newSession().table("mart_under_test").isEmpty()
+
+
+def test_the_view_has_the_declared_types_whatever_the_files_hold(spark, small_data, tmp_path):
+    other_types = {"amount": "decimal(30,4)", "fiscal_year": "smallint", "sign_multiplier": "bigint"}
+    for name in mart.SOURCE_TABLES:
+        rows = spark.read.parquet(f"{small_data}/{name}.parquet")
+        changed = {column: rows[column].cast(kind) for column, kind in other_types.items() if column in rows.columns}
+        rows.withColumns(changed).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_matches_sql(queries.finance_mart(spark, str(tmp_path), "retyped_mart"), "finance_mart", small_data)

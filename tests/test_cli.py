@@ -31,6 +31,11 @@ def test_a_list_option_reaches_the_report(spark, small_data, capsys):
     assert "Plan B" in printed and "Actual" not in printed
 
 
+def test_a_view_that_will_not_outlive_the_process_is_pointed_out(spark, small_data, capsys):
+    run(spark, "finance_mart", small_data, "--view", "passing_mart")
+    assert "metastore" in capsys.readouterr().err
+
+
 def test_saving_never_replaces_a_folder(spark, small_data, tmp_path):
     saved = str(tmp_path / "result")
     statement = "SELECT count(*) > 0 FROM shop_orders JOIN order_lines USING (order_id)"
