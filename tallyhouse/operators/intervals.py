@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.storage.scratch import materialize
 
+# An interval finds its partners through blocks of so many consecutive ones.
+_BLOCK = 32
 
-def _chained(intervals: DataFrame, group: str, slot_length: int) -> DataFrame:
-    """The intervals that overlap any other, once per time ``slot``, numbered by unbroken ``chain``.
+
+def _overlapping(intervals: DataFrame, group: str, slot_length: int) -> DataFrame:
+    """The intervals that overlap any other, once per time ``slot``.
 
     The slots keep the sorted sweep parallel even if one group holds most of the intervals.
     """
@@ -21,7 +24,19 @@ def _chained(intervals: DataFrame, group: str, slot_length: int) -> DataFrame:
         .select(group, "id", "start", "end", F.posexplode(slots).alias("slots_passed", "slot"))
         .withColumns({"is_overlapped": ended_before > start, "overlaps_next": F.lead(start).over(by_start) < end})
         .where(F.col("is_overlapped") | F.col("overlaps_next"))
-        .withColumn("chain", F.count_if(~F.col("is_overlapped")).over(by_start))
+    )
+
+
+def _with_blocks(intervals: DataFrame, group: str) -> DataFrame:
+    """Number the starts in each slot, and give each interval the blocks that it starts and ends in."""
+    # At one moment, ends come before starts.
+    marks = intervals.select("*", F.posexplode(F.array("end", "start")).alias("is_start", "moment"))
+    in_time = Window.partitionBy(group, "slot").orderBy("moment", "is_start", "id")
+    begun = F.count_if((F.col("is_start") == 1) & (F.col("slots_passed") == 0)).over(in_time)
+    return (
+        marks.withColumn("block", F.floor(begun / _BLOCK))
+        .groupBy(group, "slot", "id", "start", "end", "slots_passed")
+        .agg(F.min("block").alias("block"), F.max("block").alias("last_block"))
     )
 
 
@@ -29,14 +44,14 @@ def overlapping_pairs(intervals: DataFrame, group: str, slot_length: int) -> Dat
     """``(group, first_id, second_id, overlap)`` for the intervals of a group that share some length.
 
     Intervals have a unique ``id`` and integer ``start`` and ``end``, the end excluded. Of two that
-    overlap, one starts while the other is running. So in each slot an interval meets only those of
-    its chain that start there, which finds every pair exactly once. ``slot_length`` does not affect
-    the result; a few times a typical interval's length works best.
+    overlap, one starts while the other is running. So in each slot an interval meets only the blocks
+    of those that start during it, which finds every pair exactly once and tries few others.
+    ``slot_length`` does not affect the result; a few times a typical interval's length works best.
     """
-    keys = [group, "slot", "chain"]
-    chained = materialize(_chained(intervals, group, slot_length), "intervals")
-    running = chained.select(*keys, "id", "start", "end")
-    starting = chained.where(F.col("slots_passed") == 0).select(
+    keys = [group, "slot", "block"]
+    numbered = materialize(_with_blocks(_overlapping(intervals, group, slot_length), group), "intervals")
+    running = numbered.withColumn("block", F.explode(F.sequence("block", "last_block")))
+    starting = numbered.where(F.col("slots_passed") == 0).select(
         *keys, *(F.col(name).alias(f"later_{name}") for name in ["id", "start", "end"])
     )
 

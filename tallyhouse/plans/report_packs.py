@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tallyhouse.plans.summaries import summarize
 from tallyhouse.reports.org import chart
 from tallyhouse.reports.retail import catalog, forecasts, loyalty, places, returns, shipping
 from tallyhouse.reports.sales import customers, products
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.storage.outputs import SUMMARY, new_run
 from tallyhouse.storage.scratch import materialize
@@ -78,15 +80,25 @@ def sales_report_pack(
     buyers, orders, lines, items, employees = read_tables(
         spark, data_dir, "shop_customers", "shop_orders", "order_lines", "products", "employees"
     )
-    org_levels, org_paths = chart.org_levels_and_paths(employees, separator)
+    # These store steps of their own while they are built, so they are built side by side.
+    builders = {
+        "org": partial(chart.org_levels_and_paths, employees, separator),
+        "key_customers": partial(
+            customers.key_customers, buyers, orders, lines, key_year, key_least_orders, key_value_over
+        ),
+        "high_value_customers": partial(customers.high_value_customers, orders, lines, items, year, high_value_over),
+        "frequent_customers": partial(customers.frequent_customers, buyers, orders, lifetime_orders_over),
+        "frequent_customers_in_year": partial(
+            customers.frequent_customers_in_year, buyers, orders, year, yearly_orders_over
+        ),
+    }
+    built = dict(zip(builders, run_together(spark, builders.values())))
+    org_levels, org_paths = built.pop("org")
     reports = {
         "org_levels": org_levels,
         "org_paths": org_paths,
-        "key_customers": customers.key_customers(buyers, orders, lines, key_year, key_least_orders, key_value_over),
-        "high_value_customers": customers.high_value_customers(orders, lines, items, year, high_value_over),
+        **built,
         "customer_order_counts": customers.customer_order_counts(buyers, orders),
-        "frequent_customers": customers.frequent_customers(buyers, orders, lifetime_orders_over),
-        "frequent_customers_in_year": customers.frequent_customers_in_year(buyers, orders, year, yearly_orders_over),
         "product_units_sold": products.product_units_sold(items, lines),
         "products_ever_ordered": products.products_ever_ordered(items, lines),
         "popular_products": products.popular_products(lines, lines_over),

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import or_zero
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import audit_foreign_keys
+from tallyhouse.storage.scratch import materialize
 
 # Each column whose values should occur in another one.
 FOREIGN_KEYS = {
@@ -30,28 +31,24 @@ def orphan_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 def order_line_conflicts(lines: DataFrame) -> DataFrame:
     """Orders whose lines disagree on time, delivery or customer, or repeat product, quantity and price.
 
-    Several distinct counts in one aggregate would shuffle a widened copy of every line for each. So
-    they are three narrow aggregates, which all end up partitioned by order and join in place.
+    One pass finds these orders, since values disagree if their least and greatest do. Distinct values
+    are then counted only for them.
     """
-    of_orders = lines.where(F.col("order_id").isNotNull())
-    times = of_orders.groupBy("order_id").agg(
-        F.count("*").alias("line_count"), F.count_distinct("created_at").alias("time_values")
-    )
-    delivery_values = F.max("delivery").cast("bigint") - F.min("delivery").cast("bigint") + 1
-    recipients = of_orders.groupBy("order_id").agg(
-        or_zero(delivery_values).alias("delivery_values"), F.count_distinct("customer_id").alias("customer_values")
-    )
-    repeats = (
+    compared, of_orders = ("created_at", "delivery", "customer_id"), lines.where(F.col("order_id").isNotNull())
+    ends = {f"{end.__name__}_{name}": (end, name) for name in compared for end in (F.min, F.max)}
+    disagree = F.greatest(*(F.col(f"min_{name}") != F.col(f"max_{name}") for name in compared))
+    suspects = (
         of_orders.groupBy("order_id", "product_id", "quantity", "sale_price")
-        .agg((F.count("*") - 1).alias("repeats"))
-        .where(F.col("repeats") > 0)
+        .agg((F.count("*") - 1).alias("repeats"), *(end(name).alias(alias) for alias, (end, name) in ends.items()))
         .groupBy("order_id")
-        .agg(F.sum("repeats").alias("repeated_lines"))
-    )
-    disagree = F.greatest("time_values", "delivery_values", "customer_values") > 1
-    return (
-        times.join(recipients, "order_id")
-        .join(repeats, "order_id", "left")
-        .withColumn("repeated_lines", or_zero("repeated_lines"))
+        .agg(F.sum("repeats").alias("repeated_lines"), *(end(alias).alias(alias) for alias, (end, _) in ends.items()))
         .where(disagree | (F.col("repeated_lines") > 0))
     )
+    suspects = materialize(suspects.select("order_id", "repeated_lines"), "conflicts")
+    counts = lookup(of_orders, suspects, "order_id", "left_semi").groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("created_at").alias("time_values"),
+        F.count_distinct("delivery").alias("delivery_values"),
+        F.count_distinct("customer_id").alias("customer_values"),
+    )
+    return counts.join(suspects, "order_id")
