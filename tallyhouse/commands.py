@@ -7,7 +7,15 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import queries as models
-from tallyhouse.plans import finance_refresh, ledger_store, loyalty_history, report_packs, restaurant_jobs
+from tallyhouse.plans import (
+    finance_refresh,
+    ledger_store,
+    loyalty_history,
+    price_history,
+    report_packs,
+    restaurant_jobs,
+    stock_close,
+)
 from tallyhouse.reports.estimates import queries as estimates
 from tallyhouse.reports.finance import queries as finance
 from tallyhouse.reports.inputs import queries as inputs
@@ -35,6 +43,8 @@ def _commands_in(*modules: ModuleType) -> dict[str, Command]:
 
 REPORTS = _commands_in(finance, retail, sales, org, kitchen, restaurant, estimates, inputs)
 MODELS = _commands_in(models)
-JOBS = _commands_in(finance_refresh, ledger_store, report_packs, loyalty_history, restaurant_jobs)
+JOBS = _commands_in(
+    finance_refresh, ledger_store, report_packs, loyalty_history, restaurant_jobs, price_history, stock_close
+)
 STREAMS = _commands_in(streams)
 COMMANDS = {**REPORTS, **MODELS, **JOBS, **STREAMS}

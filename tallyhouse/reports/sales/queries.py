@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.reports.sales import audits, customers, products
+from tallyhouse.reports.sales import audits, baskets, customers, products
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -74,6 +74,13 @@ def popular_products(spark: SparkSession, data_dir: str, lines_over: int = produ
     return products.popular_products(read_table(spark, data_dir, "order_lines"), lines_over)
 
 
+def products_ordered_together(
+    spark: SparkSession, data_dir: str, least_orders: int = baskets.LEAST_PAIR_ORDERS
+) -> DataFrame:
+    """The pairs of products that orders often hold, for planning bundles and menus."""
+    return baskets.products_ordered_together(read_table(spark, data_dir, "order_lines"), least_orders)
+
+
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken links between the order, recipe and staff tables."""
     return audits.orphan_key_audit({name: read_table(spark, data_dir, name) for name in audits.AUDITED_TABLES})

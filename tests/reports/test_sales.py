@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.reports.sales import audits, customers, products
+from tallyhouse.reports.sales import audits, baskets, customers, products
 from tests.support import in_order, rows_of
 
 ANN, BOB, IDLE = 1, 2, 3
@@ -97,3 +97,10 @@ def test_a_null_is_no_disagreement_but_can_be_a_repeat(table):
     ]
     conflicts = audits.order_line_conflicts(table("order_lines", "order_id product_id delivery customer_id", rows))
     assert rows_of(conflicts) == [(2, 2, 0, 2, 2, 0), (3, 3, 0, 0, 0, 2)]
+
+
+def test_pairs_count_the_largest_orders_although_these_are_never_paired_up(table):
+    held = {1: range(5000), 2: range(4000), 3: [1, 2, 2], 4: [1, 3], 5: [1], 6: [9999]}
+    rows = [(order_id, product_id, 1) for order_id, own in held.items() for product_id in own]
+    lines = table("order_lines", "order_id product_id quantity", [*rows, (5, 2, 0), (None, 1, 1), (7, None, 1)])
+    assert rows_of(baskets.products_ordered_together(lines, 3)) == [(1, 2, 3, 5, 3, 1.2), (1, 3, 3, 5, 3, 1.2)]
