@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.tables import table_path
+from tallyhouse.storage import files
+
+# Spark cuts files into splits of at least about this size.
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html) or ``benchmark`` (item_id, text).
+    """Read ``documents``, ``pages`` or ``benchmark``, with whatever further columns its files have.
 
-    Corpora carry metadata of their own, so the files decide the further columns and the types of the ids.
+    Work on texts is heavy for their size, so a table too small to give every core a split is spread out.
     """
-    return spark.read.parquet(table_path(data_dir, name))
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    return table.repartition(cores) if files.size(spark, path) < cores * _LEAST_SPLIT_BYTES else table
