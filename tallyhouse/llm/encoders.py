@@ -58,7 +58,8 @@ class Encoder:
     def _encode_stems(self, stems: list[str]) -> list[bytes]:
         """Lower-case letters need no normalizing or splitting, so they go straight to the model."""
         (space, _), (spelled, _) = (self._spelling.pre_tokenize_str(text)[0] for text in (" ", " ".join(stems)))
-        return self._as_bytes([[t.id for t in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled.split(space))])
+        token_lists = map(self._tokenizer.model.tokenize, spelled.split(space))
+        return self._as_bytes([[token.id for token in tokens] for tokens in token_lists])
 
     def _recall(self, pieces: pa.Array, encode) -> pa.Array:
         """The ids of each piece, calling ``encode`` for those that are new."""
@@ -80,8 +81,9 @@ class Encoder:
         stems = self._recall(pc.utf8_lower(pc.ascii_rtrim(plain, _PUNCTUATION)), self._encode_stems)
         letters = "".join(filter(str.isalpha, map(chr, range(256))))
         endings = self._recall(pc.utf8_ltrim(plain, letters), self._encode_whole)
+        of_plain = pc.binary_join_element_wise(stems, endings, b"")
 
-        ids = pa.concat_arrays([pc.binary_join_element_wise(stems, endings, b""), self._recall(other, self._encode_whole)])
+        ids = pa.concat_arrays([of_plain, self._recall(other, self._encode_whole)])
         places = np.argsort(np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
         by_text = pa.ListArray.from_arrays(text_bounds, ids.take(places).take(words.indices))
         return pc.binary_join(by_text, b"").to_pylist()

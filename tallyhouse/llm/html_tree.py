@@ -123,7 +123,7 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> Node:
     """The tree of a whole page. Character references are decoded, and white space in a block is one space."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     builder.close()
     builder.end_block()
     return builder.root

@@ -59,7 +59,7 @@ def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
         symbols, counts = lexicon.look_up(distinct.dictionary)
         entries, owners = distinct.indices.to_numpy(), np.repeat(np.arange(len(batch)), np.diff(bounds))
         log_counts = np.where(counts > 0, np.log10(counts + PSEUDO_COUNT), 0)
-        log_frequencies = np.log10(lexicon.frequencies)
+        log_symbols, log_end = np.log10(lexicon.frequencies)[symbols], math.log10(lexicon.frequencies[END])
 
         ended_bounds, unlisted = bounds + np.arange(len(bounds)), np.flatnonzero((counts == 0)[entries])
         ended = np.insert(symbols[entries], bounds[1:], END).astype(_SYMBOL)
@@ -68,8 +68,8 @@ def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
                 "n_tokens": np.diff(ended_bounds),
-                "log_counts": np.bincount(owners, log_counts[entries], len(batch)) + log_frequencies[END],
-                "log_symbols": np.bincount(owners, log_frequencies[symbols][entries], len(batch)) + log_frequencies[END],
+                "log_counts": np.bincount(owners, log_counts[entries], len(batch)) + log_end,
+                "log_symbols": np.bincount(owners, log_symbols[entries], len(batch)) + log_end,
                 "symbols": packed(ended, ended_bounds * ended.itemsize, pa.binary()),
                 "unlisted": pa.ListArray.from_arrays(np.searchsorted(unlisted, bounds), words.take(unlisted)),
             }

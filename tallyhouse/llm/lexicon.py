@@ -50,7 +50,7 @@ class Lexicon(NamedTuple):
         return symbols, np.append(self.counts, 0)[places]
 
     def class_bounds(self, classes: int) -> np.ndarray:
-        """Cut the symbols into classes with equal sums of root frequency, so that frequent symbols are in small ones."""
+        """Cut the symbols into classes with equal sums of root frequency, so frequent ones are in small classes."""
         roots = np.sqrt(self.frequencies)
         return run_bounds(((np.cumsum(roots) - roots) * classes / roots.sum()).astype(int))
 
@@ -98,8 +98,8 @@ def build_lexicon(counts: DataFrame, own_symbols: int, listed_words: int) -> Lex
         tokens[shape], distinct[shape] = sums
 
     of_words = word_counts[:own_symbols] + PSEUDO_COUNT
-    of_shapes = tokens + PSEUDO_COUNT * (distinct + 1) - np.bincount(shapes_of(words[:own_symbols]), of_words, len(tokens))
-    frequencies = np.concatenate([of_words, of_shapes])
+    set_apart = np.bincount(shapes_of(words[:own_symbols]), of_words, len(tokens))
+    frequencies = np.concatenate([of_words, tokens + PSEUDO_COUNT * (distinct + 1) - set_apart])
     order = np.argsort(-frequencies, kind="stable")
     word_symbols, shape_symbols = np.split((END + 1 + np.argsort(order)).astype(np.uint16), [len(of_words)])
     return Lexicon(

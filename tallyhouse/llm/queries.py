@@ -74,7 +74,8 @@ def token_file_contents(
 
 def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens in each document's lead, opening, body and closing. A token counts where most of it lies."""
-    docs, ranks = read_corpus_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     return attribute_tokens(docs, prose_sections(F.col("text")), ranks, "majority")
 
 

@@ -88,7 +88,8 @@ def _as_of(events: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("_slice", "url").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inherited = F.when(F.col("carried.url") == F.col("url"), F.col("carried.response"))
     revisits = sliced.withColumn("latest", F.last("response", ignorenulls=True).over(so_far)).where("response IS NULL")
-    return revisits.join(carried, "_slice").withColumn("response", F.coalesce("latest", inherited)).select(*events.columns)
+    answered = revisits.join(carried, "_slice").withColumn("response", F.coalesce("latest", inherited))
+    return answered.select(*events.columns)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -53,8 +53,9 @@ def _pairs(dimensions: int) -> list[tuple[int, int]]:
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``point`` under an estimate's ``center`` and ``precision``."""
+    offsets = [f"(point[{i}] - center[{i}])" for i in range(dimensions)]
     terms = (
-        f"{1 if i == j else 2} * precision[{i * dimensions + j}] * (point[{i}] - center[{i}]) * (point[{j}] - center[{j}])"
+        f"{1 if i == j else 2} * precision[{i * dimensions + j}] * {offsets[i]} * {offsets[j]}"
         for i, j in _pairs(dimensions)
     )
     return F.expr(f"greatest(0, {' + '.join(terms)})")

@@ -61,7 +61,9 @@ def _tiling(sections: list[dict | None] | None, length: int) -> list[tuple[str |
     return tiles + [(None, reached, length)] * (reached < length or not tiles)
 
 
-def _token_spans(texts: list[str], encoding: tiktoken.Encoding, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _token_spans(
+    texts: list[str], encoding: tiktoken.Encoding, token_bytes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The first character and the end of every token, counted through all texts. Part of a character spans it."""
     ids = np.concatenate([encoding.encode_to_numpy(text, disallowed_special=()) for text in texts])
     byte_bounds = bounds_of(token_bytes[ids])
@@ -85,7 +87,9 @@ def _allocate(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: st
     return (end - first + np.bincount(sections, shares - 1, len(first))).astype(float), crossing
 
 
-def _attribute(batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str, rule: str) -> Iterator[pa.RecordBatch]:
+def _attribute(
+    batches: Iterator[pa.RecordBatch], ranks: Broadcast, pattern: str, rule: str
+) -> Iterator[pa.RecordBatch]:
     encoding = tiktoken.Encoding("attribution", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
     token_bytes = np.zeros(encoding.n_vocab, np.int32)
     token_bytes[list(ranks.value.values())] = list(map(len, ranks.value))

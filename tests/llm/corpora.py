@@ -23,8 +23,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "One",
     "two WORDS",
-    "Ünï ÇÖDÉ İstanbul ΟΔΟΣ straße J̌ é ́ 日本語のテキスト 🙂🙂",
-    "no break em\u0085next\x1cfile\x00null",
+    "Ünï ÇÖDÉ İstanbul ΟΔΟΣ straße J\u030c e\u0301 \u0301 日本語のテキスト 🙂🙂",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00null",
     "it's a <|endoftext|> mark, isn't it?! x!!, 3.14; #*$%&|<>",
     "line\r\nline\nline\n\nline\n \n",
 ]

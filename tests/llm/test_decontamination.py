@@ -22,7 +22,9 @@ def babble(seed: int, words: int) -> str:
 
 ROWS = [(doc_id, babble(doc_id, doc_id % 40), "en", "web") for doc_id in range(120)] + odd_documents()
 BENCHMARK = [(item_id, babble(500 + item_id, 3 + item_id)) for item_id in range(12)]
-BENCHMARK += [(3, BENCHMARK[3][1]), (20, None), (21, "?!"), (22, "one"), (None, prose(901, 12)), (23, prose(902, 9, 10**6))]
+BENCHMARK += [
+    (3, BENCHMARK[3][1]), (20, None), (21, "?!"), (22, "one"), (None, prose(901, 12)), (23, prose(902, 9, 10**6))
+]
 
 
 def words_in(text: str | None) -> list[bytes]:
@@ -59,7 +61,9 @@ def test_hits_agree_with_a_scan(spark, index, width, slop, block_bytes):
 
 def test_spans_are_merged_and_do_not_cross_documents(spark, tmp_path):
     texts = ["x one two three four y one two three", "one two", "three one y two three"]
-    index = build_index(documents(spark, [(at, text, "en", "web") for at, text in enumerate(texts)]).coalesce(1), f"{tmp_path}/i")
+    index = build_index(
+        documents(spark, [(at, text, "en", "web") for at, text in enumerate(texts)]).coalesce(1), f"{tmp_path}/i"
+    )
     items, columns = table_of(spark, ITEMS, [(5, "One, two; THREE four")]), ("doc_id", "item_id", "start", "end")
     assert rows_of(find_matches(index, items, 3), *columns) == [(0, "5", 1, 5), (0, "5", 6, 9)]
     assert rows_of(find_matches(index, items, 3, slop=1), *columns)[2:] == [(2, "5", 1, 5)]
@@ -68,7 +72,8 @@ def test_spans_are_merged_and_do_not_cross_documents(spark, tmp_path):
 def test_an_empty_benchmark_or_corpus(spark, index, tmp_path):
     clean = contamination(index, table_of(spark, ITEMS, []))
     assert rows_of(clean, "n_hit", "item_ids", "contaminated") == [(0, [], False)] * len(ROWS)
-    assert contamination(build_index(documents(spark, []), f"{tmp_path}/i"), table_of(spark, ITEMS, BENCHMARK)).isEmpty()
+    empty = build_index(documents(spark, []), f"{tmp_path}/i")
+    assert contamination(empty, table_of(spark, ITEMS, BENCHMARK)).isEmpty()
 
 
 def test_the_query_agrees_with_plain_sql_on_the_sample_documents(spark, medium_data):

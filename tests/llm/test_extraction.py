@@ -82,7 +82,9 @@ def test_tree_matching_keeps_slots_aligned_around_optional_nodes():
 def test_copies_of_an_article_and_lines_that_some_share_are_not_template():
     stories = ["A story that is told again."] * 6 + [f"Story number {number} is another." for number in range(4)]
     endings = ["Shared line."] * 8 + ["One end.", "Other end."]
-    pages = [f"<div class=ad>{at}</div><article><p>{story}<p>{endings[at]}</article>" for at, story in enumerate(stories)]
+    pages = [
+        f"<div class=ad>{at}</div><article><p>{story}<p>{endings[at]}</article>" for at, story in enumerate(stories)
+    ]
     assert texts_of(*pages) == [f"{story} {ending}" for story, ending in zip(stories, endings)]
     assert texts_of(*pages[:6]) == ["A story that is told again. Shared line."] * 6
 

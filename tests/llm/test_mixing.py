@@ -56,7 +56,9 @@ def test_a_source_with_a_choice_leaves_shared_texts_to_the_source_that_needs_the
     shared, own = ([prose(seed, 10) for seed in seeds] for seeds in (range(20), range(20, 40)))
     texts = [(text, "small") for text in shared] + [(text, "large") for text in shared + own]
     rows = [(doc_id, text, "en", source) for doc_id, (text, source) in enumerate(texts)]
-    copies = [copies for _, copies in rows_of(mixed(spark, rows, {"small": 1, "large": 1}, total=400), "doc_id", "copies")]
+    copies = [
+        copies for _, copies in rows_of(mixed(spark, rows, {"small": 1, "large": 1}, total=400), "doc_id", "copies")
+    ]
     assert copies == [1] * 20 + [0] * 20 + [1] * 20
 
 
@@ -67,7 +69,9 @@ def test_targets_are_met_with_many_patterns_and_odd_rows(spark, as_if_large, mos
     rows = [(doc_id, draw.choice(texts), "en", draw.choice("aaaabcde")) for doc_id in range(500)] + odd_documents()
     weights = {"a": 1, "b": 5, "c": 2, "d": 0, None: 9, "web": 1}
     found = mixed(spark, rows, weights, total=9000, most_arcs=most_arcs).collect()
-    assert Counter((row.doc_id, row.size) for row in found) == Counter((row[0], len(ascii_words(row[1]))) for row in rows)
+    assert Counter((row.doc_id, row.size) for row in found) == Counter(
+        (row[0], len(ascii_words(row[1]))) for row in rows
+    )
     assert_targets_are_met(found)
     assert {row.copies for row in found if row.source is None} == {3}
     assert {row.copies for row in found if row.source in ("d", "e") or not row.size} == {0}
@@ -75,9 +79,8 @@ def test_targets_are_met_with_many_patterns_and_odd_rows(spark, as_if_large, mos
 
 def test_the_seed_alone_decides_the_selection(spark):
     rows = [(doc_id, prose(doc_id, 10), "en", "web") for doc_id in range(60)]
-    first, again, other = (
-        rows_of(mixed(spark, order, {"web": 1}, total=300, seed=seed)) for order, seed in [(rows, 1), (rows[::-1], 1), (rows, 2)]
-    )
+    runs = (rows, 1), (rows[::-1], 1), (rows, 2)
+    first, again, other = (rows_of(mixed(spark, order, {"web": 1}, total=300, seed=seed)) for order, seed in runs)
     assert first == again != other
 
 

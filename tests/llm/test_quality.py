@@ -19,7 +19,9 @@ def counted(text: str | None) -> tuple:
     lines, starts = [line for line in (text or "").split("\n") if ascii_words(line)], {}
     for start in range(len(words) - 4):
         starts.setdefault(tuple(words[start : start + 5]), []).append(start)
-    repeated = len({start + step for found in starts.values() if len(found) > 1 for start in found for step in range(5)})
+    repeated = len(
+        {start + step for found in starts.values() if len(found) > 1 for start in found for step in range(5)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -35,7 +37,9 @@ def test_estimates_ignore_a_fifth_of_outliers_that_only_correlation_reveals(spar
     mixed = np.vstack([draw.multivariate_normal([0, 0], covariance, 4000), draw.normal([1.5, -1.5], 0.2, (1000, 2))])
     groups = {"mixed": mixed, "shifted": draw.normal([50, -3], [2, 0.5], (2000, 2)), "equal": np.full((3, 2), 7.0)}
     rows = [{"group": name, "x": x, "y": y} for name, points in groups.items() for x, y in points]
-    points = spark.createDataFrame(pa.Table.from_pylist(rows)).select("group", point_of([F.col("x"), F.col("y")]).alias("point"))
+    points = spark.createDataFrame(pa.Table.from_pylist(rows)).select(
+        "group", point_of([F.col("x"), F.col("y")]).alias("point")
+    )
     found = {row.group: row for row in minimum_covariance_determinant(points, [0.01, 0.01]).collect()}
 
     def covariance_of(group: str) -> np.ndarray:
@@ -60,7 +64,9 @@ def judged(spark) -> tuple:
         (203, prose(4, 80).replace(" ", "#$% "), None, "web"),
     ]
     repetitive = ["a a a a a", "a a a a a a", "a b c d e " * 2 + " ".join(map(str, range(40))), "x y z " * 9 + "end"]
-    rows = clean + tables + junk + [(300 + at, text, "en", "web") for at, text in enumerate(repetitive)] + odd_documents()
+    rows = clean + tables + junk + [
+        (300 + at, text, "en", "web") for at, text in enumerate(repetitive)
+    ] + odd_documents()
     steps = steps_written_by(lambda: judge_quality(documents(spark, rows)))
     return rows, steps[-1], "".join(map(plan_of, steps))
 
@@ -91,6 +97,7 @@ def test_the_query_agrees_with_the_labels_of_the_sample_documents(spark, medium_
     verdicts = queries.quality_verdicts(spark, medium_data)
     rows, labels = stored_rows(medium_data, "documents"), stored_rows(medium_data, "labels")
     assert_same_rows(verdicts.select("doc_id", *COUNTS), [(row["doc_id"], *counted(row["text"])) for row in rows])
-    kept = dict(verdicts.select("doc_id", "kept").collect())
-    of_junk, of_clean = (np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == label]) for label in (0, 1))
+    kept = dict(verdicts.where("NOT base_failed").select("doc_id", "kept").collect())
+    judged = [(row["quality"], kept[row["doc_id"]]) for row in labels if row["doc_id"] in kept]
+    of_junk, of_clean = (np.mean([stays for quality, stays in judged if quality == label]) for label in (0, 1))
     assert of_junk < 0.05 and of_clean > 0.99

@@ -68,7 +68,9 @@ def test_offsets_are_running_totals_and_copies_of_one_row_are_spread(spark, as_i
         own = [row for row in rows if row[0] == name]
         expected += [(*row, offset) for row, offset in zip(own, accumulate((row[2] for row in own), initial=0))]
     assert_same_rows(with_offset(table, "offset", ["at"], ["name"], "weight"), expected)
-    assert largest_share(in_slices(spark.range(8000, numPartitions=8).select(F.expr("id div 9000 AS same")), "same")) < 0.3
+    assert largest_share(
+        in_slices(spark.range(8000, numPartitions=8).select(F.expr("id div 9000 AS same")), "same")
+    ) < 0.3
 
 
 def test_a_fixed_capacity_gives_the_shards_of_best_fit(spark):
@@ -81,10 +83,14 @@ def test_a_fixed_capacity_gives_the_shards_of_best_fit(spark):
 
 def test_odd_rows_and_a_huge_group_leave_the_other_shards_even(spark, as_if_large, tmp_path):
     copies = [(1000 + at, prose(0, 50), "en", "web") for at in range(200)]
-    rows = [(doc_id, prose(doc_id, 1 + doc_id % 40), "en", "web") for doc_id in range(1, 400)] + copies + odd_documents()
+    rows = [
+        (doc_id, prose(doc_id, 1 + doc_id % 40), "en", "web") for doc_id in range(1, 400)
+    ] + copies + odd_documents()
 
     def packed(given: list[tuple]):
-        return pack_shards(documents(spark, given), F.octet_length("text"), F.col("text"), shards=6, keep=["doc_id", "text"])
+        return pack_shards(
+            documents(spark, given), F.octet_length("text"), F.col("text"), shards=6, keep=["doc_id", "text"]
+        )
 
     placement = packed(rows)
     found = placement.collect()
@@ -96,7 +102,9 @@ def test_odd_rows_and_a_huge_group_leave_the_other_shards_even(spark, as_if_larg
 
     write_shards(documents(spark, rows[:399]), placement, str(tmp_path / "shards"))
     columns = "doc_id", "text", "shard", "slot"
-    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), *columns) == rows_of(placement.where("doc_id < 400"), *columns)
+    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), *columns) == rows_of(
+        placement.where("doc_id < 400"), *columns
+    )
 
 
 def test_the_query_fills_24_even_shards_with_the_sample_documents(spark, medium_data):

@@ -52,7 +52,8 @@ def test_near_fingerprints_share_a_key_however_the_errors_fall_into_segments(dis
     splits = [split for split in product(range(distance + 1), repeat=3) if sum(split) <= distance] * 200
     firsts = np.array([signed(draw.getrandbits(64)) for _ in splits])
     errors = [sum(1 << bit for bits, n in zip(segments, split) for bit in draw.sample(bits, n)) for split in splits]
-    keyed = (set(zip(*map(np.ndarray.tolist, bucket_keys(values, distance)))) for values in (firsts, firsts ^ list(map(signed, errors))))
+    seconds = firsts ^ list(map(signed, errors))
+    keyed = (set(zip(*map(np.ndarray.tolist, bucket_keys(values, distance)))) for values in (firsts, seconds))
     assert {owner for _, owner in set.intersection(*keyed)} == set(range(len(splits)))
 
 
@@ -67,7 +68,9 @@ def test_crowded_buckets_are_tiled_without_losing_a_link_or_emitting_all_pairs(s
 
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = random.Random(2).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (500, 501), (501, 502), (502, 500), (7, 7)]
+    links = [
+        *zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (500, 501), (501, 502), (502, 500), (7, 7)
+    ]
     expected = least_reachable({node for link in links for node in link}, links)
     found = connected_components(table_of(spark, "a long, b long", links).select("a", "b"))
     assert_same_rows(found, [(node, root) for node, root in expected.items() if node != root])

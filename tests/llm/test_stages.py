@@ -96,7 +96,8 @@ sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
 from tallyhouse.llm import extraction, queries
 from tallyhouse.session import create_session
 spark = create_session("local[4]", {{"spark.sql.shuffle.partitions": "2"}})
-for name in "token_file_contents section_token_counts benchmark_overlap near_duplicate_groups language_model_scores".split():
+names = "token_file_contents section_token_counts benchmark_overlap near_duplicate_groups language_model_scores"
+for name in names.split():
     assert getattr(queries, name)(spark, {data_dir!r}).count() >= 75
 pages = spark.sql("SELECT 1 AS page_id, 'a.example' AS url, '<p>Text' AS html")
 assert extraction.extract_main_text(pages).first().text == "Text"

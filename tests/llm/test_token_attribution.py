@@ -47,7 +47,9 @@ def test_rules_agree_with_counting_each_tokens_characters(spark, tokenizer, rule
     found = attribute_tokens(table_of(spark, SECTIONED, rows), F.col("parts"), RANKS, rule).collect()
     assert len(found) == sum(len(sections) for *_, sections in rows) and crossing.total() > 100
     for row in found:
-        assert (row.n_tokens, row.n_crossing) == (pytest.approx(tokens[row.doc_id, row.start]), crossing[row.doc_id, row.start])
+        assert (row.n_tokens, row.n_crossing) == (
+            pytest.approx(tokens[row.doc_id, row.start]), crossing[row.doc_id, row.start]
+        )
 
 
 def test_gaps_overlaps_and_nulls_among_the_sections(spark):
@@ -72,7 +74,8 @@ def test_fields_are_encoded_as_one_text(spark):
 
 def test_prose_is_cut_into_lead_opening_body_and_closing(spark):
     docs = documents(spark, [(1, "Go on. Then stop.\nOne\nTwo\nEnd", "en", "web"), (2, "No stop", "en", "web")])
-    assert rows_of(attribute_tokens(docs, prose_sections(F.col("text")), RANKS), "doc_id", "start", "end", "section") == [
+    counted = attribute_tokens(docs, prose_sections(F.col("text")), RANKS)
+    assert rows_of(counted, "doc_id", "start", "end", "section") == [
         (1, 0, 7, "lead"),
         (1, 7, 18, "opening"),
         (1, 18, 26, "body"),

@@ -46,7 +46,9 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-PIECES = st.sampled_from([*"aZÉéßÿ×µª .,!?:'\n\t ́̊5ΣİJ", "'s", "<|endoftext|>", "The"]) | st.text(max_size=2)
+PIECES = st.sampled_from(
+    [*"aZÉéßÿ×µª .,!?:'\n\t\u00a0\u0301\u030a5ΣİJ", "'s", "<|endoftext|>", "The"]
+) | st.text(max_size=2)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
