@@ -40,8 +40,9 @@ def approx_order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFra
     Each quantile is the value of an order. The summary holds doubles, so a state with a quantile too
     large for a double to tell cents apart is read a second time.
     """
+    valued = distinct_orders(orders).join(order_values(lines), "order_id")
     # Wrapped in a struct, a null state matches itself in a join.
-    valued = distinct_orders(orders).join(order_values(lines), "order_id").withColumn("state", F.struct("delivery_state"))
+    valued = valued.withColumn("state", F.struct("delivery_state"))
     summary = F.percentile_approx(F.col("order_value").cast("double"), list(QUANTILES.values()), RANK_ACCURACY)
     estimates = (summary[place].alias(name) for place, name in enumerate(QUANTILES))
     states = materialize(valued.groupBy("state").agg(F.count("*").alias("orders"), *estimates), "quantiles")
@@ -49,7 +50,8 @@ def approx_order_value_quantiles(orders: DataFrame, lines: DataFrame) -> DataFra
     values = {name: F.col(name).cast(MONEY) for name in QUANTILES}
     coarse = states.unpivot(["state", "orders"], None, "name", "estimate").where(F.abs("estimate") >= _EXACT_BELOW)
     if not coarse.isEmpty():
-        rank = F.coalesce(*(F.when(F.col("name") == name, share * F.col("orders")) for name, share in QUANTILES.items()))
+        shares = (F.when(F.col("name") == name, share) for name, share in QUANTILES.items())
+        rank = F.coalesce(*shares) * F.col("orders")
         by_name = F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("exact")
         exact = _to_the_cent(valued, coarse.withColumn("rank", rank)).groupBy("state").agg(by_name)
         states = states.join(exact, "state", "left")

@@ -1,6 +1,6 @@
 """Each ingredient's stock from month to month: what came in, what the orders used, and what is left."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero, ratio
@@ -9,6 +9,7 @@ from tallyhouse.reports.kitchen.recipes import ingredient_use
 from tallyhouse.reports.kitchen.stock import stock_weight
 
 _ENTRY = ["ing_id", "month_start"]
+_REASONS_BY_MISSING_VALUE = {"ing_weight": "unknown_ingredient", "delivery_date": "no_date", "packs": "no_packs"}
 
 
 def _by_month(movements: DataFrame, moment: str, amount: str) -> DataFrame:
@@ -48,12 +49,8 @@ def stock_ledger(
     )
 
 
-def _lacks(column: str, reason: str) -> Column:
-    return F.when(F.col(column).isNull(), reason)
-
-
 def unbooked_deliveries(deliveries: DataFrame, ingredients: DataFrame) -> DataFrame:
     """The deliveries that the ledger leaves out, each with every ``reason`` for it."""
-    reasons = _lacks("ing_weight", "unknown_ingredient"), _lacks("delivery_date", "no_date"), _lacks("packs", "no_packs")
+    reasons = (F.when(F.col(column).isNull(), reason) for column, reason in _REASONS_BY_MISSING_VALUE.items())
     checked = lookup(deliveries, ingredients.select("ing_id", "ing_weight"), "ing_id")
     return checked.select(*deliveries.columns, F.concat_ws("; ", *reasons).alias("reason")).where("reason != ''")

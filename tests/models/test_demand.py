@@ -99,7 +99,8 @@ def test_stray_future_lines_hardly_move_the_plan(spark, table, medium_data):
     strays = table("order_lines", "created_at product_id quantity", [("2052-06-01", None, None), ("2031-01-01", 1, 1)])
 
     def totals(history) -> tuple:
-        return demand.demand_forecast(history, *others).groupBy("as_of").sum("forecast_weight", "packs_to_order").first()
+        plan = demand.demand_forecast(history, *others)
+        return plan.groupBy("as_of").sum("forecast_weight", "packs_to_order").first()
 
     (day, *plain), (same_day, *with_strays) = totals(lines), totals(lines.unionByName(strays))
     assert day == same_day and with_strays == pytest.approx(plain, rel=0.01)

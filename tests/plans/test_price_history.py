@@ -26,7 +26,11 @@ def test_versions_run_on_across_stretches_of_line_ids(frame, as_if_large):
     line_ids = sorted(dice.sample(range(-(2**21), 2**21), 300))
     lines, expected = [("item.csv", dice.choice("aab"), dice.choice([1, 1, 1, 2]), 0, at) for at in line_ids], []
     for record in "ab":
-        starts = [next(run)[-1] for _, run in groupby((line for line in lines if line[1] == record), lambda line: line[2])]
+        starts = [
+            next(run)[-1] for _, run in groupby((line for line in lines if line[1] == record), lambda line: line[2])
+        ]
         expected += [(record, number, *ends) for number, ends in enumerate(zip(starts, [*starts[1:], None]), 1)]
     numbered = with_versions(frame("file_name string, record_id string, price int, drop_id long, line_id long", lines))
-    assert_same_rows(numbered.where("version_no > 0").select("record_id", "version_no", "line_id", "to_line_id"), expected)
+    assert_same_rows(
+        numbered.where("version_no > 0").select("record_id", "version_no", "line_id", "to_line_id"), expected
+    )

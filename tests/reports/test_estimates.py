@@ -139,9 +139,13 @@ def test_products_of_exactly_one_percent_are_found_in_a_huge_catalog(spark, best
 
 
 def test_quantiles_beyond_the_precision_of_doubles_are_still_order_values(table):
-    orders = table("shop_orders", "order_id delivery_state", [(0, None), (1, "small"), *((at, "near") for at in (2, 3, 4))])
+    orders = table(
+        "shop_orders", "order_id delivery_state", [(0, None), (1, "small"), *((at, "near") for at in (2, 3, 4))]
+    )
     huge = [(order_id, 2_000_001, "99999999.99") for order_id in (0, 2, 3, 4)]
-    lines = table("order_lines", "order_id quantity sale_price", [*huge, (1, 1, "0.07"), (3, 1, "0.01"), (4, 1, "0.02")])
+    lines = table(
+        "order_lines", "order_id quantity sale_price", [*huge, (1, 1, "0.07"), (3, 1, "0.01"), (4, 1, "0.02")]
+    )
     value, cent = Decimal("200000099979999.99"), Decimal("0.01")
     assert rows_of(sales.approx_order_value_quantiles(orders, lines)) == [
         (None, 1, value, value, value),

@@ -11,7 +11,9 @@ from tallyhouse.commands import COMMANDS
 
 
 def test_every_public_function_of_a_queries_module_is_a_command():
-    packages = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (models, reports, streaming))
+    packages = (
+        pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (models, reports, streaming)
+    )
     names = [module.name for modules in packages for module in modules]
     for module in (importlib.import_module(name) for name in names if name.endswith(".queries")):
         for name, function in inspect.getmembers(module, inspect.isfunction):

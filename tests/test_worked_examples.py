@@ -38,7 +38,9 @@ EXPORTS = [
 TABLES = {
     "shop_orders": ("order_id customer_id order_date delivery_city delivery_state shipping_mode", ORDERS),
     "shop_customers": ("customer_id delivery_address1 delivery_city delivery_zipcode", [(7, "Elm 1", "Ely", "01")]),
-    "products": ("product_id sku item_name item_cat product_price", [(PIE, "P", "Pie", "Main", 5), (TEA, "T", "Tea", None, 2)]),
+    "products": (
+        "product_id sku item_name item_cat product_price", [(PIE, "P", "Pie", "Main", 5), (TEA, "T", "Tea", None, 2)]
+    ),
     "order_lines": (
         "row_id order_id created_at product_id quantity sale_price customer_id delivery",
         [
@@ -50,7 +52,10 @@ TABLES = {
             (6, 4, None, None, 5, 1, None, None),
         ],
     ),
-    "recipe": ("row_id recipe_id ing_id quantity", [(1, "P", "flour", 100), (2, "P", "flour", 100), (3, "P", "salt", 1), (4, "P", "?", 1)]),
+    "recipe": (
+        "row_id recipe_id ing_id quantity",
+        [(1, "P", "flour", 100), (2, "P", "flour", 100), (3, "P", "salt", 1), (4, "P", "?", 1)],
+    ),
     "ingredient": (
         "ing_id ing_name ing_weight ing_price stock_packs",
         [("flour", "Flour", 300, "1.50", 2), ("salt", "Salt", 10, 1, None), ("oil", "Oil", 500, 4, 1)],
@@ -63,7 +68,9 @@ TABLES = {
         "calendar_date fiscal_year fiscal_month year_month",
         [(day, 2025, day.month, f"{day:%Y-%m}") for day in (JANUARY, FEBRUARY, APRIL)],
     ),
-    "dim_account": ("account_id account_group pnl_line sign_multiplier", [(SALES, "Revenue", "Sales", 1), (RENT, "OPEX", None, -1)]),
+    "dim_account": (
+        "account_id account_group pnl_line sign_multiplier", [(SALES, "Revenue", "Sales", 1), (RENT, "OPEX", None, -1)]
+    ),
     "finance_fact": (
         "posting_id posting_date account_id entity_id scenario amount loaded_at",
         [
@@ -123,7 +130,9 @@ EXPECTED = {
         ("2025-04", None, 0, -8, 8, -1.0),
     ],
     "stream_hourly_sales": [(NOON, "Main", 2, 2, 4, 18), (NOON, None, 2, 1, 1, 3), (SPRING, "Main", 1, 0, -1, 0)],
-    "stream_stock_remaining": [("flour", "Flour", 600, 0, True), ("salt", "Salt", 3, None, True), ("oil", "Oil", 0, 500, False)],
+    "stream_stock_remaining": [
+        ("flour", "Flour", 600, 0, True), ("salt", "Salt", 3, None, True), ("oil", "Oil", 0, 500, False)
+    ],
     "ingredient_stock_close": [
         ("flour", date(2025, 1, 1), 600, 0, 800, -200, -1.0),
         ("flour", date(2025, 2, 1), -200, 300, 0, 100, 0.5),
