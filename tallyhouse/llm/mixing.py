@@ -56,13 +56,14 @@ def _source_sizes(members: DataFrame) -> dict[Source, int]:
 
 def _holdings(members: DataFrame, most_arcs: int) -> DataFrame:
     """One row per text and source that holds it, with its ``pool`` and its ``cell``, the source's part of the pool."""
-    held = members.groupBy("holding", "content", "source").agg(
+    held = members.groupBy("holding").agg(
         F.sum("size").alias("tokens"), F.max("size").alias("size"), F.min("lot").alias("first_lot")
     )
     # A text has one row per source here, however many copies it has.
-    sources = F.sort_array(F.collect_list(F.xxhash64("source")).over(Window.partitionBy("content")))
-    patterned = held.withColumns({"pattern": F.xxhash64(sources), "n_sources": F.size(sources)})
-    patterned = materialize(patterned.drop("content"), "patterns")
+    source, of_text = F.col("holding.source"), Window.partitionBy("holding.content")
+    pattern, n_sources = F.bit_xor(F.xxhash64(source)).over(of_text), F.count("*").over(of_text)
+    patterned = held.withColumns({"source": source, "pattern": pattern, "n_sources": n_sources})
+    patterned = materialize(patterned, "patterns")
 
     shared = patterned.where("n_sources > 1").groupBy("pattern", "n_sources").agg(F.sum("tokens").alias("tokens"))
     heaviest = F.desc("tokens"), "pattern"
@@ -144,8 +145,8 @@ def mix_sources(
         source.alias("source"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         content.alias("content"),
-    ).withColumns({"holding": F.xxhash64("content", "source"), "lot": F.xxhash64(F.lit(seed), "doc_id", "content")})
-    members = materialize(members, "mix-members")
+    ).withColumns({"holding": F.struct("content", "source"), "lot": F.xxhash64(F.lit(seed), "doc_id", "content")})
+    members = materialize(members.drop("content"), "mix-members")
 
     sizes = _source_sizes(members)
     by_source = weights(list(sizes)) if callable(weights) else weights
@@ -158,5 +159,5 @@ def mix_sources(
     by_holding = lookup(holdings.select("holding", "first_lot", "cell"), plan, "cell", "inner")
     # A source's further copies of a text are drawn only after its other texts.
     planned = lookup(members, by_holding, "holding", "inner").withColumn("is_spare", F.col("lot") > F.col("first_lot"))
-    copied = _with_copies(planned.drop("holding", "content", "first_lot"))
+    copied = _with_copies(planned.drop("holding", "first_lot"))
     return copied.select("doc_id", "source", "size", "source_size", "target", "copies")
