@@ -84,15 +84,27 @@ def _by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sums.select(["shape", "count_sum", "count_count"]).to_batches()
 
 
+def _commonest(counts: DataFrame, words: int) -> pa.Table:
+    """The end's count, if any, and then those of the commonest words."""
+    listable = counts.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
+    # The counts' magnitudes rule out most words first. Otherwise every task would send its own top list.
+    least, reached = 1, 0
+    for bits, found in sorted(listable.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
+        if reached <= words:
+            least, reached = 1 << bits - 1, reached + found
+    is_word = F.col("word") != _END_WORD
+    contenders = listable.where(~is_word | (F.col("count") >= least))
+    return contenders.orderBy(is_word, F.desc("count"), "word").limit(1 + words).toArrow()
+
+
 def build_lexicon(counts: DataFrame, own_symbols: int, listed_words: int) -> Lexicon:
     """Summarize the result of ``count_words``. Words that tie in their count are taken in code point order."""
-    is_word = F.col("word") != _END_WORD
-    commonest = counts.where(F.octet_length("word") <= _LONGEST_LISTED_WORD).orderBy(is_word, F.desc("count"), "word")
-    head = commonest.limit(1 + max(listed_words, own_symbols)).toArrow()
+    head = _commonest(counts, max(listed_words, own_symbols))
     n_texts = sum(head["count"][:1].to_pylist())
     words, word_counts = head["word"][1:].combine_chunks().cast(pa.string()), head["count"][1:].to_numpy()
 
-    shapes = counts.where(is_word).mapInArrow(_by_shape, "shape long, count_sum long, count_count long")
+    all_words = counts.where(F.col("word") != _END_WORD)
+    shapes = all_words.mapInArrow(_by_shape, "shape long, count_sum long, count_count long")
     tokens, distinct = np.zeros((2, 1 << _SHAPE_BITS), np.int64)
     for shape, *sums in shapes.groupBy("shape").sum("count_sum", "count_count").collect():
         tokens[shape], distinct[shape] = sums
