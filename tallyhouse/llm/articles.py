@@ -5,7 +5,7 @@ prose over all pages, leaving aside links and what the markup itself declares to
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from tallyhouse.llm.html_tree import HEADINGS, TEXT, Node
 from tallyhouse.llm.wrappers import Slot, induce_wrapper
@@ -78,14 +78,15 @@ class _Page:
         slot = self._slots[block]
         return slot.texts[block.text] >= max(2, 0.6 * slot.pages)
 
-    def _weigh(self, node: Node, container: Node, bonus: int, is_template) -> None:
+    def _weigh(self, node: Node, container: Node, bonus: int, is_template: Callable[[Node], bool]) -> None:
+        """Add up the prose below a node. What is marked as an article counts even if other pages have it too."""
         if node.tag not in _PROSE_TAGS:
             container = node
             bonus = _ARTICLE_BONUS if node.tag == "article" else bonus
         for child in node.children:
             if child.tag != TEXT:
                 self._weigh(child, container, bonus, is_template)
-            elif not is_template(child):
+            elif bonus > 1 or not is_template(child):
                 self.prose[container] += bonus * (1 + len(child.text) - child.link_chars)
         if node in self.prose and any(child.tag == "h1" for child in node.children):
             self.prose[node] *= _TITLE_BONUS
@@ -123,7 +124,10 @@ def _inner_template(articles: list[list[Node]], slots: dict[Node, Slot]) -> set[
     distinct = {max((block.text for block in blocks), key=len): blocks for blocks in articles if blocks}
     found = Counter(filling for blocks in distinct.values() for filling in {(slots[at], at.text) for at in blocks})
     least = max(_INNER_TEMPLATE_PAGES, _INNER_TEMPLATE_SHARE * len(distinct))
-    return {filling for filling, pages in found.items() if pages >= least}
+    constant = {filling for filling, pages in found.items() if pages >= least}
+    shared, whole = (sum(found[slot, text] * len(text) for slot, text in fillings) for fillings in (constant, found))
+    # Articles that have most of their text in common are versions of one, not fillings of a template.
+    return constant if 2 * shared < whole else set()
 
 
 def article_texts(roots: list[Node]) -> list[str]:

@@ -1,6 +1,7 @@
 """Turning batches of texts into token ids with a ``tokenizers`` vocabulary."""
 
 import os
+from collections.abc import Callable
 from itertools import compress
 
 import numpy as np
@@ -61,7 +62,7 @@ class Encoder:
         token_lists = map(self._tokenizer.model.tokenize, spelled.split(space))
         return self._as_bytes([[token.id for token in tokens] for tokens in token_lists])
 
-    def _recall(self, pieces: pa.Array, encode) -> pa.Array:
+    def _recall(self, pieces: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
         """The ids of each piece, calling ``encode`` for those that are new."""
         distinct = pieces.dictionary_encode()
         keys = utf8(distinct.dictionary)

@@ -89,6 +89,13 @@ def test_copies_of_an_article_and_lines_that_some_share_are_not_template():
     assert texts_of(*pages[:6]) == ["A story that is told again. Shared line."] * 6
 
 
+def test_versions_of_one_article_keep_the_lines_that_they_share():
+    lines = [" ".join(prose(seed, 20).split()) for seed in range(5)]
+    versions = [[f"Version {number}: {lines[0]} {lines[1]}", *lines] for number in range(6)]
+    pages = [f"<div>{prose(at, 70)}</div><article><p>{'<p>'.join(own)}</article>" for at, own in enumerate(versions)]
+    assert texts_of(*pages) == list(map(" ".join, versions))
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
