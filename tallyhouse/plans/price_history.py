@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import latest_per_key, union_all
-from tallyhouse.plans.restaurant_jobs import merge_new_exports, table_by_id
+from tallyhouse.plans.export_increments import merge_new_exports, table_by_id
 from tallyhouse.sources import exports
 from tallyhouse.sources.arrivals import Stamps
 from tallyhouse.sources.layouts import INGREDIENT, ITEM, STAFF

@@ -3,32 +3,27 @@
 Their ``data_dir`` is a data folder with the raw table, or a folder of the CSV files themselves.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
+from tallyhouse.plans.export_increments import merge_new_exports, table_by_id
 from tallyhouse.plans.summaries import summarize
 from tallyhouse.reports.kitchen import stock
 from tallyhouse.reports.restaurant import trading
 from tallyhouse.session import run_together
 from tallyhouse.sources import exports
 from tallyhouse.sources.arrivals import Stamps
-from tallyhouse.sources.export_files import read_new_raw_lines, read_raw_lines
+from tallyhouse.sources.export_files import read_raw_lines
 from tallyhouse.sources.exports import QUARANTINE, QUARANTINE_SCHEMA, StagedExports
 from tallyhouse.sources.layouts import ALL_LAYOUTS, INGREDIENT, INVENTORY, ITEM, ORDERS, RECIPE
 from tallyhouse.storage import files
-from tallyhouse.storage.merged_table import MergedTable
 from tallyhouse.storage.outputs import SUMMARY, job_folder, new_run
 from tallyhouse.storage.scratch import materialize
 
-# The merged tables deal runs of consecutive ids out to a fixed number of partitions. A drop's ids
-# lie close together, so it touches few of them. A stored table depends on both numbers.
-_ID_PARTITIONS = 1024
-_ID_RUN_BITS = 22
-
 
 def _account_for_lines(line_counts: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
     loaded = summarize(
@@ -83,27 +78,6 @@ def restaurant_stock_run(
     return write_stock_reports(read_raw_lines(spark, data_dir), output_dir, reorder_level)
 
 
-def table_by_id(spark: SparkSession, folder: str, schema: str, key: str, *recency: str) -> MergedTable:
-    """A merged table whose key is one id."""
-    partition = F.pmod(F.shiftright(key, _ID_RUN_BITS), F.lit(_ID_PARTITIONS))
-    return MergedTable(spark, folder, schema, [key], recency, "id_part", partition)
-
-
-def merge_new_exports(spark: SparkSession, data_dir: str, taken: Stamps, merge: Callable[..., None]) -> None:
-    """Call ``merge(raw, inputs)`` with the lines of the files that were not ``taken``, if there are any.
-
-    The first run stores the earlier drops and then the latest one. Later runs merge once.
-    """
-    raw, present = read_new_raw_lines(spark, data_dir, taken)
-    if raw is None:
-        return
-    if not taken:
-        is_latest = F.col("drop_id") == raw.agg(F.max("drop_id")).first()[0]
-        merge(raw.where(~is_latest))
-        raw = raw.where(is_latest)
-    merge(raw, present)
-
-
 class OrderStore:
     """The restaurants' order lines, kept current drop by drop, and the lines rejected on the way."""
 
