@@ -78,6 +78,7 @@ def extract_main_text(
 
     number = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
     cohort = F.when(F.col("host").isNull(), F.xxhash64("page_id", "html")).otherwise(F.xxhash64("host", number))
-    gathered = dealt.select(*named.columns, cohort.alias("cohort")).repartition("cohort").sortWithinPartitions("cohort")
+    gathered = dealt.select(*named.columns, cohort.alias("cohort")).repartition("cohort")
+    gathered = gathered.sortWithinPartitions("cohort", "page_id")
     schema = named.withColumnRenamed("html", "text").schema
     return gathered.mapInArrow(partial(_extract, schema=to_arrow_schema(schema)), schema)
