@@ -9,6 +9,9 @@ apart either agree in a whole segment, or differ by exactly one bit in each of t
 bits apart, those two segments differ by at most two bits each. The keys are therefore each segment as it
 is, and for each two segments the pairs of their codeword indices. A single index would give only 4,096
 buckets, whereas a pair gives 16 million.
+
+Among billions of fingerprints even those are crowded. At most four bits apart, one of the segments outside
+the shared key differs by at most two bits, so its nearby codewords split such a bucket further.
 """
 
 from itertools import combinations
@@ -16,6 +19,8 @@ from itertools import combinations
 import numpy as np
 
 MOST_DISTANCE = 6
+# Up to this distance fewer keys suffice, and buckets can be split.
+CLOSE_DISTANCE = 4
 
 _LENGTH, _INDEX_BITS = 23, 12
 _CHECK_BITS = _LENGTH - _INDEX_BITS
@@ -25,7 +30,9 @@ _MOST_NEARBY = 6
 
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# A key starts with the number of its table. These are the segments that each table's keys come from.
 _TABLE_SHIFT = 2 * _INDEX_BITS
+_COVERED = np.array([[at in chosen for at in range(3)] for size in (1, 2) for chosen in combinations(range(3), size)])
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -56,11 +63,15 @@ def nearby_codewords(words: np.ndarray) -> np.ndarray:
     return np.where(errors >= 0, (words[:, None] ^ errors) >> _CHECK_BITS, -1)
 
 
+def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
+    return [(fingerprints >> shift & (1 << width) - 1).astype(np.int32) for shift, width in _SEGMENTS]
+
+
 def bucket_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """All keys of the fingerprints, each beside the place of the fingerprint that has it."""
-    segments = [(fingerprints >> shift & (1 << width) - 1).astype(np.int32) for shift, width in _SEGMENTS]
+    segments = _segments(fingerprints)
     indices = [nearby_codewords(segment) for segment in segments]
-    if max_distance <= 4:
+    if max_distance <= CLOSE_DISTANCE:
         # Of two words one bit apart, exactly one has even weight, and it need only name its nearest codeword.
         for segment, nearby in zip(segments, indices):
             nearby[np.bitwise_count(segment) % 2 == 0, 1:] = -1
@@ -70,4 +81,11 @@ def bucket_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray
         owners, left, right = np.nonzero((first >= 0)[:, :, None] & (second >= 0)[:, None, :])
         tables.append((first[owners, left] << _INDEX_BITS | second[owners, right], owners))
     keys = [number << _TABLE_SHIFT | table_keys for number, (table_keys, _) in enumerate(tables)]
-    return np.concatenate(keys), np.concatenate([owners for _, owners in tables])
+    return np.concatenate(keys, dtype=np.int64), np.concatenate([owners for _, owners in tables])
+
+
+def finer_keys(fingerprints: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``bucket_keys``, the longer keys that can replace one given key of each fingerprint."""
+    nearby = np.stack([nearby_codewords(segment) for segment in _segments(fingerprints)], axis=1)
+    owners, segments, _ = places = np.nonzero((nearby >= 0) & ~_COVERED[keys >> _TABLE_SHIFT][:, :, None])
+    return ((segments + 1) << _INDEX_BITS | nearby[places]) << 32 | keys[owners], owners

@@ -1,9 +1,9 @@
 """Near-duplicate detection by SimHash, with the Golay code to find the candidates.
 
 Equal fingerprints are merged first. Each distinct one then goes to the buckets of its Golay keys, where it
-is compared bit by bit with the others. A crowded bucket is cut into blocks, and each pair of blocks is a
-*tile* of its own, so no task gets a whole bucket and no comparison is left out. Tasks emit only enough
-links to connect what they found, never all pairs.
+is compared bit by bit with the others. A crowded bucket is split by a further codeword. If that leaves it
+crowded, it is cut into blocks, and each pair of blocks is a *tile* of its own, so no task gets a whole bucket
+and no comparison is left out. Tasks emit only enough links to connect what they found, never all pairs.
 """
 
 from collections.abc import Iterator
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import bounded, run_bounds, utf8
 from tallyhouse.llm.components import connected_components, merge_roots
 from tallyhouse.llm.frames import texts_by_id, type_of
-from tallyhouse.llm.golay import MOST_DISTANCE, bucket_keys
+from tallyhouse.llm.golay import CLOSE_DISTANCE, MOST_DISTANCE, bucket_keys, finer_keys
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 60_000
+# Splitting a bucket gives each member about five keys, so up to so many blocks tiling copies no more.
+_MOST_UNSPLIT_BLOCKS = 5
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -53,6 +55,23 @@ def _bucket_members(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
         yield pa.record_batch({"bucket": keys, "fingerprint": fingerprints[owners]})
 
 
+def _finer_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, owners = finer_keys(batch["fingerprint"].to_numpy(), batch["bucket"].to_numpy())
+        yield pa.record_batch({"bucket": keys, "fingerprint": batch["fingerprint"].take(owners)})
+
+
+def _with_blocks(members: DataFrame, block_size: int, may_split: bool) -> DataFrame:
+    """The members with the number of ``blocks`` in their bucket, after splitting the most crowded buckets once."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = materialize(sizes.where("blocks > 1"), "crowded-buckets")
+    counted, is_split = lookup(members, crowded, "bucket").fillna(1, "blocks"), F.col("blocks") > _MOST_UNSPLIT_BLOCKS
+    if not may_split or crowded.where(is_split).isEmpty():
+        return counted
+    finer = counted.where(is_split).mapInArrow(_finer_members, members.schema)
+    return counted.where(~is_split).unionByName(_with_blocks(finer, block_size, may_split=False))
+
+
 def _spanning_links(tiles: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Compare the members of each of the sorted tiles, and link every fingerprint to the least that it reaches."""
     distinct, nodes = np.unique(fingerprints, return_inverse=True)
@@ -83,13 +102,10 @@ def near_links(fingerprints: DataFrame, max_distance: int, block_size: int = 512
     if not 0 <= max_distance <= MOST_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MOST_DISTANCE}")
     keying = partial(_bucket_members, max_distance=max_distance)
-    members = fingerprints.select("fingerprint").mapInArrow(keying, "bucket int, fingerprint long")
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"), "crowded-buckets")
-
-    blocks = F.coalesce("blocks", F.lit(1))
+    members = fingerprints.select("fingerprint").mapInArrow(keying, "bucket long, fingerprint long")
+    counted, blocks = _with_blocks(members, block_size, may_split=max_distance <= CLOSE_DISTANCE), F.col("blocks")
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    paired = lookup(members, crowded, "bucket").select("bucket", "fingerprint", own.alias("own"), other.alias("other"))
+    paired = counted.select("bucket", "fingerprint", own.alias("own"), other.alias("other"))
     # Should two tiles share a hash, that only adds comparisons.
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     tiles = paired.select(tile.alias("tile"), "fingerprint").repartition("tile").sortWithinPartitions("tile")

@@ -9,7 +9,7 @@ import xxhash
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.golay import bucket_keys, nearby_codewords
+from tallyhouse.llm.golay import bucket_keys, finer_keys, nearby_codewords
 from tallyhouse.llm.simhash import near_duplicates, near_links
 from tests.llm.corpora import ascii_words, documents, odd_documents, prose, stored_rows, table_of
 from tests.support import assert_same_rows, rows_of
@@ -46,14 +46,20 @@ def test_the_code_is_perfect():
     assert np.bincount((nearby >= 0).sum(axis=1)).tolist() == [0, 1 + 23 + 253, 0, 0, 0, 0, 1771]
 
 
-@pytest.mark.parametrize("distance", [4, 6])
-def test_near_fingerprints_share_a_key_however_the_errors_fall_into_segments(distance):
+def keys_of(fingerprints: np.ndarray, distance: int, is_split: bool) -> set[tuple[int, int]]:
+    keys, owners = bucket_keys(fingerprints, distance)
+    keys, places = finer_keys(fingerprints[owners], keys) if is_split else (keys, np.arange(len(keys)))
+    return set(zip(keys.tolist(), owners[places].tolist()))
+
+
+@pytest.mark.parametrize(("distance", "is_split"), [(4, False), (4, True), (6, False)])
+def test_near_fingerprints_share_a_key_however_the_errors_fall_into_segments(distance, is_split):
     draw, segments = random.Random(distance), [range(22), range(22, 43), range(43, 64)]
     splits = [split for split in product(range(distance + 1), repeat=3) if sum(split) <= distance] * 200
     firsts = np.array([signed(draw.getrandbits(64)) for _ in splits])
     errors = [sum(1 << bit for bits, n in zip(segments, split) for bit in draw.sample(bits, n)) for split in splits]
     seconds = firsts ^ list(map(signed, errors))
-    keyed = (set(zip(*map(np.ndarray.tolist, bucket_keys(values, distance)))) for values in (firsts, seconds))
+    keyed = (keys_of(values, distance, is_split) for values in (firsts, seconds))
     assert {owner for _, owner in set.intersection(*keyed)} == set(range(len(splits)))
 
 
