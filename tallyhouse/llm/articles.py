@@ -6,39 +6,35 @@ prose over all pages, leaving aside links and what the markup itself declares to
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
+from tallyhouse.llm.furniture import is_furniture
 from tallyhouse.llm.html_tree import HEADINGS, TEXT, Node
 from tallyhouse.llm.wrappers import Slot, induce_wrapper
 
-# Tags, and words in classes, ids and roles, by which pages commonly mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_READERS_NAMES = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
-_FURNITURE_NAMES = _READERS_NAMES | frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies copyright dialog foot footer gdpr header hidden login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related search share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
 # Elements whose text counts as prose of the element around them.
 _PROSE_TAGS = HEADINGS | frozenset([TEXT, *"blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split()])
 
-_TITLE_BONUS = 2
-_ARTICLE_BONUS = 5
+# Prose counts so many times as much below a varying title, and within an article element.
+_TITLE_BONUS, _ARTICLE_BONUS = 4, 5
+# A slot is a menu if more of its text than this is links.
 _MENU_LINK_SHARE = 0.7
+# A text is constant if it fills its slot on two pages or more, and on this share of them.
+_CONSTANT_SHARE = 0.6
 # Articles share lines by chance, so a line within them is template only if nearly all of several have it.
 _INNER_TEMPLATE_SHARE = 0.9
 _INNER_TEMPLATE_PAGES = 4
 
 
-def _chars(node: Node) -> int:
-    return sum(len(below.text) for below in node.walk())
+def _blocks(nodes: list[Node]) -> list[Node]:
+    return [below for node in nodes for below in node.walk() if below.tag == TEXT]
 
 
 class _Page:
     """One page's tree without its furniture and menus, and the ``prose`` directly in each container."""
 
     def __init__(self, root: Node, slots: dict[Node, Slot]) -> None:
-        self.root, self._slots, self._parents, self._chars = root, slots, {}, _chars(root)
+        self.root, self._slots, self._parents, self._chars = root, slots, {}, root.chars()
         self._prune(root, in_article=False)
         self.prose = Counter()
         self._weigh(root, root, 1, self._is_constant)
@@ -46,18 +42,6 @@ class _Page:
             # Nothing varies if the site's other pages carry the same article.
             self._weigh(root, root, 1, lambda block: False)
 
-    def _is_furniture(self, node: Node, in_article: bool) -> bool:
-        marks = (_FURNITURE_NAMES & node.names) | (_FURNITURE_TAGS & {node.tag})
-        if not marks or node.tag == "main":
-            return False
-        inside = {below.tag for below in node.walk()}
-        if marks == {"header"} and in_article and not HEADINGS.isdisjoint(inside):
-            return False
-        # A form or a class like "with-sidebar" may wrap the whole page.
-        may_wrap = node.tag == "form" or node.tag not in _FURNITURE_TAGS
-        holds_page = "h1" in inside or ("article" in inside and marks.isdisjoint(_READERS_NAMES))
-        return not (may_wrap and ("main" in inside or (holds_page and 2 * _chars(node) > self._chars)))
-
     def _is_menu(self, node: Node) -> bool:
         slot = self._slots[node]
         is_sentence = node.tag in (TEXT, "p") or node.tag in HEADINGS
@@ -67,7 +51,7 @@ class _Page:
 
     def _prune(self, node: Node, in_article: bool) -> None:
         in_article = in_article or node.tag in ("article", "main")
-        kept = (child for child in node.children if not self._is_furniture(child, in_article))
+        kept = (child for child in node.children if not is_furniture(child, in_article, self._chars))
         node.children = [child for child in kept if not self._is_menu(child)]
         for child in node.children:
             self._parents[child] = node
@@ -76,7 +60,10 @@ class _Page:
 
     def _is_constant(self, block: Node) -> bool:
         slot = self._slots[block]
-        return slot.texts[block.text] >= max(2, 0.6 * slot.pages)
+        return slot.texts[block.text] >= max(2, _CONSTANT_SHARE * slot.pages)
+
+    def _is_title(self, node: Node) -> bool:
+        return node.tag == "h1" and not all(self._is_constant(block) for block in _blocks([node]))
 
     def _weigh(self, node: Node, container: Node, bonus: int, is_template: Callable[[Node], bool]) -> None:
         """Add up the prose below a node. What is marked as an article counts even if other pages have it too."""
@@ -88,7 +75,7 @@ class _Page:
                 self._weigh(child, container, bonus, is_template)
             elif bonus > 1 or not is_template(child):
                 self.prose[container] += bonus * (1 + len(child.text) - child.link_chars)
-        if node in self.prose and any(child.tag == "h1" for child in node.children):
+        if node in self.prose and any(map(self._is_title, node.children)):
             self.prose[node] *= _TITLE_BONUS
 
     def _ancestry(self, node: Node | None) -> Iterator[Node]:
@@ -96,27 +83,28 @@ class _Page:
             yield node
             node = self._parents.get(node)
 
+    def _whole_of(self, part: Node) -> list[Node]:
+        """The elements that make up the article of which this container is the largest part."""
+        around = list(self._ancestry(part))
+        if marked := [node for node in around if node.tag == "article"]:
+            return marked[:1]
+        # One of several sections stands for them all, whereas the cells of a layout table are unrelated.
+        for level in (1, 0):
+            if level + 1 < len(around) and self._slots[around[level]].repeats and around[level].tag != "td":
+                return [around[level + 1]]
+        siblings = around[1].children if part.names else [part]
+        return [node for node in siblings if (node.tag, node.names) == (part.tag, part.names)]
+
     def article_blocks(self, votes: Counter) -> list[Node]:
         """The text blocks of the container whose slot has the most ``votes``, after its title if that stands apart."""
         if not self.prose:
             return []
-        best = max(self.prose, key=lambda node: (votes[self._slots[node]], self.prose[node]))
-        around = list(self._ancestry(best))
-        article = next((node for node in around if node.tag == "article"), None)
-        if not article:
-            # One of several sections or table cells stands for them all.
-            is_part = [self._slots[node].repeats and node.tag != "td" for node in around[:2]]
-            article = around[2] if is_part[1:] == [True] else around[is_part[0]]
-        blocks = [node for node in article.walk() if node.tag == TEXT]
-        if any(self._parents[block].tag == "h1" for block in blocks):
-            return blocks
-        title = []
-        for node in self.root.walk():
-            if node is article:
-                break
-            if node.tag == TEXT and self._parents[node].tag == "h1" and not self._is_constant(node):
-                title = [node]
-        return title + blocks
+        parts = self._whole_of(max(self.prose, key=lambda node: (votes[self._slots[node]], self.prose[node])))
+        if any(node.tag == "h1" for part in parts for node in part.walk()):
+            return _blocks(parts)
+        before = takewhile(lambda node: node is not parts[0], self.root.walk())
+        titles = [node for node in before if self._is_title(node) and node not in self._ancestry(parts[0])]
+        return _blocks(titles[-1:] + parts)
 
 
 def _inner_template(articles: list[list[Node]], slots: dict[Node, Slot]) -> set[tuple[Slot, str]]:

@@ -23,6 +23,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes like "has-sidebar" or "tag-social" say something about an element, not what it is.
+_REMARK = re.compile(r"\b(has|no|not|with|without|category|tag)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # As in browsers, elements nested deeper than this are flattened. Their text stays.
 _MOST_DEPTH = 128
@@ -43,12 +45,16 @@ class Node:
             yield (node := waiting.pop())
             waiting += reversed(node.children)
 
+    def chars(self) -> int:
+        """The length of all text in the node."""
+        return sum(len(below.text) for below in self.walk())
+
 
 def _names(attributes: list[tuple[str, str | None]]) -> frozenset[str]:
     words = []
     for name, value in attributes:
         if name in ("class", "id", "role"):
-            words += _NAME_WORD.findall(value or "")
+            words += _NAME_WORD.findall(_REMARK.sub("", value or ""))
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             words.append("hidden")
     return frozenset(map(str.lower, words))
@@ -75,7 +81,7 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSHOWN:
+        if tag in _UNSHOWN or (self._unshown and tag in _BLOCKS and len(self._unshown) < _MOST_DEPTH):
             self._unshown.append(tag)
         elif self._unshown:
             return
@@ -99,9 +105,11 @@ class _TreeBuilder(HTMLParser):
         if tag in self._unshown:
             while self._unshown.pop() != tag:
                 pass
-        elif self._unshown:
+        elif self._unshown and not any(node.tag == tag for node in self._open):
             return
         elif tag in _BLOCKS:
+            # The end of the element around it also ends an unshown one that was left open.
+            self._unshown.clear()
             self.end_block()
             if self._flattened:
                 self._flattened -= 1

@@ -25,9 +25,12 @@ LAYOUTS = {
         <h1>{title}</h1>{paragraphs}<p>Thank you for reading us.</p></div><div class="c">{comments}</div></div>
         <div class="z">{advert}</div><script>document.write("<p>{advert}</p>")</script>""",
     "tables": """<table><tr><td colspan=2>{terms}<tr><td>{menu}<td><h2>{title}</h2>{broken}<td>{advert}</table>""",
-    "wrapped": """<form id="page"><div class="layout has-sidebar"><div class="post"><h1>{title}</h1>
+    "wrapped": """<form id="page"><div class="sidebar-layout"><div class="post"><h1>{title}</h1>
         <div class="entry">{divisions}</div></div><div class="sidebar">{advert}</div></div></form>
         <div class="cookieBanner">{advert}</div><p style="display: none">{advert}""",
+    "interrupted": """<div><h1>Site</h1><p>{advert}</div><div class="post tag-social"><h1>{title}</h1>
+        {interrupted}</div><div><p>{advert}<p>{terms}</div>""",
+    "discussed": """<div><h1>{title}</h1>{paragraphs}<div><h3>12 Comments</h3>{comments}</div></div>""",
     "sections": """<div>{menu}</div><div id="story"><h1>{title}</h1>{sections}</div><div><p>{terms}</div>""",
 }
 
@@ -42,6 +45,7 @@ def page(layout: str, seed: int) -> tuple[str, str]:
         paragraphs="".join(f"<p>{line}" for line in marked),
         broken="<br><br>".join(marked),
         divisions="".join(f"<div>{line}</div>" for line in marked),
+        interrupted=f"<div>{prose(seed + 6000, 6)}</div>".join(f"<div class=part><p>{line}</div>" for line in marked),
         sections="".join(f"<section><p>{line}</p></section>" for line in marked),
         menu="<ul>" + "".join(f"<li><a href='/{at}'>{prose(seed + at, 2)}</a>" for at in range(3 + seed % 4)) + "</ul>",
         advert=prose(seed + 5000, 8),
@@ -102,12 +106,13 @@ def test_versions_of_one_article_keep_the_lines_that_they_share():
         ("plain &amp; simple&#33; &eacute;t&#xE9; &amp;lt;", "plain & simple! été &lt;"),
         ("<p>un<i>bro</i>ken<br>next</b></div><p>last<!-- <p>no -->", "unbroken next last"),
         ("<![if odd]><![what]><svg/><p>kept<svg><title>no</title></svg>", "kept"),
+        ("<div class=menu><button><div>Open</div>no</div><p>kept", "kept"),
         ("<nav>Home</nav><article></article><footer>Bye</footer>", ""),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<article>" + "<h2>a</h2><p>b" * 3000, " ".join(["a b"] * 3000)),
         ("<div class=a>first</div><div class=b>other</div>", "first"),
     ],
-    ids=["references", "misnested", "declarations", "no article", "deep", "wide", "tie"],
+    ids=["references", "misnested", "declarations", "unclosed button", "no article", "deep", "wide", "tie"],
 )
 def test_broken_and_extreme_markup(markup, text):
     assert texts_of(markup) == [text] and texts_of(markup, markup) == [text, text]
