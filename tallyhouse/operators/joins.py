@@ -148,15 +148,15 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "le
     return joined
 
 
-def with_known_key(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """The ``rows`` whose key occurs in the table, where that is nearly all of them.
+def marking_known_keys(rows: DataFrame, table: DataFrame, on: str, mark: str) -> DataFrame:
+    """Add a column ``mark``: whether a row's key is one of the table's unique keys, as nearly all are.
 
-    If the table is too large to broadcast, the few unknown keys still may not be. Leaving those
-    out instead spares the rows a shuffle.
+    If the table is too large to broadcast, the few unknown keys still may not be. Looking those up
+    instead spares the rows a shuffle.
     """
     known = table.select(on)
     if is_small(known):
-        return rows.join(known, on, "left_semi")
-    keyed = rows.where(F.col(on).isNotNull())
-    unknown = materialize(keyed.select(on).distinct().join(known, on, "left_anti"), "unknown-keys")
-    return lookup(keyed, unknown, on, "left_anti")
+        return rows.join(known.withColumn(mark, F.lit(True)), on, "left").fillna(False, mark)
+    unknown = materialize(rows.select(on).distinct().join(known, on, "left_anti"), "unknown-keys")
+    looked_up = lookup(rows, unknown.withColumn(mark, F.lit(False)), on)
+    return looked_up.withColumn(mark, F.coalesce(mark, F.col(on).isNotNull()))

@@ -1,8 +1,8 @@
 """Jobs that write a whole family of reports from one state of the tables."""
 
+from collections import ChainMap
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,24 +80,26 @@ def sales_report_pack(
     buyers, orders, lines, items, employees = read_tables(
         spark, data_dir, "shop_customers", "shop_orders", "order_lines", "products", "employees"
     )
-    # These store steps of their own while they are built, so they are built side by side.
-    builders = {
-        "org": partial(chart.org_levels_and_paths, employees, separator),
-        "key_customers": partial(
-            customers.key_customers, buyers, orders, lines, key_year, key_least_orders, key_value_over
-        ),
-        "high_value_customers": partial(customers.high_value_customers, orders, lines, items, year, high_value_over),
-        "frequent_customers": partial(customers.frequent_customers, buyers, orders, lifetime_orders_over),
-        "frequent_customers_in_year": partial(
-            customers.frequent_customers_in_year, buyers, orders, year, yearly_orders_over
-        ),
-    }
-    built = dict(zip(builders, run_together(spark, builders.values())))
-    org_levels, org_paths = built.pop("org")
+
+    def by_organisation() -> dict[str, DataFrame]:
+        return dict(zip(["org_levels", "org_paths"], chart.org_levels_and_paths(employees, separator)))
+
+    def by_value() -> dict[str, DataFrame]:
+        spending = materialize(customers.yearly_spending(orders, lines, {year, key_year}, items), "spending")
+        key_limits = key_year, key_least_orders, key_value_over
+        return {
+            "high_value_customers": customers.high_value_among(spending, year, high_value_over),
+            "key_customers": customers.key_customers_among(buyers, spending, *key_limits),
+        }
+
+    def by_frequency() -> dict[str, DataFrame]:
+        in_year = customers.frequent_customers_in_year(buyers, orders, year, yearly_orders_over)
+        ever = customers.frequent_customers(buyers, orders, lifetime_orders_over)
+        return {"frequent_customers_in_year": in_year, "frequent_customers": ever}
+
     reports = {
-        "org_levels": org_levels,
-        "org_paths": org_paths,
-        **built,
+        # These store steps of their own while they are built, so they are built side by side.
+        **ChainMap(*run_together(spark, [by_organisation, by_value, by_frequency])),
         "customer_order_counts": customers.customer_order_counts(buyers, orders),
         "product_units_sold": products.product_units_sold(items, lines),
         "products_ever_ordered": products.products_ever_ordered(items, lines),

@@ -7,13 +7,17 @@ The few customers who pass a limit are stored before they are given their names.
 known they can be broadcast, and the customer table is not shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import money_sum, or_zero, ratio
 from tallyhouse.functions.orders import line_value, loyalty_tier
 from tallyhouse.functions.temporal import in_year
-from tallyhouse.operators.joins import lookup, with_known_key
+from tallyhouse.operators.joins import lookup, marking_known_keys
 from tallyhouse.operators.ranking import accumulate_descending
 from tallyhouse.operators.rows import sort_findings
 from tallyhouse.reports.orders import distinct_orders, order_values
@@ -40,18 +44,14 @@ def _frequent(orders: DataFrame, orders_over: int) -> DataFrame:
     return materialize(_order_counts(orders).where(F.col("order_count") > orders_over), "frequent-customers")
 
 
-def _placed_in(orders: DataFrame, year: int) -> DataFrame:
-    return orders.where(in_year(F.col("order_date"), year))
+def _placed_in(orders: DataFrame, *years: int) -> DataFrame:
+    return orders.where(reduce(or_, (in_year(F.col("order_date"), year) for year in years)))
 
 
 def _of_known_buyers(orders: DataFrame) -> DataFrame:
     return distinct_orders(orders.where(F.col("customer_id").isNotNull()))
 
 
-def _value_of_all_copies() -> Column:
-    return money_sum(F.col("order_value") * F.col("copies"))
-
-
 def customer_order_counts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer's number of order rows, 0 for those who never ordered."""
     counted = customers.join(_order_counts(orders), "customer_id", "left")
@@ -70,6 +70,43 @@ def frequent_customers_in_year(
     return customers.join(_frequent(_placed_in(orders, year), orders_over), "customer_id", "left_semi")
 
 
+def yearly_spending(
+    orders: DataFrame, lines: DataFrame, years: Collection[int], products: DataFrame | None = None
+) -> DataFrame:
+    """Per customer and year: ``order_count``, ``total_value`` and, given the products, their ``catalog_value``.
+
+    An order without lines counts as an order. A repeated order row counts its lines again.
+    """
+    amounts, values = lines.select(*_AMOUNTS), {"total_value": line_value()}
+    if products is not None:
+        amounts = marking_known_keys(amounts, products, "product_id", "in_catalog")
+        values["catalog_value"] = F.when(F.col("in_catalog"), line_value())
+    per_order = amounts.groupBy("order_id").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    of_all_copies = (money_sum(F.col(name) * F.col("copies")).alias(name) for name in values)
+    return (
+        distinct_orders(_placed_in(orders, *years))
+        .join(per_order, "order_id", "left")
+        .groupBy("customer_id", F.year("order_date").alias("year"))
+        .agg(F.count("*").alias("order_count"), *of_all_copies)
+    )
+
+
+def high_value_among(spending: DataFrame, year: int, value_over: int) -> DataFrame:
+    """``high_value_customers``, from ``yearly_spending``."""
+    high = spending.where((F.col("year") == year) & (F.col("catalog_value") > value_over))
+    return high.select("customer_id", F.col("catalog_value").alias("order_value"))
+
+
+def key_customers_among(
+    customers: DataFrame, spending: DataFrame, year: int, least_orders: int, value_over: int
+) -> DataFrame:
+    """``key_customers``, from ``yearly_spending``."""
+    qualifies = (F.col("year") == year) & (F.col("order_count") >= least_orders) & (F.col("total_value") > value_over)
+    qualified = spending.where(qualifies).select("customer_id", "order_count", "total_value")
+    named = customers.select(*_NAME).join(materialize(qualified, "key-customers"), "customer_id")
+    return sort_findings(named, F.desc("total_value"), "customer_id")
+
+
 def high_value_customers(
     orders: DataFrame,
     lines: DataFrame,
@@ -81,14 +118,7 @@ def high_value_customers(
 
     A repeated order row counts its lines again, and guests count as one customer.
     """
-    of_catalog = with_known_key(lines.select(*_AMOUNTS), products, "product_id")
-    return (
-        distinct_orders(_placed_in(orders, year))
-        .join(order_values(of_catalog), "order_id")
-        .groupBy("customer_id")
-        .agg(_value_of_all_copies().alias("order_value"))
-        .where(F.col("order_value") > value_over)
-    )
+    return high_value_among(yearly_spending(orders, lines, [year], products), year, value_over)
 
 
 def key_customers(
@@ -103,15 +133,7 @@ def key_customers(
 
     An order without lines counts as an order. A repeated order row counts its lines again.
     """
-    qualified = (
-        distinct_orders(_placed_in(orders, year))
-        .join(order_values(lines), "order_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("order_count"), _value_of_all_copies().alias("total_value"))
-        .where((F.col("order_count") >= least_orders) & (F.col("total_value") > value_over))
-    )
-    named = customers.select(*_NAME).join(materialize(qualified, "key-customers"), "customer_id")
-    return sort_findings(named, F.desc("total_value"), "customer_id")
+    return key_customers_among(customers, yearly_spending(orders, lines, [year]), year, least_orders, value_over)
 
 
 def customer_value_ranking(orders: DataFrame, lines: DataFrame) -> DataFrame:

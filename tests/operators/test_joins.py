@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join, lookup, lookup_each, with_known_key
+from tallyhouse.operators.joins import balanced_join, lookup, lookup_each, marking_known_keys
 from tests.support import largest_share, overridden, plan_of, rows_of
 
 
@@ -52,12 +52,12 @@ def test_several_lookups_keep_every_row_once(frame, as_if_large):
 
 
 @pytest.mark.parametrize("threshold", ["10m", "100k"], ids=["small table", "large table"])
-def test_rows_with_unknown_keys_are_dropped_without_a_shuffle(spark, threshold):
+def test_rows_with_unknown_keys_are_marked_without_a_shuffle(spark, threshold):
     rows = spark.range(-2, 50_003).select(F.nullif("id", F.lit(7)).alias("id"))
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        kept = with_known_key(rows, spark.range(50_000), "id")
-        assert "hashpartitioning" not in plan_of(kept)
-        assert kept.count() == 49_999
+        marked = marking_known_keys(rows, spark.range(50_000), "id", "known")
+        assert "hashpartitioning" not in plan_of(marked)
+        assert dict(marked.groupBy("known").count().collect()) == {False: 6, True: 49_999}
 
 
 def test_joins_that_salting_would_falsify_are_refused(lopsided, as_if_large):
