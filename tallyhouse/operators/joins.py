@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.rows import latest_per_key
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import materialize
 
@@ -139,6 +140,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return balanced_join(rows, table, on, how, left_keys=rows)
 
 
+def lookup_greatest(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Left-join ``rows`` to the table's greatest row per key. The table is thinned within the join's own shuffle."""
+    keys = [on]
+    if hot_keys := _find_hot_keys(rows, keys):
+        rows, table, keys = hot_keys.split(rows, "_salt"), hot_keys.copy(table, "_salt"), [on, "_salt"]
+    return rows.join(latest_per_key(table, keys, ()), keys, "left").drop("_salt")
+
+
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
     """Join ``rows`` to several tables, each by the column under which it is listed."""
     joined = rows

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join, lookup, lookup_each, marking_known_keys
+from tallyhouse.operators.joins import balanced_join, lookup, lookup_each, lookup_greatest, marking_known_keys
 from tests.support import largest_share, overridden, plan_of, rows_of
 
 
@@ -66,3 +66,10 @@ def test_joins_that_salting_would_falsify_are_refused(lopsided, as_if_large):
         balanced_join(left, right, "key", "left_anti", right_keys=right)
     with pytest.raises(TypeError, match="same types"):
         lookup(left, right.withColumn("key", F.col("key").cast("int")), "key")
+
+
+def test_a_table_with_repeated_keys_is_thinned_and_joined_in_one_shuffle(spark, as_if_large):
+    rows = spark.range(9000).select(F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("key"))
+    joined = lookup_greatest(rows, spark.range(30).select((F.col("id") % 10).alias("key"), "id"), "key")
+    assert plan_of(joined, "simple").count("Exchange") == 2 and largest_share(joined) < 0.3
+    assert dict(joined.groupBy("id").count().collect()) == {21: 4501, 23: 1, 25: 1, 27: 1, 29: 1, None: 4495}
