@@ -1,7 +1,7 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -85,6 +85,17 @@ def create_until_exit(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def created_for_block(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create a new folder that goes away when the block ends."""
+    create_until_exit(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, folders: Sequence[str], **options: str) -> DataFrame:
     """The rows of any number of Parquet folders, also of none."""
     if not folders:

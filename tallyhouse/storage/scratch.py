@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 from pathlib import Path
 from uuid import uuid4
 
@@ -22,13 +23,22 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write")
 
 
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return files.child(shared_folder(spark), f"tallyhouse-{purpose}-{uuid4().hex}")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder inside the shared one. It lasts until the application ends."""
-    folder = files.child(shared_folder(spark), f"tallyhouse-{purpose}-{uuid4().hex}")
+    folder = _unused_path(spark, purpose)
     files.create_until_exit(spark, folder)
     return folder
 
 
+def passing_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like ``new_folder``, for a large table that is needed only within a ``with`` block."""
+    return files.created_for_block(spark, _unused_path(spark, purpose))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 

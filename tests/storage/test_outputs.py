@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.storage import scratch
+from tallyhouse.storage import files, scratch
 from tallyhouse.storage.outputs import new_run, read_output
 from tests.support import rows_of
 
@@ -56,3 +56,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert scratch.shared_folder(session_on("local[2]")).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_on("yarn"))
+
+
+def test_a_passing_folder_goes_with_its_block_and_an_existing_one_is_never_taken_over(spark, tmp_path):
+    with scratch.passing_folder(spark, "test") as folder:
+        files.create_empty_file(spark, files.child(folder, "file"))
+    assert not files.exists(spark, folder)
+    with pytest.raises(FileExistsError), files.created_for_block(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
