@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.offsets import in_slices
 from tallyhouse.llm.urls import canonical_url
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_greatest
 from tallyhouse.storage.scratch import materialize
 
 # One row per record: its WARC fields, the HTTP status line with the header lines, and the payload.
@@ -111,15 +111,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_full = (kind == "response") & head.rlike(r"^HTTP/\S+ +200\b") & F.col("truncated").isNull()
     is_revisit = (kind == "revisit") & F.col("profile").endswith("/server-not-modified")
     url = canonical_url(F.col("target_uri")).alias("url")
-    identity = F.struct("record_id", F.xxhash64("warc_date", "http_head", "payload_digest").alias("content"))
+    fields = F.struct("record_id", "target_uri", F.unix_micros("warc_date"), "payload_digest", "http_head")
+    key = F.unhex(F.sha2(F.to_json(fields), 256)).alias("key")
     original = F.struct("record_id", "warc_date", "payload_digest", "http_head", "payload").alias("original")
 
-    dated = records.where(is_full & F.col("warc_date").isNotNull())
-    responses = dated.select(url, "warc_date", identity.alias("response"), original)
+    responses = records.where(is_full & F.col("warc_date").isNotNull())
+    fetches = responses.select(url, "warc_date", F.struct("record_id", key).alias("response")).dropna(subset="url")
     revisits = records.where(is_revisit).select(url, "warc_date", "record_id", "payload_digest", "http_head")
-    events = revisits.unionByName(responses.drop("original"), allowMissingColumns=True)
-    originals = responses.groupBy("url", "response").agg(F.max("original").alias("original"))
-    matched = lookup(materialize(_as_of(events), "revisits"), originals, ["url", "response"])
+    answered = _as_of(revisits.unionByName(fetches, allowMissingColumns=True)).select(*revisits.columns, "response.key")
+    matched = lookup_greatest(materialize(answered, "revisits"), responses.select(key, original), "key")
 
     parsed = matched.withColumns({"fresh": _headers(head), "stored": _headers(F.col("original.http_head"))})
     is_resolved = F.col("outcome") == "resolved"
