@@ -16,7 +16,8 @@ _PUNCTUATION = ".,;:!?"
 # Latin-1 letters, which no Unicode composition changes, and then perhaps punctuation.
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]*$"
 _PROBE = " The\tQUICK  Öl,\n\nstraße?! año. Déjà: it's 1984; naïve...\r\n(x) "
-_MOST_REMEMBERED = 500_000
+# This bounds memory at about 150 MB. Further words are encoded each time they come.
+_MOST_REMEMBERED = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

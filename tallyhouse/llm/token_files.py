@@ -61,13 +61,14 @@ def _write_file(folder: str, name: str, documents: Iterator[_Document], width: i
 def _write_slice(
     batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Broadcast, end_id: int, level: int, file_documents: int
 ) -> Iterator[pa.RecordBatch]:
-    if (first_batch := next(batches, None)) is None:
-        return
-    encoder, task = Encoder(vocabulary.value), TaskContext.get()
+    # A worker keeps a broadcast value from task to task, and with it the words that the encoder has learned.
+    if "encoder" not in vocabulary.value:
+        vocabulary.value["encoder"] = Encoder(vocabulary.value["definition"])
+    encoder, task = vocabulary.value["encoder"], TaskContext.get()
     end = end_id.to_bytes(encoder.dtype.itemsize, "little")
     documents = (
         (doc_id, tokens + end)
-        for batch in bounded(chain([first_batch], batches), "text", 2 * _BYTES_AT_ONCE)
+        for batch in bounded(batches, "text", 2 * _BYTES_AT_ONCE)
         for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
     )
     for number, first in enumerate(documents):
@@ -98,7 +99,7 @@ def write_token_files(
     writing = partial(
         _write_slice,
         folder=files.qualified(spark, folder),
-        vocabulary=spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8")),
+        vocabulary=spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")}),
         end_id=end_id,
         level=level,
         file_documents=file_documents,
