@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_corpus_table
 from tallyhouse.llm.decontamination import contamination
-from tallyhouse.llm.frames import words_of
+from tallyhouse.llm.frames import type_of, words_of
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.positional_index import build_index
 from tallyhouse.llm.quality import judge_quality
@@ -32,6 +32,8 @@ RECORD_HEADER_BYTES = 8
 def _keyed(docs: DataFrame) -> DataFrame:
     """The columns that the operators read, a ``key`` that is never null, and the whole ``row``."""
     key = F.struct("doc_id", F.xxhash64("text", F.lit(0), "lang", F.lit(0), "source").alias("content"))
+    # Typed as it is when read back from Parquet, the key joins without a cast, and so without a further shuffle.
+    key = key.cast(f"struct<doc_id {type_of(docs, 'doc_id')}, content bigint>")
     return docs.select(key.alias("key"), "text", "lang", "source", F.struct("*").alias("row"))
 
 
