@@ -63,8 +63,8 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop short, repetitive and outlying documents. Null and empty texts go; repeated rows share their fate."""
-    keyed = _keyed(docs)
-    return _without(keyed, judge_quality(keyed, id_column="key"), ~F.col("kept"))
+    # With the whole row as its id, each verdict carries its document, and no text is shuffled to meet it.
+    return judge_quality(_keyed(docs), id_column="row").where("kept").select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
