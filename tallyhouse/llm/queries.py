@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
 
-The folder holds ``documents.parquet``, ``pages.parquet`` and ``benchmark.parquet``. Each result has one
-row per input row, with counts and checksums by which a run can be audited.
+The folder holds ``documents.parquet``, ``pages.parquet`` and ``benchmark.parquet``. Each result covers
+every input row, with counts and checksums by which a run can be audited.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +87,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
-    found = stages.benchmark_hits(read_corpus_table(spark, data_dir, "documents"), data_dir)
+    found = stages.benchmark_hits(read_corpus_table(spark, data_dir, "documents"), data_dir, new_folder(spark, "index"))
     return found.select(
         "doc_id",
         "n_words",

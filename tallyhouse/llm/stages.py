@@ -18,7 +18,8 @@ from tallyhouse.llm.positional_index import build_index
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.sharding import pack_shards
 from tallyhouse.llm.simhash import near_duplicates
-from tallyhouse.storage.scratch import materialize, new_folder
+from tallyhouse.storage import files
+from tallyhouse.storage.scratch import materialize, passing_folder
 
 SHINGLE_WORDS = 4
 MOST_DIFFERING_BITS = 4
@@ -43,11 +44,10 @@ def _without(keyed: DataFrame, verdicts: DataFrame, goes: Column) -> DataFrame:
     return keyed.join(going, "key", "left_anti").select("row.*")
 
 
-def benchmark_hits(docs: DataFrame, data_dir: str, id_column: str = "doc_id") -> DataFrame:
-    """The ``contamination`` of the documents by the folder's benchmark, through an index in scratch space."""
-    spark = docs.sparkSession
-    index = build_index(docs, f"{new_folder(spark, 'index')}/segments", id_column=id_column)
-    return contamination(index, read_corpus_table(spark, data_dir, "benchmark"))
+def benchmark_hits(docs: DataFrame, data_dir: str, work_dir: str, id_column: str = "doc_id") -> DataFrame:
+    """The ``contamination`` of the documents by the benchmark in ``data_dir``, through an index in ``work_dir``."""
+    index = build_index(docs, files.child(work_dir, "segments"), id_column=id_column)
+    return contamination(index, read_corpus_table(docs.sparkSession, data_dir, "benchmark"))
 
 
 def mix_plan(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -80,7 +80,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
     keyed = _keyed(docs)
-    return _without(keyed, benchmark_hits(keyed, data_dir, "key"), F.col("contaminated"))
+    with passing_folder(spark, "index") as work_dir:
+        return _without(keyed, benchmark_hits(keyed, data_dir, work_dir, "key"), F.col("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm import stages
 from tests.llm.corpora import documents, odd_documents, prose
+from tests.support import AS_IF_LARGE, overridden, plan_of
 
 PASSAGE = prose(7000, 30)
 CLEAN = [(doc_id, prose(doc_id, 60), "en", "ab"[doc_id % 2]) for doc_id in range(70)]
@@ -36,8 +37,12 @@ def data_dir(tmp_path_factory) -> str:
 
 
 def after(spark, stage, data_dir: str) -> Counter:
+    """The rows that a stage returns. It must keep their columns and shuffle them at most once."""
     docs = documents(spark, ROWS)
     result = stage(spark, docs, data_dir)
+    with overridden(spark, AS_IF_LARGE):
+        steps = plan_of(result.select("*")).split("\n\n")
+    assert sum(") Exchange" in step and "row#" in step for step in steps) <= 1
     rows = result.collect()
     assert result.dtypes == docs.dtypes and {value for row in rows for value in row[4:]} == {"extra"}
     return Counter(row[:4] for row in rows)
