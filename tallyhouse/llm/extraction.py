@@ -72,7 +72,7 @@ def extract_main_text(
         raise ValueError("A cohort needs at least two pages to tell template from content")
     url, html = (F.col(name).cast("string") for name in (url_column, html_column))
     named = pages.select(F.col(id_column).alias("page_id"), url.alias("url"), html.alias("html"))
-    hosted = named.withColumn("host", F.nullif(host_of(F.col("url")), F.lit("")))
+    hosted = named.withColumn("host", host_of(F.col("url")))
     sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     dealt = lookup(hosted, materialize(sizes.where("cohorts > 1"), "large-hosts"), "host")
 

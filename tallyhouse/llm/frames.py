@@ -1,5 +1,7 @@
 """Column helpers that the corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``body``. Otherwise it may be computed at each use, or for each element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, as an array."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

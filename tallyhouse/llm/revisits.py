@@ -88,8 +88,8 @@ def _as_of(events: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("_slice", "url").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inherited = F.when(F.col("carried.url") == F.col("url"), F.col("carried.response"))
     revisits = sliced.withColumn("latest", F.last("response", ignorenulls=True).over(so_far)).where("response IS NULL")
-    answered = revisits.join(carried, "_slice").withColumn("response", F.coalesce("latest", inherited))
-    return answered.select(*events.columns)
+    found = F.when(F.col("url").isNotNull(), F.coalesce("latest", inherited))
+    return revisits.join(carried, "_slice").withColumn("response", found).select(*events.columns)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -108,18 +108,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     table gives no rows. Payloads stay out of the as-of join and are fetched after it.
     """
     kind, head = F.lower("record_type"), F.col("http_head")
-    is_full = (kind == "response") & head.rlike(r"^HTTP/\S+ +200\b") & F.col("truncated").isNull()
+    is_whole = F.col("truncated").isNull() & F.col("warc_date").isNotNull()
+    is_full = (kind == "response") & head.rlike(r"^HTTP/\S+ +200\b") & is_whole
     is_revisit = (kind == "revisit") & F.col("profile").endswith("/server-not-modified")
-    url = canonical_url(F.col("target_uri")).alias("url")
     fields = F.struct("record_id", "target_uri", F.unix_micros("warc_date"), "payload_digest", "http_head")
     key = F.unhex(F.sha2(F.to_json(fields), 256)).alias("key")
-    original = F.struct("record_id", "warc_date", "payload_digest", "http_head", "payload").alias("original")
 
-    responses = records.where(is_full & F.col("warc_date").isNotNull())
-    fetches = responses.select(url, "warc_date", F.struct("record_id", key).alias("response")).dropna(subset="url")
-    revisits = records.where(is_revisit).select(url, "warc_date", "record_id", "payload_digest", "http_head")
-    answered = _as_of(revisits.unionByName(fetches, allowMissingColumns=True)).select(*revisits.columns, "response.key")
-    matched = lookup_greatest(materialize(answered, "revisits"), responses.select(key, original), "key")
+    events = records.where(is_full | is_revisit).select(
+        canonical_url(F.col("target_uri")).alias("url"),
+        "warc_date",
+        F.when(kind == "response", F.struct("record_id", key)).alias("response"),
+        F.when(kind == "revisit", F.struct("record_id", "payload_digest", "http_head")).alias("revisit"),
+    )
+    answered = _as_of(materialize(events, "crawl-events")).select("url", "warc_date", "revisit.*", "response.key")
+    original = F.struct("record_id", "warc_date", "payload_digest", "http_head", "payload").alias("original")
+    matched = lookup_greatest(materialize(answered, "revisits"), records.where(is_full).select(key, original), "key")
 
     parsed = matched.withColumns({"fresh": _headers(head), "stored": _headers(F.col("original.http_head"))})
     is_resolved = F.col("outcome") == "resolved"

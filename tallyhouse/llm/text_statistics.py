@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import WORD, words_of
+from tallyhouse.llm.frames import WORD, using, words_of
 
 REPEAT_WINDOW = 5
 
@@ -13,11 +13,6 @@ _COUNTED_CHARACTERS = {"n_symbols": r"[#*$%&|<>]", "n_capitals": r"\p{Lu}", "n_n
 _LOW_HALF = (1 << 32) - 1
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``body``. Written inside a lambda, it would be computed for each element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values that share their key with another. Sorting the values must bring equal keys together."""
 
@@ -27,7 +22,7 @@ def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return _using(F.sort_array(values), among)
+    return using(F.sort_array(values), among)
 
 
 def _covered(starts: Column) -> Column:
@@ -55,7 +50,7 @@ def _repeat_words(words: Column) -> Column:
     numbers = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
     suspects = _with_twin(numbers, lambda number: F.shiftright(number, 32))
     repeated = _with_twin(F.transform(suspects, spelled_out), lambda window: window["text"])
-    return F.when(F.size(words) > REPEAT_WINDOW, _using(F.sort_array(repeated["start"]), _covered)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, using(F.sort_array(repeated["start"]), _covered)).otherwise(0)
 
 
 def text_statistics(text: Column) -> Column:
@@ -78,4 +73,4 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _using(words_of(text), lambda words: _using(worded_lines, lambda lines: counts(words, lines)))
+    return using(words_of(text), lambda words: using(worded_lines, lambda lines: counts(words, lines)))

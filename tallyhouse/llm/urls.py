@@ -3,25 +3,49 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.frames import using
+
 # Scheme, host, port, path and query, after RFC 3986. Any text matches; user names and fragments are passed over.
-_PARTS = r"(?s)^\s*(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(?::(\d*))?([^?#]*)(?:\?([^#]*))?"
-_SCHEME, _HOST, _PORT, _PATH, _QUERY = range(1, 6)
+_PARTS = (
+    r"(?s)^\s*(?:([A-Za-z][A-Za-z0-9+.-]*)://)?(?:[^/?#]*@)?(\[[^\]#]*\]|[^/?#:]*)(?::(\d*))?"
+    r"([^?#]*)(?:\?([^#]*))?.*"
+)
+_SCHEME, _HOST, _PORT, _PATH, _QUERY = range(5)
 _DEFAULT_PORTS = ("http:80", "https:443")
 # Query parameters that tell where a visitor came from and do not change the page.
 _TRACKING = r"^(utm_[a-z]+|gclid|fbclid)(=|$)"
 
 
-def _part(url: Column, number: int) -> Column:
-    return F.regexp_extract(F.trim(url), _PARTS, number)
+def _parts(url: Column) -> Column:
+    """All parts from one match. None of them can contain the sign that starts the fragment."""
+    return F.split(F.regexp_replace(F.trim(url), _PARTS, "$1#$2#$3#$4#$5"), "#")
+
+
+def _host(parts: Column) -> Column:
+    host = F.rtrim(F.lower(parts[_HOST]), F.lit("."))
+    return F.when(host != "", host)
 
 
 def _prefixed(prefix: str, text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)^(?=.)", prefix)
 
 
+def _canonical(parts: Column) -> Column:
+    scheme, port = F.when(parts[_SCHEME] == "", "http").otherwise(F.lower(parts[_SCHEME])), parts[_PORT]
+    parameters = F.filter(F.split(parts[_QUERY], "&"), lambda given: (given != "") & ~given.rlike(_TRACKING))
+    return F.concat(
+        scheme,
+        F.lit("://"),
+        _host(parts),
+        F.when(F.concat_ws(":", scheme, port).isin(*_DEFAULT_PORTS), "").otherwise(_prefixed(":", port)),
+        F.when(parts[_PATH] == "", "/").otherwise(parts[_PATH]),
+        _prefixed("?", F.array_join(F.sort_array(parameters), "&")),
+    )
+
+
 def host_of(url: Column) -> Column:
-    """The host in lower case, without a final dot."""
-    return F.rtrim(F.lower(_part(url, _HOST)), F.lit("."))
+    """The host in lower case, without a final dot; null if there is none."""
+    return _host(_parts(url))
 
 
 def canonical_url(url: Column) -> Column:
@@ -29,13 +53,4 @@ def canonical_url(url: Column) -> Column:
 
     Default ports, user names, tracking parameters and the fragment are dropped. A missing scheme is http.
     """
-    scheme, port = F.coalesce(F.nullif(F.lower(_part(url, _SCHEME)), F.lit("")), F.lit("http")), _part(url, _PORT)
-    parameters = F.filter(F.split(_part(url, _QUERY), "&"), lambda given: (given != "") & ~given.rlike(_TRACKING))
-    return F.concat(
-        scheme,
-        F.lit("://"),
-        F.nullif(host_of(url), F.lit("")),
-        F.when(F.concat_ws(":", scheme, port).isin(*_DEFAULT_PORTS), "").otherwise(_prefixed(":", port)),
-        F.regexp_replace(_part(url, _PATH), "^$", "/"),
-        _prefixed("?", F.array_join(F.sort_array(parameters), "&")),
-    )
+    return using(_parts(url), _canonical)
