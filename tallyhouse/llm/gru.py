@@ -7,7 +7,7 @@ indexed by step, feature and lane, so that each gate is a contiguous block.
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,22 +20,26 @@ END = 0
 _PADDING = -1
 _MOST_LANES = 512
 _LEAST_UPDATES = 64
-_SYMBOLS_PER_WINDOW = 8192
+# Scoring takes so many symbols at once. The state is carried over, so scores do not depend on it.
+_SYMBOLS_PER_WINDOW = 32768
+# In single precision, sums of exponentials of numbers up to this size neither overflow nor vanish.
+_SAFE_EXPONENT = 60
 # Adam's usual decay rates and guard against division by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _GUARD = 0.9, 0.999, 1e-8
 
 
 class Weights(NamedTuple):
-    """Views of one flat vector. The gates' rows are those of the update gate, the reset gate and the candidate."""
+    """Views of one flat vector. The gates' rows are those of the update gate, the reset gate and the candidate.
+
+    The last column of ``input_gates``, ``classes`` and ``symbols`` is a bias. It meets a constant input of one,
+    so the matrix product adds it without a further pass.
+    """
 
     embedding: np.ndarray
     input_gates: np.ndarray
     state_gates: np.ndarray
-    gate_bias: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     symbols: np.ndarray
-    symbol_bias: np.ndarray
 
 
 class _Trace(NamedTuple):
@@ -43,29 +47,39 @@ class _Trace(NamedTuple):
 
     embedded: np.ndarray
     gates: np.ndarray
-    from_state: np.ndarray
+    recalled: np.ndarray
     before: np.ndarray
     after: np.ndarray
 
 
-def _softmax_layer(
-    weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray, targets: np.ndarray, gradients: tuple | None
-) -> np.ndarray:
-    """The targets' log probabilities. Adds the loss's gradients by weights, bias and ``hidden`` to ``gradients``."""
-    odds, picked = weights @ hidden.T, (targets, np.arange(len(targets)))
-    odds += bias
-    odds -= odds.max(axis=0)
-    chosen = odds[picked]
-    totals = np.exp(odds, out=odds).sum(axis=0)
-    if gradients:
-        by_weights, by_bias, by_hidden = gradients
-        # Dividing the small factors by the totals spares a pass over the large one.
-        odds[picked] -= totals
-        scale = 1 / totals[:, None]
-        by_weights += odds @ (hidden * scale)
-        by_bias += odds @ scale
-        by_hidden += odds.T @ weights * scale
-    return chosen - np.log(totals)
+class _Layer(NamedTuple):
+    """One softmax of a window: the rows ``own`` of the weights called ``name``, for the sorted tokens ``tokens``."""
+
+    name: str
+    own: slice
+    tokens: slice
+    # By choice and token, and where in that matrix, read row by row, each token's target is.
+    exponents: np.ndarray
+    picked: np.ndarray
+
+
+def rough_exp(exponents: np.ndarray) -> np.ndarray:
+    """The exponential of safe exponents to within 4%, by writing them into a float's bits (Schraudolph, 1999)."""
+    bits = exponents * (2**23 / math.log(2))
+    bits += 2**23 * (127 - 0.043)
+    return bits.astype(np.int32).view(np.float32)
+
+
+def _with_ones(features: np.ndarray) -> np.ndarray:
+    """A contiguous copy with a further feature that is always one."""
+    extended = np.ones((*features.shape[:-1], features.shape[-1] + 1), features.dtype)
+    extended[..., :-1] = features
+    return extended
+
+
+def _may_overflow(weights: np.ndarray) -> bool:
+    """Whether some state, whose features all lie between -1 and 1, could give an unsafe exponent."""
+    return np.abs(weights).sum(axis=1).max() > _SAFE_EXPONENT
 
 
 def _windows(grid: np.ndarray, steps: int, first_inputs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -82,8 +96,8 @@ class Network:
         self.class_bounds, self.hidden = class_bounds, hidden
         # Padding, as symbol -1, falls into a class after all others.
         self._class_of = np.repeat(np.arange(classes + 1, dtype=np.uint16), [*np.diff(class_bounds), 1])
-        self._shapes = [(symbols, hidden), (gates, hidden), (gates, hidden), (gates, 1)]
-        self._shapes += [(classes, hidden), (classes, 1), (symbols, hidden), (symbols, 1)]
+        self._shapes = [(symbols, hidden), (gates, hidden + 1), (gates, hidden)]
+        self._shapes += [(classes, hidden + 1), (symbols, hidden + 1)]
         self.vector = np.zeros(sum(map(math.prod, self._shapes)), np.float32) if vector is None else vector.copy()
         self.weights = self.views_of(self.vector)
 
@@ -94,84 +108,117 @@ class Network:
     def start_from(self, frequencies: np.ndarray, seed: int) -> None:
         """Draw the recurrent weights, and set the output to the symbols' positive frequencies whatever the past."""
         weights, generator = self.weights, np.random.default_rng(seed)
-        for matrix in (weights.embedding, weights.input_gates, weights.state_gates):
+        for matrix in (weights.embedding, weights.input_gates[:, :-1], weights.state_gates):
             matrix[:] = generator.normal(0, 0.5 / math.sqrt(self.hidden), matrix.shape)
         # An update gate that starts mostly shut lets the state remember.
-        weights.gate_bias[: self.hidden] = 1
-        weights.class_bias[:, 0] = np.log(np.add.reduceat(frequencies, self.class_bounds[:-1]))
-        weights.symbol_bias[:, 0] = np.log(frequencies)
+        weights.input_gates[: self.hidden, -1] = 1
+        of_classes = np.add.reduceat(frequencies, self.class_bounds[:-1])
+        weights.classes[:, -1] = np.log(of_classes / of_classes.sum())
+        weights.symbols[:, -1] = np.log(frequencies / of_classes[self._class_of[:-1]])
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         weights, size = self.weights, self.hidden
-        embedded = weights.embedding.take(inputs, axis=0)
+        embedded = _with_ones(weights.embedding).take(inputs, axis=0)
         gates = weights.input_gates @ embedded.transpose(0, 2, 1)
-        gates += weights.gate_bias
-        from_state, (before, after) = np.empty_like(gates), np.empty((2, len(inputs), *state.shape), gates.dtype)
-        for step, carried in enumerate((inputs != END).astype(gates.dtype)):
-            state = np.multiply(state, carried, out=before[step])
-            np.matmul(weights.state_gates, state, out=from_state[step])
-            both, candidate = gates[step, : 2 * size], gates[step, 2 * size :]
-            both += from_state[step, : 2 * size]
+        from_state, after = np.empty_like(gates), np.empty((len(inputs), *state.shape), gates.dtype)
+        before = np.repeat((inputs != END).astype(gates.dtype)[:, None], size, axis=1)
+        # A long text leaves few lanes and many steps, so each step is handed all its blocks ready cut.
+        blocks = *np.hsplit(gates, 3), gates[:, : 2 * size], from_state, *np.hsplit(from_state, [2 * size])
+        one, half = np.array(1, gates.dtype), np.array(0.5, gates.dtype)
+        for update, reset, candidate, both, of_state, both_of_state, recalled, old, new in zip(*blocks, before, after):
+            old *= state
+            np.dot(weights.state_gates, old, out=of_state)
+            both += both_of_state
             # The logistic function of twice the sum, in a form that cannot overflow.
             np.tanh(both, out=both)
-            both += 1
-            both *= 0.5
-            candidate += both[size:] * from_state[step, 2 * size :]
+            both += one
+            both *= half
+            candidate += reset * recalled
             np.tanh(candidate, out=candidate)
-            state = np.add(candidate, both[:size] * (state - candidate), out=after[step])
-        return _Trace(embedded, gates, from_state, before, after)
+            state = np.subtract(old, candidate, out=new)
+            state *= update
+            state += candidate
+        return _Trace(embedded, gates, from_state[:, 2 * size :], before, after)
 
     def _backward(self, inputs: np.ndarray, trace: _Trace, by_output: np.ndarray, gradient: Weights) -> None:
         weights, size = self.weights, self.hidden
-        by_gates, by_state = np.empty_like(trace.gates), np.zeros_like(trace.after[0])
+        by_embedded, by_state = np.empty((size, *inputs.shape), by_output.dtype), np.zeros_like(trace.after[0])
+        # Each step uses up its gates' gradients while they are still in the processor's cache.
+        by_gates, carried = np.empty_like(trace.gates[0]), (inputs != END).astype(by_output.dtype)
+        by_update, by_reset, by_candidate = by_gates.reshape(3, size, -1)
         for step in reversed(range(len(inputs))):
             update, reset, candidate = trace.gates[step].reshape(3, size, -1)
-            by_update, by_reset, by_candidate = by_gates[step].reshape(3, size, -1)
             by_state += by_output[step]
             by_kept = by_state * update
             by_state -= by_kept
-            np.multiply(by_state, 1 - candidate * candidate, out=by_candidate)
+            by_sum = by_state * (1 - candidate * candidate)
+            by_recalled = by_sum * reset
             np.multiply(by_state, 2 * (trace.after[step] - candidate), out=by_update)
-            by_recalled = by_candidate * reset
-            np.multiply(by_recalled * trace.from_state[step, 2 * size :], 2 - 2 * reset, out=by_reset)
-            by_from_state = np.concatenate([by_update, by_reset, by_recalled])
-            gradient.state_gates[:] += by_from_state @ trace.before[step].T
-            by_state = weights.state_gates.T @ by_from_state + by_kept
-            by_state[:, inputs[step] == END] = 0
-        gradient.input_gates[:] += (by_gates @ trace.embedded).sum(axis=0)
-        gradient.gate_bias[:, 0] += by_gates.sum(axis=0).sum(axis=1)
-        by_embedded, symbols = weights.input_gates.T @ by_gates, inputs.ravel().astype(np.intp)
-        for feature, column in enumerate(gradient.embedding.T):
-            column += np.bincount(symbols, by_embedded[:, feature].ravel(), len(column))
-
-    def window(
-        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, gradient: Weights | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The targets' log probabilities and the next state. Adds the gradient of minus their sum to ``gradient``."""
-        weights, trace = self.weights, self._forward(inputs, state)
-        classes = self._class_of[targets.ravel()]
-        order = np.argsort(classes, kind="stable")[: np.count_nonzero(targets != _PADDING)]
-        classes, symbols = classes[order], targets.ravel()[order]
-        hidden = trace.after.transpose(0, 2, 1).reshape(-1, self.hidden).take(order, axis=0)
-        by_hidden = np.zeros_like(hidden) if gradient else None
-
-        gradients = gradient and (gradient.classes, gradient.class_bias, by_hidden)
-        found = _softmax_layer(weights.classes, weights.class_bias, hidden, classes, gradients)
-        row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds), dtype=classes.dtype)).tolist()
-        for (first, end), (start, stop) in zip(pairwise(self.class_bounds.tolist()), pairwise(row_bounds)):
+            np.multiply(by_recalled * trace.recalled[step], 2 - 2 * reset, out=by_reset)
+
+            by_candidate[:] = by_sum
+            gradient.input_gates[:] += by_gates @ trace.embedded[step]
+            np.matmul(weights.input_gates[:, :-1].T, by_gates, out=by_embedded[:, step])
+            by_candidate[:] = by_recalled
+            gradient.state_gates[:] += by_gates @ trace.before[step].T
+            by_kept += weights.state_gates.T @ by_gates
+            np.multiply(by_kept, carried[step], out=by_state)
+        symbols = inputs.ravel().astype(np.intp)
+        for column, by_feature in zip(gradient.embedding.T, by_embedded):
+            column += np.bincount(symbols, by_feature.ravel(), len(column))
+
+    def _by_class(self, targets: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that are not padding, sorted by their target's class, and the output layers' input for each."""
+        cells = np.argsort(self._class_of[targets.ravel()], kind="stable")[: np.count_nonzero(targets != _PADDING)]
+        return cells, _with_ones(states.transpose(0, 2, 1)).reshape(targets.size, -1).take(cells, axis=0)
+
+    def _layers(self, symbols: np.ndarray, hidden: np.ndarray) -> Iterator[_Layer]:
+        """The choice of a class for all sorted target ``symbols``, and then the choice within each class."""
+        weights, classes = self.weights, self._class_of[symbols].astype(np.intp)
+        may_overflow = _may_overflow(weights.classes) or _may_overflow(weights.symbols)
+
+        def layer(name: str, own: slice, tokens: slice, choices: np.ndarray) -> _Layer:
+            exponents = getattr(weights, name)[own] @ hidden[tokens].T
+            if may_overflow:
+                exponents = np.maximum(exponents - exponents.max(axis=0), -_SAFE_EXPONENT)
+            return _Layer(name, own, tokens, exponents, choices * len(choices) + np.arange(len(choices)))
+
+        yield layer("classes", slice(None), slice(len(symbols)), classes)
+        token_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
+        for (first, end), (start, stop) in zip(pairwise(self.class_bounds.tolist()), pairwise(token_bounds)):
             if end - first > 1 and stop > start:
-                own, rows = slice(first, end), slice(start, stop)
-                gradients = gradient and (gradient.symbols[own], gradient.symbol_bias[own], by_hidden[rows])
-                layer = weights.symbols[own], weights.symbol_bias[own]
-                found[rows] += _softmax_layer(*layer, hidden[rows], symbols[rows] - first, gradients)
-
-        if gradient:
-            by_output = np.zeros((targets.size, self.hidden), hidden.dtype)
-            by_output[order] = by_hidden
-            self._backward(inputs, trace, by_output.reshape(*targets.shape, -1).transpose(0, 2, 1), gradient)
-        log_probabilities = np.zeros(targets.size, found.dtype)
-        log_probabilities[order] = found
-        return log_probabilities.reshape(targets.shape), trace.after[-1]
+                yield layer("symbols", slice(first, end), slice(start, stop), symbols[start:stop] - first)
+
+    def window(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The targets' log probabilities, and the next state."""
+        states = self._forward(inputs, state).after
+        cells, hidden = self._by_class(targets, states)
+        found, log_probabilities = np.zeros(len(cells), hidden.dtype), np.zeros(targets.size, hidden.dtype)
+        for layer in self._layers(targets.take(cells), hidden):
+            found[layer.tokens] += layer.exponents.take(layer.picked)
+            found[layer.tokens] -= np.log(np.exp(layer.exponents, out=layer.exponents).sum(axis=0))
+        log_probabilities[cells] = found
+        return log_probabilities.reshape(targets.shape), states[-1]
+
+    def add_gradient(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, gradient: Weights, exp: Callable = np.exp
+    ) -> np.ndarray:
+        """Add to ``gradient`` that of minus the targets' summed log probabilities, and return the next state."""
+        trace = self._forward(inputs, state)
+        cells, hidden = self._by_class(targets, trace.after)
+        # All padding shares a last column, which stays zero.
+        by_hidden = {name: np.zeros((self.hidden, len(cells) + 1), hidden.dtype) for name in ("classes", "symbols")}
+        for name, own, tokens, exponents, picked in self._layers(targets.take(cells), hidden):
+            errors = exp(exponents)
+            errors *= 1 / errors.sum(axis=0)
+            errors.ravel()[picked] -= 1
+            getattr(gradient, name)[own] += errors @ hidden[tokens]
+            np.matmul(getattr(self.weights, name)[own, :-1].T, errors, out=by_hidden[name][:, tokens])
+        columns = np.full(targets.size, len(cells))
+        columns[cells] = np.arange(len(cells))
+        by_output = np.add(*by_hidden.values()).take(columns.reshape(targets.shape), axis=1)
+        self._backward(inputs, trace, by_output.transpose(1, 0, 2), gradient)
+        return trace.after[-1]
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole text between the ``bounds``. Each must close with ``END``."""
@@ -195,7 +242,10 @@ class Network:
 
 
 class Trainer:
-    """Improves a network in place by truncated backpropagation through time, with Adam."""
+    """Improves a network in place by truncated backpropagation through time, with Adam.
+
+    Its gradients use ``rough_exp``, whose error is far below the noise between windows. Scores never do.
+    """
 
     def __init__(self, network: Network, learning_rate: float, window_steps: int) -> None:
         self._network, self._rate, self._steps, self._updates = network, learning_rate, window_steps, 0
@@ -219,5 +269,5 @@ class Trainer:
         state = np.zeros((network.hidden, lanes), network.vector.dtype)
         for inputs, targets in _windows(grid, self._steps, np.insert(grid[-1, :-1], 0, END)):
             gradient = np.zeros_like(network.vector)
-            _, state = network.window(inputs, targets, state, network.views_of(gradient))
+            state = network.add_gradient(inputs, targets, state, network.views_of(gradient), rough_exp)
             self._descend(gradient / (self._steps * lanes))

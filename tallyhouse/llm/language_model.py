@@ -18,10 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounded, packed, split_words, unpacked
+from tallyhouse.llm.arrays import bounded, packed, unpacked
 from tallyhouse.llm.frames import texts_by_id, type_of
 from tallyhouse.llm.gru import END, Network, Trainer
-from tallyhouse.llm.lexicon import PSEUDO_COUNT, TEXT_BYTES_AT_ONCE, WORDS, Lexicon, build_lexicon, count_words
+from tallyhouse.llm.lexicon import PSEUDO_COUNT, TEXT_BYTES_AT_ONCE, Lexicon, build_lexicon, count_words, tokenize
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
@@ -54,7 +54,7 @@ def _encode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
     """Turn texts into symbols, and sum for each the terms of its scores that the lexicon alone decides."""
     lexicon = Lexicon(*shared.value)
     for batch in bounded(batches, "text", TEXT_BYTES_AT_ONCE):
-        words, bounds = split_words(batch["text"], WORDS)
+        words, bounds = tokenize(batch["text"])
         distinct = words.dictionary_encode()
         symbols, counts = lexicon.look_up(distinct.dictionary)
         entries, owners = distinct.indices.to_numpy(), np.repeat(np.arange(len(batch)), np.diff(bounds))

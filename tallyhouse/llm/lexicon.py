@@ -14,14 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import WHITE_SPACE, bounded, run_bounds, split_words, word_rule
+from tallyhouse.llm.arrays import WHITE_SPACE, bounded, bounds_of, portions, run_bounds, split_words, word_rule
 from tallyhouse.llm.gru import END
 
-WORDS = word_rule(WHITE_SPACE, lower_case=True)
 # Added to every count, so that unseen words are possible.
 PSEUDO_COUNT = 0.1
 TEXT_BYTES_AT_ONCE = 8 << 20
 
+_WORDS = word_rule(WHITE_SPACE, lower_case=True)
+_SPLIT_BYTES_AT_ONCE = 1 << 18
 _SHAPE_BITS = 9
 _GOLDEN_RATIO_MULTIPLIER = np.uint32(0x9E3779B1)
 _LONGEST_LISTED_WORD = 64
@@ -64,9 +65,16 @@ def shapes_of(words: pa.Array) -> np.ndarray:
     return (first << 16 | second << 8 | last * (last < ord("A"))) * _GOLDEN_RATIO_MULTIPLIER >> 32 - _SHAPE_BITS
 
 
+def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of non-null texts and each text's bounds among them, split in portions that fit the cache."""
+    sizes = pc.binary_length(texts).to_numpy()
+    words, bounds = zip(*(split_words(texts[portion], _WORDS) for portion in portions(sizes, _SPLIT_BYTES_AT_ONCE)))
+    return pa.concat_arrays(words), bounds_of(np.concatenate(list(map(np.diff, bounds))))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", 2 * TEXT_BYTES_AT_ONCE):
-        counted = split_words(batch["text"], WORDS)[0].value_counts()
+        counted = tokenize(batch["text"])[0].value_counts()
         yield pa.record_batch({"word": counted.field("values"), "count": counted.field("counts")})
         yield pa.record_batch({"word": [_END_WORD], "count": [len(batch)]})
 
