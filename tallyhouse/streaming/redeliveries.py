@@ -1,5 +1,8 @@
 """Telling rows that a stream delivers for the first time from redeliveries, however late.
 
+The ``rows`` are a batch with its earlier rows, as ``History`` gives them. They may also be the stream itself,
+which Spark's state store then remembers; that suits only streams with few different rows.
+
 Streaming ``dropDuplicates`` would shuffle every copy of a row to the one task that holds it. An aggregate
 thins each partition before the shuffle, so a flood of one row is cheap.
 """
@@ -9,14 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.streaming.history import IN_BATCH
+
 
-def sightings(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """For each key in a batch: its ``totals`` over all batches so far, and whether it ``is_new`` with this one."""
-    # In a stream this is the time at which the batch began. The checkpoint keeps it for a replay.
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    return stamped.groupBy(*keys).agg((F.min("_batch") == F.max("_batch")).alias("is_new"), *totals)
+def sightings(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """For each key of the rows: its ``totals`` over all batches so far, and whether it ``is_new`` with this one."""
+    is_new = F.bool_and(IN_BATCH)
+    if rows.isStreaming:
+        # In a stream this is the time at which the batch began. The checkpoint keeps it for a replay.
+        rows, is_new = rows.withColumn("_batch", F.current_timestamp()), F.min("_batch") == F.max("_batch")
+    return rows.groupBy(*keys).agg(is_new.alias("is_new"), *totals)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
+def first_deliveries(rows: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it."""
-    return sightings(stream, stream.columns).where("is_new").drop("is_new")
+    return sightings(rows, rows.drop(IN_BATCH).columns).where("is_new").drop("is_new")

@@ -13,6 +13,7 @@ from tallyhouse.sources.arrivals import table_stamps
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
 from tallyhouse.storage import files, versions
 from tallyhouse.storage.live_table import LiveTable
+from tallyhouse.streaming.history import History
 
 # A whole table is worked off in at least this many batches, so that a stop never loses all progress.
 LEAST_BATCHES = 3
@@ -81,6 +82,10 @@ class StreamRun:
         """One of the job's keyed tables, with the columns of ``like``."""
         return LiveTable(like.sparkSession, self.path(name), like.schema, keys)
 
+    def history(self, keys: Sequence[str], day: str) -> History:
+        """The job's memory of the rows that it has had, by ``keys``, of which ``day`` is a date."""
+        return History(self.path("history"), keys, day)
+
     def keep_current(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Store each change of a streaming aggregate in the table ``name``, and return that table."""
         table = self.table(name, aggregate, keys)
@@ -90,6 +95,8 @@ class StreamRun:
     def roll_up(
         self,
         stream: DataFrame,
+        history: History,
+        compare: Callable[[DataFrame], DataFrame],
         name: str,
         schema: str,
         totals: Mapping[str, Column],
@@ -98,13 +105,15 @@ class StreamRun:
     ) -> DataFrame:
         """Keep the table ``name`` current from each batch's ``totals`` per key, and return that table.
 
-        ``combine`` gets these beside the ``stored`` rows, and gives the rows that replace them.
+        ``compare`` gets a batch with its earlier rows from the ``history``, and gives the rows to total.
+        ``combine`` gets the totals beside the ``stored`` rows, and gives the rows that replace them.
         """
         table = LiveTable(stream.sparkSession, self.path(name), StructType.fromDDL(schema), keys)
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
-            of_batch = batch.groupBy(*keys).agg(*(total.alias(column) for column, total in totals.items()))
-            table.update(combine(table.beside_stored(of_batch)), batch_id)
+            with history.adding(batch, batch_id) as rows:
+                of_batch = compare(rows).groupBy(*keys).agg(*(total.alias(column) for column, total in totals.items()))
+                table.update(combine(table.beside_stored(of_batch)), batch_id)
 
         self.process(stream, add_batch)
         return table.read()
