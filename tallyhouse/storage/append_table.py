@@ -1,6 +1,7 @@
 """A Parquet table that grows by named loads, any of which can be repeated."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,20 @@ class AppendTable:
 
         ``inputs`` are the stamps of all input files that the table then reflects, if that is known.
         """
+        with self.appending(rows, load, inputs, alone):
+            pass
+
+    @contextmanager
+    def appending(
+        self, rows: DataFrame, load: str, inputs: Mapping[str, str] | None = None, alone: bool = False
+    ) -> Iterator[None]:
+        """Like ``append``. The rows are written at once, but count only if the block ends without an error."""
         staying = [] if alone else [version for version in self._live() if version.label != load]
         void = {version.number for version in set(versions.started(self.spark, self.folder)).difference(staying)}
         with versions.adding(self.spark, self.folder, load) as folder:
             rows.write.partitionBy(list(self.partition_by)).parquet(folder)
             versions.write_manifest(self.spark, folder, {"void": sorted(void), "inputs": inputs})
+            yield
 
     def inputs(self) -> Mapping[str, str] | None:
         """The ``inputs`` of the last complete load. A table without a load reflects no file."""

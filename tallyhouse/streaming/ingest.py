@@ -1,12 +1,13 @@
 """Continuous intake of the restaurants' exports.
 
 Valid lines are appended to one typed table per file, and the others to the quarantine. Nothing is
-merged: a corrected line is a further row.
+merged: a corrected line is a further row. Each batch also stores how many lines it sent where, so
+the totals need not be counted from the tables again.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import union_all
@@ -15,7 +16,7 @@ from tallyhouse.sources import export_files, exports
 from tallyhouse.sources.exports import QUARANTINE
 from tallyhouse.sources.layouts import ALL_LAYOUTS
 from tallyhouse.storage import files
-from tallyhouse.storage.append_table import AppendTable
+from tallyhouse.storage.append_table import LOAD, AppendTable
 from tallyhouse.streaming.runner import StreamRun
 
 
@@ -26,45 +27,61 @@ def ingested_tables(spark: SparkSession, job_folder: str) -> dict[str, AppendTab
     return {name: AppendTable(spark, files.child(job_folder, name), schema) for name, schema in schemas.items()}
 
 
-def _append_batch(tables: dict[str, AppendTable], raw: DataFrame, batch_id: int) -> None:
+def _counts_table(spark: SparkSession, job_folder: str) -> AppendTable:
+    schema = "drop_id bigint, file_name string, destination string, lines bigint"
+    return AppendTable(spark, files.child(job_folder, "line_counts"), schema)
+
+
+def _counted(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("drop_id", "file_name", "destination").agg(F.count("*").alias("lines"))
+
+
+def _append_batch(tables: dict[str, AppendTable], counts: AppendTable, raw: DataFrame, batch_id: int) -> None:
     # The lines are checked once for all eleven tables. A lost block is read from its file again.
     checked = exports.check_lines(raw).persist()
     bound_for = {name: checked.where(F.col("destination") == name) for name in tables}
     try:
         rows = {layout.table: exports.typed_rows(bound_for[layout.table], layout) for layout in ALL_LAYOUTS}
         rows[QUARANTINE] = exports.quarantine_rows(bound_for[QUARANTINE])
-        filled = [name for (name,) in checked.select("destination").distinct().collect()]
-        run_together(raw.sparkSession, [partial(tables[name].append, rows[name], str(batch_id)) for name in filled])
+        load, seen = str(batch_id), Observation()
+        of_batch = _counted(checked).observe(seen, F.collect_set("destination").alias("filled"))
+        # The counts become visible only once all of their lines are stored.
+        with counts.appending(of_batch, load):
+            appends = [partial(tables[name].append, rows[name], load) for name in seen.get["filled"]]
+            run_together(raw.sparkSession, appends)
     finally:
         checked.unpersist()
 
 
-def _line_counts(tables: dict[str, AppendTable]) -> DataFrame:
-    valid = union_all(
-        tables[layout.table].read().select("drop_id", F.lit(layout.file_name).alias("file_name"))
-        for layout in ALL_LAYOUTS
-    )
-    rejected = tables[QUARANTINE].read().select("drop_id", "file_name")
+def _line_counts(tables: dict[str, AppendTable], counts: AppendTable) -> DataFrame:
+    """The stored counts, summed. A load that has none, as of a batch that was stopped, is counted from its rows."""
+    file_names = {layout.table: F.lit(layout.file_name) for layout in ALL_LAYOUTS} | {QUARANTINE: F.col("file_name")}
+    parts, with_counts = [counts.read().drop(LOAD)], counts.loads()
+    for name, table in tables.items():
+        if uncounted := [load for load in table.loads() if load not in with_counts]:
+            rows = table.read().where(F.col(LOAD).isin(uncounted))
+            parts.append(_counted(rows.withColumns({"file_name": file_names[name], "destination": F.lit(name)})))
+    rejected = F.when(F.col("destination") == QUARANTINE, F.col("lines")).otherwise(0)
     return (
-        union_all([valid.withColumn("is_valid", F.lit(True)), rejected.withColumn("is_valid", F.lit(False))])
+        union_all(parts)
         .groupBy("drop_id", "file_name")
-        .agg(F.count_if("is_valid").alias("valid_lines"), F.count_if(~F.col("is_valid")).alias("rejected_lines"))
+        .agg(F.sum(F.col("lines") - rejected).alias("valid_lines"), F.sum(rejected).alias("rejected_lines"))
     )
 
 
 def ingest_exports(raw: DataFrame, run: StreamRun) -> DataFrame:
     """Take in a stream of raw lines, and return the valid and rejected lines stored per drop and file."""
-    tables = ingested_tables(raw.sparkSession, run.folder)
-    run.process(raw, partial(_append_batch, tables))
-    return _line_counts(tables)
+    tables, counts = ingested_tables(raw.sparkSession, run.folder), _counts_table(raw.sparkSession, run.folder)
+    run.process(raw, partial(_append_batch, tables, counts))
+    return _line_counts(tables, counts)
 
 
 def ingest_export_files(spark: SparkSession, folder: str, run: StreamRun) -> DataFrame:
     """Like ``ingest_exports``, for the CSV files that appear below ``folder``."""
-    tables = ingested_tables(spark, run.folder)
+    tables, counts = ingested_tables(spark, run.folder), _counts_table(spark, run.folder)
 
     def append_files(text: DataFrame, batch_id: int) -> None:
-        _append_batch(tables, export_files.number_batch(text, batch_id, folder), batch_id)
+        _append_batch(tables, counts, export_files.number_batch(text, batch_id, folder), batch_id)
 
     run.process(export_files.read_text(run.reader(spark, folder), folder), append_files)
-    return _line_counts(tables)
+    return _line_counts(tables, counts)

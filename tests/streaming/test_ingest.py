@@ -1,8 +1,12 @@
-"""The customer names and the deliberately broken line are made up for the test."""
+"""The customer names and the deliberately broken lines are made up for the test."""
 
+from unittest.mock import patch
+
+from tallyhouse.streaming import ingest
 from tallyhouse.streaming.ingest import ingested_tables
 from tallyhouse.streaming.queries import stream_csv_ingest
-from tests.support import overridden, rows_of, stopped_before_completing, write_export
+from tallyhouse.streaming.runner import StreamRun
+from tests.support import deliver, overridden, rows_of, stopped_before_completing, write_export
 
 
 def test_csv_files_are_taken_in_as_they_appear(spark, tmp_path):
@@ -29,3 +33,33 @@ def test_csv_files_are_taken_in_as_they_appear(spark, tmp_path):
     assert rows_of(tables["inventory"].read(), "inv_id", "item_id", "quantity") == [(1, "salt", 4)]
     rejected = rows_of(tables["quarantine"].read(), "line_no", "line_text", "reason")
     assert rejected == [(200, "cut;off\r", "*: malformed")]
+
+
+def test_the_totals_read_no_stored_line_again(spark, tmp_path):
+    data_dir, valid = str(tmp_path / "data"), (2, 1, "inventory.csv", 2, "1;salt;4")
+    without_data = [(1, 1, "inventory.csv", 1, "header"), (3, 1, "notes.csv", 2, "x"), (4, 1, None, 2, "x")]
+    odd = [(5, 1, "inventory.csv", 3, None), (6, None, "inventory.csv", 2, "2;oil;1"), (7, 2, "staff.csv", 2, "")]
+    for lines in (without_data, [valid, valid], [], [valid, *odd]):
+        deliver(data_dir, "restaurant_csv", lines)
+        totals = stream_csv_ingest(spark, data_dir, str(tmp_path))
+    assert rows_of(totals) == [(None, "inventory.csv", 1, 0), (1, "inventory.csv", 3, 1), (2, "staff.csv", 0, 1)]
+    assert {path.split("/")[-3] for path in totals.inputFiles()} == {"line_counts"}
+
+
+def test_the_totals_of_a_stopped_batch_hold_only_what_it_stored(spark, tmp_path):
+    data_dir = str(tmp_path / "data")
+    deliver(data_dir, "restaurant_csv", [(1, 1, "inventory.csv", 2, "1;salt;4"), (2, 1, "inventory.csv", 3, "cut")])
+    with stopped_before_completing("/quarantine/"):
+        stream_csv_ingest(spark, data_dir, str(tmp_path))
+    with patch.object(StreamRun, "process"):
+        assert rows_of(stream_csv_ingest(spark, data_dir, str(tmp_path))) == [(1, "inventory.csv", 1, 0)]
+    assert rows_of(stream_csv_ingest(spark, data_dir, str(tmp_path))) == [(1, "inventory.csv", 1, 1)]
+
+
+def test_loads_that_were_stored_without_counts_are_still_counted(spark, tmp_path):
+    data_dir = str(tmp_path / "data")
+    deliver(data_dir, "restaurant_csv", [(1, 1, "inventory.csv", 2, "1;salt;4"), (2, 1, "inventory.csv", 3, "cut")])
+    with patch.object(ingest, "_counts_table", return_value=ingest._counts_table(spark, str(tmp_path / "elsewhere"))):
+        stream_csv_ingest(spark, data_dir, str(tmp_path))
+    deliver(data_dir, "restaurant_csv", [(3, 1, "inventory.csv", 4, "2;oil;1")])
+    assert rows_of(stream_csv_ingest(spark, data_dir, str(tmp_path))) == [(1, "inventory.csv", 2, 1)]
