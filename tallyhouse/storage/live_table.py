stream_loyalty_tiers: meet the stored tiers in one shuffle

Symptom: Each batch cost more than the one before, because it shuffled the whole stored tier table twice, however few customers it brought.
Evidence: On the 0.01 GB input, those two shuffles wrote 2.9, 5.8 and 8.5 MB in three successive batches of equal size.
Fix: Once the table is too large to broadcast, a batch's totals and the stored versions share one shuffle, and a batch small enough to broadcast first drops the stored rows of other keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 434 s, shuffle 0.89 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.46 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 273 -> 206 MB; at 6 GB of input CPU 1023 -> 826 s, shuffle 5.58 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 1.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 433 -> 392 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 239 -> 138 MB.

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import is_small
 from tallyhouse.operators.rows import latest_per_key, union_all
 from tallyhouse.storage import files, versions
 
@@ -46,20 +47,38 @@ class LiveTable:
         """The current rows."""
         parts = self._current_parts()
         snapshot = self._rows_of(*(part for part in parts if part.kind == _SNAPSHOT))
-        change_sets = [
-            self._rows_of(part).withColumn("_batches", F.lit(part.batches)) for part in parts if part.kind == _CHANGES
-        ]
+        change_sets = [self._numbered_rows_of(part) for part in parts if part.kind == _CHANGES]
         if not change_sets:
             return snapshot
         changes = union_all(change_sets)
         latest_changes = latest_per_key(changes, self.keys, ["_batches"]).drop("_batches")
         return snapshot.join(self._marked_as_other(changes), self._same_key(), "left_anti").unionByName(latest_changes)
 
-    def beside_stored(self, rows: DataFrame) -> DataFrame:
-        """The rows, one per key, with the key's current row as the struct ``stored``; null for a new key."""
-        keys = (F.col(key).alias(f"_other_{key}") for key in self.keys)
-        stored = self.read().select(*keys, F.struct("*").alias("stored"))
-        return rows.join(stored, self._same_key(), "left").select(*rows.columns, "stored")
+    def beside_stored(self, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+        """The rows, one per key, with the key's current row as the struct ``stored``; null for a new key.
+
+        ``batch`` is what the rows take their keys from. If it is small enough to broadcast, the stored rows
+        of other keys are not shuffled.
+        """
+        parts = self._current_parts()
+        if not parts or is_small(self._rows_of(*parts)):
+            keys = (F.col(key).alias(f"_other_{key}") for key in self.keys)
+            stored = self.read().select(*keys, F.struct("*").alias("stored"))
+            return rows.join(stored, self._same_key(), "left").select(*rows.columns, "stored")
+
+        earlier = union_all(self._numbered_rows_of(part) for part in parts)
+        if batch is not None and is_small(batch):
+            wanted = batch.select(self._key_hash().alias("_wanted")).distinct()
+            earlier = earlier.join(wanted, self._key_hash() == F.col("_wanted"), "left_semi")
+        # One shuffle brings each row together with its key's versions, of which a part has at most one.
+        in_order = Window.partitionBy(*self.keys).orderBy(F.asc_nulls_last("_batches"))
+        previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in self.schema.names))
+        return (
+            rows.unionByName(earlier, allowMissingColumns=True)
+            .withColumn("stored", F.when(F.lag("_batches").over(in_order).isNotNull(), previous))
+            .where(F.col("_batches").isNull())
+            .select(*rows.columns, "stored")
+        )
 
     def added_to(self, amounts: DataFrame) -> DataFrame:
         """The rows of ``amounts``, one per key, with each other column increased by its stored value."""
@@ -103,6 +122,12 @@ class LiveTable:
     def _rows_of(self, *parts: _Part) -> DataFrame:
         return files.read_parquet(self.spark, self.schema, [part.folder for part in parts])
 
+    def _numbered_rows_of(self, part: _Part) -> DataFrame:
+        return self._rows_of(part).withColumn("_batches", F.lit(part.batches))
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))
+
     def _marked_as_other(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(name).alias(f"_other_{name}") for name in self.schema.names))
 

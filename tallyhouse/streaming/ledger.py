@@ -59,12 +59,13 @@ def track_duplicate_postings(postings: DataFrame, run: StreamRun) -> DataFrame:
 
     def combine(rows: DataFrame) -> DataFrame:
         # A key is written when it gets its second row, and whenever it has got more.
-        return rows.where(F.col("cnt") > 1).where(~F.col("cnt").eqNullSafe(F.col("stored.cnt")))
+        return rows.where(~F.col("cnt").eqNullSafe(F.col("stored.cnt")))
 
     stream = postings.select(*BUSINESS_KEY, "posting_id", "loaded_at")
     history = run.history(BUSINESS_KEY, "posting_date")
     counts = {"cnt": F.sum("cnt"), "postings": F.count("posting_id")}
     totals = counts | {name: extreme(name) for name, extreme in times.items()}
+    repeated = F.col("cnt") > 1
     return run.roll_up(
-        stream, history, per_id, "duplicate_postings", _DUPLICATE_POSTINGS, totals, combine, BUSINESS_KEY
+        stream, history, per_id, "duplicate_postings", _DUPLICATE_POSTINGS, totals, combine, BUSINESS_KEY, repeated
     )

@@ -13,7 +13,7 @@ from tallyhouse.sources.arrivals import table_stamps
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
 from tallyhouse.storage import files, versions
 from tallyhouse.storage.live_table import LiveTable
-from tallyhouse.streaming.history import History
+from tallyhouse.streaming.history import IN_BATCH, History
 
 # A whole table is worked off in at least this many batches, so that a stop never loses all progress.
 LEAST_BATCHES = 3
@@ -102,18 +102,20 @@ class StreamRun:
         totals: Mapping[str, Column],
         combine: Callable[[DataFrame], DataFrame],
         keys: Sequence[str],
+        having: Column | str = "true",
     ) -> DataFrame:
         """Keep the table ``name`` current from each batch's ``totals`` per key, and return that table.
 
         ``compare`` gets a batch with its earlier rows from the ``history``, and gives the rows to total.
-        ``combine`` gets the totals beside the ``stored`` rows, and gives the rows that replace them.
+        ``combine`` gets the totals that pass ``having`` beside the ``stored`` rows, and gives their replacements.
+        The ``keys`` are columns of the stream, which ``compare`` passes on unchanged.
         """
         table = LiveTable(stream.sparkSession, self.path(name), StructType.fromDDL(schema), keys)
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
             with history.adding(batch, batch_id) as rows:
                 of_batch = compare(rows).groupBy(*keys).agg(*(total.alias(column) for column, total in totals.items()))
-                table.update(combine(table.beside_stored(of_batch)), batch_id)
+                table.update(combine(table.beside_stored(of_batch.where(having), rows.where(IN_BATCH))), batch_id)
 
         self.process(stream, add_batch)
         return table.read()

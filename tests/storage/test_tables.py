@@ -9,7 +9,15 @@ from tallyhouse.storage import files
 from tallyhouse.storage.append_table import AppendTable
 from tallyhouse.storage.live_table import LiveTable, read_live_table
 from tallyhouse.storage.merged_table import MergedTable
-from tests.support import data_files, plan_of, rows_of, steps_written_by, stopped_before_completing
+from tests.support import (
+    data_files,
+    overridden,
+    plan_of,
+    rows_of,
+    shuffled_rows,
+    steps_written_by,
+    stopped_before_completing,
+)
 
 SCHEMA = "key int, day int, note string"
 
@@ -114,6 +122,27 @@ class TestLiveTable:
         assert len(list(tmp_path.glob("*snapshot*"))) == 3
         assert rows_of(read_live_table(spark, str(tmp_path))) == rows_of(stored.read())
 
+    @pytest.mark.parametrize("threshold", ["-1", "1k", "10m"], ids=["both large", "small batch", "small table"])
+    def test_rows_get_the_latest_stored_row_of_their_key(self, spark, stored, frame, threshold):
+        for batch_id, keys in enumerate([[1, 2, 3, None], [], [2, 4], [3, None]]):
+            stored.update(frame(SCHEMA, [(key, -batch_id, None if batch_id else "first") for key in keys]), batch_id)
+        rows = frame("key bigint, day int, own int", [(key, 9, 8) for key in (None, 0, 1, 2, 3)])
+        latest = {None: (None, -3, None), 0: None, 1: (1, 0, "first"), 2: (2, -2, None), 3: (3, -3, None)}
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert rows_of(stored.beside_stored(rows, rows)) == [(key, 9, 8, row) for key, row in latest.items()]
+            assert stored.beside_stored(rows.limit(0), rows.limit(0)).isEmpty()
+
+    def test_stored_rows_are_shuffled_once(self, stored, frame, as_if_large):
+        for batch_id in range(2):
+            stored.update(frame(SCHEMA, [(key, batch_id, "a") for key in range(500)]), batch_id)
+        assert shuffled_rows(stored.beside_stored(frame(SCHEMA, [(1, 2, "b")]))) == [1001]
+
+    def test_a_small_batch_shuffles_only_the_stored_rows_of_its_keys(self, spark, stored, frame):
+        stored.update(frame(SCHEMA, [(key, 1, "a") for key in range(500)]), 0)
+        rows = frame(SCHEMA, [(1, 2, "b")])
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+            assert max(shuffled_rows(stored.beside_stored(rows, rows))) == 2
+
     def test_a_replayed_batch_and_a_second_opening_change_nothing(self, stored, frame):
         stored.update(frame(SCHEMA, [(1, 1, "once")]), 0)
         stored.update(frame(SCHEMA, [(1, 2, "twice")]), 0)

@@ -148,6 +148,23 @@ def steps_written_by(build: Callable[[], DataFrame]) -> list[DataFrame]:
     return steps
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run the frame, and give the number of rows that each of its shuffles moved."""
+    frame.collect()
+    counts, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(place) for place in range(step.children().size())]
+    return counts
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [size for _, size in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
