stream_loyalty_tiers: look for redeliveries by order id

Symptom: A batch with any undated order scanned the whole order history twice, and shuffled an incompressible hash with every row it compared.
Evidence: On the 0.01 GB input, both history scans read 297,522, 595,167 and 892,779 rows in successive batches, and the batches' hashes made 18.6 MB of shuffle.
Fix: Earlier orders are matched by id, and the scan is limited to the range of the batch's ids; whole rows still decide what is a redelivery.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 434 s, shuffle 0.89 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.46 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 273 -> 206 MB; at 6 GB of input CPU 1023 -> 826 s, shuffle 5.58 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 1.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 433 -> 392 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 239 -> 138 MB.

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -22,7 +22,10 @@ _MOST_LISTED_DAYS = 1000
 
 @dataclass(frozen=True)
 class History:
-    """The rows of all batches, to be found again by ``keys``, of which ``day`` is a date. Null equals null.
+    """The rows of all batches, to be found again by ``keys`` and the date ``day``. Null equals null.
+
+    A single ``bigint`` id is the cheapest key. Unlike a hash it compresses in a shuffle, and the scan skips
+    the files whose ids lie outside the range of the batch's, even if they hold undated rows or share a day.
 
     Every ``merge_every`` batches are also stored as one span, and so on for the spans, so that the
     number of folders to read grows only with the logarithm of the number of batches.
@@ -35,9 +38,9 @@ class History:
 
     @contextmanager
     def adding(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Store a batch, and give the block its rows together with all earlier rows of its keys.
+        """Store a batch, and give the block its rows together with all earlier rows of its keys and days.
 
-        Keys are matched by their hash, so now and then all rows of another key come along. A batch
+        Keys are matched as one number, so now and then all rows of another key come along. A batch
         that is replayed replaces itself and gets the same rows.
         """
         spark = batch.sparkSession
@@ -46,13 +49,27 @@ class History:
             yield own
             return
         earlier = self._read(self._spans(batch_id), batch).where(self._on_a_day_of(own))
-        key = F.xxhash64(*self.keys).alias("_key")
+        has_id_key = [kind for _, kind in batch.select(*self.keys).dtypes] == ["bigint"]
         with scratch.passing_folder(spark, "batch-keys") as folder:
-            # Only their real size tells whether the hashes are few enough to broadcast.
-            wanted = files.write_parquet(own.select(key).distinct(), files.child(folder, "rows"))
-            found = lookup(earlier.select("*", key), wanted, "_key", "left_semi").drop("_key")
+            found = self._by_id(earlier, own, folder) if has_id_key else self._by_hash(earlier, own, folder)
             yield own.unionByName(found.withColumn(IN_BATCH, F.lit(False)))
 
+    def _by_hash(self, earlier: DataFrame, own: DataFrame, folder: str) -> DataFrame:
+        key = F.xxhash64(*self.keys).alias("_key")
+        # Only their real size tells whether the hashes are few enough to broadcast.
+        wanted = files.write_parquet(own.select(key).distinct(), files.child(folder, "rows"))
+        return lookup(earlier.select("*", key), wanted, "_key", "left_semi").drop("_key")
+
+    def _by_id(self, earlier: DataFrame, own: DataFrame, folder: str) -> DataFrame:
+        row_id, bounds = F.col(self.keys[0]), Observation()
+        key = F.coalesce(row_id, F.lit(0)).alias("_key")
+        ids = own.select(key).distinct().observe(bounds, F.min("_key").alias("least"), F.max("_key").alias("greatest"))
+        wanted = files.write_parquet(ids, files.child(folder, "rows"))
+        in_range = earlier.where(row_id.between(bounds.get["least"], bounds.get["greatest"]) | row_id.isNull())
+        found = lookup(in_range.select("*", key), wanted, "_key", "left_semi").drop("_key")
+        # Only redeliveries are found. Storing them spares a task holding the join's sorts beside an aggregate.
+        return files.write_parquet(found, files.child(folder, "found"))
+
     def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
         alone, newest = range(batch_id, batch_id + 1), self._spans(batch_id + 1)[0]
         stored = self._write(batch, alone)

@@ -83,7 +83,7 @@ class StreamRun:
         return LiveTable(like.sparkSession, self.path(name), like.schema, keys)
 
     def history(self, keys: Sequence[str], day: str) -> History:
-        """The job's memory of the rows that it has had, by ``keys``, of which ``day`` is a date."""
+        """The job's memory of the rows that it has had, by ``keys`` and the date ``day``."""
         return History(self.path("history"), keys, day)
 
     def keep_current(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:

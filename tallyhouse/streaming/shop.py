@@ -30,7 +30,7 @@ def track_loyalty_tiers(orders: DataFrame, run: StreamRun) -> DataFrame:
         so_far = {"orders": plus_stored("orders"), "last_order": F.greatest("last_order", "stored.last_order")}
         return rows.withColumns(so_far).withColumn("customer_type", loyalty_tier(F.col("orders")))
 
-    history = run.history(identified.columns, "order_date")
+    history = run.history(["order_id"], "order_date")
     return run.roll_up(
         identified, history, first_deliveries, "loyalty_tiers", _LOYALTY_TIERS, totals, combine, ["customer_id"]
     )
