stock_run_out: drop sales that are not at risk in the first join

Symptom: The daily pass sent every product's daily sales through three shuffles and only then dropped the skus and years in which no stock can run out.
Evidence: On the 0.04 GB input, those shuffles moved about 1.85 million rows each and made 81 of the 137.7 MB, though only 598,316 of the rows were needed.
Fix: Lines are joined to the products and years at risk before they are summed per sku; they are summed per day beforehand only where the yearly counts show that this halves them. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 576 -> 508 s, shuffle 1.56 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 405 -> 170 MB; at 6 GB of input CPU 1901 -> 1442 s, shuffle 10.92 -> 7.00 GB, spill 0.63 -> 0.00 GB, read 2.04 -> 2.28 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1145 -> 688 MB; with hot keys, at 1 GB of input CPU 541 -> 427 s, shuffle 1.26 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.37 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 371 -> 151 MB.

@@ -37,11 +37,15 @@ def recipe_costs(recipe: DataFrame, ingredients: DataFrame) -> DataFrame:
     )
 
 
-def per_sku(figures: DataFrame, products: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Sum figures that have a ``product_id``, the columns ``per``, and otherwise only numbers that add up."""
-    numbers = [name for name in figures.columns if name not in ("product_id", *per)]
+def per_sku(figures: DataFrame, products: DataFrame, per: Sequence[str], also_on: Sequence[str] = ()) -> DataFrame:
+    """Sum figures that have a ``product_id``, the columns ``per``, and otherwise only numbers that add up.
+
+    ``also_on`` names further columns in which a figure and its product have to agree.
+    """
+    keys = ["product_id", *also_on]
+    numbers = [name for name in figures.columns if name not in (*keys, *per)]
     return (
-        figures.join(products.select("product_id", "sku"), "product_id", "left")
+        figures.join(products.select(*keys, "sku"), keys, "left")
         .groupBy("sku", *per)
         .agg(*(F.sum(name).alias(name) for name in numbers))
     )

@@ -3,20 +3,32 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, is_small, lookup
 from tallyhouse.reports.kitchen import recipes
 from tallyhouse.reports.kitchen.stock import stock_weight
 from tallyhouse.storage.scratch import materialize
 
+_PRODUCT_YEAR = ["product_id", "year"]
 
-def _years_at_risk(lines: DataFrame, products: DataFrame, recipe: DataFrame, stock: DataFrame) -> DataFrame:
+
+def _yearly_sales(lines: DataFrame) -> DataFrame:
+    """Per product and year: the ``net`` and ``gross`` units, the ``lines``, and the ``most_days`` they can fall on."""
+    span = F.datediff(F.max("day"), F.min("day")) + 1
+    return lines.groupBy(*_PRODUCT_YEAR).agg(
+        F.sum("quantity").alias("net"),
+        F.sum(F.abs(F.col("quantity").cast("bigint"))).alias("gross"),
+        F.count("*").alias("lines"),
+        F.least(F.count("*"), span).alias("most_days"),
+    )
+
+
+def _years_at_risk(yearly: DataFrame, products: DataFrame, recipe: DataFrame, stock: DataFrame) -> DataFrame:
     """The stock with each ``year`` in which it may first be overdrawn, and the weight ``used_before``.
 
     That needs a year whose use would overdraw it if no negative quantity put anything back, and
     before which no year ended overdrawn. Mostly there is one such year or none.
     """
-    gross_units = F.sum(F.abs(F.col("quantity").cast("bigint")))
-    units = lines.groupBy("product_id", "year").agg(F.sum("quantity").alias("net"), gross_units.alias("gross"))
+    units = yearly.select(*_PRODUCT_YEAR, "net", "gross")
     per_unit, held = F.col("per_unit"), F.col("total_inv_weight")
     so_far = Window.partitionBy("ing_id").orderBy("year")
     return (
@@ -32,6 +44,22 @@ def _years_at_risk(lines: DataFrame, products: DataFrame, recipe: DataFrame, sto
     )
 
 
+def _daily_units(lines: DataFrame, yearly: DataFrame, products: DataFrame, needs: DataFrame) -> DataFrame:
+    """The ``units`` sold per ``sku`` and ``day``, for the skus and years of ``needs`` only."""
+    wanted = lookup(products.select("product_id", "sku"), needs.select("sku", "year").distinct(), "sku", "inner")
+    wanted = materialize(wanted, "products-at-risk")
+    if not is_small(wanted):
+        # A task holds only its share of the catalog and sorts no lines. Adaptive execution splits a best seller's.
+        wanted = wanted.hint("shuffle_hash")
+
+    units = lines.where(F.col("product_id").isNotNull()).select(*_PRODUCT_YEAR, "day", F.col("quantity").alias("units"))
+    # Summing before the join takes a shuffle of its own, which pays only if it at least halves the lines.
+    (is_dense,) = yearly.select(F.sum("lines") >= 2 * F.sum("most_days")).first()
+    if is_dense:
+        units = units.groupBy(*_PRODUCT_YEAR, "day").agg(F.sum("units").alias("units"))
+    return recipes.per_sku(units, wanted, ["day"], also_on=["year"]).withColumn("year", F.year("day"))
+
+
 def stock_run_out(lines: DataFrame, products: DataFrame, recipe: DataFrame, ingredients: DataFrame) -> DataFrame:
     """For each overdrawn ingredient, the first day by whose end more was used than was in stock.
 
@@ -41,16 +69,17 @@ def stock_run_out(lines: DataFrame, products: DataFrame, recipe: DataFrame, ingr
         {"year": F.year("created_at"), "day": F.col("created_at").cast("date")}
     )
     stock = ingredients.select("ing_id", "ing_name", stock_weight().alias("total_inv_weight"))
-    at_risk = materialize(_years_at_risk(dated, products, recipe, stock), "stock-at-risk")
+    yearly = materialize(_yearly_sales(dated), "yearly-sales")
+    at_risk = materialize(_years_at_risk(yearly, products, recipe, stock), "stock-at-risk")
     needs = balanced_join(recipes.needs(recipe), at_risk.select("ing_id", "year"), "ing_id", left_keys=recipe)
     needs = materialize(needs, "needs-at-risk")
 
-    units = dated.groupBy("product_id", "year", "day").agg(F.sum("quantity").alias("units"))
     year_so_far = Window.partitionBy("ing_id", "year").orderBy("day")
     return (
-        balanced_join(recipes.per_sku(units, products, ["year", "day"]), needs, ["sku", "year"], right_keys=needs)
-        .groupBy("ing_id", "year", "day")
+        balanced_join(_daily_units(dated, yearly, products, needs), needs, ["sku", "year"], right_keys=needs)
+        .groupBy("ing_id", "day")
         .agg(F.sum(F.col("units") * F.col("per_unit")).alias("weight"))
+        .withColumn("year", F.year("day"))
         .withColumn("used_in_year", F.sum("weight").over(year_so_far))
         .join(at_risk, ["ing_id", "year"])
         .withColumn("used_weight", F.col("used_before") + F.col("used_in_year"))

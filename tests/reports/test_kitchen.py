@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.reports.kitchen import menu, run_out, stock
-from tests.support import assert_same_rows, largest_share, rows_of
+from tests.support import assert_same_rows, largest_share, overridden, plan_of, rows_of, shuffled_rows
 
 PIZZA, WINGS, SALAD, WATER, UNKNOWN = 1, 2, 3, 4, 99
 
@@ -116,3 +116,38 @@ def test_run_out_days_equal_those_of_adding_up_day_by_day(table):
     )
     assert 50 < len(expected) < 150
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("lines_a_day", [1, 5])
+def test_sales_of_years_not_at_risk_go_no_further_than_the_join_to_products(table, kitchen, as_if_large, lines_a_day):
+    days = [date(2020, 1, 1) + timedelta(number) for number in range(1000)]
+    sales = [(WINGS, day, 0) for day in days] * lines_a_day + [(WINGS, "2025-03-01", 21)]
+    found = run_out.stock_run_out(table("order_lines", "product_id created_at quantity", sales).coalesce(2), *kitchen)
+    large_shuffles = [rows for rows in shuffled_rows(found) if rows >= len(days)]
+    assert len(large_shuffles) <= 2 and sum(large_shuffles) <= len(sales)
+    assert rows_of(found, "ing_id", "run_out_date", "used_weight") == [("meat", date(2025, 3, 1), 2520)]
+
+
+def test_a_best_seller_among_slow_sellers_is_split_over_tasks(spark, table, kitchen, as_if_large):
+    sales = [(product, "2025-03-01", 1) for slow in range(100, 300) for product in (slow, slow + 200, WINGS)]
+    lines = table("order_lines", "product_id created_at quantity", sales).coalesce(2)
+    any_skew_counts = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with overridden(spark, any_skew_counts):
+        found = run_out.stock_run_out(lines, *kitchen)
+        found.collect()
+    assert "ShuffledHashJoin(skew=true) [product_id" in plan_of(found, "simple")
+    assert rows_of(found, "ing_id", "used_weight") == [("meat", 24_000)]
+
+
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_run_out_counts_repeated_products_and_lines_and_skips_null_keys(table, kitchen, as_if_large, copies):
+    products = table("products", "product_id sku", [(WINGS, "W"), (WINGS, "W"), (5, "W"), (6, None), (None, "W")])
+    sales = [(product, "2025-03-01", 7) for product in (WINGS, 5, 6, None, UNKNOWN)]
+    sales += [(WINGS, None, 50), (WINGS, "2025-02-01", None)]
+    lines = table("order_lines", "product_id created_at quantity", sales * copies)
+    found = run_out.stock_run_out(lines, products, *kitchen[1:])
+    assert rows_of(found, "run_out_date", "used_weight") == ([(date(2025, 3, 1), 2520 * copies)] if copies else [])
